@@ -1,0 +1,27 @@
+"""Running independent Spark actions side by side, so that small ones leave no cluster idle."""
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+DEFAULT_WORKERS = 8
+
+Result = TypeVar("Result")
+
+
+def run_together(
+    spark: SparkSession, actions: Sequence[Callable[[], Result]], workers: int = DEFAULT_WORKERS
+) -> list[Result]:
+    """Run the actions and return their results in order.
+
+    They inherit the caller's job group and tags. With one worker they run strictly in turn, and a
+    failure keeps the later ones from starting.
+    """
+    if workers == 1 or len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(workers) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]

@@ -1,0 +1,37 @@
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """Name a folder that nothing has used yet, grouped with the others of this application."""
+    application = spark.sparkContext.applicationId
+    return f"{_shared_folder(spark)}/salesmart-{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once, store them and read them back.
+
+    This cuts the lineage like ``checkpoint()``. As Parquet, the rows can also be read by column
+    and have a known size, from which Spark decides whether a join may broadcast them.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
+    return context.getCheckpointDir()

@@ -1,0 +1,42 @@
+"""Questions to the cluster's file system, asked through Hadoop so that any URI scheme works.
+
+PySpark has no API for these, so this is the only module that calls into the JVM.
+"""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether a file or folder exists."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def first_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """Give the name of one entry of ``folder`` that matches a glob, if there is any."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    matches = file_system.globStatus(location)
+    return matches[0].getPath().getName() if matches else None
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """Spell a path out in full, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Give the optimizer's size estimate, which comes from file sizes and runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
