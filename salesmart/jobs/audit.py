@@ -110,10 +110,11 @@ class LoadRun:
 
     def _store(self, name: str, build: Callable[[], DataFrame]) -> None:
         started_at = _now()
-        rows_written = self.warehouse.replace(name, build())
+        self.warehouse.replace(name, build())
         if self._should_stop and self._should_stop(name):
             raise LoadStopped(f"Stopped while loading {name}")
-        self._timings.append(Timing(name, rows_written, started_at, _now()))
+        # Parquet footers hold the count, so no row is read again.
+        self._timings.append(Timing(name, self.warehouse.read(name).count(), started_at, _now()))
         if self.progress:
             self.progress.mark_complete(name)
 

@@ -34,7 +34,8 @@ class Landing:
 
     def files(self, feed: Feed) -> DataFrame:
         """List the ``file_path`` and ``drop_date`` of a feed's files without opening them."""
-        listing = self._scan(self.spark.read.format("binaryFile"), "length long", feed)
+        columns = "path string, modificationTime timestamp, length long, content binary"
+        listing = self._scan(self.spark.read.format("binaryFile"), columns, feed)
         return listing.select("file_path", "drop_date").distinct()
 
     def _data_lines(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:

@@ -3,8 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from salesmart.concurrency import run_together
@@ -61,19 +60,17 @@ class Warehouse:
         """The stored silver layer."""
         return self.read(feed.silver_table)
 
-    def replace(self, table: str, rows: DataFrame) -> int:
-        """Replace a table's whole content and return the number of rows, counted on the way."""
-        rows, written = self._conformed(table, rows), Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.mode("overwrite").parquet(self.path(table))
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Replace a table's whole content."""
+        rows = self._conformed(table, rows)
+        rows.write.mode("overwrite").parquet(self.path(table))
         self._written[table] = rows.schema
-        return written.get["rows"]
 
     def replace_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
         """Build and replace several tables that do not depend on each other, side by side."""
 
-        def replace_one(table: str) -> int:
-            return self.replace(table, builders[table]())
+        def replace_one(table: str) -> None:
+            self.replace(table, builders[table]())
 
         run_together(self.spark, [partial(replace_one, table) for table in builders])
 
