@@ -103,10 +103,9 @@ class LoadRun:
     def store(self, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
         """Build and replace tables that do not depend on each other."""
         done = self.progress.completed if self.progress else {}
-        pending = [
-            partial(self._store, name, build) for name, build in builders.items() if name not in done
-        ]
-        run_together(self.warehouse.spark, pending, self._workers)
+        pending = [name for name in builders if name not in done]
+        actions = [partial(self._store, name, builders[name]) for name in pending]
+        run_together(self.warehouse.spark, actions, self._workers)
 
     def _store(self, name: str, build: Callable[[], DataFrame]) -> None:
         started_at = _now()
@@ -128,5 +127,11 @@ class LoadRun:
         self.warehouse.append(AUDIT_TABLE, labelled(timed, run_no=last_run + 1))
 
 
+def latest_run(warehouse: Warehouse) -> DataFrame:
+    """Read the audit rows of the most recent run."""
+    audit = warehouse.read(AUDIT_TABLE)
+    return audit.where(F.col("run_no") == audit.agg(F.max("run_no")).scalar())
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc)

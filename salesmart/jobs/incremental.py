@@ -1,8 +1,6 @@
-"""Incremental loads: apply deliveries to stored tables instead of rebuilding them.
+"""Incremental loads: apply deliveries to stored tables instead of rebuilding them."""
 
-Every merge can be repeated without effect, so the remedy for a failed one is to run it again.
-Deliveries are bronze rows, as ``plans.bronze.typed_rows`` gives them.
-"""
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,133 +17,167 @@ from salesmart.plans.silver import (
     drop_invalid_keys,
     split_product_key,
 )
-from salesmart.sources.feeds import CUSTOMERS, PRODUCTS, SALES, extended
+from salesmart.sources.feeds import CUSTOMERS, PRODUCTS, SALES, Feed, extended
 from salesmart.sources.keyed_table import KeyedTable
 from salesmart.sources.scratch import materialize
 from salesmart.sources.warehouse import Warehouse
 
 
-class CustomerRevisions:
+class IncrementalTable(ABC):
+    """A table called ``name`` that starts from a snapshot of ``feed`` and then takes deliveries."""
+
+    name: str
+    feed: Feed
+
+    @abstractmethod
+    def load(self, snapshot: DataFrame) -> None:
+        """Fill the table from all bronze rows of its feed."""
+
+    @abstractmethod
+    def merge(self, delivery: DataFrame) -> None:
+        """Apply bronze rows that each have a ``drop_date``.
+
+        Applying them again adds nothing, so the remedy for a failed merge is to repeat it.
+        """
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """Read the table as it is stored now."""
+
+    def is_loaded(self) -> bool:
+        """Tell whether the table has any rows yet."""
+        return not self.read().isEmpty()
+
+
+class CustomerRevisions(IncrementalTable):
     """The silver customer table, kept current by merging delivered revisions.
 
     Its column ``outcome`` tells whether a row was ``kept`` from the first load, or ``inserted`` or
     ``updated`` by a merge.
     """
 
+    name, feed = "merged_customers", CUSTOMERS
+
     def __init__(self, warehouse: Warehouse, buckets: int | None = None) -> None:
         schema = extended(CUSTOMERS.clean_schema, outcome=StringType())
-        self.table = KeyedTable(warehouse, "merged_customers", schema, "cst_id", buckets)
+        self._table = KeyedTable(warehouse, self.name, schema, "cst_id", buckets)
 
     def load(self, snapshot: DataFrame) -> None:
-        """Start over from a full bronze snapshot."""
-        self.table.replace(clean_customers(snapshot).withColumn("outcome", F.lit("kept")))
+        """Replace the table by the latest revisions of the snapshot."""
+        self._table.replace(clean_customers(snapshot).withColumn("outcome", F.lit("kept")))
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply revisions. One that is older than the stored revision of its id is ignored."""
-        changes = materialize(clean_customers(delivery.select(*CUSTOMERS.raw_schema.names)), "changes")
+        changes = materialize(clean_customers(delivery.drop("drop_date")), "changes")
         outcome = F.when(F.col("is_new_key"), "inserted").otherwise("updated")
 
         def resolve(stored: DataFrame) -> DataFrame:
             staying, entering = supersede(stored, changes, "cst_id", "cst_create_date")
             return staying.unionByName(entering.withColumn("outcome", outcome).drop("is_new_key"))
 
-        self.table.merge(changes, resolve)
+        self._table.merge(changes, resolve)
 
     def read(self) -> DataFrame:
         """Read the merged customers."""
-        return self.table.read()
+        return self._table.read()
 
 
-class ProductHistory:
+class ProductHistory(IncrementalTable):
     """All product versions with their derived end dates, kept current by merging deliveries.
 
     Keys are stored unsplit, because the whole key is what makes versions belong together.
     """
 
+    name, feed = "merged_products", PRODUCTS
+
     def __init__(self, warehouse: Warehouse, buckets: int | None = None) -> None:
-        self.table = KeyedTable(warehouse, "merged_products", PRODUCTS.raw_schema, "prd_id", buckets)
+        self._table = KeyedTable(warehouse, self.name, PRODUCTS.raw_schema, "prd_id", buckets)
 
     def load(self, snapshot: DataFrame) -> None:
-        """Start over from a full bronze snapshot."""
-        self.table.replace(close_versions(decode_product_line(snapshot)))
+        """Replace the history by the versions of the snapshot."""
+        self._table.replace(close_versions(decode_product_line(snapshot)))
 
     def merge(self, delivery: DataFrame) -> None:
         """Add versions or replace them by id, and derive the end dates of their products afresh.
 
         A correction can move a version to another product, so the product it leaves is redone too.
         """
-        versions = drop_invalid_keys(delivery.select(*PRODUCTS.raw_schema.names), "prd_id")
-        delivered = materialize(decode_product_line(versions.distinct()), "changes")
-        history, ids = self.table.read(), known_keys(delivered, "prd_id", "prd_id")
+        versions = drop_invalid_keys(delivery.drop("drop_date"), "prd_id").distinct()
+        delivered = materialize(decode_product_line(versions), "changes")
+        history, ids = self._table.read(), known_keys(delivered, "prd_id", "prd_id")
         replaced = lookup(history, ids, "prd_id", how="semi")
         products = materialize(replaced.union(delivered).select("prd_key").distinct(), "products")
-        siblings = lookup(lookup(history, products, "prd_key", how="semi"), ids, "prd_id", how="anti")
+
+        related = lookup(history, products, "prd_key", how="semi", match_nulls=True)
+        siblings = lookup(related, ids, "prd_id", how="anti")
         redone = materialize(close_versions(siblings.unionByName(delivered)), "versions")
 
         def resolve(stored: DataFrame) -> DataFrame:
-            return lookup(stored, products, "prd_key", how="anti").unionByName(redone)
+            others = lookup(stored, products, "prd_key", how="anti", match_nulls=True)
+            return others.unionByName(redone)
 
-        self.table.merge(redone, resolve)
+        self._table.merge(redone, resolve)
 
     def read(self) -> DataFrame:
         """Read the history in the shape of the silver product table."""
-        return split_product_key(self.table.read())
+        return split_product_key(self._table.read())
 
 
-class SalesOrders:
+class SalesOrders(IncrementalTable):
     """The silver sales table, kept current by merging deliveries order by order.
 
     Lines have no key of their own, so an order that is sent again is replaced whole. Each line
     keeps its ``drop_date``, null from the first load, which lets deliveries come in any order.
     """
 
-    SET_ASIDE_TABLE = "sales_without_order_number"
+    name, feed = "merged_sales", SALES
+    set_aside_table = "sales_without_order_number"
 
     def __init__(self, warehouse: Warehouse, buckets: int | None = None) -> None:
         schema = extended(SALES.clean_schema, drop_date=DateType())
-        self.table = KeyedTable(warehouse, "merged_sales", schema, "sls_ord_num", buckets)
-        warehouse.create(self.SET_ASIDE_TABLE, schema)
+        self._warehouse = warehouse
+        self._table = KeyedTable(warehouse, self.name, schema, "sls_ord_num", buckets)
+        warehouse.create(self.set_aside_table, schema)
 
     def load(self, snapshot: DataFrame) -> None:
-        """Start over from a full bronze snapshot."""
-        self.table.replace(clean_sales(snapshot).withColumn("drop_date", F.lit(None)))
+        """Replace the table by the cleansed lines of the snapshot."""
+        self._table.replace(clean_sales(snapshot).withColumn("drop_date", F.lit(None)))
 
     def merge(self, delivery: DataFrame) -> None:
-        """Apply the complete deliveries of one or more days, each line with its ``drop_date``.
+        """Apply the complete deliveries of one or more days.
 
         Lines without an order number cannot be matched and are set aside in a table of their own.
         """
         lines = materialize(clean_sales(delivery), "changes")
         numbered = F.coalesce(F.col("sls_ord_num") != "", F.lit(False))
-        changes = lines.where(numbered)
+        changes, set_aside = lines.where(numbered), lines.where(~numbered)
 
         def resolve(stored: DataFrame) -> DataFrame:
             staying, entering = supersede(stored, changes, "sls_ord_num", "drop_date")
             return staying.unionByName(entering.select(*staying.columns))
 
-        warehouse = self.table.warehouse
-        warehouse.replace_partitions(self.SET_ASIDE_TABLE, lines.where(~numbered), "drop_date")
-        self.table.merge(changes, resolve)
+        self._warehouse.replace_partitions(self.set_aside_table, set_aside, "drop_date")
+        self._table.merge(changes, resolve)
 
     def read(self) -> DataFrame:
         """Read the merged order lines."""
-        return self.table.read()
+        return self._table.read()
 
 
-class CustomerKeys:
+class CustomerKeys(IncrementalTable):
     """Surrogate keys that stay the same from load to load, unlike those of a full rebuild.
 
     The table is only ever appended to, so a key that has been handed out cannot change.
     """
 
-    TABLE = "customer_keys"
+    name, feed = "customer_keys", CUSTOMERS
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
-        warehouse.create(self.TABLE, "customer_id long, customer_key long, added_on date")
+        warehouse.create(self.name, "customer_id long, customer_key long, added_on date")
 
     def load(self, snapshot: DataFrame) -> None:
-        """Give keys to the unseen ids of a full bronze snapshot, which has no drop date."""
+        """Give keys to the unseen ids of the snapshot, which has no drop date."""
         self.merge(snapshot.withColumn("drop_date", F.lit(None).cast("date")))
 
     def merge(self, delivery: DataFrame) -> None:
@@ -162,8 +194,11 @@ class CustomerKeys:
         )
         last_key = known.agg(F.max("customer_key")).first()[0] or 0
         keyed = number_rows(unseen, ["added_on", "customer_id"], "customer_key", first=last_key + 1)
-        self._warehouse.append(self.TABLE, keyed)
+        self._warehouse.append(self.name, keyed)
 
     def read(self) -> DataFrame:
         """Read the key table."""
-        return self._warehouse.read(self.TABLE)
+        return self._warehouse.read(self.name)
+
+
+TARGETS = (CustomerRevisions, ProductHistory, SalesOrders, CustomerKeys)

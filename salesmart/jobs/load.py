@@ -32,6 +32,7 @@ SILVER_TABLES = tuple(feed.silver_table for feed in FEEDS)
 STAR_TABLES = (CUSTOMER_DIMENSION.table, PRODUCT_DIMENSION.table, FACT_TABLE)
 REPORT_TABLES = (CUSTOMER_REPORT, PRODUCT_REPORT)
 GOLD_TABLES = STAR_TABLES + REPORT_TABLES
+ALL_TABLES = BRONZE_TABLES + SILVER_TABLES + GOLD_TABLES
 
 
 def run_daily_load(

@@ -60,4 +60,5 @@ def with_reasons(silver: Layer) -> DataFrame:
         "unknown_customer": F.isnull("sls_cust_id") | F.col("unknown_customer"),
     }
     flagged = lookup(lookup(sales, products, "sls_prd_key"), customers, "sls_cust_id")
-    return flagged.select(*sales.columns, F.concat_ws(",", names_that_apply(faults)).alias("reasons"))
+    reasons = F.concat_ws(",", names_that_apply(faults))
+    return flagged.select(*sales.columns, reasons.alias("reasons"))

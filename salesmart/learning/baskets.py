@@ -38,14 +38,10 @@ def frequent_category_sets(
     threshold = max(min_orders, math.ceil(Fraction(str(min_support)) * total))
     # FP-growth takes a share. Half a basket less keeps its float arithmetic from overshooting.
     share = (threshold - 0.5) / max(total, threshold)
-    found = FPGrowth(minSupport=share, numPartitions=_partitions(baskets)).fit(baskets).freqItemsets
+    found = FPGrowth(minSupport=share).fit(baskets).freqItemsets
     return found.where(F.col("freq") >= threshold).select(
         F.array_join(F.sort_array("items"), ",").alias("category_ids"),
         F.size("items").alias("set_size"),
         F.col("freq").alias("order_count"),
         F.try_divide("freq", F.lit(total)).alias("support"),
     )
-
-
-def _partitions(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism

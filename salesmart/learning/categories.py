@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 from salesmart.functions.spelling import fold_letters
 
 HOLDOUT_EVERY = 5
-HASHED_TERMS = 2**16
+FEATURES = 2**16
 
 
 def suggest_categories(products: DataFrame) -> DataFrame:
     """Suggest a category for every product of the dimension from its name, cost and line.
 
-    A naive Bayes model learns from the products that have a category (``subset_name`` 'train').
-    Every fifth of them is held out as 'test', so the result shows how far the suggestions for the
-    'unknown' ones can be trusted.
+    Complement naive Bayes, which copes well with categories of few products, learns from those that
+    have a category (``subset_name`` 'train'). Every fifth of them is held out as 'test', so the
+    result shows how far the suggestions for the 'unknown' ones can be trusted.
     """
     subset = (
         F.when(F.isnull("category"), "unknown")
         .when(F.col("product_key") % HOLDOUT_EVERY == 0, "test")
         .otherwise("train")
     )
-    hasher = HashingTF(numFeatures=HASHED_TERMS, binary=True, inputCol="terms", outputCol="features")
+    hasher = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features")
     described = hasher.transform(products.withColumns({"subset_name": subset, "terms": _terms()}))
     shown = ("product_key", "product_name", "category", "subset_name")
 
@@ -32,7 +32,7 @@ def suggest_categories(products: DataFrame) -> DataFrame:
     if not indexer.labels:
         return described.select(*shown, F.lit(None).cast("string").alias("suggested_category"))
 
-    model = NaiveBayes(smoothing=0.01).fit(indexer.transform(training))
+    model = NaiveBayes(modelType="complement", smoothing=0.3).fit(indexer.transform(training))
     suggestion = F.lit(list(indexer.labels))[F.col("prediction").cast("int")]
     return model.transform(described).select(*shown, suggestion.alias("suggested_category"))
 
@@ -42,7 +42,6 @@ def _terms() -> Column:
     name = fold_letters(F.coalesce("product_name", F.lit("")))
     words = F.regexp_extract_all(name, F.lit(r"\p{L}+"), 0)
     magnitude = F.floor(F.log2("cost")).cast("string")
-    traits = F.array(
-        F.concat_ws("=", F.lit("@cost"), magnitude), F.concat_ws("=", F.lit("@line"), "product_line")
-    )
-    return F.concat(words, traits)
+    cost = F.concat_ws("=", F.lit("@cost"), magnitude)
+    line = F.concat_ws("=", F.lit("@line"), "product_line")
+    return F.concat(words, F.array(cost, line))

@@ -1,24 +1,20 @@
 """Customer segments learned from recency, frequency and spend, in place of fixed thresholds."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.concurrency import run_together
 from salesmart.sources.scratch import materialize
 
 MEASURES = ("recency", "total_orders", "total_sales")
 
 
-def behaviour_clusters(report: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
+def behaviour_clusters(report: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
     """Assign each known customer of the customer report a ``cluster_id`` by k-means.
 
     The measures are taken as logarithms, so that a few huge accounts do not claim clusters of their
-    own, and standardized, so that they weigh alike. K-means can end in a poor local optimum; it is
-    started ``starts`` times and the tightest result is kept.
+    own, and standardized, so that they weigh alike.
     """
     known = report.dropna(subset="customer_key").select("customer_key", *MEASURES)
     customers = materialize(known, "customers")
@@ -31,7 +27,5 @@ def behaviour_clusters(report: DataFrame, clusters: int = 5, starts: int = 3) ->
     scaler = StandardScaler(withMean=True, inputCol="logs", outputCol="features").fit(vectors)
     positions = scaler.transform(vectors)
 
-    kmeans = partial(KMeans, k=clusters, maxIter=40, tol=0.01, predictionCol="cluster_id")
-    fits = [partial(kmeans(seed=seed).fit, positions) for seed in range(starts)]
-    best = min(run_together(report.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
-    return best.transform(positions).select(*customers.columns, "cluster_id")
+    kmeans = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_id")
+    return kmeans.fit(positions).transform(positions).select(*customers.columns, "cluster_id")

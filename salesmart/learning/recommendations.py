@@ -90,7 +90,7 @@ def _regroup(history: DataFrame, members: DataFrame, demand: DataFrame, groups:
 def _rank_per_group(demand: DataFrame, groups: int) -> DataFrame:
     """Give every product a ``place`` from 1 in every group, by its smoothed number of buyers."""
     scores = demand.select("product_number", "prior", F.posexplode("buyers").alias("taste", "own"))
-    scored = scores.select("product_number", "taste", (F.col("own") + F.col("prior")).alias("score"))
+    scored = scores.withColumn("score", F.col("own") + F.col("prior")).drop("own", "prior")
     # One numbering serves all groups, since each of them lists the same number of products.
     numbered = number_rows(scored, ["taste", F.desc("score"), "product_number"], "position")
     products = numbered.count() // groups
@@ -103,24 +103,36 @@ def _best_not_owned(
 ) -> DataFrame:
     """Find the first ``count`` places of each customer's ranking that they do not own.
 
-    Such a place lies at most ``count`` after the top or after an owned place, and within the first
-    ``owned + count``. Looking only there is exact, and cheap for the many who own few of them.
+    Those lie within the first ``owned + count`` places, which alternate between free and owned
+    stretches. The first ``count`` free stretches must hold enough, so even a customer who has most
+    of the range is reduced to ``2 * count`` borders before anything is gathered.
     """
-    place = F.col("place")
-    taken = (
-        lookup(history.join(members, "customer_id"), ranking, "product_number", "taste", how="inner")
-        .where(place <= F.col("owned") + count)
-        .select("customer_id", "taste", "place")
+    owned = history.join(members, "customer_id")
+    taken = lookup(owned, ranking, "product_number", "taste", how="inner").where(
+        F.col("place") <= F.col("owned") + count
     )
-    tops = members.select("customer_id", "taste", F.lit(0).alias("place"))
-    free = (
-        taken.unionByName(tops)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count))))
-        .groupBy("customer_id", "taste", (place + F.col("step")).alias("place"))
-        .agg(F.min("step").alias("gap"))
-        .where(F.col("gap") > 0)
+    customer = ["customer_id", "taste"]
+    # Two neighbouring owned places name the same border, which then is none.
+    sides = F.explode(F.array("place", F.col("place") + 1)).alias("border")
+    nth = F.row_number().over(Window.partitionBy(*customer).orderBy("border"))
+    borders = (
+        taken.select(*customer, sides)
+        .unionByName(members.select(*customer, F.lit(1).alias("border")))
+        .groupBy(*customer, "border")
+        .count()
+        .where(F.col("count") == 1)
+        .withColumn("nth", nth)
+        .where(F.col("nth") <= 2 * count)
+        .groupBy(*customer)
+        .agg(F.sort_array(F.collect_list("border")).alias("borders"))
+    )
+
+    def free_stretch(start: Column, index: Column) -> Column:
+        end = F.least(F.get("borders", index + 1), start + count) - 1
+        return F.when(index % 2 == 0, F.sequence(start, end)).otherwise(F.array())
+
+    places = F.slice(F.flatten(F.transform("borders", free_stretch)), 1, count)
+    best = borders.select(*customer, F.posexplode(places).alias("index", "place"))
+    return lookup(best, ranking, "taste", "place", how="inner").select(
+        "customer_id", (F.col("index") + 1).alias("rank_no"), "product_number"
     )
-    rank_no = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
-    best = free.withColumn("rank_no", rank_no).where(F.col("rank_no") <= count)
-    named = lookup(best, ranking, "taste", "place", how="inner")
-    return named.select("customer_id", "rank_no", "product_number")

@@ -17,7 +17,8 @@ def links_by_value(rows: DataFrame, node: str, *shared: str) -> DataFrame:
         .agg(F.min(node).alias("low"), F.max(node).alias("_last"))
         .where(F.col("low") < F.col("_last"))
     )
-    edges = lookup(rows, hubs, *shared, how="inner").select(F.col(node).alias("high"), "low")
+    linked = lookup(rows, hubs, *shared, how="inner", match_nulls=True)
+    edges = linked.select(F.col(node).alias("high"), "low")
     return edges.where(F.col("high") > F.col("low")).distinct()
 
 
@@ -48,11 +49,8 @@ def _merge_neighbours(edges: DataFrame) -> DataFrame:
     high = F.when(stays, F.col("high")).otherwise(F.col("low"))
     return (
         lookup(edges, _parents(edges, "high"), "high")
-        .select(
-            high.alias("high"), F.col("parent").alias("low"), (F.col("moved") | ~stays).alias("moved")
-        )
-        .groupBy("high", "low")
-        .agg(F.max("moved").alias("moved"))
+        .groupBy(high.alias("high"), F.col("parent").alias("low"))
+        .agg(F.bool_or(F.col("moved") | ~stays).alias("moved"))
     )
 
 

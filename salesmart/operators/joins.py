@@ -2,16 +2,13 @@
 
 No join here forces a broadcast. Spark broadcasts a side whose measured size is under the session's
 threshold and shuffles otherwise. In a shuffled join, adaptive execution splits an oversized
-partition of the left side over many tasks. This module closes the two gaps in that mechanism:
+partition over many tasks. This module closes the gaps in that mechanism:
 
-* It only works if both sides come straight from a shuffle, which a side that was just grouped by
-  the join key does not. See ``same_key``.
-* It never splits the right side of a left join. See ``left_join``.
+* Spark gives the split up to save a shuffle, whenever a side is already partitioned by the key or
+  the next step could reuse the join's partitioning. See ``_unpartitioned``.
+* Spark never splits the right side of a left join. See ``left_join``.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,30 +22,29 @@ SALTS = 256
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
-def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join to a ``table`` that has at most one row per key. Null is a key like any other."""
-    renamed = table.withColumnsRenamed({key: f"_other_{key}" for key in keys})
-    condition = reduce(and_, (same_key(F.col(key), F.col(f"_other_{key}")) for key in keys))
-    return rows.join(renamed, condition, how).drop(*(f"_other_{key}" for key in keys))
-
+def lookup(
+    rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", match_nulls: bool = False
+) -> DataFrame:
+    """Join to a ``table`` that has at most one row per key, such as the result of a grouping."""
+    others = {key: f"_other_{key}" for key in keys}
 
-def same_key(left: Column, right: Column) -> Column:
-    """Compare join keys in a way that lets adaptive execution split a hot one.
+    def same(key: str) -> Column:
+        own, other = F.col(key), _unpartitioned(others[key])
+        return own.eqNullSafe(other) if match_nulls else own == other
 
-    Spark partitions a null-safe comparison by an expression over the key, not the key itself. A
-    side that was grouped by the key is therefore shuffled afresh, as the split requires.
-    """
-    return left.eqNullSafe(right)
+    joined = rows.join(table.withColumnsRenamed(others), [same(key) for key in keys], how)
+    return joined.drop(*others.values()).withColumns({key: _unpartitioned(key) for key in keys})
 
 
 def known_keys(parent: DataFrame, parent_key: str, name: str) -> DataFrame:
     """List the distinct non-null values of ``parent_key`` in a column called ``name``."""
-    return parent.select(F.col(parent_key).alias(name)).dropna().distinct()
+    return parent.select(F.col(parent_key).alias(name)).where(F.isnotnull(name)).distinct()
 
 
 def unmatched(rows: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Keep the rows whose ``key`` is set but occurs nowhere in ``parent``."""
-    return lookup(rows.dropna(subset=key), known_keys(parent, parent_key, key), key, how="anti")
+    keyed = rows.where(F.isnotnull(key))
+    return lookup(keyed, known_keys(parent, parent_key, key), key, how="anti")
 
 
 def flag_missing(
@@ -60,15 +56,28 @@ def flag_missing(
 
 
 def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left-join on a ``key`` that may repeat on both sides. Null matches nothing.
+    """Left-join on a ``key`` that may repeat on both sides. Null matches nothing."""
+    hot = hot_keys(right, key)
+    joined = _salted_left_join(left, right, key, hot) if hot else left.join(right, key, "left")
+    return joined.withColumn(key, _unpartitioned(key))
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """Estimate from a sample which keys have ``HOT_KEY_ROWS`` rows or more.
 
-    The right rows of a hot key are dealt out over ``SALTS`` tasks, and its left rows are sent to
-    each of them. All other keys take the ordinary path.
+    The answer only steers how a join is run, never its result. It names the ``SALTS`` largest keys
+    at most, since any other holds a smaller share of the rows than one salt of a hot key can.
     """
-    hot = hot_keys(right, key)
-    if not hot:
-        return left.join(right, key, "left")
+    if estimated_bytes(rows) < SMALL_SIDE_BYTES:
+        return []
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
+    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+    largest = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
+    return [row[key] for row in largest.take(SALTS)]
 
+
+def _salted_left_join(left: DataFrame, right: DataFrame, key: str, hot: list) -> DataFrame:
+    """Deal the right rows of each hot key over ``SALTS`` tasks, and send its left rows to each."""
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
     # The partition id separates identical rows and, unlike a random number, survives a retry.
     dealt = F.pmod(F.hash(*right.columns, F.spark_partition_id()), F.lit(SALTS))
@@ -82,15 +91,6 @@ def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """Estimate from a sample which keys have ``HOT_KEY_ROWS`` rows or more.
-
-    Only the ``SALTS`` largest are named. Any other holds less than one part in ``SALTS`` of the
-    rows, which is all that salting promises.
-    """
-    if estimated_bytes(rows) < SMALL_SIDE_BYTES:
-        return []
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    largest = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in largest.take(SALTS)]
+def _unpartitioned(key: str) -> Column:
+    """Give a key's own values through an expression, by which no rows count as partitioned."""
+    return F.when(F.isnotnull(key), F.col(key))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import SALTS, lookup
@@ -16,7 +16,7 @@ def keep_latest(rows: DataFrame, key: str, version: str) -> DataFrame:
     revisions of a key.
     """
     latest = rows.groupBy(key).agg(F.max(version).alias(version))
-    return lookup(rows, latest, key, version, how="semi")
+    return lookup(rows, latest, key, version, how="semi", match_nulls=True)
 
 
 def supersede(
@@ -25,21 +25,21 @@ def supersede(
     """Let each key's latest changes replace its stored rows, unless those are newer still.
 
     Returns the stored rows that stay and the changed rows that enter. The latter get a flag
-    ``is_new_key``. The decision is taken on one summary row per changed key.
+    ``is_new_key``. Both are joined only to the keys that occur on both sides, which are normally
+    few enough for Spark to broadcast.
     """
-    offered = changes.groupBy(key).agg(F.max(version).alias(version))
-    held = (
-        lookup(stored, offered.select(key), key, how="semi")
-        .groupBy(key)
-        .agg(F.max(version).alias("_held"), F.lit(False).alias("is_new_key"))
-    )
-    wins = (F.col(version) >= F.col("_held")) | F.isnull("_held")
-    decided = lookup(offered, held, key).where(wins).drop("_held").fillna({"is_new_key": True})
-    winners = materialize(decided, "winners")
-    return (
-        lookup(stored, winners.select(key), key, how="anti"),
-        lookup(changes, winners, key, version, how="inner"),
+    offered = changes.groupBy(key).agg(F.max(version).alias("_offered"))
+    outdated = F.coalesce(F.col("_offered") >= F.col(version), F.isnull(version))
+    contested = lookup(stored, offered, key, how="inner").groupBy(key)
+    verdicts = materialize(contested.agg(F.bool_and(outdated).alias("_replaces")), "verdicts")
+
+    staying = lookup(stored, verdicts.where("_replaces"), key, how="anti")
+    entering = (
+        lookup(keep_latest(changes, key, version), verdicts, key)
+        .withColumn("is_new_key", F.isnull("_replaces"))
+        .where(F.col("is_new_key") | F.col("_replaces"))
     )
+    return staying, entering.drop("_replaces")
 
 
 def derive_end_dates(
@@ -55,7 +55,8 @@ def derive_end_dates(
     """
     same_day = Window.partitionBy(key, start, "_lane").orderBy(start, *tiebreak)
     followed = F.col("_followed")
-    timeline = Window.partitionBy(key, F.when(followed, F.col("_lane"))).orderBy(start, *tiebreak)
+    kept_apart = F.when(followed, F.hash(start, "_lane"))
+    timeline = Window.partitionBy(key, kept_apart).orderBy(start, *tiebreak)
     next_start = F.when(followed, F.col(start)).otherwise(F.lead(start).over(timeline))
     return (
         rows.withColumn("_lane", F.pmod(F.spark_partition_id(), F.lit(SALTS)))

@@ -13,6 +13,8 @@ from salesmart.operators.checks import names_that_apply
 from salesmart.operators.rows import union_all
 from salesmart.sources.feeds import FEEDS, Feed
 
+WARNINGS_TABLE = "bronze_load_warnings"
+
 
 def typed_rows(lines: DataFrame, feed: Feed, *carried: str, keep_nulls: bool = False) -> DataFrame:
     """Bind the fields of ``line_text`` to the feed's declared columns, by position.

@@ -1,29 +1,72 @@
 """Sales totals by year, country and category with every subtotal, precomputed for dashboards."""
 
-from pyspark.sql import DataFrame
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.rows import union_all
 from salesmart.plans.star import Star
+from salesmart.sources.scratch import materialize
 
 DASHBOARD_TABLE = "sales_dashboard_totals"
 
 # Each attribute of the cube, and the flag that tells whether a row is broken down by it.
-_FLAGS = {"order_year": "by_year", "country": "by_country", "category": "by_category"}
+_ATTRIBUTES = {"order_year": "by_year", "country": "by_country", "category": "by_category"}
 
 
 def dashboard_totals(star: Star) -> DataFrame:
     """Give revenue, units and exact distinct orders and customers for every cell of the cube."""
-    lines = (
+    described = (
         star.fact.join(star.customers.select("customer_key", "country"), "customer_key", "left")
         .join(star.products.select("product_key", "category"), "product_key", "left")
         .withColumn("order_year", F.year("order_date"))
+        .select(*_ATTRIBUTES, "order_number", "customer_key", "sales_amount", "quantity")
+    )
+    lines = materialize(described, "lines")
+
+    sums = [F.sum(name).alias(name) for name in ("sales_amount", "quantity")]
+    parts = [
+        lines.groupBy(*_ATTRIBUTES).agg(*sums).cube(*_ATTRIBUTES).agg(*_flags(), *sums),
+        _distinct_per_cell(lines, "order_number", "orders"),
+        _distinct_per_cell(lines, "customer_key", "customers"),
+    ]
+    return (
+        union_all(parts)
+        .groupBy(*_ATTRIBUTES.values(), *_ATTRIBUTES)
+        .agg(
+            F.sum("sales_amount").alias("total_sales"),
+            F.sum("quantity").alias("total_quantity"),
+            F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
+            F.coalesce(F.sum("customers"), F.lit(0)).alias("total_customers"),
+        )
     )
-    flags = [(F.grouping(name) == 0).alias(flag) for name, flag in _FLAGS.items()]
-    cells = lines.cube(*_FLAGS).agg(
-        *flags,
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        F.count_distinct("order_number").alias("total_orders"),
-        F.count_distinct("customer_key").alias("total_customers"),
+
+
+def _distinct_per_cell(lines: DataFrame, entity: str, count: str) -> DataFrame:
+    """Give partial counts that add up, per cell of the cube, to its distinct values of ``entity``.
+
+    A plain cube would shuffle every order eight times. But which cells an order counts in follows
+    from its footprint, the set of finest cells that its lines fall into, and most orders share a
+    few footprints. So the footprints are counted and only they are cubed. However many lines an
+    order has, its footprint is smaller than the dashboard table.
+    """
+    footprints = (
+        lines.dropna(subset=entity)
+        .groupBy(entity)
+        .agg(F.sort_array(F.collect_set(F.struct(*_ATTRIBUTES))).alias("cells"))
+        .groupBy("cells")
+        .agg(F.count("*").alias(count))
+        .withColumn("footprint", F.unhex(F.sha2(F.to_json("cells"), 256)))
     )
-    return cells.select(*_FLAGS.values(), *_FLAGS, *cells.columns[6:])
+    subsets = [
+        ["footprint", count, *subset]
+        for size in range(len(_ATTRIBUTES) + 1)
+        for subset in combinations(_ATTRIBUTES, size)
+    ]
+    cells = footprints.select("footprint", count, F.inline("cells"))
+    return cells.groupingSets(subsets, "footprint", count, *_ATTRIBUTES).agg(*_flags())
+
+
+def _flags() -> list[Column]:
+    return [(F.grouping(name) == 0).alias(flag) for name, flag in _ATTRIBUTES.items()]

@@ -52,8 +52,11 @@ def fuzzy_duplicates(revisions: DataFrame, customers: DataFrame) -> DataFrame:
     members = materialize(persons.join(groups, "customer_id"), "persons")
     unlinked = (
         members.groupBy("person_id")
-        .agg(F.count("*").alias("person_ids"), (F.min("group_id") < F.max("group_id")).alias("split"))
-        .where("split")
+        .agg(
+            F.count("*").alias("person_ids"),
+            (F.min("group_id") < F.max("group_id")).alias("several_groups"),
+        )
+        .where("several_groups")
     )
     return lookup(members, unlinked, "person_id", how="inner").select(
         "person_id", "customer_id", "group_id", "person_ids", "shown.*"

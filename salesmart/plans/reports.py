@@ -100,7 +100,7 @@ def _totals_per(fact: DataFrame, key: str, *further: Column) -> DataFrame:
 
 
 def _mean_unit_price() -> Column:
-    """Average amount over quantity, taken per line to six places, and round it to one place.
+    """Average amount over quantity, taken per line to six places and in the end to one.
 
     Whole units and millionths are summed apart as 64-bit integers. That is exact, and leaves the
     much slower decimal arithmetic to once per product instead of once per line.

@@ -85,7 +85,7 @@ def decode_product_line(versions: DataFrame) -> DataFrame:
 
 def close_versions(versions: DataFrame) -> DataFrame:
     """Replace the source's unreliable end dates by the eve of the product's next version."""
-    tiebreak = ("prd_id", "prd_nm", "prd_cost", "prd_line")
+    tiebreak = ("prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")
     return derive_end_dates(versions, "prd_key", "prd_start_dt", "prd_end_dt", tiebreak)
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import has_eight_digits
 from salesmart.functions.measures import LineMeasures
 from salesmart.functions.numbers import null_if_zero
-from salesmart.functions.text import is_padded
+from salesmart.functions.text import decode_values, is_padded
 from salesmart.operators.checks import Rule, repeated_values, value_counts, violations
 from salesmart.operators.joins import unmatched
 from salesmart.operators.rows import labelled, union_all
-from salesmart.plans.silver import demographic_number, location_number
+from salesmart.plans import silver as silver_rules
 from salesmart.sources.feeds import (
     CATEGORIES,
     CUSTOMERS,
@@ -155,7 +155,8 @@ def orphans(bronze: Layer, silver: Layer) -> DataFrame:
         missing = unmatched(links, "missing_key", silver(parent), parent_key)
         return labelled(missing.withColumn("missing_key", _text("missing_key")), check_name=name)
 
-    person, place = demographic_number(F.col("cid")), location_number(F.col("cid"))
+    person = silver_rules.demographic_number(F.col("cid"))
+    place = silver_rules.location_number(F.col("cid"))
     return union_all(
         [
             dangling("sales_product", SALES, F.col("sls_prd_key"), PRODUCTS, "prd_key"),
@@ -208,6 +209,59 @@ def repair_preview(bronze: Layer) -> DataFrame:
     )
 
 
+def code_mappings(bronze: Layer) -> DataFrame:
+    """Show the label that cleansing gives each raw code, so that one it misses is easy to spot."""
+    raw = F.col("raw_value")
+    labels = {
+        "cst_gndr": decode_values(raw, silver_rules.CRM_GENDERS),
+        "cst_marital_status": decode_values(raw, silver_rules.MARITAL_STATUSES),
+        "prd_line": decode_values(raw, silver_rules.PRODUCT_LINES),
+        "gen": decode_values(raw, silver_rules.ERP_GENDERS),
+        "cntry": silver_rules.standardize_country(raw),
+    }
+    label = F.coalesce(*(F.when(F.col("column_name") == name, labels[name]) for name in labels))
+    return (
+        value_domains(bronze)
+        .where(F.col("column_name").isin(*labels))
+        .select("column_name", "raw_value", label.alias("cleansed_value"), "row_count")
+    )
+
+
+def end_date_preview(bronze: Layer) -> DataFrame:
+    """Show each product version whose end date cleansing changes, with the old and the new one."""
+    versions = silver_rules.decode_product_line(bronze(PRODUCTS))
+    closed = silver_rules.close_versions(versions.withColumn("raw_end", F.col("prd_end_dt")))
+    return closed.where(~F.equal_null("raw_end", "prd_end_dt")).select(
+        "prd_id",
+        "prd_key",
+        "prd_start_dt",
+        F.col("raw_end").alias("prd_end_dt"),
+        F.col("prd_end_dt").alias("new_prd_end_dt"),
+    )
+
+
+def inconsistent_orders(bronze: Layer) -> DataFrame:
+    """Find orders whose lines name different customers or order dates.
+
+    Reports count such an order once for each of them. Missing values contradict nothing.
+    """
+
+    def varies(column: str) -> Column:
+        return F.coalesce(F.min(column) < F.max(column), F.lit(False))
+
+    return (
+        bronze(SALES)
+        .where(F.col("sls_ord_num") != "")
+        .groupBy("sls_ord_num")
+        .agg(
+            F.count("*").alias("line_count"),
+            varies("sls_cust_id").alias("several_customers"),
+            varies("sls_order_dt").alias("several_order_dates"),
+        )
+        .where(F.col("several_customers") | F.col("several_order_dates"))
+    )
+
+
 def _value_rule(feed: Feed, column: str, fails: Column) -> Rule:
     return Rule(column, fails, {"row_ref": _text(ROW_IDS[feed]), "raw_value": F.col(column)})
 

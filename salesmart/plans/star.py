@@ -159,7 +159,7 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     whatever the order date. ``sales`` may be a stream.
     """
     lines = sales.withColumnsRenamed(
-        {"sls_prd_key": PRODUCT_DIMENSION.natural_key, "sls_cust_id": CUSTOMER_DIMENSION.natural_key}
+        {"sls_prd_key": "product_number", "sls_cust_id": "customer_id"}
     )
     keys = []
     for dimension, members in ((PRODUCT_DIMENSION, products), (CUSTOMER_DIMENSION, customers)):
@@ -184,10 +184,10 @@ def build_star(silver: Layer, columns: Sequence[str] | None = None) -> Star:
     A single report can name the dimension ``columns`` it reads, keys included. The star then has
     the same fact rows and the same keys as a whole one, but leaves out what it can.
     """
-    sales = silver(SALES)
-    customers, products = run_together(
-        sales.sparkSession,
+    sales, customers, products = run_together(
+        silver(CATEGORIES).sparkSession,
         [
+            lambda: silver(SALES),
             lambda: _needed_part(customer_members(silver), CUSTOMER_DIMENSION, columns),
             lambda: _needed_part(product_members(silver), PRODUCT_DIMENSION, columns),
         ],

@@ -60,6 +60,29 @@ def duplicate_keys(star: Star) -> DataFrame:
     return union_all(repeated_values(rows, key, "cnt") for key, rows in holders.items())
 
 
+def double_counted_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Price each repeated natural key: the revenue that its surplus dimension rows add to the fact.
+
+    Each key is priced as if it were the only fault, which tells a steward what to fix first.
+    """
+
+    def surplus(members: DataFrame, natural_key: str, sales_key: str) -> DataFrame:
+        repeated = members.groupBy(natural_key).count().where(F.col("count") > 1)
+        sold = sales.groupBy(F.col(sales_key).alias(natural_key)).agg(
+            F.count("*").alias("sales_lines"), F.sum("sls_sales").alias("revenue")
+        )
+        priced = sold.join(repeated, natural_key).select(
+            F.col(natural_key).cast("string").alias("key_value"),
+            F.col("count").alias("dimension_rows"),
+            "sales_lines",
+            ((F.col("count") - 1) * F.coalesce("revenue", F.lit(0))).alias("excess_sales"),
+        )
+        return labelled(priced, check_name=natural_key)
+
+    by_customer = surplus(customers, "customer_id", "sls_cust_id")
+    return by_customer.unionByName(surplus(products, "product_number", "sls_prd_key"))
+
+
 def sample_rows(star: Star, count: int = 25) -> DataFrame:
     """Preview the first rows of each object, ordered by all its columns, as one cell per row."""
 

@@ -102,6 +102,26 @@ def customer_segments(fact: DataFrame) -> DataFrame:
     )
 
 
+def shipping_times(sales: DataFrame) -> DataFrame:
+    """Show per order month how fast cleansed lines shipped, and how many only after their due date.
+
+    A line counts as shipped if it has a shipping date that is not before its order date.
+    """
+    ordered, shipped = F.col("sls_order_dt"), F.col("sls_ship_dt")
+    days = F.when(shipped >= ordered, F.datediff(shipped, ordered))
+    return (
+        sales.where(ordered.isNotNull())
+        .groupBy(F.trunc(ordered, "month").alias("order_month"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count(days).alias("shipped_lines"),
+            F.avg(days).alias("avg_days_to_ship"),
+            F.max(days).alias("max_days_to_ship"),
+            F.count(F.when(shipped > F.col("sls_due_dt"), days)).alias("shipped_after_due"),
+        )
+    )
+
+
 def _sales_by(lines: DataFrame, unit: str) -> DataFrame:
     return lines.groupBy(f"order_{unit}").agg(
         F.sum("sales_amount").alias(f"total_sales_per_{unit}"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from salesmart.jobs.audit import LoadRun
 from salesmart.jobs.load import load_bronze
 from salesmart.operators.rows import labelled, literal_rows, union_all
-from salesmart.plans.bronze import load_warnings
+from salesmart.plans.bronze import WARNINGS_TABLE, load_warnings
 from salesmart.queries.inputs import deliveries_of, landing_of, new_warehouse
 from salesmart.sources import feeds
 from salesmart.sources.archive import read_archive
@@ -60,8 +60,8 @@ def bronze_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_load_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, by file and line, what the tolerant load passes over in silence."""
     warehouse = new_warehouse(spark)
-    warehouse.replace("bronze_load_warnings", load_warnings(read_archive(spark, data_dir)))
-    return warehouse.read("bronze_load_warnings")
+    warehouse.replace(WARNINGS_TABLE, load_warnings(read_archive(spark, data_dir)))
+    return warehouse.read(WARNINGS_TABLE)
 
 
 def sales_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,8 @@ def has_sql(name: str) -> bool:
 def duckdb_sql(name: str) -> str:
     """Give one statement that computes a query's result from the input tables alone.
 
-    A file lists the others that it builds on in ``-- Uses:`` lines; they become its CTEs. A file
-    named as ``${name}`` is put in on the spot instead, where CTEs can stand in for its input tables.
+    A file lists the others that it builds on in ``-- Uses:`` lines; they become its CTEs. One named
+    as ``${name}`` is put in on the spot instead, where CTEs can stand in for its input tables.
     """
     texts: dict[str, str] = {}
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import customer_insights, estimates, identity, product_insights
+from salesmart.plans import customer_insights, estimates, identity, product_insights, trends
 from salesmart.plans.dashboard import DASHBOARD_TABLE, dashboard_totals
 from salesmart.plans.star import customer_members
 from salesmart.queries.inputs import LAST_FULL_YEAR, new_warehouse, silver_of, star_with
@@ -39,6 +39,11 @@ def customer_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_insights.segment_migration(fact, LAST_FULL_YEAR)
 
 
+def shipping_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show month by month how long lines took to ship, and how many shipped overdue."""
+    return trends.shipping_times(silver_of(spark, data_dir)(SALES))
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly sketches, and estimate buyers and orders for any period from them."""
     warehouse, sales = new_warehouse(spark), silver_of(spark, data_dir)(SALES)

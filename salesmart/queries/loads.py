@@ -19,8 +19,7 @@ def warehouse_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, landing = new_warehouse(spark), landing_of(spark, data_dir, *FEEDS)
     load.run_daily_load(landing, warehouse, AS_OF, loaded_at=LOADED_AT)
 
-    stored = warehouse.read_all(load.BRONZE_TABLES + load.SILVER_TABLES + load.GOLD_TABLES)
-    totals = control_totals(stored, "object_name")
+    totals = control_totals(warehouse.read_all(load.ALL_TABLES), "object_name")
     layer = F.substring_index("object_name", "_", 1).alias("layer")
     return totals.select("object_name", layer, "row_count", "sales_total")
 

@@ -6,6 +6,7 @@ from salesmart.jobs.quality import run_source_checks, run_star_checks
 from salesmart.jobs.quarantine import QUARANTINE_TABLE, gate_sales
 from salesmart.operators.checks import row_counts
 from salesmart.plans import estimates, source_checks, star_checks
+from salesmart.plans.star import customer_members, product_members
 from salesmart.queries.inputs import (
     AS_OF,
     new_warehouse,
@@ -92,6 +93,21 @@ def dq_repair_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_checks.repair_preview(read_extracts(spark, data_dir))
 
 
+def dq_code_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what cleansing would make of each raw code and country."""
+    return source_checks.code_mappings(read_extracts(spark, data_dir))
+
+
+def dq_end_date_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the product end dates that cleansing would change."""
+    return source_checks.end_date_preview(read_extracts(spark, data_dir))
+
+
+def dq_inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find raw orders whose lines disagree on the customer or the order date."""
+    return source_checks.inconsistent_orders(read_extracts(spark, data_dir))
+
+
 def dq_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the CRM and the ERP agree or differ on gender, and which wins."""
     return star_checks.source_conflicts(silver_of(spark, data_dir))
@@ -112,6 +128,13 @@ def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_checks.duplicate_keys(star_with(spark, data_dir, *_KEYS))
 
 
+def dq_double_counted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much revenue each repeated customer id or product number counts too often."""
+    silver = silver_of(spark, data_dir)
+    customers, products = customer_members(silver), product_members(silver)
+    return star_checks.double_counted_sales(silver(SALES), customers, products)
+
+
 def current_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the product versions that are still open."""
     return star_checks.current_products(silver_of(spark, data_dir))

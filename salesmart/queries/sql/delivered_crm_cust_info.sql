@@ -7,7 +7,8 @@ SELECT
     f[4] AS cst_lastname,
     f[5] AS cst_marital_status,
     f[6] AS cst_gndr,
-    try_cast(regexp_extract(f[7], '^ *(?:0000.*|(\d{4}-\d\d-\d\d)) *$', 1) AS DATE) AS cst_create_date,
+    try_cast(regexp_extract(f[7], '^ *(?:0000.*|(\d{4}-\d\d-\d\d)) *$', 1) AS DATE)
+        AS cst_create_date,
     file_path,
     drop_date
 FROM delivered_fields

@@ -4,12 +4,15 @@ SELECT
     product_key, product_name, category, subcategory, cost,
     latest AS last_sale_date,
     recency AS recency_in_months,
-    if(total_sales > 50000, 'High Performer', if(total_sales > -10000, 'Mid Range', 'Low Performer'))
-        AS product_segment,
+    if(
+        total_sales > 50000,
+        'High Performer',
+        if(total_sales > -10000, 'Mid Range', 'Low Performer')
+    ) AS product_segment,
     lifespan, total_orders, total_sales, total_quantity, total_customers,
     (
-        (sign(price_millionths) * ((abs(price_millionths) // (priced_lines * 50000) + 1) // 2))::BIGINT
-        * 0.1
+        ((abs(price_millionths) // (priced_lines * 50000) + 1) // 2)::BIGINT
+        * sign(price_millionths) * 0.1
     )::DECIMAL(18, 1) AS avg_selling_price,
     per_order AS avg_order_revenue,
     per_month AS avg_monthly_revenue

@@ -2,7 +2,8 @@
 -- Uses: gold_dim_products
 SELECT
     ['Below 100', '100-500', '500-1000', 'Above 1000']
-        [coalesce(1 + (cost >= 100)::INT + (cost > 500)::INT + (cost > 1000)::INT, 4)] AS cost_range,
+        [coalesce(1 + (cost >= 100)::INT + (cost > 500)::INT + (cost > 1000)::INT, 4)]
+        AS cost_range,
     count(*) AS number_of_products
 FROM gold_dim_products
 GROUP BY ALL

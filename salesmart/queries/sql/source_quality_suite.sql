@@ -15,7 +15,8 @@ FROM (
     FROM (
         VALUES
             ('dq_primary_key', 'cst_id prd_id sls_ord_num'),
-            ('dq_untrimmed', 'cst_firstname cst_lastname prd_nm sls_ord_num cat subcat maintenance'),
+            ('dq_untrimmed', 'cst_firstname cst_lastname prd_nm sls_ord_num'),
+            ('dq_untrimmed', 'cat subcat maintenance'),
             ('dq_invalid_measures', 'prd_cost sls_quantity sls_price sls_sales'),
             ('dq_missing_values', 'all'),
             ('dq_date_order', 'start_after_end order_after_ship order_after_due'),

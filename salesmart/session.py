@@ -1,20 +1,17 @@
 """The Spark session of the command line. Library functions work with any session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Defaults only: whatever spark-submit or spark-defaults.conf sets takes precedence.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
-def build_session(conf: SparkConf | None = None) -> SparkSession:
+def build_session() -> SparkSession:
     """Get or start a session and fill in the settings that the deployment leaves open."""
-    spark = SparkSession.builder.appName("salesmart").config(conf=conf or SparkConf()).getOrCreate()
+    spark = SparkSession.builder.appName("salesmart").getOrCreate()
     deployed = spark.sparkContext.getConf()
     for name, value in DEFAULT_SETTINGS.items():
         if not deployed.contains(name):

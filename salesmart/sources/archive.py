@@ -4,17 +4,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import quotient
+from salesmart.operators.rows import labelled, union_all
+from salesmart.sources.feeds import FEEDS
 from salesmart.sources.landing import Landing, folder_of_path
+from salesmart.sources.storage import estimated_bytes
 
 ARCHIVE_SCHEMA = "file_path string, line_no long, feed string, drop_date date, line_text string"
 LINES_PER_PIECE = 1_000_000
 
+_BYTES_PER_TASK = 64 * 1024 * 1024
+_MAX_TASKS = 100_000
+
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``<data_dir>/feed_lines.parquet``. Line 1 of a file is its header."""
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{data_dir}/feed_lines.parquet")
 
 
+def archive_lines(landing: Landing) -> DataFrame:
+    """Give the archive rows of all delivered files."""
+    lines = union_all(labelled(landing.numbered_lines(feed), feed=feed.name) for feed in FEEDS)
+    return lines.select("file_path", "line_no", "feed", "drop_date", "line_text")
+
+
 def restore_files(archive: DataFrame, root: str, lines_per_piece: int = LINES_PER_PIECE) -> Landing:
     """Lay archived lines out as CRLF files in a landing folder, beside those already there.
 
@@ -22,6 +34,7 @@ def restore_files(archive: DataFrame, root: str, lines_per_piece: int = LINES_PE
     line, a blank one where it lacks the original, because the load skips each first line.
     """
     spark = archive.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(archive) // _BYTES_PER_TASK)
     folders = ["feed", "drop_date", "file"]
     piece = quotient(F.col("line_no") - 1, lines_per_piece)
     opens_piece = F.row_number().over(Window.partitionBy(*folders).orderBy("line_no")) == 1
@@ -29,7 +42,7 @@ def restore_files(archive: DataFrame, root: str, lines_per_piece: int = LINES_PE
     text = F.when(lacks_header, F.concat(F.lit("\r\n"), "line_text")).otherwise(F.col("line_text"))
     (
         archive.withColumn("file", folder_of_path(F.col("file_path"), piece))
-        .repartition(spark.sparkContext.defaultParallelism, *folders)
+        .repartition(min(tasks, _MAX_TASKS), *folders)
         .select(*folders, text.alias("value"))
         .write.mode("append")
         .option("maxRecordsPerFile", 0)

@@ -1,6 +1,6 @@
 """The landing folder, into which the CRM and the ERP deliver their CSV files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -8,9 +8,11 @@ from pyspark.sql.streaming import DataStreamReader
 from salesmart.sources import storage
 from salesmart.sources.feeds import Feed
 
+_Reader = DataFrameReader | DataStreamReader
+
 
 class Landing:
-    """Finds each feed's files under ``root`` and reads their data lines.
+    """Finds each feed's files under ``root`` and reads their lines.
 
     Two layouts are understood. As delivered, files may lie at any depth and are recognized by
     their names, like ``2026-01-08/source_crm/sales_details_00000.csv``; a leading date folder gives
@@ -32,13 +34,34 @@ class Landing:
         # A file that is moved in late keeps its old modification time, and must still be loaded.
         return self._data_lines(reader.option("maxFileAge", "36500d"), feed)
 
+    def numbered_lines(self, feed: Feed) -> DataFrame:
+        """Read every line of the delivered files with its ``line_no``, the header being 1.
+
+        A large file is read in blocks by several tasks. Each block numbers its own lines and adds
+        the line counts of the blocks before it.
+        """
+        block = ["file_path", "block_start"]
+        lines = self._scan(self.spark.read.format("text"), "line_text string", feed).withColumn(
+            "block_start", F.col("_metadata.file_block_start")
+        )
+        earlier = Window.partitionBy("file_path").orderBy("block_start")
+        sizes = lines.groupBy(*block).count()
+        offsets = sizes.withColumn("offset", F.sum("count").over(earlier) - F.col("count"))
+        within_block = F.row_number().over(Window.partitionBy(*block).orderBy("position"))
+        line_no = (F.col("offset") + within_block).alias("line_no")
+        return (
+            lines.withColumn("position", F.monotonically_increasing_id())
+            .join(offsets, block)
+            .select("file_path", line_no, "drop_date", "line_text")
+        )
+
     def files(self, feed: Feed) -> DataFrame:
         """List the ``file_path`` and ``drop_date`` of a feed's files without opening them."""
         columns = "path string, modificationTime timestamp, length long, content binary"
         listing = self._scan(self.spark.read.format("binaryFile"), columns, feed)
         return listing.select("file_path", "drop_date").distinct()
 
-    def _data_lines(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
+    def _data_lines(self, reader: _Reader, feed: Feed) -> DataFrame:
         # Spark's CSV reader drops lines of spaces and takes the first non-blank line for the
         # header. Splitting CRLF text at CR is exact and needs no line numbers: every record but
         # the header then starts with LF, in whichever task it is read.
@@ -53,15 +76,13 @@ class Landing:
         line_text = F.substr(record, F.lit(2)).alias("line_text")
         return records.where(is_data).select("file_path", "drop_date", line_text)
 
-    def _scan(
-        self, reader: DataFrameReader | DataStreamReader, columns: str, feed: Feed
-    ) -> DataFrame:
+    def _scan(self, reader: _Reader, columns: str, feed: Feed) -> DataFrame:
         restored = f"{self.root}/feed={feed.name}"
         if storage.exists(self.spark, restored):
             records = reader.schema(f"{columns}, drop_date date, file string").load(restored)
             return records.withColumn("file_path", path_of_folder(F.col("file")))
 
-        reader = reader.option("recursiveFileLookup", True).option("pathGlobFilter", feed.file_pattern)
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=feed.file_pattern)
         depth = storage.qualified_path(self.spark, self.root).count("/") + 1
         below_root = F.regexp_replace("_metadata.file_path", f"^([^/]*/){{{depth}}}", "")
         file_path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))

@@ -16,7 +16,8 @@ def append_to(rows: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWr
     Spark's file sink logs the files of every finished batch, and readers see no others.
     """
     warehouse.create(table, rows.schema)
-    return _resumable(rows, warehouse, table).format("parquet").option("path", warehouse.path(table))
+    stream = _resumable(rows, warehouse, table)
+    return stream.format("parquet").option("path", warehouse.path(table))
 
 
 def apply_batches(

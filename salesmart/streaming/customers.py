@@ -5,6 +5,8 @@ is the state: each batch is reduced per customer and merged into it, and Spark's
 used. Every row names the batch that last changed it, which makes a repeated batch harmless.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,7 +23,7 @@ from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.control import apply_batches
 
 
-class _LiveTable:
+class LiveTable(ABC):
     """A keyed table that a stream of bronze rows is merged into, batch by batch."""
 
     table: KeyedTable
@@ -30,16 +32,16 @@ class _LiveTable:
         """Give the stream that keeps the table current."""
         return apply_batches(raw_rows, self.table.warehouse, self.table.name, self.apply)
 
+    @abstractmethod
     def apply(self, raw_rows: DataFrame, batch_id: int) -> None:
         """Merge one batch."""
-        raise NotImplementedError
 
     def read(self) -> DataFrame:
         """Read the table as of the last finished batch."""
         return self.table.read().drop("batch_id")
 
 
-class LatestCustomers(_LiveTable):
+class LatestCustomers(LiveTable):
     """The silver customer table, maintained from revisions that arrive in any order."""
 
     def __init__(self, warehouse: Warehouse, buckets: int | None = None) -> None:
@@ -58,7 +60,7 @@ class LatestCustomers(_LiveTable):
         self.table.merge(arrived, resolve)
 
 
-class CustomerSegments(_LiveTable):
+class CustomerSegments(LiveTable):
     """Each buyer's first and last order, spend and segment, maintained from order lines."""
 
     def __init__(self, warehouse: Warehouse, buckets: int | None = None) -> None:

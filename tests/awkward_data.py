@@ -13,7 +13,7 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 CUSTOMER_IDS = [None, 0, -3, 2**62, *range(1, 25)]
 CUSTOMER_NUMBERS = [None, "", "  ", "kn1", " KN2", *(f"KN{number}" for number in range(1, 30))]
-NAMES = [None, "", " ", "Ana", " Ana ", "ana", "\tBo", " Bo", "Éva", "Éva", "～", "😀"]
+NAMES = [None, "", " ", "Ana", " Ana ", "ana", "\tBo", "\u00a0Bo", "Éva", "E\u0301va", "～", "😀"]
 CATEGORY_IDS = ["AA-BB", "AA-CC", "DD-EE", "ZZ-ZZ", "AA_BB"]
 PRODUCT_NUMBERS = ["", "p-1", "P-1 ", *(f"P-{number}" for number in range(1, 9))]
 DAYS = [
@@ -83,7 +83,7 @@ BROKEN_FIELDS = [
     "+",
     "--1",
     "1e3",
-    "12 ",
+    "12\u2028",
     "١٢",
     "2147483648",
     "-2147483648",
@@ -119,7 +119,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             path = f"_in box/{day}=100%+ü/../{feed.name}~[1].csv"
             lines = _as_lines(chance, feed.raw_schema.names, delivered[feed.name])
             # One day's files have an empty header, and another day's have lost theirs.
-            numbered = enumerate([""] + lines[1:] if day == 9 else lines, start=3 if day == 11 else 1)
+            if day == 9:
+                lines[0] = ""
+            numbered = enumerate(lines, start=3 if day == 11 else 1)
             tables["feed_lines"] += [
                 (path, number, feed.name, date(2026, 1, day), line) for number, line in numbered
             ]
@@ -175,11 +177,11 @@ def _draw_feeds(chance: random.Random, scale: int) -> dict[str, list[tuple]]:
             10,
             [None] + [start + number for start in ("", "NAS", "nAs", " NAS") for number in numbers],
             BIRTH_DAYS,
-            [None, "", "M", "female ", "MALE", " F", "unknown"],
+            [None, "", "M", "female ", "MALE", "\u00a0F", "unknown"],
         ),
         "erp_loc_a101": rows(
             10,
-            [None] + [number.replace("N", dash) for dash in ("N-", "-N-", "N–") for number in numbers],
+            [None] + [key.replace("N", dash) for dash in ("N-", "-N-", "N–") for key in numbers],
             [None, "", " ", "us", "USA ", "DE", " Norway", "n/a", "Poland\t", "日本"],
         ),
         "erp_px_cat_g1v2": rows(

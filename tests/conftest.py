@@ -72,3 +72,9 @@ def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
 def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder whose tables have no rows."""
     return write_inputs(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def any_data(request: pytest.FixtureRequest) -> str:
+    """Each kind of data folder in turn."""
+    return request.getfixturevalue(request.param)

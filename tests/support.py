@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from salesmart.queries.catalog import duckdb_sql
 from salesmart.sources.archive import ARCHIVE_SCHEMA
 from salesmart.sources.feeds import FEEDS
+from salesmart.sources.warehouse import Warehouse
 
 INPUT_SCHEMAS = {feed.name: feed.raw_schema for feed in FEEDS} | {"feed_lines": ARCHIVE_SCHEMA}
 
@@ -64,6 +65,13 @@ def sql_result(data_dir: str, name: str) -> pa.Table:
         return pa.table(connection.sql(duckdb_sql(name)))
 
 
+def sql_rows(data_dir: str, name: str, statement: str) -> list[tuple]:
+    """Run a statement in which the table ``result`` holds what the SQL of a query gives."""
+    with duckdb_over(data_dir) as connection:
+        connection.execute(f"CREATE TABLE result AS {duckdb_sql(name)}")
+        return connection.sql(statement).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     """Require the same column names, types and rows, in any order of rows."""
     actual, expected = _comparable(result.toArrow()), _comparable(sql_result(data_dir, name))
@@ -79,6 +87,27 @@ def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
                 )
 
 
+def connected_groups(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
+    """Map each node to the smallest one it is connected to, by merging sets."""
+    groups = {node: {node} for node in nodes}
+    for one, other in links:
+        merged = groups[one] | groups[other]
+        groups |= dict.fromkeys(merged, merged)
+    return {node: min(group) for node, group in groups.items()}
+
+
+def deliver(landing: Path, name: str, *lines: str, ending: str = "\r\n") -> None:
+    """Put a CSV file with a header and some lines into a landing folder."""
+    path = landing / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(("\r\n".join(["any,header", *lines]) + ending).encode())
+
+
+def data_files(warehouse: Warehouse, table: str) -> set[Path]:
+    """The files of a table. Spark names them afresh with every write."""
+    return set(Path(warehouse.path(table)).rglob("part-*"))
+
+
 def _comparable(table: pa.Table) -> pa.Table:
     """Drop what the engines may differ in: nullability flags, zone labels and the order of rows."""
 

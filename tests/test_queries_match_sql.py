@@ -9,7 +9,21 @@ QUERIES = all_queries()
 
 
 @pytest.mark.parametrize("name", list(filter(has_sql, QUERIES)))
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
-def test_query_matches_sql(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+def test_query_matches_sql(spark, any_data, name):
+    assert_matches_sql(QUERIES[name](spark, any_data), any_data, name)
+
+
+@pytest.mark.parametrize(
+    "spoil",
+    [
+        lambda rows: rows.distinct(),
+        lambda rows: rows.withColumn("new_sls_price", rows.new_sls_price * 1.000001),
+        lambda rows: rows.withColumn("sls_price", rows.sls_price.cast("long")),
+        lambda rows: rows.fillna(""),
+    ],
+    ids=["repeats", "floats", "types", "nulls"],
+)
+def test_the_comparison_notices_small_faults(spark, awkward, spoil):
+    spoilt = spoil(QUERIES["dq_repair_preview"](spark, awkward))
+    with pytest.raises(AssertionError):
+        assert_matches_sql(spoilt, awkward, "dq_repair_preview")
