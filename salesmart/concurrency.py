@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,11 +18,14 @@ def run_together(
 ) -> list[Result]:
     """Run the actions and return their results in order.
 
-    They inherit the caller's job group and tags. With one worker they run strictly in turn, and a
-    failure keeps the later ones from starting.
+    They inherit the caller's job group, tags and context variables. With one worker they run
+    strictly in turn, and a failure keeps the later ones from starting.
     """
     if workers == 1 or len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(workers) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]

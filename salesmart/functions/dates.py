@@ -20,7 +20,7 @@ def parse_int_date(number: Column) -> Column:
     """
     year, month, day = quotient(number, 10_000), quotient(number, 100) % 100, number % 100
     fits_month = (day <= 28) | (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
-    well_formed = has_eight_digits(number) & month.between(1, 12) & (day >= 1)
+    well_formed = has_eight_digits(number) & (number % 10_000).between(101, 1231) & (day >= 1)
     return F.when(well_formed, F.when(fits_month, F.make_date(year, month, day)))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.concurrency import DEFAULT_WORKERS, run_together
 from salesmart.operators.rows import labelled, literal_rows
+from salesmart.sources.scratch import temporary_scratch
 from salesmart.sources.warehouse import Warehouse
 
 AUDIT_TABLE = "load_audit"
@@ -107,6 +108,7 @@ class LoadRun:
         actions = [partial(self._store, name, builders[name]) for name in pending]
         run_together(self.warehouse.spark, actions, self._workers)
 
+    @temporary_scratch()
     def _store(self, name: str, build: Callable[[], DataFrame]) -> None:
         started_at = _now()
         self.warehouse.replace(name, build())

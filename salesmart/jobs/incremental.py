@@ -19,7 +19,7 @@ from salesmart.plans.silver import (
 )
 from salesmart.sources.feeds import CUSTOMERS, PRODUCTS, SALES, Feed, extended
 from salesmart.sources.keyed_table import KeyedTable
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import materialize, temporary_scratch
 from salesmart.sources.warehouse import Warehouse
 
 
@@ -66,6 +66,7 @@ class CustomerRevisions(IncrementalTable):
         """Replace the table by the latest revisions of the snapshot."""
         self._table.replace(clean_customers(snapshot).withColumn("outcome", F.lit("kept")))
 
+    @temporary_scratch()
     def merge(self, delivery: DataFrame) -> None:
         """Apply revisions. One that is older than the stored revision of its id is ignored."""
         changes = materialize(clean_customers(delivery.drop("drop_date")), "changes")
@@ -97,6 +98,7 @@ class ProductHistory(IncrementalTable):
         """Replace the history by the versions of the snapshot."""
         self._table.replace(close_versions(decode_product_line(snapshot)))
 
+    @temporary_scratch()
     def merge(self, delivery: DataFrame) -> None:
         """Add versions or replace them by id, and derive the end dates of their products afresh.
 
@@ -143,6 +145,7 @@ class SalesOrders(IncrementalTable):
         """Replace the table by the cleansed lines of the snapshot."""
         self._table.replace(clean_sales(snapshot).withColumn("drop_date", F.lit(None)))
 
+    @temporary_scratch()
     def merge(self, delivery: DataFrame) -> None:
         """Apply the complete deliveries of one or more days.
 
@@ -180,6 +183,7 @@ class CustomerKeys(IncrementalTable):
         """Give keys to the unseen ids of the snapshot, which has no drop date."""
         self.merge(snapshot.withColumn("drop_date", F.lit(None).cast("date")))
 
+    @temporary_scratch()
     def merge(self, delivery: DataFrame) -> None:
         """Give the next free keys to unseen ids, by first ``drop_date`` and then by id.
 

@@ -10,7 +10,7 @@ from salesmart.concurrency import run_together
 from salesmart.operators.checks import names_that_apply
 from salesmart.operators.joins import lookup, unmatched
 from salesmart.sources.feeds import CUSTOMERS, PRODUCTS, SALES, Feed, Layer
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import materialize, temporary_scratch
 from salesmart.sources.warehouse import Warehouse
 
 ACCEPTED_TABLE = "sales_accepted"
@@ -19,6 +19,7 @@ QUARANTINE_TABLE = "sales_quarantine"
 PLAUSIBLE_ORDER_DATES = (date(1900, 1, 1), date(2050, 1, 1))
 
 
+@temporary_scratch()
 def gate_sales(warehouse: Warehouse, silver: Layer) -> None:
     """Replace the accepted and the quarantine table, which together hold every silver line."""
     lines = with_reasons(silver)

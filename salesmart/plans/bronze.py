@@ -1,7 +1,6 @@
 """From delivered lines to typed bronze rows. The load is tolerant: it rejects no line."""
 
-from functools import reduce
-from operator import or_
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,6 @@ from pyspark.sql.types import DataType, DateType, IntegralType, StructField
 from salesmart.functions.fields import field_at, parse_field, split_fields
 from salesmart.functions.text import is_blank
 from salesmart.operators.checks import names_that_apply
-from salesmart.operators.rows import union_all
 from salesmart.sources.feeds import FEEDS, Feed
 
 WARNINGS_TABLE = "bronze_load_warnings"
@@ -44,32 +42,35 @@ def typed_rows(lines: DataFrame, feed: Feed, *carried: str, keep_nulls: bool = F
 
 def load_warnings(archive: DataFrame) -> DataFrame:
     """List the archived lines that the load skips, pads, cuts or coerces, once per problem."""
-    return union_all(_feed_warnings(archive, feed) for feed in FEEDS)
-
-
-def _feed_warnings(archive: DataFrame, feed: Feed) -> DataFrame:
-    fields = F.col("fields")
-
-    def has_invalid(kind: type[DataType]) -> Column:
-        invalid = []
-        for position, column in enumerate(feed.raw_schema):
-            if isinstance(column.dataType, kind):
-                text = field_at(fields, position)
-                invalid.append(parse_field(text, column.dataType).isNull() & ~is_blank(text))
-        return reduce(or_, invalid, F.lit(False))
-
-    is_empty = F.col("line_text") == ""
+    fields, is_empty = F.col("fields"), F.col("line_text") == ""
+    widths = (F.when(F.col("feed") == feed.name, len(feed.raw_schema)) for feed in FEEDS)
     problems = {
         "empty_line": is_empty,
-        "too_few_fields": ~is_empty & (F.size(fields) < len(feed.raw_schema)),
-        "too_many_fields": F.size(fields) > len(feed.raw_schema),
-        "bad_integer": has_invalid(IntegralType),
-        "bad_date": has_invalid(DateType),
+        "too_few_fields": ~is_empty & (F.size(fields) < F.col("width")),
+        "too_many_fields": F.size(fields) > F.col("width"),
+        "bad_integer": _has_invalid(fields, IntegralType),
+        "bad_date": _has_invalid(fields, DateType),
     }
     problem = F.explode(names_that_apply(problems)).alias("problem")
     return (
-        archive.where((F.col("feed") == feed.name) & (F.col("line_no") > 1))
-        .withColumn("fields", split_fields(F.col("line_text")))
+        archive.where(F.col("feed").isin([feed.name for feed in FEEDS]) & (F.col("line_no") > 1))
+        .withColumns({"fields": split_fields(F.col("line_text")), "width": F.coalesce(*widths)})
         .select("file_path", "line_no", problem, "feed", "line_text")
         .dropna(subset="problem")
     )
+
+
+def _has_invalid(fields: Column, kind: type[DataType]) -> Column:
+    """Tell whether a field that the line's feed declares as this kind is filled but invalid."""
+    feeds_by_slot = defaultdict(list)
+    for feed in FEEDS:
+        for position, column in enumerate(feed.raw_schema):
+            if isinstance(column.dataType, kind):
+                feeds_by_slot[position, column.dataType].append(feed.name)
+
+    invalid = F.lit(False)
+    for (position, data_type), names in feeds_by_slot.items():
+        text = F.get(fields, position)
+        unreadable = parse_field(text, data_type).isNull() & ~is_blank(text)
+        invalid |= F.col("feed").isin(names) & unreadable
+    return invalid

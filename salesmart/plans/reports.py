@@ -19,6 +19,7 @@ from salesmart.functions.numbers import (
 )
 from salesmart.functions.segments import age_group, customer_segment, product_segment
 from salesmart.functions.text import full_name
+from salesmart.operators.joins import lookup
 from salesmart.plans.star import Star
 from salesmart.plans.trends import dated
 
@@ -30,7 +31,9 @@ _MILLION = 1_000_000
 
 def customer_report(star: Star, as_of: date) -> DataFrame:
     """Give each buying customer's age group, segment, recency, totals and average spend."""
-    totals = _totals_per(star.fact, "customer_key", F.count_distinct("product_key").alias("range"))
+    history = trading_history(star.fact, "customer_key", as_of)
+    products = F.count_distinct("product_key").alias("total_products")
+    totals = _with_distinct(history, star.fact, "customer_key", products)
     sales, lifespan = F.col("total_sales"), F.col("lifespan")
     return (
         totals.join(star.customers, "customer_key", "left")
@@ -42,12 +45,12 @@ def customer_report(star: Star, as_of: date) -> DataFrame:
             "age",
             age_group(F.col("age")).alias("age_group"),
             customer_segment(lifespan, sales).alias("customer_segment"),
-            F.col("latest").alias("last_order_date"),
-            complete_months(F.col("latest"), F.lit(as_of)).alias("recency"),
+            "last_order_date",
+            "recency",
             "total_orders",
             "total_sales",
             "total_quantity",
-            F.col("range").alias("total_products"),
+            "total_products",
             "lifespan",
             ratio_or(sales, F.col("total_orders"), 0).alias("avg_order_value"),
             ratio_or(sales, lifespan, sales).alias("avg_monthly_spend"),
@@ -57,12 +60,10 @@ def customer_report(star: Star, as_of: date) -> DataFrame:
 
 def product_report(star: Star, as_of: date) -> DataFrame:
     """Give each sold product's segment, recency, totals, mean price and average revenue."""
-    totals = _totals_per(
-        star.fact,
-        "product_key",
-        F.count_distinct("customer_key").alias("total_customers"),
-        _mean_unit_price().alias("avg_selling_price"),
-    )
+    mean_price = _mean_unit_price().alias("avg_selling_price")
+    history = trading_history(star.fact, "product_key", as_of, mean_price)
+    customers = F.count_distinct("customer_key").alias("total_customers")
+    totals = _with_distinct(history, star.fact, "product_key", customers)
     sales, lifespan = F.col("total_sales"), F.col("lifespan")
     return totals.join(star.products, "product_key", "left").select(
         "product_key",
@@ -70,8 +71,8 @@ def product_report(star: Star, as_of: date) -> DataFrame:
         "category",
         "subcategory",
         "cost",
-        F.col("latest").alias("last_sale_date"),
-        complete_months(F.col("latest"), F.lit(as_of)).alias("recency_in_months"),
+        F.col("last_order_date").alias("last_sale_date"),
+        F.col("recency").alias("recency_in_months"),
         product_segment(sales).alias("product_segment"),
         "lifespan",
         "total_orders",
@@ -84,7 +85,9 @@ def product_report(star: Star, as_of: date) -> DataFrame:
     )
 
 
-def _totals_per(fact: DataFrame, key: str, *further: Column) -> DataFrame:
+def trading_history(fact: DataFrame, key: str, as_of: date, *further: Column) -> DataFrame:
+    """Total the dated sales per customer key or product key, with any ``further`` aggregates."""
+    first, last = F.min("order_date"), F.max("order_date")
     return (
         dated(fact)
         .groupBy(key)
@@ -92,13 +95,19 @@ def _totals_per(fact: DataFrame, key: str, *further: Column) -> DataFrame:
             F.count_distinct("order_number").alias("total_orders"),
             F.sum("sales_amount").alias("total_sales"),
             F.sum("quantity").alias("total_quantity"),
-            F.max("order_date").alias("latest"),
-            complete_months(F.min("order_date"), F.max("order_date")).alias("lifespan"),
+            last.alias("last_order_date"),
+            complete_months(first, last).alias("lifespan"),
+            complete_months(last, F.lit(as_of)).alias("recency"),
             *further,
         )
     )
 
 
+def _with_distinct(history: DataFrame, fact: DataFrame, key: str, counted: Column) -> DataFrame:
+    """Add a second distinct count. In the same aggregate, it would triple every fact row."""
+    return lookup(history, dated(fact).groupBy(key).agg(counted), key, match_nulls=True)
+
+
 def _mean_unit_price() -> Column:
     """Average amount over quantity, taken per line to six places and in the end to one.
 

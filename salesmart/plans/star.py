@@ -7,7 +7,7 @@ several dimension rows and multiplies its sales. The gold quality checks report
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.concurrency import run_together
@@ -178,14 +178,14 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     )
 
 
-def build_star(silver: Layer, columns: Sequence[str] | None = None) -> Star:
+def build_star(spark: SparkSession, silver: Layer, columns: Sequence[str] | None = None) -> Star:
     """Compute both dimensions and define the fact over them.
 
     A single report can name the dimension ``columns`` it reads, keys included. The star then has
     the same fact rows and the same keys as a whole one, but leaves out what it can.
     """
     sales, customers, products = run_together(
-        silver(CATEGORIES).sparkSession,
+        spark,
         [
             lambda: silver(SALES),
             lambda: _needed_part(customer_members(silver), CUSTOMER_DIMENSION, columns),

@@ -15,8 +15,10 @@ from salesmart.queries.inputs import (
     with_stored_fact,
 )
 from salesmart.sources.feeds import SALES
+from salesmart.sources.scratch import temporary_scratch
 
 
+@temporary_scratch()
 def exploration_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all exploratory reports from one star schema and count their rows."""
     warehouse = new_warehouse(spark)

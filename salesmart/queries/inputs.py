@@ -33,12 +33,12 @@ def silver_of(spark: SparkSession, data_dir: str) -> Layer:
 
 def star_of(spark: SparkSession, data_dir: str) -> Star:
     """Build the whole star schema of the extracts."""
-    return build_star(silver_of(spark, data_dir))
+    return build_star(spark, silver_of(spark, data_dir))
 
 
 def star_with(spark: SparkSession, data_dir: str, *columns: str) -> Star:
     """Build as much of the star schema as a report that reads these dimension columns needs."""
-    return build_star(silver_of(spark, data_dir), columns)
+    return build_star(spark, silver_of(spark, data_dir), columns)
 
 
 def with_stored_fact(star: Star) -> Star:

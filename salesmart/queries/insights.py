@@ -8,8 +8,10 @@ from salesmart.plans.star import customer_members
 from salesmart.queries.inputs import LAST_FULL_YEAR, new_warehouse, silver_of, star_with
 from salesmart.sources.extracts import read_extract
 from salesmart.sources.feeds import CUSTOMERS, PRODUCTS, SALES
+from salesmart.sources.scratch import temporary_scratch
 
 
+@temporary_scratch()
 def sales_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and publish the cube of sales by year, country and category."""
     warehouse, star = new_warehouse(spark), star_with(spark, data_dir, "country", "category")

@@ -10,8 +10,8 @@ from salesmart.learning import (
     recommendations,
     repeat_purchases,
 )
-from salesmart.plans.reports import customer_report
-from salesmart.plans.star import CUSTOMER_DIMENSION, dim_products
+from salesmart.plans.reports import trading_history
+from salesmart.plans.star import dim_products
 from salesmart.queries.inputs import AS_OF, LAST_FULL_YEAR, silver_of, star_with
 from salesmart.sources.feeds import PRODUCTS, SALES
 
@@ -24,8 +24,8 @@ def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort buyers into five clusters by recency, number of orders and spend."""
-    star = star_with(spark, data_dir, "product_key", *CUSTOMER_DIMENSION.order)
-    return clusters.behaviour_clusters(customer_report(star, AS_OF))
+    fact = star_with(spark, data_dir, "customer_key").fact
+    return clusters.behaviour_clusters(trading_history(fact, "customer_key", AS_OF))
 
 
 def repeat_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from salesmart.queries.inputs import (
 )
 from salesmart.sources.extracts import read_extract, read_extracts
 from salesmart.sources.feeds import FEEDS, SALES
+from salesmart.sources.scratch import temporary_scratch
 
 _KEYS = ("customer_key", "product_key")
 
@@ -27,6 +28,7 @@ def source_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_source_checks(new_warehouse(spark), bronze, silver, AS_OF)
 
 
+@temporary_scratch()
 def gold_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all checks of the star schema, store their findings and give each a verdict."""
     star = with_stored_fact(star_of(spark, data_dir))

@@ -14,8 +14,10 @@ from salesmart.queries.inputs import (
     star_with,
     with_stored_fact,
 )
+from salesmart.sources.scratch import temporary_scratch
 
 
+@temporary_scratch()
 def analytics_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all analyses and publish both BI reports from one star; give control totals."""
     warehouse = new_warehouse(spark)

@@ -18,7 +18,7 @@ def read_extracts(spark: SparkSession, data_dir: str) -> Layer:
 
 
 def stream_extract(
-    spark: SparkSession, data_dir: str, feed: Feed, files_per_batch: int = 1000
+    spark: SparkSession, data_dir: str, feed: Feed, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Read an extract as a stream that also picks up the files added to it later."""
     # The file source wants a folder or a glob; the braces let a single file pass as a glob.

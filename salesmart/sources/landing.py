@@ -28,7 +28,7 @@ class Landing:
         """Read ``file_path``, ``drop_date`` and ``line_text``, without headers and empty lines."""
         return self._data_lines(self.spark.read, feed)
 
-    def stream_lines(self, feed: Feed, files_per_batch: int = 1000) -> DataFrame:
+    def stream_lines(self, feed: Feed, files_per_batch: int = 10_000) -> DataFrame:
         """Read the same lines as a stream that takes each file once, when it has landed."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # A file that is moved in late keeps its old modification time, and must still be loaded.

@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.sources import storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Name a folder that nothing has used yet, grouped with the others of this application."""
@@ -15,15 +22,28 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once, store them and read them back.
+    """Compute rows once, store them in a new scratch folder and read them back.
 
     This cuts the lineage like ``checkpoint()``. As Parquet, the rows can also be read by column
     and have a known size, from which Spark decides whether a join may broadcast them.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    own_folder = scratch_path(spark, purpose)
+    rows.write.mode("errorifexists").parquet(own_folder)
+    if cleanup := _cleanup.get():
+        cleanup.callback(storage.remove_folder, spark, own_folder)
+    return spark.read.schema(rows.schema).parquet(own_folder)
+
+
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the folders that ``materialize`` makes within a block or function, when it ends.
+
+    This is for jobs that store their results, and so return nothing that reads those folders.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,6 +1,6 @@
-"""Questions to the cluster's file system, asked through Hadoop so that any URI scheme works.
+"""Access to the cluster's file system, through Hadoop so that any URI scheme works.
 
-PySpark has no API for these, so this is the only module that calls into the JVM.
+PySpark has no API for it, so this is the only module that calls into the JVM.
 """
 
 from py4j.java_gateway import JavaObject
@@ -32,6 +32,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this run has made."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Give the optimizer's size estimate, which comes from file sizes and runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

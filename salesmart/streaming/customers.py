@@ -18,7 +18,7 @@ from salesmart.operators.versions import keep_latest
 from salesmart.plans.silver import clean_customers, clean_sales, purchases
 from salesmart.sources.feeds import CUSTOMERS, extended
 from salesmart.sources.keyed_table import KeyedTable
-from salesmart.sources.scratch import materialize
+from salesmart.sources.scratch import materialize, temporary_scratch
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.control import apply_batches
 
@@ -48,6 +48,7 @@ class LatestCustomers(LiveTable):
         schema = extended(CUSTOMERS.clean_schema, batch_id=LongType())
         self.table = KeyedTable(warehouse, "live_customers", schema, "cst_id", buckets)
 
+    @temporary_scratch()
     def apply(self, raw_rows: DataFrame, batch_id: int) -> None:
         """Let newer revisions replace older ones, and add those of the same day."""
         revisions = clean_customers(raw_rows).withColumn("batch_id", F.lit(batch_id))
@@ -70,6 +71,7 @@ class CustomerSegments(LiveTable):
         )
         self.table = KeyedTable(warehouse, "live_customer_segments", schema, "customer_id", buckets)
 
+    @temporary_scratch()
     def apply(self, raw_rows: DataFrame, batch_id: int) -> None:
         """Add a batch's lines to the totals of their customers and class those afresh."""
         totals = (

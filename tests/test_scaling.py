@@ -118,7 +118,7 @@ def test_the_fact_forces_no_broadcast(spark, small_sample, star, nothing_is_smal
 
 
 def test_an_unread_dimension_shrinks_to_its_repeated_keys(spark, small_sample, star):
-    narrow = build_star(silver_of(spark, small_sample), ["product_key"])
+    narrow = build_star(spark, silver_of(spark, small_sample), ["product_key"])
     assert narrow.customers.count() < star.customers.count() / 10
     assert bag(narrow.fact) == bag(star.fact.drop("customer_key"))
 

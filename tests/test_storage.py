@@ -3,14 +3,22 @@
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesmart.concurrency import run_together
 from salesmart.sources.keyed_table import KeyedTable
-from salesmart.sources.scratch import CHECKPOINT_SETTING, scratch_path
+from salesmart.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    scratch_path,
+    temporary_scratch,
+)
 from salesmart.sources.warehouse import Warehouse
 from tests.support import bag, data_files, frame
 
@@ -53,6 +61,20 @@ def test_a_local_session_gets_one_temporary_folder():
     assert Path(scratch_path(session, "x")).parent == Path(scratch_path(session, "y")).parent
 
 
+def test_temporary_scratch_removes_only_what_was_made_inside(spark):
+    def folder_of(rows: DataFrame) -> Path:
+        return Path(urlparse(rows.inputFiles()[0]).path).parent
+
+    before = materialize(spark.range(1), "before")
+    with temporary_scratch():
+        inside = run_together(spark, [lambda: materialize(before, "inside")] * 2)
+        assert all(folder_of(rows).exists() for rows in inside)
+    after = materialize(before, "after")
+
+    assert not any(folder_of(rows).exists() for rows in inside)
+    assert folder_of(before).exists() and folder_of(after).exists()
+
+
 def test_a_declared_table_keeps_its_schema(spark, warehouse):
     warehouse.create("t", SCHEMA)
     assert warehouse.read("t").isEmpty()
