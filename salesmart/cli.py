@@ -15,7 +15,9 @@ from salesmart.operators.rows import labelled, union_all
 from salesmart.plans.bronze import WARNINGS_TABLE, load_warnings, typed_rows
 from salesmart.queries.catalog import all_queries
 from salesmart.session import build_session
+from salesmart.sources import storage
 from salesmart.sources.archive import archive_lines
+from salesmart.sources.feeds import FEEDS
 from salesmart.sources.landing import Landing
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.control import drain, keep_running
@@ -29,6 +31,7 @@ _OPTIONS = {
     "--database": {"help": "catalog database in which to publish permanent views"},
     "--as-of": {"type": date.fromisoformat, "help": "day that ages refer to (default: today)"},
     "--load-id": {"help": "name of this load; give it again to finish a load that stopped"},
+    "--allow-missing-feeds": {"action": "store_true", "help": "load a feed without files as empty"},
     "--strict": {"action": "store_true", "help": f"exit with {CHECKS_FAILED} if a check fails"},
     "--drop-date": {"type": date.fromisoformat, "help": "take only the files of this day"},
     "--every": {"help": "keep running and look for files at this interval, like '1 minute'"},
@@ -59,7 +62,8 @@ def _parser() -> ArgumentParser:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
 
-    add("load", _load, "--landing", "--warehouse", "--as-of", "--load-id", "--database")
+    load_options = ("--as-of", "--load-id", "--database", "--allow-missing-feeds")
+    add("load", _load, "--landing", "--warehouse", *load_options)
     add("warnings", _warnings, "--landing", "--warehouse")
     add("check", _check, "--warehouse", "--as-of", "--strict")
     add("gate", _gate, "--warehouse")
@@ -75,8 +79,11 @@ def _parser() -> ArgumentParser:
 
 def _load(options: Namespace) -> None:
     """Rebuild bronze, silver and gold from the delivered files."""
-    warehouse = _warehouse(options)
-    load.run_daily_load(_landing(options), warehouse, options.as_of, load_id=options.load_id)
+    warehouse, landing = _warehouse(options), _landing(options)
+    missing = [feed.file_pattern for feed in FEEDS if not landing.lines(feed).inputFiles()]
+    if missing and not options.allow_missing_feeds:
+        raise SystemExit(f"Nothing was loaded: {landing.root} has no {', '.join(missing)}")
+    load.run_daily_load(landing, warehouse, options.as_of, load_id=options.load_id)
     _print(reporting.in_reading_order(AUDIT_TABLE, latest_run(warehouse)))
 
 
@@ -90,7 +97,7 @@ def _warnings(options: Namespace) -> None:
 
 def _check(options: Namespace) -> int:
     """Run the quality checks of the feeds and the star schema, and store their findings."""
-    warehouse = _warehouse(options)
+    warehouse = _warehouse(options, *load.ALL_TABLES)
     source = quality.run_source_checks(warehouse, warehouse.bronze, warehouse.silver, options.as_of)
     star = quality.run_star_checks(warehouse, load.read_star(warehouse), warehouse.silver)
     warehouse.replace("dq_verdicts", union_all([source, labelled(star, check_query="gold")]))
@@ -102,14 +109,14 @@ def _check(options: Namespace) -> int:
 
 def _gate(options: Namespace) -> None:
     """Split silver sales into an accepted and a quarantine table."""
-    warehouse = _warehouse(options)
+    warehouse = _warehouse(options, *load.SILVER_TABLES)
     quarantine.gate_sales(warehouse, warehouse.silver)
     _print_sizes(warehouse, [quarantine.ACCEPTED_TABLE, quarantine.QUARANTINE_TABLE])
 
 
 def _report(options: Namespace) -> None:
     """Store all exploratory reports and analyses of the star schema."""
-    warehouse = _warehouse(options)
+    warehouse = _warehouse(options, *load.STAR_TABLES)
     star = load.read_star(warehouse)
     names = reporting.run_exploration(warehouse, star, options.as_of)
     _print_sizes(warehouse, names + reporting.run_analytics(warehouse, star, options.as_of))
@@ -117,7 +124,7 @@ def _report(options: Namespace) -> None:
 
 def _merge(options: Namespace) -> None:
     """Merge deliveries into the incremental tables, which start from the stored bronze layer."""
-    warehouse, landing = _warehouse(options), _landing(options)
+    warehouse, landing = _warehouse(options, *load.BRONZE_TABLES), _landing(options)
     for kind in incremental.TARGETS:
         target = kind(warehouse)
         if not target.is_loaded():
@@ -140,13 +147,13 @@ def _stream(options: Namespace) -> None:
 
 def _show(options: Namespace) -> None:
     """Print a stored table or report."""
-    table = _warehouse(options).read(options.table)
+    table = _warehouse(options, options.table).read(options.table)
     _print(reporting.in_reading_order(options.table, table), options.rows)
 
 
 def _sql(options: Namespace) -> None:
     """Run SQL over the tables of the last load."""
-    warehouse = _warehouse(options)
+    warehouse = _warehouse(options, *load.ALL_TABLES)
     for table in load.ALL_TABLES:
         warehouse.publish(table)
     _print(warehouse.spark.sql(options.statement), options.rows)
@@ -167,12 +174,19 @@ def _list(_options: Namespace) -> None:
         print(f"{name:33}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.warehouse, options.database)
+def _warehouse(options: Namespace, *needed_tables: str) -> Warehouse:
+    warehouse = Warehouse(build_session(), options.warehouse, options.database)
+    for table in needed_tables:
+        if not warehouse.exists(table):
+            raise SystemExit(f"{warehouse.root} has no table {table}")
+    return warehouse
 
 
 def _landing(options: Namespace) -> Landing:
-    return Landing(build_session(), options.landing)
+    landing = Landing(build_session(), options.landing)
+    if not storage.exists(landing.spark, landing.root):
+        raise SystemExit(f"There is no landing folder {landing.root}")
+    return landing
 
 
 def _print_sizes(warehouse: Warehouse, tables: Sequence[str]) -> None:

@@ -20,7 +20,7 @@ TOTAL = "TOTAL"
 
 _TIMING_COLUMNS = "object_name string, rows_written long, started_at timestamp, ended_at timestamp"
 _AUDIT_COLUMNS = f"run_no int, {_TIMING_COLUMNS}, duration_sec decimal(12,3)"
-_PROGRESS_COLUMNS = "load_id string, attempt int, object_name string"
+_PROGRESS_COLUMNS = f"load_id string, attempt int, {_TIMING_COLUMNS}"
 
 
 class LoadStopped(Exception):
@@ -53,13 +53,13 @@ class LoadProgress:
         self.completed = {record.object_name: record.attempt for record in records}
         self.attempt = max(self.completed.values(), default=0) + 1
 
-    def mark_complete(self, name: str) -> None:
-        """Record that this attempt has completed an object."""
-        record = {"load_id": self._load_id, "attempt": self.attempt, "object_name": name}
+    def mark_complete(self, timing: Timing) -> None:
+        """Record a completed object with its timing, which a killed run never gets to audit."""
+        record = {"load_id": self._load_id, "attempt": self.attempt, **asdict(timing)}
         rows = literal_rows(self._warehouse.spark, [record], _PROGRESS_COLUMNS)
         with self._lock:
             self._warehouse.append(PROGRESS_TABLE, rows)
-            self.completed[name] = self.attempt
+            self.completed[timing.object_name] = self.attempt
 
 
 class LoadRun:
@@ -115,9 +115,10 @@ class LoadRun:
         if self._should_stop and self._should_stop(name):
             raise LoadStopped(f"Stopped while loading {name}")
         # Parquet footers hold the count, so no row is read again.
-        self._timings.append(Timing(name, self.warehouse.read(name).count(), started_at, _now()))
+        timing = Timing(name, self.warehouse.read(name).count(), started_at, _now())
+        self._timings.append(timing)
         if self.progress:
-            self.progress.mark_complete(name)
+            self.progress.mark_complete(timing)
 
     def _append_audit(self) -> None:
         self.warehouse.create(AUDIT_TABLE, _AUDIT_COLUMNS)

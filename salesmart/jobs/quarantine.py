@@ -1,14 +1,15 @@
 """The sales gate: lines that are still faulty after cleansing are set aside, with reasons."""
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.concurrency import run_together
 from salesmart.operators.checks import names_that_apply
-from salesmart.operators.joins import lookup, unmatched
+from salesmart.operators.joins import unmatched
 from salesmart.sources.feeds import CUSTOMERS, PRODUCTS, SALES, Feed, Layer
 from salesmart.sources.scratch import materialize, temporary_scratch
 from salesmart.sources.warehouse import Warehouse
@@ -21,24 +22,38 @@ PLAUSIBLE_ORDER_DATES = (date(1900, 1, 1), date(2050, 1, 1))
 
 @temporary_scratch()
 def gate_sales(warehouse: Warehouse, silver: Layer) -> None:
-    """Replace the accepted and the quarantine table, which together hold every silver line."""
-    lines = with_reasons(silver)
-    is_sound = F.col("reasons") == ""
-    warehouse.replace_all(
-        {
-            ACCEPTED_TABLE: lambda: lines.where(is_sound).drop("reasons"),
-            QUARANTINE_TABLE: lambda: lines.where(~is_sound),
-        }
-    )
+    """Replace the accepted and the quarantine table, which together hold every silver line.
+
+    A quarantined line lists all its faults in ``reasons``, separated by commas.
+    """
+    lines, faults, columns = _flag_unknown_keys(silver), _faults(), SALES.clean_schema.names
+    is_faulty = F.coalesce(reduce(or_, faults.values()), F.lit(False))
+    reasons = F.concat_ws(",", names_that_apply(faults)).alias("reasons")
+
+    accepted = lines.where(~is_faulty).select(*columns)
+    # Faulty lines are thinly scattered, and would otherwise make one tiny file per task.
+    rejected = lines.where(is_faulty).hint("rebalance").select(*columns, reasons)
+    warehouse.replace_all({ACCEPTED_TABLE: lambda: accepted, QUARANTINE_TABLE: lambda: rejected})
+
+
+def _faults() -> dict[str, Column]:
+    ordered = F.col("sls_order_dt")
+    measures = (F.coalesce(name, F.lit(0)) for name in ("sls_sales", "sls_quantity", "sls_price"))
+    return {
+        "bad_order_date": ordered.isNull() | ~ordered.between(*PLAUSIBLE_ORDER_DATES),
+        "date_order": ordered > F.least("sls_ship_dt", "sls_due_dt"),
+        "bad_measure": F.least(*measures) <= 0,
+        "unknown_product": F.isnull("sls_prd_key") | F.col("unknown_product"),
+        "unknown_customer": F.isnull("sls_cust_id") | F.col("unknown_customer"),
+    }
 
 
-def with_reasons(silver: Layer) -> DataFrame:
-    """Add to each silver sales line its faults, separated by commas; empty if it has none.
+def _flag_unknown_keys(silver: Layer) -> DataFrame:
+    """Join the lines to the few keys that are unknown, not to all that are known.
 
-    The lines are joined to the few keys that are unknown, not to all that are known. Spark can
-    normally broadcast those, so that only key columns are ever shuffled.
+    Spark can normally broadcast those, so that only key columns are ever shuffled.
     """
-    sales = silver(SALES).select(*SALES.clean_schema.names)
+    sales = silver(SALES)
 
     def unknown_keys(key: str, parent: Feed, flag: str) -> DataFrame:
         unknown = unmatched(sales.select(key).distinct(), key, silver(parent), parent.key)
@@ -51,15 +66,4 @@ def with_reasons(silver: Layer) -> DataFrame:
             partial(unknown_keys, "sls_cust_id", CUSTOMERS, "unknown_customer"),
         ],
     )
-    ordered = F.col("sls_order_dt")
-    measures = (F.coalesce(name, F.lit(0)) for name in ("sls_sales", "sls_quantity", "sls_price"))
-    faults = {
-        "bad_order_date": ordered.isNull() | ~ordered.between(*PLAUSIBLE_ORDER_DATES),
-        "date_order": ordered > F.least("sls_ship_dt", "sls_due_dt"),
-        "bad_measure": F.least(*measures) <= 0,
-        "unknown_product": F.isnull("sls_prd_key") | F.col("unknown_product"),
-        "unknown_customer": F.isnull("sls_cust_id") | F.col("unknown_customer"),
-    }
-    flagged = lookup(lookup(sales, products, "sls_prd_key"), customers, "sls_cust_id")
-    reasons = F.concat_ws(",", names_that_apply(faults))
-    return flagged.select(*sales.columns, reasons.alias("reasons"))
+    return sales.join(products, "sls_prd_key", "left").join(customers, "sls_cust_id", "left")

@@ -28,7 +28,7 @@ def archive_lines(landing: Landing) -> DataFrame:
 
 
 def restore_files(archive: DataFrame, root: str, lines_per_piece: int = LINES_PER_PIECE) -> Landing:
-    """Lay archived lines out as CRLF files in a landing folder, beside those already there.
+    """Lay archived lines out as CRLF files in a landing folder, beside any restored before.
 
     A long file is written as several pieces by as many tasks. Every piece starts with a header
     line, a blank one where it lacks the original, because the load skips each first line.

@@ -11,7 +11,7 @@ from salesmart.sources import storage
 from salesmart.sources.warehouse import Warehouse
 
 BUCKET_BYTES = 512 * 1024 * 1024
-MIN_BUCKETS = 4
+MIN_BUCKETS = 8
 MAX_BUCKETS = 65_536
 
 _BUCKET_PREFIX = "bucket_of_"

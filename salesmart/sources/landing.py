@@ -14,7 +14,7 @@ _Reader = DataFrameReader | DataStreamReader
 class Landing:
     """Finds each feed's files under ``root`` and reads their lines.
 
-    Two layouts are understood. As delivered, files may lie at any depth and are recognized by
+    A folder has one of two layouts. As delivered, files may lie at any depth and are recognized by
     their names, like ``2026-01-08/source_crm/sales_details_00000.csv``; a leading date folder gives
     the drop date. As restored from the line archive, they lie in partition folders,
     ``feed=…/drop_date=…/file=…``.
@@ -66,15 +66,10 @@ class Landing:
         # header. Splitting CRLF text at CR is exact and needs no line numbers: every record but
         # the header then starts with LF, in whichever task it is read.
         records = self._scan(reader.format("text").option("lineSep", "\r"), "value string", feed)
-        record = F.col("value")
+        follows_line, text = F.col("value").startswith("\n"), F.substr("value", F.lit(2))
         not_crlf = F.raise_error(F.concat(F.lit("Lines must end with CRLF: "), "file_path"))
-        is_data = (
-            F.when(record.startswith("\n"), record != "\n")
-            .when(record.contains("\n"), not_crlf)
-            .otherwise(False)
-        )
-        line_text = F.substr(record, F.lit(2)).alias("line_text")
-        return records.where(is_data).select("file_path", "drop_date", line_text)
+        is_data = F.when(text.contains("\n"), not_crlf).otherwise(follows_line & (text != ""))
+        return records.where(is_data).select("file_path", "drop_date", text.alias("line_text"))
 
     def _scan(self, reader: _Reader, columns: str, feed: Feed) -> DataFrame:
         restored = f"{self.root}/feed={feed.name}"
@@ -83,7 +78,7 @@ class Landing:
             return records.withColumn("file_path", path_of_folder(F.col("file")))
 
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter=feed.file_pattern)
-        depth = storage.qualified_path(self.spark, self.root).count("/") + 1
+        depth = storage.qualified_path(self.spark, self.root).rstrip("/").count("/") + 1
         below_root = F.regexp_replace("_metadata.file_path", f"^([^/]*/){{{depth}}}", "")
         file_path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
         drop_date = F.regexp_extract(below_root, r"^(\d{4}-\d\d-\d\d)/", 1).try_cast("date")

@@ -44,6 +44,19 @@ def test_sql_reads_the_loaded_warehouse(run):
     assert "|AnaBerg|35|Female|Germany|50|" in run("sql", statement)
 
 
+def test_a_landing_folder_without_files_does_not_wipe_the_warehouse(run, tmp_path):
+    with pytest.raises(SystemExit, match="has no cust_info"):
+        run("load", f"--landing={tmp_path}")
+    assert "|O-1|" in run("show", "gold_fact_sales")
+
+
+def test_mistyped_names_give_a_short_message(run):
+    with pytest.raises(SystemExit, match="has no table top_custmers"):
+        run("show", "top_custmers")
+    with pytest.raises(SystemExit, match="no landing folder"):
+        run("load", "--landing=/no/such/folder")
+
+
 def test_failed_checks_change_the_status_only_on_request(run):
     assert "|dq_sales_equation|all|1|fail|" in run("check")
     run("check", "--strict", status=CHECKS_FAILED)

@@ -39,8 +39,15 @@ def test_a_feed_without_files_has_no_lines(landing):
     assert landing.lines(SALES).isEmpty()
 
 
-def test_other_line_endings_fail_instead_of_losing_rows(landing, tmp_path):
-    (tmp_path / "LOC_A101.csv").write_bytes(b"CID,CNTRY\na,b\n")
+def test_the_folder_may_be_given_as_a_uri(spark, tmp_path):
+    deliver(tmp_path, "monday/LOC_A101.csv", "a,b")
+    lines = Landing(spark, f"{tmp_path.as_uri()}/").lines(LOCATIONS)
+    assert lines.first().file_path == "monday/LOC_A101.csv"
+
+
+@pytest.mark.parametrize("content", [b"CID,CNTRY\na,b\n", b"CID,CNTRY\r\na,b\nc,d\r\n"])
+def test_other_line_endings_fail_instead_of_losing_rows(landing, tmp_path, content):
+    (tmp_path / "LOC_A101.csv").write_bytes(content)
     with pytest.raises(PySparkException, match="CRLF: LOC_A101.csv"):
         landing.lines(LOCATIONS).collect()
 
