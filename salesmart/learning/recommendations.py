@@ -5,8 +5,6 @@ whole range, and a customer gets their group's best products that they do not ha
 linear in the purchases: products are never paired with each other, nor with every customer.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +13,6 @@ from salesmart.operators.ordering import number_rows, top_rows
 from salesmart.plans.silver import purchases
 from salesmart.sources.scratch import materialize
 
-# Log-likelihoods are summed as whole millionths, so the order of rows cannot change a result.
-_PRECISION = 1_000_000
-
 
 def recommend_products(
     sales: DataFrame, year: int, *, count: int = 10, groups: int = 32, passes: int = 2
@@ -36,7 +31,7 @@ def recommend_products(
 
     members = materialize(_seed_groups(history, groups), "groups")
     for _ in range(passes):
-        demand = materialize(_demand(history, members, groups), "demand")
+        demand = _demand(history, members, groups)
         members = materialize(_regroup(history, members, demand, groups), "groups")
 
     ranking = _rank_per_group(_demand(history, members, groups), groups)
@@ -56,7 +51,7 @@ def _seed_groups(history: DataFrame, groups: int) -> DataFrame:
 
 def _demand(history: DataFrame, members: DataFrame, groups: int) -> DataFrame:
     """Count each product's buyers in every group, and in the average group as a prior."""
-    by_group = F.array(*(F.count_if(F.col("taste") == group) for group in range(groups)))
+    by_group = F.array(*(F.expr(f"count_if(taste = {group})") for group in range(groups)))
     return (
         history.join(members, "customer_id")
         .groupBy("product_number")
@@ -71,21 +66,33 @@ def _regroup(history: DataFrame, members: DataFrame, demand: DataFrame, groups:
     """
     volumes = dict(members.groupBy("taste").sum("owned").collect())
     prior_volume = max(sum(volumes.values()), 1) / groups
+    group_volume = F.lit([volumes.get(group, 0) + prior_volume for group in range(groups)])
 
-    def fit(group: int) -> Column:
-        others = F.col("buyers")[group] - (F.col("taste") == group).cast("int")
-        volume = math.log(volumes.get(group, 0) + prior_volume)
-        return F.sum(((F.log(others + F.col("prior")) - volume) * _PRECISION).cast("long"))
-
-    return (
+    weights = F.transform("buyers", lambda buyers: _log(buyers + F.col("prior")))
+    own_weight = _log(F.get("buyers", "taste") - 1 + F.col("prior"))
+    evidence = (
         history.join(members, "customer_id")
-        .join(demand, "product_number")
-        .groupBy("customer_id")
-        .agg(F.array(*map(fit, range(groups))).alias("fits"), F.count("*").alias("owned"))
-        .withColumn("taste", F.array_position("fits", F.array_max("fits")).cast("int") - 1)
-        .drop("fits")
+        .join(materialize(demand.withColumn("weights", weights), "demand"), "product_number")
+        .groupBy("customer_id", "taste", "owned")
+        .agg(
+            F.array(*(F.expr(f"sum(weights[{group}])") for group in range(groups))).alias("sums"),
+            F.sum(own_weight).alias("own_sum"),
+        )
     )
 
+    def likelihood(total: Column, group: Column) -> Column:
+        support = F.when(group == F.col("taste"), F.col("own_sum")).otherwise(total)
+        return support - F.col("owned") * _log(group_volume[group])
+
+    best = F.array_position("likelihoods", F.array_max("likelihoods")).cast("int") - 1
+    scored = evidence.withColumn("likelihoods", F.transform("sums", likelihood))
+    return scored.select("customer_id", best.alias("taste"), "owned")
+
+
+def _log(number: Column) -> Column:
+    """Take a logarithm in whole millionths, so that no sum depends on the order of its rows."""
+    return (F.log(number) * 1_000_000).cast("long")
+
 
 def _rank_per_group(demand: DataFrame, groups: int) -> DataFrame:
     """Give every product a ``place`` from 1 in every group, by its smoothed number of buyers."""

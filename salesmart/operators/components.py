@@ -29,29 +29,30 @@ def label_components(nodes: DataFrame, node: str, edges: DataFrame, label: str)
     around its smallest node. A chain shrinks by about half per pass, and no pass adds an edge. This
     is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond".
     """
-    edges = materialize(edges.withColumn("moved", F.lit(True)), "edges")
-    while not edges.where("moved").isEmpty():
+    edges = materialize(edges, "edges")
+    while not _are_stars(edges):
         edges = materialize(_merge_neighbours(_skip_to_grandparent(edges)), "edges")
     roots = edges.select(F.col("high").alias(node), F.col("low").alias(label))
     return nodes.join(roots, node, "left").withColumn(label, F.coalesce(label, node))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Tell whether every node is either a centre or has just one edge, to its centre."""
+    roles = edges.select("high").union(edges.select("low").distinct())
+    return roles.groupBy("high").count().where(F.col("count") > 1).isEmpty()
+
+
 def _skip_to_grandparent(edges: DataFrame) -> DataFrame:
     """Move each edge's low end on to that node's own smallest neighbour."""
-    return lookup(edges, _parents(edges, "low"), "low").select(
-        "high", F.coalesce("parent", "low").alias("low"), F.isnotnull("parent").alias("moved")
-    )
+    moved = lookup(edges, _parents(edges, "low"), "low")
+    return moved.select("high", F.coalesce("parent", "low").alias("low"))
 
 
 def _merge_neighbours(edges: DataFrame) -> DataFrame:
     """Leave a node only its smallest neighbour, and link its other smaller ones to that."""
-    stays = F.col("low") == F.col("parent")
-    high = F.when(stays, F.col("high")).otherwise(F.col("low"))
-    return (
-        lookup(edges, _parents(edges, "high"), "high")
-        .groupBy(high.alias("high"), F.col("parent").alias("low"))
-        .agg(F.bool_or(F.col("moved") | ~stays).alias("moved"))
-    )
+    high = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
+    merged = lookup(edges, _parents(edges, "high"), "high")
+    return merged.select(high.alias("high"), F.col("parent").alias("low")).distinct()
 
 
 def _parents(edges: DataFrame, name: str) -> DataFrame:

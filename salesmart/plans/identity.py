@@ -39,15 +39,8 @@ def fuzzy_duplicates(revisions: DataFrame, customers: DataFrame) -> DataFrame:
         ``person_id`` (their smallest id), ``customer_id``, its ``group_id``, ``person_ids`` (how
         many ids they hold), and the name, birth date and country for a steward to compare.
     """
-    suspects = materialize(_with_lookalikes(customers), "suspects")
-    accounts = suspects.groupBy("customer_id").agg(F.max("shown").alias("shown"))
-    matches = links_by_value(suspects, "customer_id", "birth_date", "signature", "country")
     persons, groups = run_together(
-        customers.sparkSession,
-        [
-            lambda: label_components(accounts, "customer_id", matches, "person_id"),
-            lambda: _number_groups(revisions),
-        ],
+        customers.sparkSession, [lambda: _persons(customers), lambda: _number_groups(revisions)]
     )
     members = materialize(persons.join(groups, "customer_id"), "persons")
     unlinked = (
@@ -70,6 +63,14 @@ def _number_groups(revisions: DataFrame) -> DataFrame:
     return label_components(ids, "customer_id", links, "group_id")
 
 
+def _persons(customers: DataFrame) -> DataFrame:
+    """Give each id that has a lookalike its ``person_id``, and the details ``shown`` for it."""
+    suspects = materialize(_with_lookalikes(customers), "suspects")
+    accounts = suspects.groupBy("customer_id").agg(F.max("shown").alias("shown"))
+    matches = links_by_value(suspects, "customer_id", "birth_date", "signature", "country")
+    return label_components(accounts, "customer_id", matches, "person_id")
+
+
 def _with_lookalikes(customers: DataFrame) -> DataFrame:
     """Give a row per customer and name signature that another id shares, with the birth date."""
     first, last = fold_spelling(F.col("first_name")), fold_spelling(F.col("last_name"))

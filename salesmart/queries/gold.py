@@ -1,10 +1,10 @@
-"""The star schema and the two BI reports, each published for SQL under its own name."""
+"""The star schema and the two BI reports, published for SQL, and a deduplicated star."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.jobs.audit import LoadRun
 from salesmart.jobs.load import STAR_TABLES, load_star
-from salesmart.plans import reports, star
+from salesmart.plans import reports, star, survivorship
 from salesmart.plans.inventory import control_totals
 from salesmart.queries.inputs import AS_OF, new_warehouse, silver_of, star_with
 from salesmart.sources.warehouse import publish_view
@@ -46,3 +46,14 @@ def gold_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
         load_star(run, silver_of(spark, data_dir))
     published = {name: spark.table(name) for name in STAR_TABLES}
     return control_totals(published, "object_name", keys=("customer_key", "product_key"))
+
+
+def deduplicated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the customer dimension with only the most complete row of each customer id."""
+    members = star.customer_members(silver_of(spark, data_dir))
+    return survivorship.deduplicated_dimension(members, star.CUSTOMER_DIMENSION)
+
+
+def deduplicated_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the sales fact over deduplicated dimensions, in which no line counts twice."""
+    return survivorship.deduplicated_star(spark, silver_of(spark, data_dir)).fact

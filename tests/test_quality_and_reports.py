@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.jobs import quality, quarantine, reporting
+from salesmart.plans.survivorship import deduplicated_star
 from salesmart.queries.inputs import AS_OF, silver_of, star_of, with_stored_fact
 from salesmart.sources.extracts import read_extracts
 from salesmart.sources.feeds import SALES
@@ -87,6 +88,14 @@ def test_a_report_run_replaces_the_previous_one(spark, flawless, awkward, wareho
         assert_matches_sql(reporting.in_reading_order(name, warehouse.read(name)), awkward, name)
 
 
+def test_a_deduplicated_star_counts_every_line_once(spark, awkward):
+    silver = silver_of(spark, awkward)
+    amounts = bag(silver(SALES).select("sls_ord_num", "sls_sales"))
+    deduplicated = deduplicated_star(spark, silver).fact
+    assert bag(deduplicated.select("order_number", "sales_amount")) == amounts
+    assert star_of(spark, awkward).fact.count() > amounts.total()
+
+
 def test_category_shares_are_read_by_size_not_as_text(spark):
     shares = spark.sql(
         "FROM VALUES ('a', 19, '9.5000%'), ('b', NULL, NULL), ('c', 120, '60.0000%') "
