@@ -1,17 +1,16 @@
 """The sales gate: lines that are still faulty after cleansing are set aside, with reasons."""
 
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesmart.concurrency import run_together
 from salesmart.operators.checks import names_that_apply
-from salesmart.operators.joins import unmatched
-from salesmart.sources.feeds import CUSTOMERS, PRODUCTS, SALES, Feed, Layer
-from salesmart.sources.scratch import materialize, temporary_scratch
+from salesmart.operators.joins import Link, flag_missing
+from salesmart.sources.feeds import CUSTOMERS, PRODUCTS, SALES, Layer
+from salesmart.sources.scratch import temporary_scratch
 from salesmart.sources.warehouse import Warehouse
 
 ACCEPTED_TABLE = "sales_accepted"
@@ -26,7 +25,12 @@ def gate_sales(warehouse: Warehouse, silver: Layer) -> None:
 
     A quarantined line lists all its faults in ``reasons``, separated by commas.
     """
-    lines, faults, columns = _flag_unknown_keys(silver), _faults(), SALES.clean_schema.names
+    lines = flag_missing(
+        silver(SALES),
+        unknown_product=Link("sls_prd_key", silver(PRODUCTS), "prd_key"),
+        unknown_customer=Link("sls_cust_id", silver(CUSTOMERS), "cst_id"),
+    )
+    faults, columns = _faults(), SALES.clean_schema.names
     is_faulty = F.coalesce(reduce(or_, faults.values()), F.lit(False))
     reasons = F.concat_ws(",", names_that_apply(faults)).alias("reasons")
 
@@ -43,27 +47,6 @@ def _faults() -> dict[str, Column]:
         "bad_order_date": ordered.isNull() | ~ordered.between(*PLAUSIBLE_ORDER_DATES),
         "date_order": ordered > F.least("sls_ship_dt", "sls_due_dt"),
         "bad_measure": F.least(*measures) <= 0,
-        "unknown_product": F.isnull("sls_prd_key") | F.col("unknown_product"),
-        "unknown_customer": F.isnull("sls_cust_id") | F.col("unknown_customer"),
+        "unknown_product": F.col("unknown_product"),
+        "unknown_customer": F.col("unknown_customer"),
     }
-
-
-def _flag_unknown_keys(silver: Layer) -> DataFrame:
-    """Join the lines to the few keys that are unknown, not to all that are known.
-
-    Spark can normally broadcast those, so that only key columns are ever shuffled.
-    """
-    sales = silver(SALES)
-
-    def unknown_keys(key: str, parent: Feed, flag: str) -> DataFrame:
-        unknown = unmatched(sales.select(key).distinct(), key, silver(parent), parent.key)
-        return materialize(unknown, flag).withColumn(flag, F.lit(True))
-
-    products, customers = run_together(
-        sales.sparkSession,
-        [
-            partial(unknown_keys, "sls_prd_key", PRODUCTS, "unknown_product"),
-            partial(unknown_keys, "sls_cust_id", CUSTOMERS, "unknown_customer"),
-        ],
-    )
-    return sales.join(products, "sls_prd_key", "left").join(customers, "sls_cust_id", "left")

@@ -9,9 +9,14 @@ partition over many tasks. This module closes the gaps in that mechanism:
 * Spark never splits the right side of a left join. See ``left_join``.
 """
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.concurrency import run_together
+from salesmart.sources.scratch import materialize
 from salesmart.sources.storage import estimated_bytes
 
 # A side under this size cannot overload a task, so it is not searched for hot keys.
@@ -22,6 +27,14 @@ SALTS = 256
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 
 
+class Link(NamedTuple):
+    """A column ``key`` whose values should occur in the column ``parent_key`` of ``parent``."""
+
+    key: str
+    parent: DataFrame
+    parent_key: str
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
@@ -47,12 +60,24 @@ def unmatched(rows: DataFrame, key: str, parent: DataFrame, parent_key: str) ->
     return lookup(keyed, known_keys(parent, parent_key, key), key, how="anti")
 
 
-def flag_missing(
-    rows: DataFrame, key: str, parent: DataFrame, parent_key: str, flag: str
-) -> DataFrame:
-    """Add a ``flag`` that is true where ``key`` is null or occurs nowhere in ``parent``."""
-    present = known_keys(parent, parent_key, key).withColumn(flag, F.lit(False))
-    return lookup(rows, present, key).fillna({flag: True})
+def flag_missing(rows: DataFrame, **links: Link) -> DataFrame:
+    """Add a flag per link that is true where its key is null or occurs nowhere in its parent.
+
+    The rows are joined to the few keys that are missing, not to all that are known. Spark can
+    normally broadcast those, so that only distinct keys are ever shuffled.
+    """
+
+    def missing_keys(flag: str) -> DataFrame:
+        key, parent, parent_key = links[flag]
+        missing = unmatched(rows.select(key).distinct(), key, parent, parent_key)
+        return materialize(missing, flag).withColumn(flag, F.lit(True))
+
+    searches = [partial(missing_keys, flag) for flag in links]
+    flagged = rows
+    for flag, missing in zip(links, run_together(rows.sparkSession, searches), strict=True):
+        key = links[flag].key
+        flagged = lookup(flagged, missing, key).withColumn(flag, F.isnull(key) | F.isnotnull(flag))
+    return flagged
 
 
 def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

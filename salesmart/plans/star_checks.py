@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.text import prefer_source
 from salesmart.operators.checks import repeated_values
-from salesmart.operators.joins import flag_missing
+from salesmart.operators.joins import Link, flag_missing
 from salesmart.operators.ordering import top_rows
 from salesmart.operators.rows import labelled, union_all
 from salesmart.operators.versions import current_versions
@@ -42,9 +42,11 @@ def null_fact_keys(fact: DataFrame) -> DataFrame:
 
 def missing_dimensions(star: Star) -> DataFrame:
     """Find fact rows whose customer or product key is null or not in its dimension."""
-    rows = star.fact
-    rows = flag_missing(rows, "customer_key", star.customers, "customer_key", "missing_customer")
-    rows = flag_missing(rows, "product_key", star.products, "product_key", "missing_product")
+    rows = flag_missing(
+        star.fact,
+        missing_customer=Link("customer_key", star.customers, "customer_key"),
+        missing_product=Link("product_key", star.products, "product_key"),
+    )
     return rows.where(F.col("missing_customer") | F.col("missing_product"))
 
 

@@ -13,6 +13,7 @@ from salesmart.sources.extracts import read_extracts
 from salesmart.sources.feeds import Feed, Layer
 from salesmart.sources.landing import Landing
 from salesmart.sources.scratch import materialize, scratch_path
+from salesmart.sources.storage import estimated_bytes
 from salesmart.sources.warehouse import Warehouse
 
 # A fixed "today" makes results repeatable. The jobs and plans take any date.
@@ -20,6 +21,8 @@ AS_OF = date(2026, 1, 15)
 LOADED_AT = datetime(2026, 1, 15, tzinfo=timezone.utc)
 LAST_FULL_YEAR = AS_OF.year - 1
 
+SMALL_DIMENSION_BYTES = 64 * 1024 * 1024
+
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """Open an empty warehouse in the shared scratch folder."""
@@ -46,6 +49,12 @@ def with_stored_fact(star: Star) -> Star:
     return Star(star.customers, star.products, materialize(star.fact, "fact"))
 
 
+def with_rereadable_fact(star: Star) -> Star:
+    """Prepare the fact for a few passes: store it, unless small dimensions make it cheap anyway."""
+    largest = max(estimated_bytes(star.customers), estimated_bytes(star.products))
+    return star if largest < SMALL_DIMENSION_BYTES else with_stored_fact(star)
+
+
 def landing_of(spark: SparkSession, data_dir: str, *feeds: Feed) -> Landing:
     """Restore the archived files of some feeds into a new landing folder."""
     lines = read_archive(spark, data_dir).where(F.col("feed").isin([feed.name for feed in feeds]))

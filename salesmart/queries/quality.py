@@ -13,6 +13,7 @@ from salesmart.queries.inputs import (
     silver_of,
     star_of,
     star_with,
+    with_rereadable_fact,
     with_stored_fact,
 )
 from salesmart.sources.extracts import read_extract, read_extracts
@@ -122,7 +123,7 @@ def dq_null_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_missing_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find fact rows that a join to either dimension would lose."""
-    return star_checks.missing_dimensions(star_with(spark, data_dir, *_KEYS))
+    return star_checks.missing_dimensions(with_rereadable_fact(star_with(spark, data_dir, *_KEYS)))
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,7 @@ def test_a_null_parent_hides_no_orphan(spark):
     children = frame(spark, [(1,), (2,), (2,), (None,)], "k int")
     parents = frame(spark, [(1,), (1,), (None,)], "id int")
     assert bag(joins.unmatched(children, "k", parents, "id")) == {(2,): 2}
-    flagged = joins.flag_missing(children, "k", parents, "id", "missing")
+    flagged = joins.flag_missing(children, missing=joins.Link("k", parents, "id"))
     assert bag(flagged) == {(1, False): 1, (2, True): 2, (None, True): 1}
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from salesmart.operators import joins, ordering, versions
 from salesmart.plans import exploration, reports, silver, source_checks, trends
 from salesmart.plans.star import Star, build_star, fact_sales
+from salesmart.queries import inputs
+from salesmart.queries.catalog import all_queries
 from salesmart.queries.inputs import AS_OF, silver_of, star_of, with_stored_fact
 from salesmart.sources.extracts import read_extract, read_extracts
 from salesmart.sources.feeds import SALES
-from tests.support import bag
+from tests.support import assert_matches_sql, bag
 
 ROWS = 120_000
 
@@ -23,6 +25,7 @@ def nothing_is_small(configure, monkeypatch):
     """Shrink all thresholds, so that a small table is treated like a huge one."""
     monkeypatch.setattr(joins, "SMALL_SIDE_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2000)
+    monkeypatch.setattr(inputs, "SMALL_DIMENSION_BYTES", 0)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -102,14 +105,24 @@ def test_identical_rows_are_numbered_by_many_tasks(spark, hot):
     assert files.agg(F.max("count")).first()[0] <= ROWS / 10
 
 
-def test_the_star_is_the_same_without_broadcasts(spark, awkward, request):
-    def contents() -> list:
-        return [bag(rows) for rows in star_of(spark, awkward).by_name().values()]
-
-    with_broadcasts = contents()
-    request.getfixturevalue("nothing_is_small")
-    request.getfixturevalue("monkeypatch").setattr(joins, "HOT_KEY_ROWS", 2)
-    assert contents() == with_broadcasts
+@pytest.mark.parametrize(
+    "name",
+    [
+        "gold_dim_customers",
+        "gold_dim_products",
+        "gold_fact_sales",
+        "gold_report_customers",
+        "dq_missing_dimensions",
+        "cumulative_sales_yearly",
+        "sales_order_upsert",
+        "stream_fact_sales",
+    ],
+)
+def test_salted_and_shuffled_plans_give_the_same_results(
+    spark, awkward, nothing_is_small, monkeypatch, name
+):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
+    assert_matches_sql(all_queries()[name](spark, awkward), awkward, name)
 
 
 def test_the_fact_forces_no_broadcast(spark, small_sample, star, nothing_is_small, capsys):
