@@ -14,8 +14,8 @@ from salesmart.operators.checks import row_counts
 from salesmart.operators.rows import labelled, union_all
 from salesmart.plans.bronze import WARNINGS_TABLE, load_warnings, typed_rows
 from salesmart.queries.catalog import all_queries
-from salesmart.session import build_session
-from salesmart.sources import storage
+from salesmart.runtime import storage
+from salesmart.runtime.session import build_session
 from salesmart.sources.archive import archive_lines
 from salesmart.sources.feeds import FEEDS
 from salesmart.sources.landing import Landing

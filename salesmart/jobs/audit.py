@@ -9,9 +9,9 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.concurrency import DEFAULT_WORKERS, run_together
 from salesmart.operators.rows import labelled, literal_rows
-from salesmart.sources.scratch import temporary_scratch
+from salesmart.runtime.concurrency import DEFAULT_WORKERS, run_together
+from salesmart.runtime.scratch import temporary_scratch
 from salesmart.sources.warehouse import Warehouse
 
 AUDIT_TABLE = "load_audit"

@@ -17,9 +17,9 @@ from salesmart.plans.silver import (
     drop_invalid_keys,
     split_product_key,
 )
+from salesmart.runtime.scratch import materialize, temporary_scratch
 from salesmart.sources.feeds import CUSTOMERS, PRODUCTS, SALES, Feed, extended
 from salesmart.sources.keyed_table import KeyedTable
-from salesmart.sources.scratch import materialize, temporary_scratch
 from salesmart.sources.warehouse import Warehouse
 
 

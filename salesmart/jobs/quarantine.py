@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.checks import names_that_apply
 from salesmart.operators.joins import Link, flag_missing
+from salesmart.runtime.scratch import temporary_scratch
 from salesmart.sources.feeds import CUSTOMERS, PRODUCTS, SALES, Layer
-from salesmart.sources.scratch import temporary_scratch
 from salesmart.sources.warehouse import Warehouse
 
 ACCEPTED_TABLE = "sales_accepted"

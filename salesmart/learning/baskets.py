@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.versions import current_versions
-from salesmart.sources.scratch import materialize
+from salesmart.runtime.scratch import materialize
 
 
 def category_baskets(sales: DataFrame, versions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.sources.scratch import materialize
+from salesmart.runtime.scratch import materialize
 
 MEASURES = ("recency", "total_orders", "total_sales")
 

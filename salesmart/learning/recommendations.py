@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from salesmart.operators.joins import lookup
 from salesmart.operators.ordering import number_rows, top_rows
 from salesmart.plans.silver import purchases
-from salesmart.sources.scratch import materialize
+from salesmart.runtime.scratch import materialize
 
 
 def recommend_products(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.plans.silver import purchases
-from salesmart.sources.scratch import materialize
+from salesmart.runtime.scratch import materialize
 
 
 def repeat_purchase_scores(sales: DataFrame, year: int) -> DataFrame:

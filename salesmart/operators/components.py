@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup
-from salesmart.sources.scratch import materialize
+from salesmart.runtime.scratch import materialize
 
 
 def links_by_value(rows: DataFrame, node: str, *shared: str) -> DataFrame:

@@ -15,9 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.concurrency import run_together
-from salesmart.sources.scratch import materialize
-from salesmart.sources.storage import estimated_bytes
+from salesmart.runtime.concurrency import run_together
+from salesmart.runtime.scratch import materialize
+from salesmart.runtime.storage import estimated_bytes
 
 # A side under this size cannot overload a task, so it is not searched for hot keys.
 SMALL_SIDE_BYTES = 32 * 1024 * 1024

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import SALTS, lookup
-from salesmart.sources.scratch import materialize
+from salesmart.runtime.scratch import materialize
 
 
 def keep_latest(rows: DataFrame, key: str, version: str) -> DataFrame:

@@ -1 +1,5 @@
-"""What each table and report holds, as functions from DataFrames to DataFrames."""
+"""What each table and report holds, as functions from DataFrames to DataFrames.
+
+Plans never write to a warehouse. Most are lazy. Those that number rows, iterate or need the size of
+an intermediate result run that part when they are called, and keep it in the scratch folder.
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.rows import union_all
 from salesmart.plans.star import Star
-from salesmart.sources.scratch import materialize
+from salesmart.runtime.scratch import materialize
 
 DASHBOARD_TABLE = "sales_dashboard_totals"
 

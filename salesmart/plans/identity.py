@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.concurrency import run_together
 from salesmart.functions.spelling import fold_spelling, typo_signatures
 from salesmart.functions.text import UNKNOWN, full_name, is_blank
 from salesmart.operators.components import label_components, links_by_value
 from salesmart.operators.joins import lookup
 from salesmart.plans.silver import drop_invalid_keys
 from salesmart.plans.source_checks import EARLIEST_BIRTH
-from salesmart.sources.scratch import materialize
+from salesmart.runtime.concurrency import run_together
+from salesmart.runtime.scratch import materialize
 
 
 def identity_groups(revisions: DataFrame) -> DataFrame:

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.concurrency import run_together
 from salesmart.functions.text import prefer_source
 from salesmart.operators.joins import left_join
 from salesmart.operators.ordering import number_rows
 from salesmart.operators.rows import repeat_rows
 from salesmart.operators.versions import current_versions
+from salesmart.runtime.concurrency import run_together
+from salesmart.runtime.scratch import materialize
 from salesmart.sources.feeds import (
     CATEGORIES,
     CUSTOMERS,
@@ -25,7 +26,6 @@ from salesmart.sources.feeds import (
     SALES,
     Layer,
 )
-from salesmart.sources.scratch import materialize
 
 
 @dataclass(frozen=True)

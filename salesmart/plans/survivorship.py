@@ -6,7 +6,6 @@ It has the same columns as the standard star, so every report runs on it unchang
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.concurrency import run_together
 from salesmart.functions.text import UNKNOWN
 from salesmart.plans.star import (
     CUSTOMER_DIMENSION,
@@ -18,6 +17,7 @@ from salesmart.plans.star import (
     product_members,
     surrogate_keys,
 )
+from salesmart.runtime.concurrency import run_together
 from salesmart.sources.feeds import SALES, Layer
 
 

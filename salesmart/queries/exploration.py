@@ -14,8 +14,8 @@ from salesmart.queries.inputs import (
     star_with,
     with_stored_fact,
 )
+from salesmart.runtime.scratch import temporary_scratch
 from salesmart.sources.feeds import SALES
-from salesmart.sources.scratch import temporary_scratch
 
 
 @temporary_scratch()

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.concurrency import run_together
 from salesmart.jobs.incremental import CustomerKeys, CustomerRevisions, ProductHistory, SalesOrders
 from salesmart.queries.inputs import deliveries_of, new_warehouse
+from salesmart.runtime.concurrency import run_together
 from salesmart.sources.extracts import read_extract
 from salesmart.sources.feeds import CUSTOMERS, PRODUCTS, SALES, Feed
 

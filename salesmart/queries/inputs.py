@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from salesmart.plans.bronze import typed_rows
 from salesmart.plans.silver import cleansed
 from salesmart.plans.star import Star, build_star
+from salesmart.runtime.scratch import materialize, scratch_path
+from salesmart.runtime.storage import estimated_bytes
 from salesmart.sources.archive import read_archive, restore_files
 from salesmart.sources.extracts import read_extracts
 from salesmart.sources.feeds import Feed, Layer
 from salesmart.sources.landing import Landing
-from salesmart.sources.scratch import materialize, scratch_path
-from salesmart.sources.storage import estimated_bytes
 from salesmart.sources.warehouse import Warehouse
 
 # A fixed "today" makes results repeatable. The jobs and plans take any date.

@@ -6,9 +6,9 @@ from salesmart.plans import customer_insights, estimates, identity, product_insi
 from salesmart.plans.dashboard import DASHBOARD_TABLE, dashboard_totals
 from salesmart.plans.star import customer_members
 from salesmart.queries.inputs import LAST_FULL_YEAR, new_warehouse, silver_of, star_with
+from salesmart.runtime.scratch import temporary_scratch
 from salesmart.sources.extracts import read_extract
 from salesmart.sources.feeds import CUSTOMERS, PRODUCTS, SALES
-from salesmart.sources.scratch import temporary_scratch
 
 
 @temporary_scratch()

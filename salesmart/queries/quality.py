@@ -16,9 +16,9 @@ from salesmart.queries.inputs import (
     with_rereadable_fact,
     with_stored_fact,
 )
+from salesmart.runtime.scratch import temporary_scratch
 from salesmart.sources.extracts import read_extract, read_extracts
 from salesmart.sources.feeds import FEEDS, SALES
-from salesmart.sources.scratch import temporary_scratch
 
 _KEYS = ("customer_key", "product_key")
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.queries.inputs import new_warehouse, star_with
+from salesmart.runtime.scratch import scratch_path
 from salesmart.sources.archive import read_archive, restore_files
 from salesmart.sources.extracts import stream_extract
 from salesmart.sources.feeds import CUSTOMERS, SALES
-from salesmart.sources.scratch import scratch_path
 from salesmart.streaming import sales
 from salesmart.streaming.control import drain, run_first_batch
 from salesmart.streaming.customers import CustomerSegments, LatestCustomers

@@ -14,7 +14,7 @@ from salesmart.queries.inputs import (
     star_with,
     with_stored_fact,
 )
-from salesmart.sources.scratch import temporary_scratch
+from salesmart.runtime.scratch import temporary_scratch
 
 
 @temporary_scratch()

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.sources import storage
+from salesmart.runtime import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import quotient
 from salesmart.operators.rows import labelled, union_all
+from salesmart.runtime.storage import estimated_bytes
 from salesmart.sources.feeds import FEEDS
 from salesmart.sources.landing import Landing, folder_of_path
-from salesmart.sources.storage import estimated_bytes
 
 ARCHIVE_SCHEMA = "file_path string, line_no long, feed string, drop_date date, line_text string"
 LINES_PER_PIECE = 1_000_000

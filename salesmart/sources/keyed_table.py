@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from salesmart.operators.rows import conform
-from salesmart.sources import storage
+from salesmart.runtime import storage
 from salesmart.sources.warehouse import Warehouse
 
 BUCKET_BYTES = 512 * 1024 * 1024

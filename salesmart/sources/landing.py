@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from salesmart.sources import storage
+from salesmart.runtime import storage
 from salesmart.sources.feeds import Feed
 
 _Reader = DataFrameReader | DataStreamReader

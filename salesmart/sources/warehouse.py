@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from salesmart.concurrency import run_together
 from salesmart.operators.rows import conform
-from salesmart.sources import storage
+from salesmart.runtime import storage
+from salesmart.runtime.concurrency import run_together
 from salesmart.sources.feeds import Feed
 
 

@@ -16,9 +16,9 @@ from salesmart.functions.dates import complete_months
 from salesmart.functions.segments import customer_segment
 from salesmart.operators.versions import keep_latest
 from salesmart.plans.silver import clean_customers, clean_sales, purchases
+from salesmart.runtime.scratch import materialize, temporary_scratch
 from salesmart.sources.feeds import CUSTOMERS, extended
 from salesmart.sources.keyed_table import KeyedTable
-from salesmart.sources.scratch import materialize, temporary_scratch
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.control import apply_batches
 

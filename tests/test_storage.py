@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.concurrency import run_together
-from salesmart.sources.keyed_table import KeyedTable
-from salesmart.sources.scratch import (
+from salesmart.runtime.concurrency import run_together
+from salesmart.runtime.scratch import (
     CHECKPOINT_SETTING,
     materialize,
     scratch_path,
     temporary_scratch,
 )
+from salesmart.sources.keyed_table import KeyedTable
 from salesmart.sources.warehouse import Warehouse
 from tests.support import bag, data_files, frame
 
