@@ -32,6 +32,7 @@ _OPTIONS = {
     "--as-of": {"type": date.fromisoformat, "help": "day that ages refer to (default: today)"},
     "--load-id": {"help": "name of this load; give it again to finish a load that stopped"},
     "--allow-missing-feeds": {"action": "store_true", "help": "load a feed without files as empty"},
+    "--partition-fact": {"action": "store_true", "help": "store the sales fact by order date"},
     "--strict": {"action": "store_true", "help": f"exit with {CHECKS_FAILED} if a check fails"},
     "--drop-date": {"type": date.fromisoformat, "help": "take only the files of this day"},
     "--every": {"help": "keep running and look for files at this interval, like '1 minute'"},
@@ -62,8 +63,8 @@ def _parser() -> ArgumentParser:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
 
-    load_options = ("--as-of", "--load-id", "--database", "--allow-missing-feeds")
-    add("load", _load, "--landing", "--warehouse", *load_options)
+    load_options = ("--load-id", "--database", "--allow-missing-feeds", "--partition-fact")
+    add("load", _load, "--landing", "--warehouse", "--as-of", *load_options)
     add("warnings", _warnings, "--landing", "--warehouse")
     add("check", _check, "--warehouse", "--as-of", "--strict")
     add("gate", _gate, "--warehouse")
@@ -83,7 +84,13 @@ def _load(options: Namespace) -> None:
     missing = [feed.file_pattern for feed in FEEDS if not landing.lines(feed).inputFiles()]
     if missing and not options.allow_missing_feeds:
         raise SystemExit(f"Nothing was loaded: {landing.root} has no {', '.join(missing)}")
-    load.run_daily_load(landing, warehouse, options.as_of, load_id=options.load_id)
+    load.run_daily_load(
+        landing,
+        warehouse,
+        options.as_of,
+        load_id=options.load_id,
+        partition_fact=options.partition_fact,
+    )
     _print(reporting.in_reading_order(AUDIT_TABLE, latest_run(warehouse)))
 
 

@@ -139,7 +139,7 @@ class SalesOrders(IncrementalTable):
         schema = extended(SALES.clean_schema, drop_date=DateType())
         self._warehouse = warehouse
         self._table = KeyedTable(warehouse, self.name, schema, "sls_ord_num", buckets)
-        warehouse.create(self.set_aside_table, schema)
+        warehouse.create(self.set_aside_table, schema, partition_by="drop_date")
 
     def load(self, snapshot: DataFrame) -> None:
         """Replace the table by the cleansed lines of the snapshot."""
@@ -159,7 +159,7 @@ class SalesOrders(IncrementalTable):
             staying, entering = supersede(stored, changes, "sls_ord_num", "drop_date")
             return staying.unionByName(entering.select(*staying.columns))
 
-        self._warehouse.replace_partitions(self.set_aside_table, set_aside, "drop_date")
+        self._warehouse.replace_partitions(self.set_aside_table, set_aside)
         self._table.merge(changes, resolve)
 
     def read(self) -> DataFrame:

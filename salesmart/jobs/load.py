@@ -16,6 +16,7 @@ from salesmart.plans.reports import (
 from salesmart.plans.silver import cleansed, stamp_load_time
 from salesmart.plans.star import (
     CUSTOMER_DIMENSION,
+    FACT_SCHEMA,
     FACT_TABLE,
     PRODUCT_DIMENSION,
     Star,
@@ -42,6 +43,7 @@ def run_daily_load(
     *,
     loaded_at: datetime | None = None,
     load_id: str | None = None,
+    partition_fact: bool = False,
 ) -> None:
     """Run the whole warehouse, from the delivered files to the published star and reports.
 
@@ -51,18 +53,25 @@ def run_daily_load(
         as_of: The day that ages, recencies and "future" birth dates refer to.
         loaded_at: The load time stamped on silver rows; now by default.
         load_id: Give a stopped load's id again to finish it instead of starting over.
+        partition_fact: Store the fact by order date. That costs a shuffle, and pays once a day
+            holds enough lines to fill a file: SQL over a period then reads only its days.
     """
     with LoadRun(warehouse, load_id=load_id) as run:
         load_bronze(run, landing)
-        load_from_bronze(run, warehouse.bronze, as_of, loaded_at)
+        load_from_bronze(run, warehouse.bronze, as_of, loaded_at, partition_fact=partition_fact)
 
 
 def load_from_bronze(
-    run: LoadRun, bronze: Layer, as_of: date, loaded_at: datetime | None = None
+    run: LoadRun,
+    bronze: Layer,
+    as_of: date,
+    loaded_at: datetime | None = None,
+    *,
+    partition_fact: bool = False,
 ) -> None:
     """Rebuild everything above bronze: silver, the star schema and both reports."""
     load_silver(run, bronze, as_of, loaded_at)
-    load_star(run, run.warehouse.silver)
+    load_star(run, run.warehouse.silver, partition_fact=partition_fact)
     load_reports(run, as_of)
 
 
@@ -91,10 +100,11 @@ def load_silver(
     run.store({feed.silver_table: partial(stamped, feed) for feed in FEEDS})
 
 
-def load_star(run: LoadRun, silver: Layer) -> None:
+def load_star(run: LoadRun, silver: Layer, *, partition_fact: bool = False) -> None:
     """Replace and publish both dimensions and the fact, which takes their stored keys."""
     customers, products = CUSTOMER_DIMENSION.table, PRODUCT_DIMENSION.table
     read = run.warehouse.read
+    run.warehouse.create(FACT_TABLE, FACT_SCHEMA, "order_date" if partition_fact else None)
     run.store({customers: partial(dim_customers, silver), products: partial(dim_products, silver)})
     run.store({FACT_TABLE: lambda: fact_sales(silver(SALES), read(customers), read(products))})
     for table in STAR_TABLES:

@@ -29,9 +29,10 @@ def supersede(
     few enough for Spark to broadcast.
     """
     offered = changes.groupBy(key).agg(F.max(version).alias("_offered"))
-    outdated = F.coalesce(F.col("_offered") >= F.col(version), F.isnull(version))
-    contested = lookup(stored, offered, key, how="inner").groupBy(key)
-    verdicts = materialize(contested.agg(F.bool_and(outdated).alias("_replaces")), "verdicts")
+    held = stored.groupBy(key).agg(F.max(version).alias("_held"))
+    replaces = F.coalesce(F.col("_offered") >= F.col("_held"), F.isnull("_held"))
+    contested = held.join(offered, key).select(key, replaces.alias("_replaces"))
+    verdicts = materialize(contested, "verdicts")
 
     staying = lookup(stored, verdicts.where("_replaces"), key, how="anti")
     entering = (

@@ -81,6 +81,10 @@ PRODUCT_DIMENSION = Dimension(
 )
 
 FACT_TABLE = "gold_fact_sales"
+FACT_SCHEMA = (
+    "order_number string, product_key long, customer_key long, order_date date, "
+    "shipping_date date, due_date date, sales_amount long, quantity int, price long"
+)
 
 
 @dataclass(frozen=True)
@@ -156,7 +160,8 @@ def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     """Swap the natural keys of cleansed order lines for surrogate keys.
 
     A line without a match stays, with a null key. The product is always the current version,
-    whatever the order date. ``sales`` may be a stream.
+    whatever the order date. ``sales`` may be a stream. A dimension given without its surrogate key
+    multiplies the lines all the same, but adds no column.
     """
     lines = sales.withColumnsRenamed(
         {"sls_prd_key": "product_number", "sls_cust_id": "customer_id"}

@@ -4,10 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructType
 
-from salesmart.operators.rows import conform
 from salesmart.runtime import storage
+from salesmart.sources.feeds import extended
 from salesmart.sources.warehouse import Warehouse
 
 BUCKET_BYTES = 512 * 1024 * 1024
@@ -41,21 +41,15 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """Read the table. It is empty if it has never been written."""
-        return self._scan(self._stored_buckets() or MIN_BUCKETS).select(*self.schema.names)
+        spark, folder = self.warehouse.spark, self.warehouse.path(self.name)
+        storage.make_folder(spark, folder)
+        return spark.read.schema(self.schema).parquet(folder).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole content."""
         buckets = self._buckets_for(rows)
-        column = _bucket_column(buckets)
-        (
-            conform(rows, self.schema)
-            .withColumn(column, self._bucket(buckets))
-            .hint("rebalance", column)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(column)
-            .parquet(self.warehouse.path(self.name))
-        )
+        column = self._set_up(buckets)
+        self.warehouse.replace(self.name, rows.withColumn(column, self._bucket(buckets)))
 
     def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the buckets that hold a key of ``changes``.
@@ -64,19 +58,24 @@ class KeyedTable:
         every changed key must keep at least one row.
         """
         buckets = self._stored_buckets() or self._buckets_for(changes)
-        column = _bucket_column(buckets)
-        touched = changes.agg(F.collect_set(self._bucket(buckets))).first()[0]
+        column, bucket = self._set_up(buckets), self._bucket(buckets)
+        touched = changes.agg(F.collect_set(bucket)).first()[0]
         if not touched:
             return
-        stored = self._scan(buckets).where(f"{column} IN ({', '.join(map(str, touched))})")
-        merged = conform(resolve(stored.drop(column)), self.schema)
-        self.warehouse.replace_partitions(
-            self.name, merged.withColumn(column, self._bucket(buckets)), column
-        )
+        is_touched = f"{column} IN ({', '.join(map(str, touched))})"
+        stored = self.warehouse.read(self.name).where(is_touched).drop(column)
+        self.warehouse.replace_partitions(self.name, resolve(stored).withColumn(column, bucket))
+
+    def _set_up(self, buckets: int) -> str:
+        """Declare the table with so many buckets, and give the name of its partition column."""
+        column = f"{_BUCKET_PREFIX}{buckets}"
+        schema = extended(self.schema, **{column: IntegerType()})
+        self.warehouse.create(self.name, schema, partition_by=column)
+        return column
 
     def _bucket(self, buckets: int) -> Column:
         key = F.col(self.key).cast(self.schema[self.key].dataType)
-        return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+        return F.pmod(F.xxhash64(key), F.lit(buckets))
 
     def _buckets_for(self, rows: DataFrame) -> int:
         by_size = storage.estimated_bytes(rows) // BUCKET_BYTES
@@ -86,12 +85,3 @@ class KeyedTable:
         folder = self.warehouse.path(self.name)
         partition = storage.first_match(self.warehouse.spark, folder, f"{_BUCKET_PREFIX}*")
         return int(partition.split("=")[0].removeprefix(_BUCKET_PREFIX)) if partition else None
-
-    def _scan(self, buckets: int) -> DataFrame:
-        bucket = StructField(_bucket_column(buckets), IntegerType())
-        self.warehouse.create(self.name, StructType([*self.schema, bucket]))
-        return self.warehouse.read(self.name)
-
-
-def _bucket_column(buckets: int) -> str:
-    return f"{_BUCKET_PREFIX}{buckets}"

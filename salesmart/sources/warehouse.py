@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from salesmart.operators.rows import conform
@@ -27,6 +27,7 @@ class Warehouse:
         self.database = database
         self._declared: dict[str, StructType] = {}
         self._written: dict[str, StructType] = {}
+        self._partition_columns: dict[str, str | None] = {}
 
     def path(self, table: str) -> str:
         """The folder of a table."""
@@ -36,17 +37,20 @@ class Warehouse:
         """Tell whether a table has been set up or written."""
         return storage.exists(self.spark, self.path(table))
 
-    def create(self, table: str, schema: StructType | str) -> None:
-        """Set a table up, keeping any rows it has. Later writes are brought to its schema."""
+    def create(self, table: str, schema: StructType | str, partition_by: str | None = None) -> None:
+        """Set a table up, keeping any rows it has. Later writes follow its schema and layout."""
         storage.make_folder(self.spark, self.path(table))
         self._declared[table] = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._partition_columns[table] = partition_by
 
     def read(self, table: str) -> DataFrame:
-        """Read a table as it is stored now."""
-        reader = self.spark.read
-        if schema := self._declared.get(table) or self._written.get(table):
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(table))
+        """Read a table as it is stored now. Where its schema is known, no file is opened for it."""
+        schema = self._declared.get(table) or self._written.get(table)
+        if schema is None:
+            return self.spark.read.parquet(self.path(table))
+        rows = self.spark.read.schema(schema).parquet(self.path(table))
+        # Spark moves a partition column to the end.
+        return rows.select(*schema.names) if self._partition_columns.get(table) else rows
 
     def read_all(self, tables: Iterable[str]) -> dict[str, DataFrame]:
         """Read several tables, by name."""
@@ -62,8 +66,8 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Replace a table's whole content."""
-        rows = self._conformed(table, rows)
-        rows.write.mode("overwrite").parquet(self.path(table))
+        writer = self._writer(table, rows).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self.path(table))
         self._written[table] = rows.schema
 
     def replace_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
@@ -74,37 +78,40 @@ class Warehouse:
 
         run_together(self.spark, [partial(replace_one, table) for table in builders])
 
-    def replace_partitions(self, table: str, rows: DataFrame, column: str) -> None:
-        """Replace those partitions of a table that ``rows`` has values of ``column`` for.
+    def replace_partitions(self, table: str, rows: DataFrame) -> None:
+        """Replace those partitions of a partitioned table that ``rows`` fall into.
 
         The old files stay until all new ones are written, so ``rows`` may read the table itself.
         """
-        (
-            self._conformed(table, rows)
-            .hint("rebalance", column)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .parquet(self.path(table))
-        )
+        if not self._partition_columns.get(table):
+            raise ValueError(f"{table} was not set up with a partition column")
+        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self._conformed(table, rows).write.mode("append").parquet(self.path(table))
+        self._writer(table, rows).mode("append").parquet(self.path(table))
 
     def publish(self, table: str) -> DataFrame:
         """Make a stored table available to SQL by its name, and read it that way."""
+        rows = self.read(table)
         if self.database:
+            database, columns = _quoted(self.database), ", ".join(map(_quoted, rows.columns))
             location = storage.qualified_path(self.spark, self.path(table))
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.database)}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
             self.spark.sql(
-                f"CREATE OR REPLACE VIEW {_quoted(self.database)}.{_quoted(table)} "
-                f"AS SELECT * FROM parquet.{_quoted(location)}"
+                f"CREATE OR REPLACE VIEW {database}.{_quoted(table)} "
+                f"AS SELECT {columns} FROM parquet.{_quoted(location)}"
             )
-        return publish_view(table, self.read(table))
-
-    def _conformed(self, table: str, rows: DataFrame) -> DataFrame:
-        return conform(rows, self._declared[table]) if table in self._declared else rows
+        return publish_view(table, rows)
+
+    def _writer(self, table: str, rows: DataFrame) -> DataFrameWriter:
+        if table in self._declared:
+            rows = conform(rows, self._declared[table])
+        if column := self._partition_columns.get(table):
+            # Few files per partition, yet several writers for one that is large.
+            return rows.hint("rebalance", column).write.partitionBy(column)
+        return rows.write
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ import pytest
 
 from salesmart.jobs import load
 from salesmart.jobs.audit import AUDIT_TABLE, TOTAL, LoadRun, LoadStopped
+from salesmart.plans.trends import sales_by_year
 from salesmart.queries import loads
-from salesmart.queries.inputs import AS_OF, LOADED_AT, landing_of
+from salesmart.queries.inputs import AS_OF, LOADED_AT, landing_of, silver_of
 from salesmart.sources.extracts import read_extracts
 from salesmart.sources.feeds import CUSTOMERS, FEEDS, SALES
 from salesmart.sources.warehouse import Warehouse
@@ -27,6 +28,17 @@ def test_a_second_daily_load_gives_the_same_objects(spark, small_sample, warehou
         assert bag(spark.sql(f"SELECT * FROM {table}")) == results[1][table]
 
 
+def test_a_partitioned_fact_is_the_same_but_read_by_day(spark, awkward, warehouse, capsys):
+    with LoadRun(warehouse) as run:
+        load.load_star(run, silver_of(spark, awkward), partition_fact=True)
+
+    assert_matches_sql(spark.table("gold_fact_sales"), awkward, "gold_fact_sales")
+    reopened = load.read_star(Warehouse(spark, warehouse.root))
+    assert_matches_sql(sales_by_year(reopened.fact), awkward, "sales_by_year")
+    spark.sql("SELECT * FROM gold_fact_sales WHERE order_date > '2025-01-01'").explain("formatted")
+    assert "PartitionFilters: [isnotnull(order_date" in capsys.readouterr().out
+
+
 def test_a_restart_keeps_finished_tables_and_replaces_the_rest(spark, awkward, warehouse):
     bronze = read_extracts(spark, awkward)
     first = LoadRun(warehouse, load_id="monday", workers=1, should_stop=SALES.silver_table.__eq__)
