@@ -13,6 +13,8 @@ from salesmart.operators.ordering import number_rows, top_rows
 from salesmart.plans.silver import purchases
 from salesmart.runtime.scratch import materialize
 
+BESTSELLERS_PER_DISCOVERY = 3
+
 
 def recommend_products(
     sales: DataFrame, year: int, *, count: int = 10, groups: int = 32, passes: int = 2
@@ -29,23 +31,26 @@ def recommend_products(
     past = purchases(sales).where(F.year("order_date") < year).dropna(subset="product_number")
     history = materialize(past.select("customer_id", "product_number").distinct(), "history")
 
-    members = materialize(_seed_groups(history, groups), "groups")
+    popularity, by_buyers = history.groupBy("product_number").count(), F.desc("count")
+    top_sellers = top_rows(popularity, [by_buyers, "product_number"], groups - 1, "sales_rank")
+    bestsellers = materialize(top_sellers.drop("count"), "bestsellers")
+
+    members = materialize(_seed_groups(history, bestsellers), "groups")
     for _ in range(passes):
         demand = _demand(history, members, groups)
         members = materialize(_regroup(history, members, demand, groups), "groups")
 
     ranking = _rank_per_group(_demand(history, members, groups), groups)
-    return _best_not_owned(history, members, ranking, count)
+    varied = _with_discoveries(ranking, bestsellers, head=groups + count)
+    return _best_not_owned(history, members, varied, count)
 
 
-def _seed_groups(history: DataFrame, groups: int) -> DataFrame:
+def _seed_groups(history: DataFrame, bestsellers: DataFrame) -> DataFrame:
     """Start a group for each bestseller. Customers join that of the rarest one they have, or 0."""
-    popularity = history.groupBy("product_number").count()
-    seeds = top_rows(popularity, [F.desc("count"), "product_number"], groups - 1, "seed")
     return (
-        history.join(F.broadcast(seeds), "product_number", "left")
+        history.join(bestsellers, "product_number", "left")
         .groupBy("customer_id")
-        .agg(F.coalesce(F.max("seed"), F.lit(0)).alias("taste"), F.count("*").alias("owned"))
+        .agg(F.coalesce(F.max("sales_rank"), F.lit(0)).alias("taste"), F.count("*").alias("owned"))
     )
 
 
@@ -105,6 +110,24 @@ def _rank_per_group(demand: DataFrame, groups: int) -> DataFrame:
     return numbered.select("product_number", "taste", place.alias("place"))
 
 
+def _with_discoveries(ranking: DataFrame, bestsellers: DataFrame, head: int) -> DataFrame:
+    """Move a group's own favourites up among the bestsellers in the first ``head`` places.
+
+    A few very heavy sellers would otherwise fill every list, and everyone would get the same one.
+    """
+    is_discovery = F.isnull("sales_rank")
+    nth = F.row_number().over(Window.partitionBy("taste", is_discovery).orderBy("place"))
+    latest_place = F.when(is_discovery, nth * BESTSELLERS_PER_DISCOVERY)
+    mixed = Window.partitionBy("taste").orderBy("due", "place")
+    reordered = (
+        ranking.where(F.col("place") <= head)
+        .join(bestsellers, "product_number", "left")
+        .withColumn("due", F.least("place", latest_place))
+        .select("product_number", "taste", F.row_number().over(mixed).alias("place"))
+    )
+    return ranking.where(F.col("place") > head).unionByName(reordered)
+
+
 def _best_not_owned(
     history: DataFrame, members: DataFrame, ranking: DataFrame, count: int
 ) -> DataFrame:

@@ -259,6 +259,18 @@ def test_one_taste_group_gives_exactly_the_bestsellers_not_owned(spark, small_sa
     assert bag(recommend_products(sales, 2025, groups=1, passes=0)) == expected
 
 
+def test_heavy_sellers_do_not_fill_the_whole_list(spark):
+    # Made-up buyers: each has three of fifteen bestsellers, and one product of a long tail.
+    purchases = [
+        (customer, product, date(2024, 1, 1), 1)
+        for customer, liked in enumerate(combinations(range(15), 3), start=1)
+        for product in [*(f"best-{number}" for number in liked), f"tail-{customer % 200}"]
+    ]
+    schema = "sls_cust_id long, sls_prd_key string, sls_order_dt date, sls_sales long"
+    lists = recommend_products(frame(spark, purchases, schema), 2025, groups=16)
+    assert lists.where("product_number LIKE 'tail-%'").count() >= 0.15 * lists.count()
+
+
 def test_recommendations_depend_on_history_alone(spark, small_sample):
     sales = silver_of(spark, small_sample)(SALES)
     past = sales.where("year(sls_order_dt) < 2025").repartition(5)
