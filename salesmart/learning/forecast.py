@@ -3,74 +3,81 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup
 from salesmart.plans.star import Star
 
 # How much of a category's seasonal pattern is its own; the rest is that of the whole business.
 OWN_SEASON_WEIGHT = 0.8
+# A month this many times larger than a strong one is put down to a mistyped line.
+OUTLIER_FACTOR = 10
 
 
 def category_sales_forecast(star: Star, year: int, history_years: int = 4) -> DataFrame:
     """Forecast each month of ``year`` from the years before, beside the actual figures.
 
     A least-squares line through a category's yearly totals gives its total for ``year``, which is
-    shared out by how its past revenue fell on the months. The windows work on the monthly totals,
-    of which there are twelve per category and year.
+    shared out by how its past revenue fell on the months. An outlying month counts as a typical
+    one. The windows see twelve rows per category.
     """
     past = range(year - history_years, year)
-    months = _revenue_grid(star, past, year)
-
+    trend = sum(weight * _plausible(then) for then, weight in _trend_weights(past, year).items())
+    own = F.greatest(sum(map(_plausible, past)), F.lit(0.0))
     category, month = Window.partitionBy("category"), Window.partitionBy("month")
-    trend = sum(weight * F.col(str(past_year)) for past_year, weight in _trend_weights(past, year))
-    own = F.greatest(sum(F.col(str(past_year)) for past_year in past), F.lit(0))
+    months = (
+        _revenue_series(star, past.start, year)
+        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .withColumns({"trend": trend, "own": own})
+        .withColumn("pooled", F.sum("own").over(month))
+    )
 
     def share(column: str) -> Column:
         return F.coalesce(F.try_divide(column, F.sum(column).over(category)), F.lit(1 / 12))
 
     season = OWN_SEASON_WEIGHT * share("own") + (1 - OWN_SEASON_WEIGHT) * share("pooled")
-    return months.withColumns({"own": own, "pooled": F.sum(own).over(month)}).select(
+    return months.select(
         "category",
-        F.make_date(F.lit(year), "month", F.lit(1)).alias("forecast_month"),
-        F.col(str(year)).alias("actual_sales"),
-        F.col(str(year - 1)).alias("prior_year_sales"),
-        (F.greatest(F.sum(trend).over(category), F.lit(0.0)) * season).alias("forecast_sales"),
+        _month_in(year).alias("forecast_month"),
+        _revenue(year).alias("actual_sales"),
+        _revenue(year - 1).alias("prior_year_sales"),
+        (F.greatest(F.sum("trend").over(category), F.lit(0.0)) * season).alias("forecast_sales"),
     )
 
 
-def _revenue_grid(star: Star, past: range, year: int) -> DataFrame:
-    """Give twelve rows per category with a past, and a column of revenue named after each year."""
-    categories = star.products.select("product_key", "category").dropna()
-    per_product = (
-        star.fact.where(F.year("order_date").between(past.start, year))
+def _revenue_series(star: Star, first_year: int, year: int) -> DataFrame:
+    """Give each category with a past its monthly ``revenues``, and that past's usual levels."""
+    past_revenue = F.when(F.year("period") < year, F.coalesce("revenue", F.lit(0)))
+    return (
+        star.fact.where(F.year("order_date").between(first_year, year))
         .groupBy("product_key", F.trunc("order_date", "month").alias("period"))
         .agg(F.sum("sales_amount").alias("revenue"))
-    )
-    monthly = (
-        lookup(per_product, categories, "product_key", how="inner")
+        .join(star.products.dropna(subset="category"), "product_key")
         .groupBy("category", "period")
         .agg(F.sum("revenue").alias("revenue"))
-    )
-    series = monthly.groupBy("category").agg(
-        F.min(F.year("period")).alias("first_year"),
-        F.map_from_entries(F.collect_list(F.struct("period", "revenue"))).alias("revenues"),
+        .groupBy("category")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("period", "revenue"))).alias("revenues"),
+            F.median(past_revenue).alias("typical"),
+            F.percentile(F.abs(past_revenue), 0.9).alias("strong"),
+        )
+        .dropna(subset="typical")
     )
 
-    def revenue_in(any_year: int) -> Column:
-        period = F.make_date(F.lit(any_year), "month", F.lit(1))
-        return F.coalesce(F.try_element_at("revenues", period), F.lit(0)).alias(str(any_year))
 
-    return (
-        series.where(F.col("first_year") < year)
-        .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-        .select("category", "month", *map(revenue_in, [*past, year]))
-    )
+def _month_in(year: int) -> Column:
+    return F.make_date(F.lit(year), "month", F.lit(1))
+
+
+def _revenue(year: int) -> Column:
+    return F.coalesce(F.try_element_at("revenues", _month_in(year)), F.lit(0))
+
+
+def _plausible(year: int) -> Column:
+    revenue = _revenue(year)
+    is_outlier = F.abs(revenue) > OUTLIER_FACTOR * F.col("strong")
+    return F.when(is_outlier, F.col("typical")).otherwise(revenue)
 
 
-def _trend_weights(past: range, year: int) -> list[tuple[int, float]]:
+def _trend_weights(past: range, year: int) -> dict[int, float]:
     """Give the weights with which a least-squares line through ``past`` values meets ``year``."""
     middle = sum(past) / len(past)
-    spread = sum((past_year - middle) ** 2 for past_year in past) or 1.0
-    return [
-        (past_year, 1 / len(past) + (past_year - middle) * (year - middle) / spread)
-        for past_year in past
-    ]
+    spread = sum((then - middle) ** 2 for then in past) or 1.0
+    return {then: 1 / len(past) + (then - middle) * (year - middle) / spread for then in past}

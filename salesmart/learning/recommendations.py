@@ -13,6 +13,7 @@ from salesmart.operators.ordering import number_rows, top_rows
 from salesmart.plans.silver import purchases
 from salesmart.runtime.scratch import materialize
 
+# A list has one of its group's own favourites for every so many general bestsellers.
 BESTSELLERS_PER_DISCOVERY = 3
 
 

@@ -17,8 +17,7 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=N
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Name a folder that nothing has used yet, grouped with the others of this application."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/salesmart-{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -28,11 +27,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     and have a known size, from which Spark decides whether a join may broadcast them.
     """
     spark = rows.sparkSession
-    own_folder = scratch_path(spark, purpose)
-    rows.write.mode("errorifexists").parquet(own_folder)
     if cleanup := _cleanup.get():
-        cleanup.callback(storage.remove_folder, spark, own_folder)
-    return spark.read.schema(rows.schema).parquet(own_folder)
+        folder = cleanup.enter_context(storage.temporary_folder(spark, _application_folder(spark)))
+        path = f"{folder}/{purpose}"
+    else:
+        path = scratch_path(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -46,6 +47,10 @@ def temporary_scratch() -> Iterator[None]:
         yield
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark)}/salesmart-{spark.sparkContext.applicationId}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

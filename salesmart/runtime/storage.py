@@ -3,6 +3,10 @@
 PySpark has no API for it, so this is the only module that calls into the JVM.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,10 +36,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder that this run has made."""
-    file_system, location = _locate(spark, path)
-    file_system.delete(location, True)
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder below ``parent`` for the length of a block."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

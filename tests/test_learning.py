@@ -179,6 +179,18 @@ def test_the_forecast_beats_repeating_last_year_without_seeing_this_one(spark, s
     assert list(seen.forecast_sales) == pytest.approx(list(blind.forecast_sales))
 
 
+@pytest.mark.parametrize("amount", [2_800_000_000, -2_800_000_000])
+def test_one_mistyped_line_does_not_spoil_the_forecast(spark, sample, amount):
+    star = star_with(spark, sample, "category")
+    product = star.products.where("category = 'Scooters'").first().product_key
+    schema = "product_key long, order_date date, sales_amount long"
+    slip = frame(spark, [(product, date(2023, 5, 9), amount)], schema)
+    spoilt = replace(star, fact=star.fact.select(slip.columns).union(slip))
+    result = forecast.category_sales_forecast(spoilt, 2025).toPandas()
+    errors = result[["forecast_sales", "prior_year_sales"]].sub(result.actual_sales, axis=0).abs()
+    assert errors.forecast_sales.sum() < errors.prior_year_sales.sum()
+
+
 def test_the_forecast_continues_trend_and_season(spark):
     lines = [(1, date(2020 + n, month, 9), n * month) for n in (1, 2, 3, 4) for month in (2, 7)]
     fact = frame(spark, lines, "product_key long, order_date date, sales_amount long")
