@@ -10,7 +10,7 @@ from salesmart.sources.archive import read_archive, restore_files
 from salesmart.sources.extracts import stream_extract
 from salesmart.sources.feeds import CUSTOMERS, SALES
 from salesmart.streaming import sales
-from salesmart.streaming.control import drain, run_first_batch
+from salesmart.streaming.control import drain, run_first_batch, state_partitions
 from salesmart.streaming.customers import CustomerSegments, LatestCustomers
 
 
@@ -35,7 +35,8 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total a stream of order lines by month, however late they come."""
     warehouse, lines = new_warehouse(spark), stream_extract(spark, data_dir, SALES)
-    _stop_and_resume(sales.track_monthly_totals(lines, warehouse))
+    with state_partitions(spark, 4):
+        _stop_and_resume(sales.track_monthly_totals(lines, warehouse))
     return warehouse.read(sales.MONTHLY_TABLE)
 
 

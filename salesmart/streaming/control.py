@@ -1,13 +1,15 @@
 """Starting, stopping and resuming streams."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.sources.warehouse import Warehouse
 
 _POLL_SECONDS = 0.05
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def append_to(rows: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
@@ -50,6 +52,21 @@ def keep_running(stream: DataStreamWriter, interval: str) -> None:
     stream.trigger(processingTime=interval).start().awaitTermination()
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams that first start within a block so many state stores, for good.
+
+    Otherwise they get one per shuffle partition, and commit each with every batch however little
+    it holds. The session's setting is changed for the length of the block.
+    """
+    previous = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, previous)
+
+
 def _resumable(rows: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
     """Keep the stream's progress in the warehouse, as it is only valid together with the table."""
     return rows.writeStream.option("checkpointLocation", warehouse.path(f"stream_progress/{table}"))

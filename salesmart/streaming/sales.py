@@ -35,6 +35,7 @@ def track_monthly_totals(raw_lines: DataFrame, warehouse: Warehouse) -> DataStre
     """Keep revenue, units and the number of faulty lines per order month.
 
     Spark's state holds one row per month, so it can be kept for good and written whole each time.
+    Start the stream under ``control.state_partitions`` with a small number.
     """
     months = (
         clean_sales(raw_lines.withColumn("faulty", LineMeasures().is_faulty()))

@@ -17,7 +17,7 @@ from salesmart.sources.feeds import CUSTOMERS, SALES, Feed
 from salesmart.sources.landing import Landing
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming import sales
-from salesmart.streaming.control import drain, run_first_batch
+from salesmart.streaming.control import drain, run_first_batch, state_partitions
 from salesmart.streaming.customers import CustomerSegments, LatestCustomers
 from tests.support import assert_matches_sql, bag, deliver
 
@@ -67,8 +67,11 @@ def test_fact_stream(spark, awkward, warehouse, run_with_mishaps):
     assert_matches_sql(warehouse.read(sales.FACT_TABLE), awkward, "gold_fact_sales")
 
 
-def test_monthly_totals(awkward, warehouse, run_with_mishaps):
-    run_with_mishaps(SALES, lambda lines: sales.track_monthly_totals(lines, warehouse))
+def test_monthly_totals(spark, awkward, warehouse, run_with_mishaps):
+    with state_partitions(spark, 2):
+        run_with_mishaps(SALES, lambda lines: sales.track_monthly_totals(lines, warehouse))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert len(list(Path(warehouse.root).glob("stream_progress/*/state/0/[0-9]*"))) == 2
     assert_matches_sql(warehouse.read(sales.MONTHLY_TABLE), awkward, "stream_monthly_sales")
 
 
