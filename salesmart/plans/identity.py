@@ -65,28 +65,35 @@ def _number_groups(revisions: DataFrame) -> DataFrame:
 
 def _persons(customers: DataFrame) -> DataFrame:
     """Give each id that has a lookalike its ``person_id``, and the details ``shown`` for it."""
-    suspects = materialize(_with_lookalikes(customers), "suspects")
-    accounts = suspects.groupBy("customer_id").agg(F.max("shown").alias("shown"))
+    people = materialize(_comparable(customers), "people")
+    suspects = materialize(_with_lookalikes(people), "suspects")
+    accounts = (
+        lookup(people, suspects.select("customer_id").distinct(), "customer_id", how="semi")
+        .groupBy("customer_id")
+        .agg(F.max("shown").alias("shown"))
+    )
     matches = links_by_value(suspects, "customer_id", "birth_date", "signature", "country")
     return label_components(accounts, "customer_id", matches, "person_id")
 
 
-def _with_lookalikes(customers: DataFrame) -> DataFrame:
-    """Give a row per customer and name signature that another id shares, with the birth date."""
+def _comparable(customers: DataFrame) -> DataFrame:
+    """Fold the name and the country of each customer who has both names and a usable birth date."""
     first, last = fold_spelling(F.col("first_name")), fold_spelling(F.col("last_name"))
     country = F.col("country")
-    known_country = F.when(~country.isin("", UNKNOWN), F.xxhash64(fold_spelling(country)))
-    people = customers.where((F.col("birth_date") >= EARLIEST_BIRTH) & (first != "") & (last != ""))
-    folded = people.select(
+    usable = (F.col("birth_date") >= EARLIEST_BIRTH) & (first != "") & (last != "")
+    return customers.where(usable).select(
         "customer_id",
         "birth_date",
         F.concat(first, last).alias("name"),
-        known_country.alias("country"),
+        F.when(~country.isin("", UNKNOWN), F.xxhash64(fold_spelling(country))).alias("country"),
         F.struct(full_name().alias("full_name"), "birth_date", "country").alias("shown"),
     )
-    signed = materialize(folded, "people").withColumn(
-        "signature", F.explode(typo_signatures(F.col("name")))
-    )
+
+
+def _with_lookalikes(people: DataFrame) -> DataFrame:
+    """Give a row per customer and name signature that another id born on that day shares."""
+    signature = F.explode(typo_signatures(F.col("name"))).alias("signature")
+    signed = people.select("customer_id", "birth_date", signature, "country")
     only_country = F.when(F.min("country") == F.max("country"), F.min("country"))
     shared = (
         signed.groupBy("birth_date", "signature")
@@ -96,10 +103,8 @@ def _with_lookalikes(customers: DataFrame) -> DataFrame:
         )
         .where("several")
     )
-    return lookup(signed, shared, "birth_date", "signature", how="inner").select(
-        "customer_id",
-        "birth_date",
-        "signature",
-        F.coalesce("country", "only_country").alias("country"),
-        "shown",
+    return (
+        lookup(signed, shared, "birth_date", "signature", how="inner")
+        .withColumn("country", F.coalesce("country", "only_country"))
+        .select(*signed.columns)
     )

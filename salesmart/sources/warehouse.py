@@ -1,5 +1,6 @@
 """The stored warehouse: one Parquet folder per table under a common root."""
 
+import secrets
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
@@ -11,6 +12,8 @@ from salesmart.runtime import storage
 from salesmart.runtime.concurrency import run_together
 from salesmart.sources.feeds import Feed
 
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
+
 
 class Warehouse:
     """Reads, writes and publishes the tables under ``root``.
@@ -90,7 +93,9 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self._writer(table, rows).mode("append").parquet(self.path(table))
+        # Hadoop commits all it finds in the attempt's folder, even the files of a killed append.
+        writer = self._writer(table, rows).option(_ATTEMPT_SETTING, secrets.randbits(31))
+        writer.mode("append").parquet(self.path(table))
 
     def publish(self, table: str) -> DataFrame:
         """Make a stored table available to SQL by its name, and read it that way."""

@@ -85,6 +85,14 @@ def test_a_declared_table_keeps_its_schema(spark, warehouse):
     assert bag(stored) == {(2, "7"): 1}
 
 
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, warehouse):
+    # Where a finished task's file waits if its job never gets to commit.
+    waiting = f"{warehouse.path('t')}/_temporary/0/task_202601150000_0001_m_000000"
+    frame(spark, [(1, "never committed")], SCHEMA).write.parquet(waiting)
+    warehouse.append("t", frame(spark, [(1, "second try")], SCHEMA))
+    assert bag(warehouse.read("t")) == {(1, "second try"): 1}
+
+
 def test_a_database_view_serves_other_sessions(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), database="mart")
     for label in ("first", "second"):
