@@ -93,7 +93,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     The answer only steers how a join is run, never its result. It names the ``SALTS`` largest keys
     at most, since any other holds a smaller share of the rows than one salt of a hot key can.
     """
-    if estimated_bytes(rows) < SMALL_SIDE_BYTES:
+    if estimated_bytes(rows, unknown=SMALL_SIDE_BYTES) < SMALL_SIDE_BYTES:
         return []
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
     counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_NO_STATISTICS = 2**63 - 1
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder exists."""
@@ -48,9 +50,16 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Give the optimizer's size estimate, which comes from file sizes and runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def estimated_bytes(rows: DataFrame, unknown: int = 0) -> int:
+    """Estimate a size from that of the files read, without a job; ``unknown`` if Spark has none.
+
+    The optimizer takes a join for the product of its sides, so its inputs' sum is the limit here.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    inputs = plan.collectLeaves()
+    read = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+    size = min(int(plan.stats().sizeInBytes()), read)
+    return size if read < _NO_STATISTICS else unknown
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -43,7 +43,9 @@ def restore_files(archive: DataFrame, root: str, lines_per_piece: int = LINES_PE
     (
         archive.withColumn("file", folder_of_path(F.col("file_path"), piece))
         .repartition(min(tasks, _MAX_TASKS), *folders)
-        .select(*folders, text.alias("value"))
+        .withColumn("value", text)
+        .sortWithinPartitions(*folders, "line_no")
+        .select(*folders, "value")
         .write.mode("append")
         .option("maxRecordsPerFile", 0)
         .partitionBy(*folders)

@@ -18,7 +18,7 @@ from salesmart.runtime.scratch import (
     scratch_path,
     temporary_scratch,
 )
-from salesmart.sources.keyed_table import KeyedTable
+from salesmart.sources.keyed_table import MIN_BUCKETS, KeyedTable
 from salesmart.sources.warehouse import Warehouse
 from tests.support import bag, data_files, frame
 
@@ -112,6 +112,15 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, warehouse, keyed):
     assert bag(keyed.read()) == Counter((n, "new" if n == 5 else "old") for n in range(100))
 
 
+def test_a_small_table_gets_few_buckets_however_it_was_computed(spark, warehouse):
+    ids = spark.range(2000)
+    joined = ids.join(ids, "id").join(ids, "id").withColumn("label", F.lit("joined"))
+    unsized = spark.createDataFrame([(number, "unsized") for number in range(200)], SCHEMA)
+    for rows in (joined, unsized):
+        KeyedTable(warehouse, "small", StructType.fromDDL(SCHEMA), "id").replace(rows)
+        assert len(data_files(warehouse, "small")) == MIN_BUCKETS
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(keyed):
     before = bag(keyed.read())
     label = F.when(F.col("id") == 50, F.raise_error("disk full")).otherwise("new")
