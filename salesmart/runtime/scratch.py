@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -26,14 +26,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage like ``checkpoint()``. As Parquet, the rows can also be read by column
     and have a known size, from which Spark decides whether a join may broadcast them.
     """
-    spark = rows.sparkSession
-    if cleanup := _cleanup.get():
-        folder = cleanup.enter_context(storage.temporary_folder(spark, _application_folder(spark)))
-        path = f"{folder}/{purpose}"
-    else:
-        path = scratch_path(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _new_path(rows.sparkSession, purpose))
+
+
+def materialize_outcome(
+    spark: SparkSession, build: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """Store the rows that ``build`` returns, then remove whatever it materialized on the way."""
+    path = _new_path(spark, purpose)
+    with temporary_scratch():
+        return _store(build(), path)
 
 
 @contextmanager
@@ -47,6 +49,18 @@ def temporary_scratch() -> Iterator[None]:
         yield
 
 
+def _new_path(spark: SparkSession, purpose: str) -> str:
+    if cleanup := _cleanup.get():
+        folder = cleanup.enter_context(storage.temporary_folder(spark, _application_folder(spark)))
+        return f"{folder}/{purpose}"
+    return scratch_path(spark, purpose)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     return f"{_shared_folder(spark)}/salesmart-{spark.sparkContext.applicationId}"
 
