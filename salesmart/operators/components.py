@@ -23,17 +23,23 @@ def links_by_value(rows: DataFrame, node: str, *shared: str) -> DataFrame:
 
 
 def label_components(nodes: DataFrame, node: str, edges: DataFrame, label: str) -> DataFrame:
-    """Add to each of the distinct ``nodes`` the smallest node that it is connected to, or itself.
+    """Add to each of the distinct ``nodes`` the smallest node that it is connected to, or itself."""
+    roots = component_roots(edges, node, label)
+    return nodes.join(roots, node, "left").withColumn(label, F.coalesce(label, node))
+
+
+def component_roots(edges: DataFrame, node: str, label: str) -> DataFrame:
+    """Pair every ``node`` that is connected to a smaller one with the smallest, as ``label``.
 
     The edges, from ``high`` to a smaller ``low``, are rewired until every component is a star
     around its smallest node. A chain shrinks by about half per pass, and no pass adds an edge. This
-    is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond".
+    is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond":
+    a union-find whose unions and path halving are done for all nodes at once.
     """
     edges = materialize(edges, "edges")
     while not _are_stars(edges):
         edges = materialize(_merge_neighbours(_skip_to_grandparent(edges)), "edges")
-    roots = edges.select(F.col("high").alias(node), F.col("low").alias(label))
-    return nodes.join(roots, node, "left").withColumn(label, F.coalesce(label, node))
+    return edges.select(F.col("high").alias(node), F.col("low").alias(label))
 
 
 def _are_stars(edges: DataFrame) -> bool:
