@@ -131,7 +131,7 @@ def _window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 def _spread_repeats(
     hashes: np.ndarray, ids: np.ndarray, segments: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Settle the repeats within a batch, so that even the hottest window leaves it only once.
+    """Settle the repeats within a batch, so that only one document passes even a hot window on.
 
     A later holder of a window can be routed to the batch's first holder. Each such pair of segments
     is passed on as two entries under a hash of its own. The entries are returned in hash order.
@@ -140,10 +140,10 @@ def _spread_repeats(
     later = np.flatnonzero(ids > ids[first])
     address = arrays.mix(arrays.mix(ids.view(np.uint64)) + segments.view(np.uint64))
     pairs, once = np.unique(arrays.mix(address[later]) + address[first[later]], return_index=True)
-    distinct = np.flatnonzero(arrays.run_starts(hashes))
-    keys = np.concatenate([hashes[distinct], pairs, pairs])
+    unsettled = np.flatnonzero((ids == ids[first]) & arrays.run_starts(hashes, address))
+    keys = np.concatenate([hashes[unsettled], pairs, pairs])
     order = np.argsort(keys, kind="stable")
-    entries = np.concatenate([first[distinct], later[once], first[later[once]]])[order]
+    entries = np.concatenate([unsettled, later[once], first[later[once]]])[order]
     return keys[order], ids[entries], segments[entries]
 
 
