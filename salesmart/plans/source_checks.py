@@ -243,11 +243,13 @@ def end_date_preview(bronze: Layer) -> DataFrame:
 def inconsistent_orders(bronze: Layer) -> DataFrame:
     """Find orders whose lines name different customers or order dates.
 
-    Reports count such an order once for each of them. Missing values contradict nothing.
+    Reports count such an order once for each of them. Missing values, which the load writes as 0,
+    contradict nothing.
     """
 
     def varies(column: str) -> Column:
-        return F.coalesce(F.min(column) < F.max(column), F.lit(False))
+        known = null_if_zero(F.col(column))
+        return F.coalesce(F.min(known) < F.max(known), F.lit(False))
 
     return (
         bronze(SALES)

@@ -2,8 +2,8 @@
 SELECT
     sls_ord_num,
     count(*) AS line_count,
-    count(DISTINCT sls_cust_id) > 1 AS several_customers,
-    count(DISTINCT sls_order_dt) > 1 AS several_order_dates
+    count(DISTINCT nullif(sls_cust_id, 0)) > 1 AS several_customers,
+    count(DISTINCT nullif(sls_order_dt, 0)) > 1 AS several_order_dates
 FROM crm_sales_details
 WHERE sls_ord_num <> ''
 GROUP BY sls_ord_num
