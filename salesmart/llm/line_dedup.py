@@ -1,13 +1,13 @@
 """Removing lines that repeat across a corpus, exactly or with small changes.
 
 Each distinct line gets a MinHash signature of its character shingles. Lines that agree in a band of
-it are candidates, and are linked if the exact Jaccard similarity of their shingles is high enough.
-Of every connected group of lines, one occurrence stays.
+it, and in enough of its other values, are candidates. They are linked if the exact Jaccard
+similarity of their shingles is high enough. Of every connected group of lines, one occurrence stays.
 
 Only Spark's built-in functions are used. Lines and shingles are identified by 64-bit hashes.
 """
 
-import random
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +21,8 @@ from salesmart.runtime.scratch import materialize, materialize_outcome
 
 _BLANKS = " \t\x0b\x0c\r"
 _ENCODING, _CHARACTER_BYTES = "UTF-16LE", 2
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 32
+_SCREENING_LOSS = 1e-4
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,21 @@ class LineSimilarity:
         """Give the chance that two lines become candidates: by default 0.995 at the threshold."""
         return 1 - (1 - similarity**self.rows_per_band) ** self.bands
 
+    @property
+    def bits_per_row(self) -> int:
+        """The bits that a band's 64-bit key keeps of each MinHash value."""
+        return min(64 // self.rows_per_band, 32)
+
+    @property
+    def least_agreement(self) -> int:
+        """The MinHash values that all but one in 10,000 pairs at the threshold have in common."""
+        values, below = self.bands * self.rows_per_band, 0.0
+        for agreeing in range(values + 1):
+            chance = self.threshold**agreeing * (1 - self.threshold) ** (values - agreeing)
+            if (below := below + math.comb(values, agreeing) * chance) > _SCREENING_LOSS:
+                break
+        return agreeing
+
 
 def remove_duplicate_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Keep only the first of each group of equal or similar lines, and rewrite ``text``.
@@ -71,10 +87,13 @@ def remove_duplicate_lines(docs: DataFrame, alike: LineSimilarity = LineSimilari
 
 
 def _lines(docs: DataFrame) -> DataFrame:
+    # Trimming walks through the whole line, so it is only done where an end byte may be a blank.
+    ends = (F.substring(F.col("line").cast("binary"), place, 1) for place in (1, -1))
+    trimmed = F.when(F.least(*ends) <= F.lit(b" "), F.btrim("line", F.lit(_BLANKS)))
     return (
         texts(docs)
         .select(*IDENTITY, F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", F.btrim("line", F.lit(_BLANKS)))
+        .withColumn("line", trimmed.otherwise(F.col("line")))
         .where(F.col("line") != "")
         .withColumn("line_id", F.xxhash64("line"))
     )
@@ -84,92 +103,88 @@ def _similar_lines(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
     """Give the ``root`` of each ``line_id`` that is linked to a smaller one.
 
     No bucket is expanded into all its pairs. Its lines are first compared with one hub, which
-    settles a family of variants in linear time. Only lines that this leaves in different
-    components are then compared with each other, so no link is lost.
+    settles a family of variants in linear time. Only those that are unlike the hub are then held
+    against the rest of their bucket, so no link is lost.
     """
-    spark = lines.sparkSession
-    members = materialize_outcome(spark, lambda: _shared_buckets(lines, alike), "line_buckets")
-    spokes = materialize(_pairs(members, "line_id", "hub"), "line_spokes")
-    involved = spokes.select(F.explode(F.array("high", "low")).alias("line_id"))
-    wording = lines.join(broadcast_if_small(involved), "line_id", "semi").select("line_id", "line")
+    members = _bucket_members(materialize(_band_keys(lines, alike), "line_bands"))
+    involved = broadcast_if_small(members.select("line_id"))
+    wording = lines.join(involved, "line_id", "semi").select("line_id", "line")
     wording = materialize(wording.distinct(), "line_wording")
 
-    roots = component_roots(_verified(spokes, wording, alike), "line_id", "root")
-    unsettled = _unsettled_pairs(members, roots).join(spokes, ["high", "low"], "anti")
-    stars = roots.select(F.col("line_id").alias("high"), F.col("root").alias("low"))
-    return component_roots(stars.union(_verified(unsettled, wording, alike)), "line_id", "root")
+    is_hub = F.col("line_id") == F.col("hub")
+    spokes = _candidates(members.where(~is_hub), members.where(is_hub), alike)
+    settled = materialize(_verified(spokes, wording, alike), "line_spokes")
+    spoke = {"high": F.greatest("line_id", "hub"), "low": F.least("line_id", "hub")}
+    crowded = members.where(~is_hub & (F.col("size") > 2))
+    strays = crowded.withColumns(spoke).join(settled, [*spoke], "anti")
+    others = _verified(_candidates(crowded, strays, alike), wording, alike)
+    return component_roots(settled.union(others), "line_id", "root")
 
 
 def _band_keys(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
-    """Give each distinct line the ``keys`` of its MinHash bands.
+    """Give each distinct line the ``keys`` of its bands, which hold its MinHash values side by side.
 
-    A row carries several shingles, so that the aggregate is updated less often.
+    Each value is the least shingle hash under an XOR mask. The masks are spread evenly, since two
+    close ones would tend to pick the same shingle. A row carries many shingles, so that the
+    aggregate is updated less often.
     """
     width, step = alike.shingle * _CHARACTER_BYTES, _CHARACTER_BYTES
     hashes = {
-        f"hash_{place}": F.hash(
-            F.substring("code", F.least(F.col("start") + place * step, "last"), width)
-        )
+        f"hash_{place}": F.expr(f"hash(substring(code, least(start + {place * step}, last), {width}))")
         for place in range(_SHINGLES_PER_ROW)
     }
-    masks = random.Random(0)
+    rows, bits = alike.rows_per_band, alike.bits_per_row
 
-    def minimum() -> Column:
-        mask = masks.getrandbits(32) - 2**31
-        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))")
+    def minimum(band: int, row: int) -> str:
+        mask = (row * alike.bands + band) * 2**32 // (rows * alike.bands + 1) - 2**31
+        least = f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))"
+        return f"shiftleft({least} & {2**bits - 1}L, {row * bits})"
 
     keys = [
-        F.xxhash64(*(minimum() for _ in range(alike.rows_per_band))) for _ in range(alike.bands)
+        F.expr(" | ".join(minimum(band, row) for row in range(rows))) for band in range(alike.bands)
     ]
+    starts = F.sequence(F.lit(1), "last", F.lit(step * _SHINGLES_PER_ROW))
     return (
-        lines.select("line_id", _code("line").alias("code"))
+        lines.select("line_id", "line")
+        .dropDuplicates(["line_id"])
+        .select("line_id", _code("line").alias("code"))
         .withColumn("last", _last_start(F.col("code"), alike))
-        .withColumn("start", F.explode_outer(F.sequence(F.lit(1), "last", F.lit(step * len(hashes)))))
+        .withColumn("start", F.explode_outer(starts))
         .withColumns(hashes)
         .groupBy("line_id")
         .agg(F.array(*keys).alias("keys"))
     )
 
 
-def _shared_buckets(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
-    """List the lines that share a bucket, each with the bucket's ``hub``.
+def _bucket_members(signed: DataFrame) -> DataFrame:
+    """Store the lines that share a band ``key``, each with its bucket's ``size`` and ``hub``.
 
-    A bucket of two is just a pair, with a null ``key``. In a larger one the hub is the line that has
-    the most bucket mates overall, which is likely the one that the others are variants of.
+    The hub is the line with the most bucket mates overall, which is likely the one that the others
+    are variants of.
     """
-    keys = materialize(_band_keys(lines, alike), "line_bands")
-    bands = keys.select("line_id", F.explode("keys").alias("key"))
-    buckets = (
-        bands.groupBy("key")
-        .agg(F.count("*").alias("size"), F.min("line_id").alias("hub"), F.max("line_id").alias("last"))
-        .where(F.col("size") > 1)
-    )
-    buckets = materialize(buckets, "line_bucket_sizes")
-    couples = buckets.where(F.col("size") == 2).select(F.col("last").alias("line_id"), "hub")
-    crowds = broadcast_if_small(buckets.where(F.col("size") > 2).select("key", "size"))
-    members = lookup(bands, crowds, "key", how="inner").select(
-        "key", "line_id", F.sum("size").over(Window.partitionBy("line_id")).alias("mates")
-    )
-    members = materialize(members, "line_crowds")
+    bands = signed.withColumn("key", F.explode("keys"))
+    shared = bands.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    shared = broadcast_if_small(materialize(shared, "line_buckets"))
+    mates = F.sum("size").over(Window.partitionBy("line_id"))
+    members = lookup(bands, shared, "key", how="inner").withColumn("mates", mates)
     hubs = members.groupBy("key").agg(F.max(F.struct("mates", "line_id")).line_id.alias("hub"))
-    crowded = lookup(members, hubs, "key").drop("mates")
-    return crowded.unionByName(couples.distinct(), allowMissingColumns=True)
+    return materialize(lookup(members.drop("mates"), hubs, "key"), "line_members")
 
 
-def _unsettled_pairs(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pair each line outside its hub's component with its bucket's lines of other components."""
-    roots = broadcast_if_small(roots)
-    placed = _with_root(members.where(F.isnotnull("key")), roots)
-    hub_roots = roots.select(F.col("line_id").alias("hub"), F.col("root").alias("hub_root"))
-    strays = lookup(placed, hub_roots, "hub").where(F.col("root") != F.coalesce("hub_root", "hub"))
-    others = strays.select("key", F.col("line_id").alias("other"), F.col("root").alias("other_root"))
-    apart = placed.join(others, "key").where(F.col("root") != F.col("other_root"))
-    return _pairs(apart, "line_id", "other")
-
-
-def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    ordered = rows.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    return ordered.where(F.col("high") != F.col("low")).distinct()
+def _candidates(members: DataFrame, partners: DataFrame, alike: LineSimilarity) -> DataFrame:
+    """Pair lines with the partners in their bucket, if their signatures agree enough as a whole."""
+    bits = alike.bits_per_row
+    agreement = " + ".join(
+        f"int(shiftright(get(keys, {band}) ^ get(other_keys, {band}), {row * bits}) "
+        f"& {2**bits - 1}L = 0)"
+        for band in range(alike.bands)
+        for row in range(alike.rows_per_band)
+    )
+    partners = partners.select("key", "line_id", "keys").toDF("other_key", "other", "other_keys")
+    is_close = F.expr(f"line_id != other AND {agreement} >= {alike.least_agreement}")
+    pairs = members.join(partners, (F.col("key") == F.col("other_key")) & is_close)
+    ordered = F.greatest("line_id", "other").alias("high"), F.least("line_id", "other").alias("low")
+    return pairs.select(*ordered).distinct()
 
 
 def _verified(pairs: DataFrame, wording: DataFrame, alike: LineSimilarity) -> DataFrame:
