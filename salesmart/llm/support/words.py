@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -9,10 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from salesmart.llm.support.arrays import offsets_of, run_starts
+from salesmart.llm.support.arrays import mix, offsets_of, run_starts
 
 SLICE_BYTES = 2 * 1024 * 1024
 
+_LONG_WORD_BYTES = 32
+_LOW_BYTES = np.uint64([2 ** (8 * count) - 1 for count in range(9)])
+
 
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Cut a column into runs of whole texts of about ``size`` bytes, to bound working memory."""
@@ -30,6 +34,14 @@ def small_batches(
             yield batch[part]
 
 
+def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Give the UTF-8 bytes of some strings, end to end, and the offsets of the strings in them."""
+    wide = strings.cast(pa.large_string())
+    _, offsets, content = wide.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset)
+    return np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 @dataclass
 class Words:
     """The words of several texts, end to end. Text ``i`` has ``offsets[i]:offsets[i + 1]``."""
@@ -43,29 +55,43 @@ class Words:
         pieces = pc.ascii_split_whitespace(texts.fill_null(""))
         values = pieces.flatten()
         is_word = pc.binary_length(values).to_numpy() > 0
-        return cls(values.filter(is_word), offsets_of(is_word)[pieces.offsets.to_numpy()])
+        offsets, blanks = pieces.offsets.to_numpy(), np.flatnonzero(~is_word)
+        words = values.filter(is_word) if len(blanks) else values
+        return cls(words, offsets - np.searchsorted(blanks, offsets))
 
-    @property
+    @cached_property
     def sizes(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
-    @property
+    @cached_property
     def rows(self) -> np.ndarray:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.offsets) - 1), self.sizes)
 
-    @property
+    @cached_property
     def places(self) -> np.ndarray:
         """The number of words before each word in its text."""
         return np.arange(self.offsets[-1]) - np.repeat(self.offsets[:-1], self.sizes)
 
     def hashes(self) -> np.ndarray:
-        """Give each word's XXH64, computed once per distinct word."""
-        encoded = self.values.dictionary_encode()
-        distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes[encoded.indices.to_numpy()]
+        """Give each word a 64-bit hash. All words are read side by side, eight bytes at a time."""
+        content, bounds = string_bytes(self.values)
+        padded = np.append(content, np.zeros(8, np.uint8))
+        eights = np.ndarray(len(content) + 1, "<u8", padded, strides=(1,))
+        starts, lengths = bounds[:-1], np.diff(bounds)
+
+        def eight(words: np.ndarray | slice, skipped: int) -> np.ndarray:
+            return eights[starts[words] + skipped] & _LOW_BYTES[np.minimum(lengths[words] - skipped, 8)]
+
+        hashes = mix(mix(eight(slice(None), 0)) + lengths.view(np.uint64))
+        longer = np.flatnonzero(lengths > 8)
+        for skipped in range(8, _LONG_WORD_BYTES, 8):
+            hashes[longer] = mix(hashes[longer] + eight(longer, skipped))
+            longer = longer[lengths[longer] > skipped + 8]
+        for word in longer:
+            hashes[word] = xxhash.xxh64_intdigest(content[bounds[word] : bounds[word + 1]])
+        return hashes
 
     def joined(self) -> pa.Array:
         """Give each text as its words with one space between them."""
