@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from salesmart.llm.support import arrays
 from salesmart.llm.support.documents import texts
-from salesmart.llm.support.words import small_batches
+from salesmart.llm.support.words import small_batches, string_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -40,13 +40,14 @@ def cut_into_pieces(
     defaults to ``DEFAULT_TOKENIZER`` in the folder that ``TOKENIZER_DIR`` names.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"json": path.read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # A worker keeps its copy of a broadcast, so its next task starts with the words it learnt.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["json"])
         for batch in small_batches(batches):
-            encoder = encoder or Encoder(definition.value)
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = shared.value["encoder"].encode(batch["text"])
             ended = np.insert(ids, offsets[1:], end_id)
             yield _pieces(batch["doc_id"], ended, np.diff(offsets) + 1, capacity)
 
@@ -119,14 +120,12 @@ def _splits_at_spaces(definition: dict) -> bool:
 
 def _spaced_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before each space that follows a visible character; give the parts and offsets."""
-    column = pa.concat_arrays([column.cast(pa.large_string())])
-    bounds = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1)
-    content = np.frombuffer(column.buffers()[2], np.uint8, bounds[-1])
+    content, bounds = string_bytes(column)
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[1:-1] = _ENDS_VISIBLE[content[:-1]] & (content[1:] == ord(" "))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), column.buffers()[2])
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
     return words, np.searchsorted(cuts, bounds)
 
 
