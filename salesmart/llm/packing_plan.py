@@ -11,7 +11,8 @@ The work depends on the capacity, not on the number of pieces.
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import product
 
 import numpy as np
 
@@ -19,10 +20,12 @@ import numpy as np
 Configuration = tuple[tuple[int, int], ...]
 Plan = Counter[Configuration]
 
-PRICING_ROUNDS = 25
-UPDATES_PER_ROUND = 120
+PRICING_ROUNDS = 20
+UPDATES_PER_ROUND = 80
 
-_STEP = 0.4
+_MOMENTUM = 0.9
+_LARGEST_STEP = 0.2
+_PRICE_MEMORY = 0.9
 
 
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Plan:
@@ -30,82 +33,84 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Plan:
     demand = np.zeros(capacity + 1, np.int64)
     demand[list(histogram)] = list(histogram.values())
     amounts = solve_relaxation(demand)
-    plans = [_rounded(amounts, demand, threshold) for threshold in (1.0, 0.5, 0.1)]
+    plans = [_rounded(amounts, demand, share) for share in (1.0, 0.95, 0.8)]
     return min(plans, key=Counter.total)
 
 
 def solve_relaxation(demand: np.ndarray) -> dict[Configuration, float]:
-    """Give fractional amounts that nearly solve the program for ``demand``, indexed by length."""
-    capacity, wanted = len(demand) - 1, np.flatnonzero(demand)
-    if not len(wanted):
+    """Give fractional amounts that nearly solve the program for ``demand``, indexed by length.
+
+    The first columns are those of a greedy packing. A length's price is anchored at its share of a
+    sequence, and the anchors follow the prices from round to round.
+    """
+    if not demand.any():
         return {}
-    prices = np.where(demand > 0, np.arange(capacity + 1) / capacity, 0.0)
-    amounts = {
-        ((length, capacity // length),): demand[length] / (capacity // length)
-        for length in wanted.tolist()
-    }
+    prices = anchors = np.linspace(0, 1, len(demand)) * (demand > 0)
+    amounts = dict(best_fit(Plan(), demand.tolist()))
     for _ in range(PRICING_ROUNDS):
         for configuration in _best_configurations(prices):
             room = min(demand[length] / repeats for length, repeats in configuration)
             amounts.setdefault(configuration, room * 1e-3)
-        amounts, prices = _reweigh(amounts, prices, demand)
+        amounts, prices = _reweigh(amounts, anchors, demand)
+        anchors = anchors**_PRICE_MEMORY * prices ** (1 - _PRICE_MEMORY)
     return amounts
 
 
-def _best_configurations(prices: np.ndarray) -> list[Configuration]:
-    """Give for each priced length the most valuable configuration with it, by one knapsack."""
+def _best_configurations(prices: np.ndarray) -> Iterator[Configuration]:
+    """Give for each priced length the most valuable ways to fill the rest of a sequence.
+
+    The knapsack is solved with one more piece, two more and any number. The unlimited optima alone
+    would all be filled with the same few short pieces.
+    """
     capacity = len(prices) - 1
-    value, choice = np.zeros(capacity + 1), [0] * (capacity + 1)
+    values, choices = np.zeros((4, capacity + 1)), np.zeros((4, capacity + 1), int)
+    layers, after_a_piece = np.arange(1, 4), [0, 0, 1, 3]
     for room in range(1, capacity + 1):
-        options = prices[room:0:-1] + value[:room]
-        best = int(options.argmax())
-        value[room], choice[room] = options[best], room - best
-    configurations = []
-    for length in np.flatnonzero(prices).tolist():
-        lengths, room = Counter([length]), capacity - length
-        while room:
-            lengths[choice[room]] += int(prices[choice[room]] > 0)
-            room -= choice[room]
-        configurations.append(_configuration(lengths))
-    return configurations
+        options = prices[room:0:-1] + values[after_a_piece[1:], :room]
+        best = options.argmax(axis=1)
+        values[1:, room], choices[1:, room] = options[layers - 1, best], room - best
+    choices, is_priced = choices.tolist(), (prices > 0).tolist()
+    for length, layer in product(np.flatnonzero(prices).tolist(), layers.tolist()):
+        lengths, room = [length], capacity - length
+        while piece := choices[layer][room]:
+            lengths += [piece] * is_priced[piece]
+            layer, room = after_a_piece[layer], room - piece
+        yield _configuration(Counter(lengths))
 
 
 def _reweigh(
-    amounts: dict[Configuration, float], prices: np.ndarray, demand: np.ndarray
+    amounts: dict[Configuration, float], anchors: np.ndarray, demand: np.ndarray
 ) -> tuple[dict[Configuration, float], np.ndarray]:
-    """Update amounts and prices multiplicatively, each in answer to the other.
+    """Multiply each amount by its worth, again and again; give the amounts left and the prices.
 
-    Prices answer to where the supply is heading, not where it is, which keeps both from circling.
+    A length's price is its anchor divided by the share of its demand that is met. The updates have
+    momentum, without which a configuration that wastes only a token would fade very slowly.
     """
     entries = [(column, *part) for column, parts in enumerate(amounts) for part in parts]
     columns, lengths, repeats = np.array(entries).T.copy()
-    weights, needed = np.fromiter(amounts.values(), float), np.maximum(demand, 1)
-    supply = np.bincount(lengths, weights[columns] * repeats, len(demand)) / needed
+    logs, trend = np.log(np.fromiter(amounts.values(), float)), 0.0
     for _ in range(UPDATES_PER_ROUND):
+        ahead = np.exp(logs + _MOMENTUM * trend)
+        slots = np.bincount(lengths, ahead[columns] * repeats, len(demand))
+        prices = anchors * demand / np.maximum(slots, 1e-9)
         worth = np.bincount(columns, prices[lengths] * repeats)
-        weights *= np.exp(np.clip(_AMOUNT_STEP * (worth - 1), -1, 1))
-        before, supply = supply, np.bincount(lengths, weights[columns] * repeats, len(demand)) / needed
-        prices = prices * np.exp(_PRICE_STEP * np.clip(1 - (2 * supply - before), -1, 1))
-    return {each: weight for each, weight in zip(amounts, weights.tolist()) if weight > 1e-6}, prices
-
+        trend = np.clip(_MOMENTUM * trend + np.log(worth), -_LARGEST_STEP, _LARGEST_STEP)
+        logs += trend
+    weights = zip(amounts, np.exp(logs).tolist())
+    return {configuration: weight for configuration, weight in weights if weight > 1e-4}, prices
 
-_AMOUNT_STEP, _PRICE_STEP = 8.0, 0.1
 
+def _rounded(amounts: dict[Configuration, float], demand: np.ndarray, share: float) -> Plan:
+    """Round a ``share`` of each amount down, as far as the pieces last, and fit the rest in.
 
-def _rounded(amounts: dict[Configuration, float], demand: np.ndarray, threshold: float) -> Plan:
-    """Round amounts up from a fraction of ``threshold``, as far as the pieces last."""
+    A share below 1 leaves more pieces over, which then combine more easily.
+    """
     plan, left = Plan(), demand.tolist()
-
-    def take(configuration: Configuration, wanted: int) -> None:
-        count = min(wanted, *(left[length] // repeats for length, repeats in configuration))
-        plan[configuration] += count
+    for configuration in sorted(amounts, key=amounts.get, reverse=True):
+        available = min(left[length] // repeats for length, repeats in configuration)
+        plan[configuration] = count = min(int(share * amounts[configuration]), available)
         for length, repeats in configuration:
             left[length] -= count * repeats
-
-    for configuration in sorted(amounts, key=amounts.get, reverse=True):
-        take(configuration, int(amounts[configuration]))
-    for configuration in sorted(amounts, key=lambda each: amounts[each] % 1, reverse=True):
-        take(configuration, int(amounts[configuration] % 1 >= threshold))
     return best_fit(+plan, left)
 
 
@@ -136,4 +141,4 @@ def best_fit(plan: Plan, demand: list[int]) -> Plan:
 
 
 def _configuration(lengths: Counter[int]) -> Configuration:
-    return tuple(sorted((+lengths).items(), reverse=True))
+    return tuple(sorted(lengths.items(), reverse=True))
