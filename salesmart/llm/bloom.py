@@ -2,25 +2,33 @@
 
 A count is quantised to a level, and its key is inserted once for each level up to that. Reading
 probes level after level until one is absent. A level is never too low, and rarely too high.
+
+The bits of one insertion lie in one 64-bit block, so a probe reads memory only once.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from salesmart.llm.support import arrays
 
+# A way to set three bits of a block for each 16-bit number. An insertion sets two such patterns.
+_TRIPLES = np.uint64([sum(1 << bit for bit in bits) for bits in combinations(range(64), 3)])
+_PATTERNS = _TRIPLES[np.arange(2**16) * len(_TRIPLES) >> 16]
+
 
 @dataclass(frozen=True)
 class LogFrequencyBloom:
     """How counts from ``min_count`` up are stored. Each level is ``base`` times the one before.
 
-    A filter is sized to be half full, so a probe errs with chance ``2 ** -hashes``.
+    With 16 ``bits_per_insertion``, about one probe in 250 finds what was never inserted.
     """
 
     base: float = 2.0
-    hashes: int = 8
+    bits_per_insertion: int = 16
     min_count: int = 2
 
     def levels(self, counts: np.ndarray) -> np.ndarray:
@@ -36,34 +44,32 @@ class LogFrequencyBloom:
 
     def size(self, insertions: int) -> int:
         """Give the bytes that a filter needs for a sum of levels."""
-        return max(64, math.ceil(insertions * self.hashes / math.log(2) / 8))
+        return 8 * max(1, math.ceil(insertions * self.bits_per_insertion / 64))
 
     def build(self, keys: np.ndarray, levels: np.ndarray) -> bytes:
         """Make the filter of some unsigned 64-bit keys."""
-        bits = np.zeros(8 * self.size(int(levels.sum())), bool)
+        blocks = np.zeros(self.size(int(levels.sum())) // 8, np.uint64)
         for level in range(1, int(levels.max(initial=0)) + 1):
             keys, levels = keys[levels >= level], levels[levels >= level]
-            events = arrays.mix(keys + np.uint64(level))
-            for number in range(self.hashes):
-                bits[_bit(events, number, len(bits))] = True
-        return np.packbits(bits, bitorder="little").tobytes()
+            np.bitwise_or.at(blocks, *_address(keys, level, len(blocks)))
+        return blocks.tobytes()
 
     def probe(self, stored: bytes, keys: np.ndarray) -> np.ndarray:
-        """Read the level of each key, 0 for one that is absent."""
-        table = np.frombuffer(stored, np.uint8)
+        """Read the level of each key, 0 for one that is absent. Equal keys are probed once."""
+        blocks, encoded = np.frombuffer(stored, np.uint64), pa.array(keys).dictionary_encode()
+        keys = encoded.dictionary.to_numpy()
         levels, present, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
         while len(present):
             level += 1
-            events = arrays.mix(keys[present] + np.uint64(level))
-            for number in range(self.hashes):
-                bit = _bit(events, number, 8 * len(table))
-                is_set = np.flatnonzero(table[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-                present, events = present[is_set], events[is_set]
+            block, bits = _address(keys[present], level, len(blocks))
+            present = present[np.flatnonzero(blocks[block] & bits == bits)]
             levels[present] = level
-        return levels
+        return levels[encoded.indices.to_numpy()]
 
 
-def _bit(events: np.ndarray, number: int, size: int) -> np.ndarray:
-    """Give the place of each event under one hash function, by double hashing."""
-    combined = events * np.uint64(1 + (number << 32)) >> np.uint64(32)
-    return (combined * np.uint64(size) >> np.uint64(32)).view(np.int64)
+def _address(keys: np.ndarray, level: int, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give the block and the bits that stand for each key at a level."""
+    events = arrays.mix(keys + np.uint64(level))
+    quarters = events.view(np.uint16)
+    bits = _PATTERNS[quarters[::4]] | _PATTERNS[quarters[1::4]]
+    return arrays.hash_range(events, blocks), bits

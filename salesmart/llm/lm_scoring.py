@@ -1,7 +1,7 @@
 """Scoring documents with an n-gram language model that is held in Bloom filters.
 
 The n-grams of all training texts are counted exactly. Their counts are quantised into
-log-frequency Bloom filters of about two bytes per n-gram, which are broadcast to the workers.
+log-frequency Bloom filters of about three bytes per n-gram, which are broadcast to the workers.
 Probabilities are interpolated after Jelinek and Mercer from the counts that the probes return.
 
 Tokens are the words of a text, with A to Z lower-cased, and then one end mark. Tokens and n-grams
@@ -233,12 +233,14 @@ def _score_by_broadcast(corpus: DataFrame, model: NgramModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             tokens = _tokens(batch)
-            keys, places = np.unique(_ngram_keys(tokens, smoothing.order), return_inverse=True)
-            levels = np.zeros(len(keys), np.uint8)
-            for shard, part in arrays.hash_ranges(keys, shards):
+            keys = _ngram_keys(tokens, smoothing.order).ravel()
+            numbers = arrays.hash_range(keys, shards).astype(np.min_scalar_type(shards))
+            by_shard, levels = np.argsort(numbers, kind="stable"), np.zeros(len(keys), np.uint8)
+            for shard, part in arrays.runs(numbers[by_shard]):
                 if shard in shared.value:
-                    levels[part] = smoothing.bloom.probe(shared.value[shard], keys[part])
-            scores = smoothing.log_probabilities(tokens, levels[places])
+                    asked = by_shard[part]
+                    levels[asked] = smoothing.bloom.probe(shared.value[shard], keys[asked])
+            scores = smoothing.log_probabilities(tokens, levels.reshape(smoothing.order, -1))
             yield batch.select(IDENTITY).append_column("score", pa.array(scores))
 
     return corpus.mapInArrow(score, "doc_id long, text_hash long, score double")
@@ -295,8 +297,7 @@ def _base_scores(corpus: DataFrame, model: NgramModel, broadcast_tokens: int) ->
         for batch in small_batches(batches):
             tokens = _tokens(batch)
             hashes, rows = tokens.hashes().view(np.int64), tokens.rows
-            distinct, numbers = np.unique(hashes, return_inverse=True)
-            places = arrays.find(frequent, distinct)[numbers]
+            places = pc.index_in(hashes, pa.array(frequent)).fill_null(-1).to_numpy()
             rare = places < 0
             logs = np.bincount(rows[~rare], np.log10(counts[places[~rare]] + 1), len(batch))
             others = pa.ListArray.from_arrays(arrays.offsets_of(rare)[tokens.offsets], hashes[rare])
@@ -321,7 +322,7 @@ def _base_scores(corpus: DataFrame, model: NgramModel, broadcast_tokens: int) ->
 
 
 def _frequent_tokens(model: NgramModel, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Give, in order, the tokens with over one ``limit``-th of all counts: fewer than ``limit``."""
+    """Give the tokens with over one ``limit``-th of all counts: fewer than ``limit``."""
     frequent = model.vocabulary.where(F.col("count") > model.smoothing.tokens / limit)
-    table = frequent.toArrow().sort_by("token")
+    table = frequent.toArrow()
     return table["token"].to_numpy(), table["count"].to_numpy()
