@@ -24,7 +24,7 @@ from salesmart.llm.suffix_automaton import SuffixAutomaton
 from salesmart.llm.support import arrays
 from salesmart.llm.support.documents import IDENTITY, annotate, texts
 from salesmart.llm.support.shards import SHARD_BROADCAST_BYTES, search_shards
-from salesmart.llm.support.staging import broadcast_if_small, stored_steps, task_count
+from salesmart.llm.support.staging import stored_steps, task_count
 from salesmart.llm.support.words import Words, small_batches, text_slices
 from salesmart.operators.joins import lookup
 from salesmart.runtime.scratch import materialize, materialize_outcome
@@ -79,11 +79,10 @@ def remove_repeated_passages(
 
     with stored_steps(spark):
         found = materialize_outcome(spark, spans, "passage_spans")
-        found = broadcast_if_small(found.select(*IDENTITY, "spans.start", "spans.end"))
     edit = F.arrow_udf(_cut_out, _EDIT)("text", "start", "end")
     return annotate(
         docs,
-        found,
+        found.select(*IDENTITY, "spans.start", "spans.end"),
         n_words=edit.n_words,
         n_removed=edit.n_removed,
         removed_spans=edit.spans,
@@ -192,7 +191,6 @@ def _segments(corpus: DataFrame, routes: DataFrame, min_words: int, shard_words:
         .agg(F.collect_set(F.struct("segment", "shard", "is_source")).alias("wanted"))
         .select("doc_id", "wanted.segment", "wanted.shard", "wanted.is_source")
     )
-    wanted = broadcast_if_small(materialize(wanted, "wanted_segments"))
     involved = lookup(corpus, wanted, "doc_id", how="inner")
     return involved.mapInArrow(partial(_cut_segments, min_words=min_words), _SEGMENT)
 
