@@ -44,7 +44,7 @@ OPENERS = """
     find let given suppose compute calculate solve
 """.split()
 
-_TOKEN = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+|[%\p{Sc}]"
+_TOKEN = r"\p{L}++[\p{L}\p{M}]*+|\p{N}++(?:[.,]\p{N}++)*+|[%\p{Sc}]"
 
 
 def flag_contamination(
@@ -100,8 +100,10 @@ def _with_template(rows: DataFrame) -> DataFrame:
     """Add ``template``: the ``tokens`` in lower case, with placeholders for those that may vary."""
 
     def canonical(token: Column, lowered: Column) -> Column:
+        # The range test spares most words the much slower pattern.
+        is_numeral = ~lowered.between("a", "zzz") & token.rlike(r"^\p{N}")
         return (
-            F.when(lowered.isin(NUMBER_WORDS) | token.rlike(r"^\p{N}"), NUMBER)
+            F.when(is_numeral | lowered.isin(NUMBER_WORDS), NUMBER)
             .when(lowered.isin(UNITS), UNIT)
             .when((token == lowered) | lowered.isin(OPENERS), lowered)
             .when(token.rlike(r"^\p{Lu}\p{M}*\p{Ll}"), NAME)
@@ -116,12 +118,13 @@ def _windows(rows: DataFrame, widths: Column) -> DataFrame:
     """Give one row per window of each width, with its ``key``, ``slots`` and ``values``."""
     starts = positions(F.size("tokens") - F.col("width") + 1)
     return (
-        rows.withColumn("width", F.explode_outer(widths))
+        rows.withColumn("hashes", F.transform("template", lambda slot: F.xxhash64(slot)))
+        .withColumn("width", F.explode_outer(widths))
         .withColumn("start", F.explode_outer(starts))
         .where(F.isnotnull("start"))
         .withColumn("slots", F.slice("template", "start", "width"))
         .withColumn("values", F.slice("tokens", "start", "width"))
-        .withColumn("key", F.xxhash64("slots"))
+        .withColumn("key", F.xxhash64(F.slice("hashes", "start", "width")))
     )
 
 
