@@ -17,14 +17,9 @@ from pyspark.sql import functions as F
 
 from salesmart.runtime.concurrency import run_together
 from salesmart.runtime.scratch import materialize
-from salesmart.runtime.storage import estimated_bytes
 
-# A side under this size cannot overload a task, so it is not searched for hot keys.
-SMALL_SIDE_BYTES = 32 * 1024 * 1024
 HOT_KEY_ROWS = 200_000
-SALTS = 256
-
-_SAMPLED_ROWS_PER_HOT_KEY = 50
+LEAST_SALTS = 256
 
 
 class Link(NamedTuple):
@@ -82,37 +77,34 @@ def flag_missing(rows: DataFrame, **links: Link) -> DataFrame:
 
 def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left-join on a ``key`` that may repeat on both sides. Null matches nothing."""
-    hot = hot_keys(right, key)
-    joined = _salted_left_join(left, right, key, hot) if hot else left.join(right, key, "left")
+    # Counting all rows needs no shuffle, and a side with fewer cannot hold a hot key.
+    if right.count() < HOT_KEY_ROWS or (hot := hot_keys(right, key)).isEmpty():
+        joined = left.join(right, key, "left")
+    else:
+        joined = _salted_left_join(left, right, key, hot)
     return joined.withColumn(key, _unpartitioned(key))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """Estimate from a sample which keys have ``HOT_KEY_ROWS`` rows or more.
-
-    The answer only steers how a join is run, never its result. It names the ``SALTS`` largest keys
-    at most, since any other holds a smaller share of the rows than one salt of a hot key can.
-    """
-    if estimated_bytes(rows, unknown=SMALL_SIDE_BYTES) < SMALL_SIDE_BYTES:
-        return []
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
-    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    largest = counts.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in largest.take(SALTS)]
+def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Store every key with ``HOT_KEY_ROWS`` rows or more, and the ``_salts`` that it needs."""
+    counts = rows.select(key).dropna().groupBy(key).count().where(F.col("count") >= HOT_KEY_ROWS)
+    salts = F.greatest(F.ceil(F.col("count") / HOT_KEY_ROWS), F.lit(LEAST_SALTS))
+    return materialize(counts.select(key, salts.alias("_salts")), "hot_keys")
 
 
-def _salted_left_join(left: DataFrame, right: DataFrame, key: str, hot: list) -> DataFrame:
-    """Deal the right rows of each hot key over ``SALTS`` tasks, and send its left rows to each."""
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+def _salted_left_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Deal the right rows of each hot key over its salts, and send its left rows to each."""
+    salts = F.coalesce("_salts", F.lit(1))
     # The partition id separates identical rows and, unlike a random number, survives a retry.
-    dealt = F.pmod(F.hash(*right.columns, F.spark_partition_id()), F.lit(SALTS))
-    salted = right.withColumns({"_salt": F.when(is_hot, dealt).otherwise(0), "_met": F.lit(True)})
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
+    dealt = F.pmod(F.hash(*right.columns, F.spark_partition_id()), salts)
+    salted = lookup(right, hot, key).withColumns({"_salt": dealt, "_met": F.lit(True)})
+    # Many equal rows compress so well that Spark could take them for small enough to broadcast.
     return (
-        left.withColumn("_salt", F.explode(every_salt))
-        .join(salted, [key, "_salt"], "left")
-        .where(F.col("_met") | ~is_hot)
-        .drop("_salt", "_met")
+        lookup(left, hot, key)
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .join(salted.drop("_salts").hint("merge"), [key, "_salt"], "left")
+        .where(F.col("_met") | F.isnull("_salts"))
+        .drop("_salt", "_salts", "_met")
     )
 
 
