@@ -7,7 +7,7 @@ from salesmart.functions.numbers import quotient
 from salesmart.operators.rows import labelled, union_all
 from salesmart.runtime.storage import estimated_bytes
 from salesmart.sources.feeds import FEEDS
-from salesmart.sources.landing import Landing, folder_of_path
+from salesmart.sources.landing import PATHS, Landing, folder_of_path
 
 ARCHIVE_SCHEMA = "file_path string, line_no long, feed string, drop_date date, line_text string"
 LINES_PER_PIECE = 1_000_000
@@ -40,6 +40,7 @@ def restore_files(archive: DataFrame, root: str, lines_per_piece: int = LINES_PE
     opens_piece = F.row_number().over(Window.partitionBy(*folders).orderBy("line_no")) == 1
     lacks_header = opens_piece & (F.col("line_no") != 1)
     text = F.when(lacks_header, F.concat(F.lit("\r\n"), "line_text")).otherwise(F.col("line_text"))
+    archive.select("file_path").distinct().write.mode("append").parquet(f"{root}/{PATHS}")
     (
         archive.withColumn("file", folder_of_path(F.col("file_path"), piece))
         .repartition(min(tasks, _MAX_TASKS), *folders)

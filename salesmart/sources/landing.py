@@ -1,23 +1,38 @@
 """The landing folder, into which the CRM and the ERP deliver their CSV files."""
 
+from datetime import date
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from salesmart.operators.joins import lookup
+from salesmart.operators.rows import union_all
 from salesmart.runtime import storage
 from salesmart.sources.feeds import Feed
 
+PATHS = "restored_paths"
+
 _Reader = DataFrameReader | DataStreamReader
 
 
+class Delivery(NamedTuple):
+    """The files of one day. The ``load_id`` changes if a file of that day is added or resized."""
+
+    drop_date: date
+    load_id: str
+
+
 class Landing:
     """Finds each feed's files under ``root`` and reads their lines.
 
     A folder has one of two layouts. As delivered, files may lie at any depth and are recognized by
     their names, like ``2026-01-08/source_crm/sales_details_00000.csv``; a leading date folder gives
     the drop date. As restored from the line archive, they lie in partition folders,
-    ``feed=…/drop_date=…/file=…``.
+    ``feed=…/drop_date=…/file=…``, named by a hash of their path; the table ``PATHS`` beside them
+    holds the paths themselves.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -25,14 +40,19 @@ class Landing:
         self.root = root.rstrip("/")
 
     def lines(self, feed: Feed) -> DataFrame:
-        """Read ``file_path``, ``drop_date`` and ``line_text``, without headers and empty lines."""
+        """Read ``file_path``, ``drop_date`` and ``line_text``, without headers and empty lines.
+
+        A file with a CR or an LF that is not part of a CRLF fails the job that reads it.
+        """
         return self._data_lines(self.spark.read, feed)
 
     def stream_lines(self, feed: Feed, files_per_batch: int = 10_000) -> DataFrame:
         """Read the same lines as a stream that takes each file once, when it has landed."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         # A file that is moved in late keeps its old modification time, and must still be loaded.
-        return self._data_lines(reader.option("maxFileAge", "36500d"), feed)
+        lines = self._data_lines(reader.option("maxFileAge", "36500d"), feed)
+        unknown = F.raise_error(F.lit("Restart the stream to read files restored since it began"))
+        return lines.withColumn("file_path", F.coalesce("file_path", unknown))
 
     def numbered_lines(self, feed: Feed) -> DataFrame:
         """Read every line of the delivered files with its ``line_no``, the header being 1.
@@ -41,9 +61,8 @@ class Landing:
         the line counts of the blocks before it.
         """
         block = ["file_path", "block_start"]
-        lines = self._scan(self.spark.read.format("text"), "line_text string", feed).withColumn(
-            "block_start", F.col("_metadata.file_block_start")
-        )
+        reader = self.spark.read.format("text").option("lineSep", "\r\n")
+        lines = self._scan(reader, "line_text string", feed)
         earlier = Window.partitionBy("file_path").orderBy("block_start")
         sizes = lines.groupBy(*block).count()
         offsets = sizes.withColumn("offset", F.sum("count").over(earlier) - F.col("count"))
@@ -57,9 +76,28 @@ class Landing:
 
     def files(self, feed: Feed) -> DataFrame:
         """List the ``file_path`` and ``drop_date`` of a feed's files without opening them."""
+        return self._listing(feed).select("file_path", "drop_date").distinct()
+
+    def deliveries(self, *feeds: Feed) -> list[Delivery]:
+        """List the days on which files of these feeds came, oldest first.
+
+        Raises ``ValueError`` for a file outside a date folder, as it has no place in that order.
+        """
+        days = (
+            union_all(map(self._listing, feeds))
+            .groupBy("drop_date")
+            .agg(F.hex(F.bit_xor(F.xxhash64("file_path", "length"))), F.min("file_path"))
+            .collect()
+        )
+        for day, _, example in days:
+            if day is None:
+                raise ValueError(f"{example} lies in no folder that is named after a day")
+        return sorted(Delivery(day, f"{day}-{digest}") for day, digest, _ in days)
+
+    def _listing(self, feed: Feed) -> DataFrame:
         columns = "path string, modificationTime timestamp, length long, content binary"
         listing = self._scan(self.spark.read.format("binaryFile"), columns, feed)
-        return listing.select("file_path", "drop_date").distinct()
+        return listing.select("file_path", "drop_date", "length")
 
     def _data_lines(self, reader: _Reader, feed: Feed) -> DataFrame:
         # Spark's CSV reader drops lines of spaces and takes the first non-blank line for the
@@ -69,13 +107,19 @@ class Landing:
         follows_line, text = F.col("value").startswith("\n"), F.substr("value", F.lit(2))
         not_crlf = F.raise_error(F.concat(F.lit("Lines must end with CRLF: "), "file_path"))
         is_data = F.when(text.contains("\n"), not_crlf).otherwise(follows_line & (text != ""))
-        return records.where(is_data).select("file_path", "drop_date", text.alias("line_text"))
+        # A lone CR would cut its line there, and the rest would pass for a header. It shows only
+        # when the text is split at CRLF, so a second scan looks for it, and gives no rows.
+        whole = self._scan(reader.option("lineSep", "\r\n"), "value string", feed)
+        broken = whole.where(F.when(F.col("value").contains("\r"), not_crlf.cast("boolean")))
+        lines = records.where(is_data).union(broken)
+        return lines.select("file_path", "drop_date", text.alias("line_text"))
 
     def _scan(self, reader: _Reader, columns: str, feed: Feed) -> DataFrame:
-        restored = f"{self.root}/feed={feed.name}"
+        """Read a feed's files, adding ``file_path``, ``drop_date`` and ``block_start``."""
+        restored, block_start = f"{self.root}/feed={feed.name}", F.col("_metadata.file_block_start")
         if storage.exists(self.spark, restored):
             records = reader.schema(f"{columns}, drop_date date, file string").load(restored)
-            return records.withColumn("file_path", path_of_folder(F.col("file")))
+            return self._with_restored_path(records.withColumn("block_start", block_start))
 
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter=feed.file_pattern)
         depth = storage.qualified_path(self.spark, self.root).rstrip("/").count("/") + 1
@@ -83,14 +127,23 @@ class Landing:
         file_path = F.url_decode(F.replace(below_root, F.lit("+"), F.lit("%2B")))
         drop_date = F.regexp_extract(below_root, r"^(\d{4}-\d\d-\d\d)/", 1).try_cast("date")
         records = reader.schema(columns).load(self.root)
-        return records.withColumns({"file_path": file_path, "drop_date": drop_date})
+        return records.withColumns(
+            {"file_path": file_path, "drop_date": drop_date, "block_start": block_start}
+        )
+
+    def _with_restored_path(self, records: DataFrame) -> DataFrame:
+        paths = self.spark.read.schema("file_path string").parquet(f"{self.root}/{PATHS}")
+        paths = paths.groupBy(_path_hash(F.col("file_path")).alias("path_hash")).agg(
+            F.max("file_path").alias("file_path")
+        )
+        hashed = records.withColumn("path_hash", F.substring_index("file", "~", -1))
+        return lookup(hashed, paths, "path_hash")
 
 
 def folder_of_path(file_path: Column, piece: Column) -> Column:
-    """Name the partition folder that holds one piece of a restored file."""
-    return F.concat(piece.cast("string"), F.lit("~"), F.url_encode(file_path))
+    """Name the partition folder that holds one piece of a restored file, whatever its path."""
+    return F.concat(piece.cast("string"), F.lit("~"), _path_hash(file_path))
 
 
-def path_of_folder(folder: Column) -> Column:
-    """Recover the delivered path from the name of such a folder."""
-    return F.url_decode(F.substring_index(folder, "~", -1))
+def _path_hash(file_path: Column) -> Column:
+    return F.sha2(file_path, 224)

@@ -116,7 +116,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     for day in (8, 9, 11):
         delivered = _draw_feeds(chance, scale=1)
         for feed in FEEDS:
-            path = f"_in box/{day}=100%+ü/../{feed.name}~[1].csv"
+            folder = {8: "_in box", 9: "Выгрузка стран клиентов за январь" * 2, 11: "x" * 300}[day]
+            path = f"{folder}/{day}=100%+ü/../{feed.name}~[1].csv"
             lines = _as_lines(chance, feed.raw_schema.names, delivered[feed.name])
             # One day's files have an empty header, and another day's have lost theirs.
             if day == 9:

@@ -45,7 +45,15 @@ def test_the_folder_may_be_given_as_a_uri(spark, tmp_path):
     assert lines.first().file_path == "monday/LOC_A101.csv"
 
 
-@pytest.mark.parametrize("content", [b"CID,CNTRY\na,b\n", b"CID,CNTRY\r\na,b\nc,d\r\n"])
+@pytest.mark.parametrize(
+    "content",
+    [
+        b"CID,CNTRY\na,b\n",
+        b"CID,CNTRY\r\na,b\nc,d\r\n",
+        b"CID,CNTRY\ra,b\r",
+        b"CID,CNTRY\r\na\r1,b\r\n",
+    ],
+)
 def test_other_line_endings_fail_instead_of_losing_rows(landing, tmp_path, content):
     (tmp_path / "LOC_A101.csv").write_bytes(content)
     with pytest.raises(PySparkException, match="CRLF: LOC_A101.csv"):
@@ -87,7 +95,7 @@ def test_warnings_point_at_lines_of_delivered_files(landing, tmp_path):
 def test_a_restored_file_has_its_original_bytes(spark, small_sample, tmp_path):
     lines = read_archive(spark, small_sample).where(F.col("feed") == CATEGORIES.name)
     restore_files(lines.repartition(4), str(tmp_path))
-    (restored,) = tmp_path.rglob("part-*")
+    (restored,) = tmp_path.rglob("part-*.txt")
     original = "".join(f"{line.line_text}\r\n" for line in lines.orderBy("line_no").collect())
     assert restored.read_bytes() == original.encode()
 
