@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MID_THRESHOLD = -10_000
+
 
 def customer_segment(
     lifespan: Column, spend: Column, *, established_months: int = 12, vip_spend: int = 5000
@@ -16,7 +18,7 @@ def customer_segment(
 
 
 def product_segment(
-    revenue: Column, *, high_threshold: int = 50_000, mid_threshold: int = -10_000
+    revenue: Column, *, high_threshold: int = 50_000, mid_threshold: int = MID_THRESHOLD
 ) -> Column:
     """Class a product by revenue.
 

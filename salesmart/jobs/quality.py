@@ -15,8 +15,9 @@ from salesmart.operators.checks import count_findings, row_counts
 from salesmart.operators.rows import labelled, union_all
 from salesmart.plans import source_checks, star_checks
 from salesmart.plans.star import Star
-from salesmart.runtime.scratch import temporary_scratch
-from salesmart.sources.feeds import Layer
+from salesmart.runtime.concurrency import run_together
+from salesmart.runtime.scratch import materialize, temporary_scratch
+from salesmart.sources.feeds import SALES, Feed, Layer
 from salesmart.sources.warehouse import Warehouse
 
 # The checks whose findings each table holds. A table without any named is one check, "all".
@@ -40,24 +41,36 @@ SOURCE_CHECKS = {
 STAR_KEYS = ("customer_key", "customer_id", "product_key", "product_number", "order_number")
 
 
+@temporary_scratch()
 def run_source_checks(warehouse: Warehouse, bronze: Layer, silver: Layer, as_of: date) -> DataFrame:
     """Check the raw feeds, store findings and profiles, and return one verdict per check."""
-    warehouse.replace_all(
-        {
-            "dq_orphans": partial(source_checks.orphans, bronze, silver),
-            "dq_key_coverage": partial(source_checks.key_coverage, bronze, silver),
-            "dq_primary_key": partial(source_checks.primary_key, bronze),
-            "dq_untrimmed": partial(source_checks.untrimmed, bronze),
-            "dq_invalid_measures": partial(source_checks.invalid_measures, bronze),
-            "dq_missing_values": partial(source_checks.missing_values, bronze),
-            "dq_date_order": partial(source_checks.date_order, bronze),
-            "dq_invalid_int_dates": partial(source_checks.invalid_int_dates, bronze),
-            "dq_out_of_range": partial(source_checks.out_of_range, bronze, as_of),
-            "dq_sales_equation": partial(source_checks.sales_equation, bronze),
-            "dq_value_domains": partial(source_checks.value_domains, bronze),
-            "dq_repair_preview": partial(source_checks.repair_preview, bronze),
-        }
-    )
+
+    def check_single_rows() -> None:
+        lines = materialize(source_checks.suspect_lines(bronze(SALES)), "suspect_lines")
+
+        def suspects(feed: Feed) -> DataFrame:
+            return lines if feed == SALES else bronze(feed)
+
+        warehouse.replace_all(
+            {
+                "dq_untrimmed": partial(source_checks.untrimmed, suspects),
+                "dq_invalid_measures": partial(source_checks.invalid_measures, suspects),
+                "dq_date_order": partial(source_checks.date_order, suspects),
+                "dq_invalid_int_dates": partial(source_checks.invalid_int_dates, suspects),
+                "dq_out_of_range": partial(source_checks.out_of_range, suspects, as_of),
+                "dq_sales_equation": partial(source_checks.sales_equation, suspects),
+                "dq_repair_preview": partial(source_checks.repair_preview, suspects),
+            }
+        )
+
+    others = {
+        "dq_orphans": partial(source_checks.orphans, bronze, silver),
+        "dq_key_coverage": partial(source_checks.key_coverage, bronze, silver),
+        "dq_primary_key": partial(source_checks.primary_key, bronze),
+        "dq_missing_values": partial(source_checks.missing_values, bronze),
+        "dq_value_domains": partial(source_checks.value_domains, bronze),
+    }
+    run_together(warehouse.spark, [check_single_rows, partial(warehouse.replace_all, others)])
     counts = union_all(
         labelled(count_findings(warehouse.read(table), _named(checks)), check_query=table)
         for table, checks in SOURCE_CHECKS.items()
@@ -70,11 +83,16 @@ def run_source_checks(warehouse: Warehouse, bronze: Layer, silver: Layer, as_of:
 @temporary_scratch()
 def run_star_checks(warehouse: Warehouse, star: Star, silver: Layer) -> DataFrame:
     """Check a star schema, store findings, counts and samples, and return one verdict per check."""
+
+    def null_keys_among_missing() -> DataFrame:
+        warehouse.replace("dq_missing_dimensions", star_checks.missing_dimensions(star))
+        missing = warehouse.read("dq_missing_dimensions")
+        return star_checks.null_fact_keys(missing.select(*star.fact.columns))
+
     warehouse.replace_all(
         {
-            "dq_missing_dimensions": partial(star_checks.missing_dimensions, star),
+            "dq_null_fact_keys": null_keys_among_missing,
             "dq_duplicate_keys": partial(star_checks.duplicate_keys, star),
-            "dq_null_fact_keys": partial(star_checks.null_fact_keys, star.fact),
             "dq_source_conflicts": partial(star_checks.source_conflicts, silver),
             "current_product_versions": partial(star_checks.current_products, silver),
             "gold_row_counts": partial(row_counts, star.by_name(), "object_name"),

@@ -6,8 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.segments import MID_THRESHOLD
 from salesmart.plans import exploration, reports, trends
-from salesmart.plans.star import Star
+from salesmart.plans.star import Star, SummedStar
+from salesmart.runtime.concurrency import run_together
+from salesmart.runtime.scratch import temporary_scratch
 from salesmart.sources.warehouse import Warehouse
 
 # How people want each report sorted. A minus sign means descending.
@@ -31,12 +34,16 @@ READING_ORDER = {
     "category_contribution": ("-total_sales_per_category", "category"),
     "product_cost_bands": ("-number_of_products", "cost_range"),
     "customer_segments": ("-number_of_customers", "customer_category"),
+    "dq_repair_preview": ("sls_sales", "sls_quantity", "sls_price"),
+    "dq_source_conflicts": ("cst_gndr", "gen"),
     "load_audit": ("run_no", "ended_at"),
 }
 
 
+@temporary_scratch()
 def run_exploration(warehouse: Warehouse, star: Star, as_of: date) -> list[str]:
     """Replace the exploratory reports, KPIs and rankings, and return their names."""
+    star = SummedStar(star, monthly=False)
     customers, products = star.customers, star.products
     builders = {
         "kpi_report": partial(exploration.kpi_report, star),
@@ -46,7 +53,7 @@ def run_exploration(warehouse: Warehouse, star: Star, as_of: date) -> list[str]:
         "top_and_bottom_products": partial(exploration.top_and_bottom_products, star),
         "top_customers": partial(exploration.top_customers, star),
         "least_active_customers": partial(exploration.least_active_customers, star),
-        "order_date_range": partial(exploration.order_date_range, star.fact),
+        "order_date_range": partial(exploration.order_date_range, star.totals()),
         "dimension_members": partial(exploration.dimension_members, customers, products),
         "product_hierarchy": partial(exploration.product_hierarchy, products),
         "products_by_category": partial(exploration.products_by_category, products),
@@ -61,24 +68,34 @@ def run_exploration(warehouse: Warehouse, star: Star, as_of: date) -> list[str]:
     return list(builders)
 
 
-def run_analytics(warehouse: Warehouse, star: Star, as_of: date) -> list[str]:
+@temporary_scratch()
+def run_analytics(
+    warehouse: Warehouse, star: Star, as_of: date, mid_threshold: int = MID_THRESHOLD
+) -> list[str]:
     """Replace the trend and segment analyses, publish both BI reports, and return all names."""
-    builders = {
+    published = {
         reports.CUSTOMER_REPORT: partial(reports.customer_report, star, as_of),
-        reports.PRODUCT_REPORT: partial(reports.product_report, star, as_of),
-        "sales_by_year": partial(trends.sales_by_year, star.fact),
-        "sales_by_month": partial(trends.sales_by_month, star.fact),
-        "cumulative_sales_yearly": partial(trends.cumulative_sales_yearly, star.fact),
-        "cumulative_sales_monthly": partial(trends.cumulative_sales_monthly, star.fact),
-        "product_yearly_performance": partial(trends.product_yearly_performance, star),
-        "category_contribution": partial(trends.category_contribution, star),
-        "customer_segments": partial(trends.customer_segments, star.fact),
-        "product_cost_bands": partial(trends.product_cost_bands, star.products),
+        reports.PRODUCT_REPORT: partial(reports.product_report, star, as_of, mid_threshold),
     }
-    warehouse.replace_all(builders)
-    warehouse.publish(reports.CUSTOMER_REPORT)
-    warehouse.publish(reports.PRODUCT_REPORT)
-    return list(builders)
+    analyses = {
+        "sales_by_year": trends.sales_by_year,
+        "sales_by_month": trends.sales_by_month,
+        "cumulative_sales_yearly": trends.cumulative_sales_yearly,
+        "cumulative_sales_monthly": trends.cumulative_sales_monthly,
+        "product_yearly_performance": trends.product_yearly_performance,
+        "category_contribution": trends.category_contribution,
+        "customer_segments": trends.customer_segments,
+        "product_cost_bands": lambda summed: trends.product_cost_bands(summed.products),
+    }
+
+    def store_analyses() -> None:
+        summed = SummedStar(star, monthly=True)
+        warehouse.replace_all({name: partial(build, summed) for name, build in analyses.items()})
+
+    run_together(warehouse.spark, [store_analyses, partial(warehouse.replace_all, published)])
+    for name in published:
+        warehouse.publish(name)
+    return [*published, *analyses]
 
 
 def in_reading_order(name: str, report: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.plans.star import Star
+from salesmart.plans.star import PRODUCT_DIMENSION, Star
 
 # How much of a category's seasonal pattern is its own; the rest is that of the whole business.
 OWN_SEASON_WEIGHT = 0.8
@@ -46,12 +46,11 @@ def _revenue_series(star: Star, first_year: int, year: int) -> DataFrame:
     """Give each category with a past its monthly ``revenues``, and that past's usual levels."""
     past_revenue = F.when(F.year("period") < year, F.coalesce("revenue", F.lit(0)))
     return (
-        star.fact.where(F.year("order_date").between(first_year, year))
-        .groupBy("product_key", F.trunc("order_date", "month").alias("period"))
-        .agg(F.sum("sales_amount").alias("revenue"))
+        star.totals(PRODUCT_DIMENSION, period=F.trunc("order_date", "month"))
+        .where(F.year("period").between(first_year, year))
         .join(star.products.dropna(subset="category"), "product_key")
         .groupBy("category", "period")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(F.sum("sales_amount").alias("revenue"))
         .groupBy("category")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("period", "revenue"))).alias("revenues"),

@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_COPIES_PER_CHUNK = 10_000
-
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that a part lacks is null in its rows."""
@@ -31,21 +29,6 @@ def grand_total(rows: DataFrame, column: str) -> Column:
     return rows.agg(F.sum(column)).scalar()
 
 
-def repeat_rows(rows: DataFrame, copies: Column, index: str) -> DataFrame:
-    """Give each row ``copies`` times (at least once), numbered from 1 in ``index``.
-
-    The copies are cut into chunks that are spread over the cluster before they are unrolled, so a
-    row with very many of them fills neither one array nor one task.
-    """
-    chunk_starts = F.sequence(F.lit(1).cast("long"), copies, F.lit(_COPIES_PER_CHUNK))
-    chunk = F.sequence("_chunk", F.least(F.col("_chunk") + _COPIES_PER_CHUNK - 1, copies))
-    return (
-        rows.withColumn("_chunk", F.explode(chunk_starts))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_chunk")
-        .select(*rows.columns, F.explode(chunk).alias(index))
-    )
-
-
 def literal_rows(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
     """Turn a handful of records into a DataFrame without starting Python workers."""
     parsed = F.from_json(F.lit(json.dumps(records, default=str)), f"array<struct<{schema}>>")

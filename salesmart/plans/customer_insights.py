@@ -1,7 +1,5 @@
 """How customers behave over time: retention by cohort and moves between segments."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from salesmart.functions.dates import complete_months, month_index
 from salesmart.functions.segments import customer_segment
 from salesmart.functions.text import UNKNOWN
 from salesmart.plans.silver import purchases
+from salesmart.plans.star import CUSTOMER_DIMENSION, Star
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
@@ -38,22 +37,25 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
-def segment_migration(fact: DataFrame, year: int) -> DataFrame:
+def segment_migration(star: Star, year: int) -> DataFrame:
     """Count the customers by their segment at the start of ``year`` and at its end."""
 
-    def segment_on(day: date) -> Column:
+    def segment_after(last_year: int) -> Column:
         def so_far(column: str) -> Column:
-            return F.when(F.col("order_date") < day, F.col(column))
+            return F.when(F.col("order_year") <= last_year, F.col(column))
 
-        first, last = F.min(so_far("order_date")), F.max(so_far("order_date"))
+        first, last = F.min(so_far("first_order_date")), F.max(so_far("last_order_date"))
         segment = customer_segment(complete_months(first, last), F.sum(so_far("sales_amount")))
         return F.when(first.isNull(), "Absent").otherwise(F.coalesce(segment, F.lit(UNKNOWN)))
 
-    start, end = date(year, 1, 1), date(year + 1, 1, 1)
     return (
-        fact.where(F.col("customer_key").isNotNull() & (F.col("order_date") < end))
+        star.totals(CUSTOMER_DIMENSION, order_year=F.year("order_date"))
+        .where(F.isnotnull("customer_key") & (F.col("order_year") <= year))
         .groupBy("customer_key")
-        .agg(segment_on(start).alias("segment_before"), segment_on(end).alias("segment_after"))
+        .agg(
+            segment_after(year - 1).alias("segment_before"),
+            segment_after(year).alias("segment_after"),
+        )
         .groupBy("segment_before", "segment_after")
         .agg(F.count("*").alias("number_of_customers"))
     )

@@ -18,8 +18,7 @@ _ATTRIBUTES = {"order_year": "by_year", "country": "by_country", "category": "by
 def dashboard_totals(star: Star) -> DataFrame:
     """Give revenue, units and exact distinct orders and customers for every cell of the cube."""
     described = (
-        star.fact.join(star.customers.select("customer_key", "country"), "customer_key", "left")
-        .join(star.products.select("product_key", "category"), "product_key", "left")
+        star.fact_with("country", "category")
         .withColumn("order_year", F.year("order_date"))
         .select(*_ATTRIBUTES, "order_number", "customer_key", "sales_amount", "quantity")
     )

@@ -1,7 +1,7 @@
 """Exploratory reports: what the dimensions hold, the headline measures and the rankings.
 
-Undated and unmatched sales count here. The fact is always summed per surrogate key before it meets
-a dimension, so these joins have one row per key and no hot customer or product can skew them.
+Undated and unmatched sales count here. Sales are always summed per key before they meet a
+dimension, so these joins have one row per key and no hot customer or product can skew them.
 """
 
 from datetime import date
@@ -14,7 +14,7 @@ from salesmart.functions.text import full_name
 from salesmart.operators.checks import names_that_apply, value_counts
 from salesmart.operators.ordering import top_rows
 from salesmart.operators.rows import grand_total, labelled, union_all
-from salesmart.plans.star import Star
+from salesmart.plans.star import CUSTOMER_DIMENSION, PRODUCT_DIMENSION, Star
 
 
 def dimension_members(customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -30,10 +30,10 @@ def product_hierarchy(products: DataFrame) -> DataFrame:
     return products.select("category", "subcategory", "product_name").distinct()
 
 
-def order_date_range(fact: DataFrame) -> DataFrame:
+def order_date_range(totals: DataFrame) -> DataFrame:
     """Give the first and last order date and the complete years and months between them."""
-    first, last = F.min("order_date"), F.max("order_date")
-    return fact.agg(
+    first, last = F.min("first_order_date"), F.max("last_order_date")
+    return totals.agg(
         first.alias("first_order_date"),
         last.alias("last_order_date"),
         complete_years(first, last).alias("years_of_sales"),
@@ -68,30 +68,27 @@ def kpi_report(star: Star) -> DataFrame:
         return totals.unpivot([], None, "measure_name", "measure_value")
 
     sales = measures(
-        star.fact,
+        star.totals(CUSTOMER_DIMENSION),
         Total_sales=F.sum("sales_amount"),
-        Number_of_customers_in_sales=F.count_distinct("customer_key"),
+        Number_of_customers_in_sales=F.count("customer_key"),
         Total_items=F.sum("quantity"),
-        Average_price=F.avg("price"),
-        Number_of_orders=F.count("order_number"),
+        Average_price=F.try_divide(F.sum("price"), F.sum("prices")),
+        Number_of_orders=F.zeroifnull(F.sum("order_lines")),
     )
-    products = measures(star.products, Number_of_products=F.count("product_key"))
-    customers = measures(star.customers, Number_of_customers=F.count("customer_key"))
+    products = measures(star.products, Number_of_products=F.count("*"))
+    customers = measures(star.customers, Number_of_customers=F.count("*"))
     return union_all([sales, products, customers])
 
 
 def core_measures(star: Star) -> DataFrame:
     """Give the basic totals in one row, with sums and counts as exact whole numbers."""
-    sales = star.fact.agg(
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_items"),
-        F.avg("price").alias("average_price"),
-        F.count("order_number").alias("no_orders"),
-    )
-    return sales.select(
-        "*",
-        star.products.agg(F.count("product_key")).scalar().alias("no_products"),
-        star.customers.agg(F.count("customer_key")).scalar().alias("no_customers"),
+    return star.totals().select(
+        F.col("sales_amount").alias("total_sales"),
+        F.col("quantity").alias("total_items"),
+        F.try_divide("price", "prices").alias("average_price"),
+        F.col("order_lines").alias("no_orders"),
+        star.products.agg(F.count("*")).scalar().alias("no_products"),
+        star.customers.agg(F.count("*")).scalar().alias("no_customers"),
     )
 
 
@@ -111,7 +108,7 @@ def products_by_category(products: DataFrame) -> DataFrame:
 def revenue_by_category(star: Star) -> DataFrame:
     """Give every category's revenue, null if it never sold. Unknown products are left out."""
     return (
-        star.products.join(revenue_per_product(star.fact), "product_key", "left")
+        star.products.join(revenue_per_product(star), "product_key", "left")
         .groupBy("category")
         .agg(F.sum("total_sales").alias("revenue_by_category"))
     )
@@ -119,19 +116,17 @@ def revenue_by_category(star: Star) -> DataFrame:
 
 def revenue_by_customer(star: Star) -> DataFrame:
     """Give each buying customer's revenue. Unknown customers share one row."""
-    revenue = F.sum("sales_amount").alias("revenue_by_customer")
-    named = _with_names(star.fact.groupBy("customer_key").agg(revenue), star.customers)
-    return named.select("customer_key", "full_name", "revenue_by_customer")
+    revenue = F.col("sales_amount").alias("revenue_by_customer")
+    return _named_buyers(star).select("customer_key", "full_name", revenue)
 
 
 def items_share_by_country(star: Star) -> DataFrame:
     """Show how the units sold are spread over the customers' countries, also in percent."""
     countries = (
-        star.fact.groupBy("customer_key")
-        .agg(F.sum("quantity").alias("items"))
+        star.totals(CUSTOMER_DIMENSION)
         .join(star.customers, "customer_key", "left")
         .groupBy("country")
-        .agg(F.sum("items").alias("items_per_country"))
+        .agg(F.sum("quantity").alias("items_per_country"))
     )
     everything = grand_total(countries, "items_per_country")
     share = F.try_divide(F.col("items_per_country") * 100.0, everything)
@@ -141,7 +136,7 @@ def items_share_by_country(star: Star) -> DataFrame:
 def top_and_bottom_products(star: Star, count: int = 5) -> DataFrame:
     """Rank the best and the worst selling product names. Unsold products do not compete."""
     names = (
-        revenue_per_product(star.fact)
+        revenue_per_product(star)
         .join(star.products, "product_key", "left")
         .groupBy("product_name")
         .agg(F.sum("total_sales").alias("revenue_by_product"))
@@ -163,16 +158,17 @@ def top_customers(star: Star, count: int = 10) -> DataFrame:
 
 def least_active_customers(star: Star, count: int = 3) -> DataFrame:
     """Rank the buying customers with the fewest order lines."""
-    activity = star.fact.groupBy("customer_key").agg(F.count("order_number").alias("lines"))
-    named = _with_names(activity, star.customers)
-    return top_rows(named, ["lines", "customer_key"], count, "rank_customers").drop("lines")
+    activity = _named_buyers(star).select("customer_key", "order_lines", "full_name")
+    ranked = top_rows(activity, ["order_lines", "customer_key"], count, "rank_customers")
+    return ranked.drop("order_lines")
 
 
-def revenue_per_product(fact: DataFrame) -> DataFrame:
-    """Sum the fact into ``total_sales`` per product key."""
-    return fact.groupBy("product_key").agg(F.sum("sales_amount").alias("total_sales"))
+def revenue_per_product(star: Star) -> DataFrame:
+    """Give the ``total_sales`` per product key."""
+    revenue = F.col("sales_amount").alias("total_sales")
+    return star.totals(PRODUCT_DIMENSION).select("product_key", revenue)
 
 
-def _with_names(per_customer: DataFrame, customers: DataFrame) -> DataFrame:
-    names = customers.select("customer_key", full_name().alias("full_name"))
-    return per_customer.join(names, "customer_key", "left")
+def _named_buyers(star: Star) -> DataFrame:
+    names = star.customers.select("customer_key", full_name().alias("full_name"))
+    return star.totals(CUSTOMER_DIMENSION).join(names, "customer_key", "left")

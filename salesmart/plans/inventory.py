@@ -17,14 +17,16 @@ def control_totals(
     ``sales_total``. A figure is null where the table lacks its column.
     """
 
+    def distinct(rows: DataFrame, key: str) -> Column:
+        # Several distinct counts in one aggregate would multiply every row.
+        return rows.agg(F.count_distinct(key)).scalar() if key in rows.columns else _no_figure()
+
     def totals(rows: DataFrame) -> DataFrame:
-        key_counts = (
-            (F.count_distinct(key) if key in rows.columns else _no_figure()).alias(f"{key}s")
-            for key in keys
-        )
         amount = next(filter(_holds_sales, rows.columns), None)
         sales = F.sum(amount) if amount else _no_figure()
-        return rows.agg(F.count("*").alias("row_count"), *key_counts, sales.alias("sales_total"))
+        return rows.agg(F.count("*").alias("row_count"), sales.alias("sales_total")).select(
+            "row_count", *(distinct(rows, key).alias(f"{key}s") for key in keys), "sales_total"
+        )
 
     return union_all(labelled(totals(rows), **{label: name}) for name, rows in tables.items())
 

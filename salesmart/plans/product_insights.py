@@ -48,7 +48,7 @@ def revenue_concentration(star: Star) -> DataFrame:
     """Rank all products with a positive revenue and show their cumulative share of it."""
     earners = (
         star.products.select("product_key", "product_name")
-        .join(revenue_per_product(star.fact), "product_key")
+        .join(revenue_per_product(star), "product_key")
         .where(F.col("total_sales") > 0)
     )
     order = [F.desc("total_sales"), "product_key"]

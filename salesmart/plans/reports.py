@@ -17,7 +17,12 @@ from salesmart.functions.numbers import (
     rounded_quotient,
     rounded_ratio,
 )
-from salesmart.functions.segments import age_group, customer_segment, product_segment
+from salesmart.functions.segments import (
+    MID_THRESHOLD,
+    age_group,
+    customer_segment,
+    product_segment,
+)
 from salesmart.functions.text import full_name
 from salesmart.operators.joins import lookup
 from salesmart.plans.star import Star
@@ -26,6 +31,9 @@ from salesmart.plans.trends import dated
 CUSTOMER_REPORT = "gold_report_customers"
 PRODUCT_REPORT = "gold_report_products"
 
+# The columns of the fact that neither report reads.
+UNREAD = ("shipping_date", "due_date", "price")
+
 _MILLION = 1_000_000
 
 
@@ -58,8 +66,11 @@ def customer_report(star: Star, as_of: date) -> DataFrame:
     )
 
 
-def product_report(star: Star, as_of: date) -> DataFrame:
-    """Give each sold product's segment, recency, totals, mean price and average revenue."""
+def product_report(star: Star, as_of: date, mid_threshold: int = MID_THRESHOLD) -> DataFrame:
+    """Give each sold product's segment, recency, totals, mean price and average revenue.
+
+    A product whose revenue does not exceed ``mid_threshold`` is a low performer.
+    """
     mean_price = _mean_unit_price().alias("avg_selling_price")
     history = trading_history(star.fact, "product_key", as_of, mean_price)
     customers = F.count_distinct("customer_key").alias("total_customers")
@@ -73,7 +84,7 @@ def product_report(star: Star, as_of: date) -> DataFrame:
         "cost",
         F.col("last_order_date").alias("last_sale_date"),
         F.col("recency").alias("recency_in_months"),
-        product_segment(sales).alias("product_segment"),
+        product_segment(sales, mid_threshold=mid_threshold).alias("product_segment"),
         "lifespan",
         "total_orders",
         "total_sales",

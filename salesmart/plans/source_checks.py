@@ -60,6 +60,15 @@ def primary_key(bronze: Layer) -> DataFrame:
     )
 
 
+def suspect_lines(sales: DataFrame) -> DataFrame:
+    """Keep, in one pass, every raw line that any check of single lines could report."""
+    order, ship, due = F.col("sls_order_dt"), F.col("sls_ship_dt"), F.col("sls_due_dt")
+    odd_dates = ~order.between(EARLIEST_ORDER, LATEST_ORDER) | (F.least(ship, due) <= 0)
+    too_early = F.least(ship, due) < order
+    is_suspect = is_padded(F.col("sls_ord_num")) | odd_dates | too_early
+    return sales.where(is_suspect | LineMeasures().is_faulty())
+
+
 def untrimmed(bronze: Layer) -> DataFrame:
     """Find text with leading or trailing spaces."""
     return union_all(

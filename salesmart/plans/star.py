@@ -6,15 +6,16 @@ several dimension rows and multiplies its sales. The gold quality checks report
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import prefer_source
-from salesmart.operators.joins import left_join
+from salesmart.operators.joins import left_join, lookup
 from salesmart.operators.ordering import number_rows
-from salesmart.operators.rows import repeat_rows
 from salesmart.operators.versions import current_versions
+from salesmart.plans.totals import line_totals, roll_up
 from salesmart.runtime.concurrency import run_together
 from salesmart.runtime.scratch import materialize
 from salesmart.sources.feeds import (
@@ -80,20 +81,21 @@ PRODUCT_DIMENSION = Dimension(
     ),
 )
 
+DIMENSIONS = (PRODUCT_DIMENSION, CUSTOMER_DIMENSION)
+
 FACT_TABLE = "gold_fact_sales"
 FACT_SCHEMA = (
     "order_number string, product_key long, customer_key long, order_date date, "
     "shipping_date date, due_date date, sales_amount long, quantity int, price long"
 )
+FACT_COLUMNS = tuple(column.split()[0] for column in FACT_SCHEMA.split(", "))
 
 
-@dataclass(frozen=True)
 class Star:
     """The three objects of one build, whose keys agree with each other."""
 
-    customers: DataFrame
-    products: DataFrame
-    fact: DataFrame
+    def __init__(self, customers: DataFrame, products: DataFrame, fact: DataFrame) -> None:
+        self.customers, self.products, self.fact = customers, products, fact
 
     def by_name(self) -> dict[str, DataFrame]:
         """The objects under their published names."""
@@ -103,6 +105,101 @@ class Star:
             FACT_TABLE: self.fact,
         }
 
+    def members(self, dimension: Dimension) -> DataFrame:
+        """The rows of one dimension."""
+        return self.customers if dimension == CUSTOMER_DIMENSION else self.products
+
+    def totals(self, dimension: Dimension | None = None, **by: Column) -> DataFrame:
+        """Total the fact per key of ``dimension``, if given, and per named expression.
+
+        ``plans.totals`` lists the measures. Unmatched sales share the null key.
+        """
+        keys = [dimension.key] if dimension else []
+        return roll_up(line_totals(self.fact, F.lit(1)), *keys, **by)
+
+    def fact_with(self, *attributes: str) -> DataFrame:
+        """Give the fact rows with some columns of the dimensions beside them."""
+        rows = self.fact
+        for dimension in DIMENSIONS:
+            described = _columns_of(self.members(dimension), dimension.key, *attributes)
+            rows = lookup(rows, described, dimension.key)
+        return rows
+
+
+class VirtualStar(Star):
+    """A star whose fact is not stored but follows from the cleansed order lines.
+
+    Totals never build that fact. Lines are summed by natural key before they meet a dimension, and
+    a dimension that they are not grouped by only weighs the lines of its repeated keys.
+    """
+
+    def __init__(self, customers: DataFrame, products: DataFrame, sales: DataFrame) -> None:
+        self.customers, self.products, self._sales = customers, products, sales
+        self.repeats: dict[Dimension, DataFrame] = {}
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        """The sales fact."""
+        return self.fact_with()
+
+    def fact_with(self, *attributes: str) -> DataFrame:
+        """Give the fact rows and some columns of the dimensions, joining each of those once."""
+        return fact_sales(self._sales, self.customers, self.products, attributes)
+
+    def totals(self, dimension: Dimension | None = None, **by: Column) -> DataFrame:
+        """Total the fact as ``Star.totals`` does, without shuffling any line."""
+        lines = self.weighted_lines(apart_from=dimension)
+        if dimension is None:
+            return roll_up(lines, **by)
+        keyed = self.with_key(roll_up(lines, dimension.natural_key, **by), dimension)
+        return roll_up(keyed, dimension.key, *by)
+
+    def weighted_lines(self, apart_from: Dimension | None = None) -> DataFrame:
+        """Give each line as the total of the fact rows that repeated natural keys make of it."""
+        lines, weight = order_lines(self._sales), F.lit(1)
+        for dimension in DIMENSIONS:
+            if dimension != apart_from:
+                if dimension not in self.repeats:
+                    self.repeats[dimension] = repeated_keys(self.members(dimension), dimension)
+                copies = f"copies_by_{dimension.natural_key}"
+                repeats = self.repeats[dimension].withColumnRenamed("copies", copies)
+                lines = lookup(lines, repeats, dimension.natural_key)
+                weight *= F.coalesce(copies, F.lit(1))
+        return line_totals(lines, weight)
+
+    def with_key(self, rows: DataFrame, dimension: Dimension) -> DataFrame:
+        """Give rows that have a natural key once for each of its surrogate keys, or with null."""
+        keys = self.members(dimension).select(dimension.natural_key, dimension.key)
+        return left_join(rows, keys, dimension.natural_key)
+
+
+class SummedStar(Star):
+    """A star with stored totals per customer and per product, which many reports can share.
+
+    With ``monthly``, those are kept per order month, and can be grouped by any expression of
+    ``order_date`` that is the same for a whole month. Otherwise they cannot be grouped by any.
+    """
+
+    def __init__(self, star: Star, *, monthly: bool) -> None:
+        self.customers, self.products, self._star = star.customers, star.products, star
+        by = {"order_date": F.trunc("order_date", "month")} if monthly else {}
+
+        def store(dimension: Dimension) -> DataFrame:
+            return materialize(star.totals(dimension, **by), "totals")
+
+        stores = [partial(store, dimension) for dimension in DIMENSIONS]
+        self._stored = dict(zip(DIMENSIONS, run_together(star.customers.sparkSession, stores)))
+
+    @property
+    def fact(self) -> DataFrame:
+        """The sales fact."""
+        return self._star.fact
+
+    def totals(self, dimension: Dimension | None = None, **by: Column) -> DataFrame:
+        """Total the fact as ``Star.totals`` does, from the stored totals."""
+        keys = [dimension.key] if dimension else []
+        return roll_up(self._stored[dimension or PRODUCT_DIMENSION], *keys, **by)
+
 
 def customer_members(silver: Layer) -> DataFrame:
     """The customer dimension without its key: CRM customers with what the ERP knows of them."""
@@ -156,66 +253,78 @@ def dim_products(silver: Layer) -> DataFrame:
     return surrogate_keys(product_members(silver), PRODUCT_DIMENSION)
 
 
-def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Swap the natural keys of cleansed order lines for surrogate keys.
-
-    A line without a match stays, with a null key. The product is always the current version,
-    whatever the order date. ``sales`` may be a stream. A dimension given without its surrogate key
-    multiplies the lines all the same, but adds no column.
-    """
-    lines = sales.withColumnsRenamed(
-        {"sls_prd_key": "product_number", "sls_cust_id": "customer_id"}
-    )
-    keys = []
-    for dimension, members in ((PRODUCT_DIMENSION, products), (CUSTOMER_DIMENSION, customers)):
-        key = [dimension.key] if dimension.key in members.columns else []
-        lines = left_join(lines, members.select(dimension.natural_key, *key), dimension.natural_key)
-        keys += key
-    return lines.select(
+def order_lines(sales: DataFrame) -> DataFrame:
+    """Give cleansed sales under the fact's column names, still with their natural keys."""
+    return sales.select(
         F.col("sls_ord_num").alias("order_number"),
-        *keys,
+        F.col("sls_prd_key").alias("product_number"),
+        F.col("sls_cust_id").alias("customer_id"),
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"),
         F.col("sls_due_dt").alias("due_date"),
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *(name for name in sales.columns if name not in SALES.silver_schema.names),
     )
 
 
-def build_star(spark: SparkSession, silver: Layer, columns: Sequence[str] | None = None) -> Star:
-    """Compute both dimensions and define the fact over them.
+def fact_sales(
+    sales: DataFrame, customers: DataFrame, products: DataFrame, attributes: Sequence[str] = ()
+) -> DataFrame:
+    """Swap the natural keys of cleansed order lines for surrogate keys, and add any ``attributes``.
 
-    A single report can name the dimension ``columns`` it reads, keys included. The star then has
-    the same fact rows and the same keys as a whole one, but leaves out what it can.
+    A line without a match stays, with a null key. The product is always the current version,
+    whatever the order date. ``sales`` may be a stream.
     """
-    sales, customers, products = run_together(
-        spark,
-        [
-            lambda: silver(SALES),
-            lambda: _needed_part(customer_members(silver), CUSTOMER_DIMENSION, columns),
-            lambda: _needed_part(product_members(silver), PRODUCT_DIMENSION, columns),
-        ],
-    )
-    return Star(customers, products, fact_sales(sales, customers, products))
+    lines = order_lines(sales)
+    for dimension, members in ((PRODUCT_DIMENSION, products), (CUSTOMER_DIMENSION, customers)):
+        wanted = _columns_of(members, dimension.natural_key, dimension.key, *attributes)
+        lines = left_join(lines, wanted, dimension.natural_key)
+    return lines.select(*FACT_COLUMNS, *attributes)
 
 
-def _needed_part(
-    members: DataFrame, dimension: Dimension, columns: Sequence[str] | None
-) -> DataFrame:
-    if columns is None:
-        return surrogate_keys(members, dimension)
-    if {dimension.key, *dimension.order}.isdisjoint(columns):
-        return _repeated_natural_keys(members, dimension.natural_key)
-    # Later columns of the order only break ties between rows that look the same without them.
-    last = max(map(dimension.order.index, {dimension.natural_key, *columns} & {*dimension.order}))
-    return surrogate_keys(members.select(*dimension.order[: last + 1]), dimension)
+def repeated_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """Store one row, with its ``copies``, for each natural key that a dimension holds several times.
+
+    There are normally so few that order lines can be joined to them without a shuffle.
+    """
+    counts = members.groupBy(dimension.natural_key).agg(F.count("*").alias("copies"))
+    return materialize(counts.where(F.col("copies") > 1), "repeats")
 
 
-def _repeated_natural_keys(members: DataFrame, natural_key: str) -> DataFrame:
-    """Reduce a dimension that nobody reads to the rows that multiply order lines.
+def build_star(
+    spark: SparkSession, silver: Layer, columns: Sequence[str] | None = None
+) -> VirtualStar:
+    """Compute both dimensions and define the fact over them.
 
-    There are normally so few that the fact can be joined to them without a shuffle.
+    A single report can name the dimension ``columns`` it reads, keys included. The star then has
+    the same totals and the same keys as a whole one, but leaves out what it can. A dimension of
+    which nothing is read is not numbered, so such a star gives totals but no fact rows.
     """
-    repeated = members.groupBy(natural_key).count().where(F.col("count") > 1)
-    return materialize(repeat_rows(repeated, F.col("count"), "copy").select(natural_key), "repeats")
+    repeats = {}
+
+    def needed_part(dimension: Dimension, members: DataFrame) -> DataFrame:
+        order = dimension.order
+        if columns is None:
+            return surrogate_keys(members, dimension)
+        if {dimension.key, *order}.isdisjoint(columns):
+            repeats[dimension] = repeated_keys(members, dimension)
+            return members
+        # Later columns of the order only break ties between rows that look the same without them.
+        last = max(map(order.index, {dimension.natural_key, *columns} & {*order}))
+        return surrogate_keys(members.select(*order[: last + 1]), dimension)
+
+    parts = [
+        lambda: needed_part(CUSTOMER_DIMENSION, customer_members(silver)),
+        lambda: needed_part(PRODUCT_DIMENSION, product_members(silver)),
+        lambda: silver(SALES),
+    ]
+    star = VirtualStar(*run_together(spark, parts))
+    star.repeats |= repeats
+    return star
+
+
+def _columns_of(rows: DataFrame, *names: str) -> DataFrame:
+    """Select those of the named columns that exist."""
+    return rows.select(*(name for name in names if name in rows.columns))

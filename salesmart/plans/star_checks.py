@@ -57,9 +57,11 @@ def duplicate_keys(star: Star) -> DataFrame:
         "customer_id": star.customers,
         "product_key": star.products,
         "product_number": star.products,
-        "order_number": star.fact,
     }
-    return union_all(repeated_values(rows, key, "cnt") for key, rows in holders.items())
+    members = [repeated_values(rows, key, "cnt") for key, rows in holders.items()]
+    orders = star.totals(key_value=F.col("order_number")).where(F.col("fact_rows") > 1)
+    orders = orders.select("key_value", F.col("fact_rows").alias("cnt"))
+    return union_all([*members, labelled(orders, check_name="order_number")])
 
 
 def double_counted_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Analyses of change over time, product performance, shares and segments."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import complete_months
@@ -8,7 +8,7 @@ from salesmart.functions.numbers import percent_text
 from salesmart.functions.segments import cost_range, customer_segment, direction
 from salesmart.operators.rows import grand_total
 from salesmart.plans.exploration import revenue_per_product
-from salesmart.plans.star import Star
+from salesmart.plans.star import CUSTOMER_DIMENSION, PRODUCT_DIMENSION, Star
 
 
 def dated(fact: DataFrame) -> DataFrame:
@@ -16,25 +16,25 @@ def dated(fact: DataFrame) -> DataFrame:
     return fact.where(F.col("order_date").isNotNull())
 
 
-def sales_by_year(fact: DataFrame) -> DataFrame:
+def sales_by_year(star: Star) -> DataFrame:
     """Give revenue and the number of buying customers per year."""
-    return _sales_by(dated(fact).withColumn("order_year", F.year("order_date")), "year")
+    return _sales_by(star, "year", F.year("order_date"))
 
 
-def sales_by_month(fact: DataFrame) -> DataFrame:
+def sales_by_month(star: Star) -> DataFrame:
     """Show seasonality: revenue and buying customers per month, all years pooled."""
-    return _sales_by(dated(fact).withColumn("order_month", F.month("order_date")), "month")
+    return _sales_by(star, "month", F.month("order_date"))
 
 
-def cumulative_sales_yearly(fact: DataFrame) -> DataFrame:
+def cumulative_sales_yearly(star: Star) -> DataFrame:
     """Give yearly revenue with its running total and the running mean of the yearly means."""
     # One task is enough for this window: it sees one row per calendar year.
-    return _cumulative_sales(fact, "year", Window.orderBy("period"))
+    return _cumulative_sales(star, "year", Window.orderBy("period"))
 
 
-def cumulative_sales_monthly(fact: DataFrame) -> DataFrame:
+def cumulative_sales_monthly(star: Star) -> DataFrame:
     """Give the same per month, with the running figures starting afresh each year."""
-    return _cumulative_sales(fact, "month", Window.partitionBy(F.year("period")).orderBy("period"))
+    return _cumulative_sales(star, "month", Window.partitionBy(F.year("period")).orderBy("period"))
 
 
 def product_yearly_performance(star: Star) -> DataFrame:
@@ -43,9 +43,9 @@ def product_yearly_performance(star: Star) -> DataFrame:
     The spelling of the two ``comparision`` columns is what existing dashboards expect.
     """
     yearly = (
-        dated(star.fact)
-        .groupBy("product_key", F.trunc("order_date", "year").alias("period"))
-        .agg(F.sum("sales_amount").alias("revenue"))
+        star.totals(PRODUCT_DIMENSION, period=F.trunc("order_date", "year"))
+        .where(F.isnotnull("period"))
+        .select("product_key", "period", F.col("sales_amount").alias("revenue"))
     )
     product = Window.partitionBy("product_key")
     compared = yearly.withColumns(
@@ -73,7 +73,7 @@ def product_yearly_performance(star: Star) -> DataFrame:
 def category_contribution(star: Star) -> DataFrame:
     """Give each category's share of all revenue. Unknown products count as the null category."""
     categories = (
-        revenue_per_product(star.fact)
+        revenue_per_product(star)
         .join(star.products, "product_key", "left")
         .groupBy("category")
         .agg(F.sum("total_sales").alias("total_sales_per_category"))
@@ -90,13 +90,13 @@ def product_cost_bands(products: DataFrame) -> DataFrame:
     return products.groupBy(band).agg(F.count("*").alias("number_of_products"))
 
 
-def customer_segments(fact: DataFrame) -> DataFrame:
+def customer_segments(star: Star) -> DataFrame:
     """Count VIP, regular and new customers. Those who cannot be classed show as null and 0."""
-    lifespan = complete_months(F.min("order_date"), F.max("order_date"))
+    lifespan = complete_months(F.col("first_order_date"), F.col("last_order_date"))
     return (
-        dated(fact)
-        .groupBy("customer_key")
-        .agg(customer_segment(lifespan, F.sum("sales_amount")).alias("customer_category"))
+        star.totals(CUSTOMER_DIMENSION, is_dated=F.isnotnull("order_date"))
+        .where("is_dated")
+        .select(customer_segment(lifespan, F.col("sales_amount")).alias("customer_category"))
         .groupBy("customer_category")
         .agg(F.count("customer_category").alias("number_of_customers"))
     )
@@ -122,19 +122,20 @@ def shipping_times(sales: DataFrame) -> DataFrame:
     )
 
 
-def _sales_by(lines: DataFrame, unit: str) -> DataFrame:
-    return lines.groupBy(f"order_{unit}").agg(
+def _sales_by(star: Star, unit: str, period: Column) -> DataFrame:
+    buyers = star.totals(CUSTOMER_DIMENSION, period=period).where(F.isnotnull("period"))
+    return buyers.groupBy(F.col("period").alias(f"order_{unit}")).agg(
         F.sum("sales_amount").alias(f"total_sales_per_{unit}"),
-        F.count_distinct("customer_key").alias(f"customers_per_{unit}"),
+        F.count("customer_key").alias(f"customers_per_{unit}"),
     )
 
 
-def _cumulative_sales(fact: DataFrame, unit: str, so_far: WindowSpec) -> DataFrame:
+def _cumulative_sales(star: Star, unit: str, so_far: WindowSpec) -> DataFrame:
     total, mean = f"total_sales_per_{unit}", f"avg_sales_per_{unit}"
     return (
-        dated(fact)
-        .groupBy(F.trunc("order_date", unit).alias("period"))
-        .agg(F.sum("sales_amount").alias(total), F.avg("sales_amount").alias(mean))
+        star.totals(period=F.trunc("order_date", unit))
+        .where(F.isnotnull("period"))
+        .withColumns({total: F.col("sales_amount"), mean: F.try_divide("sales_amount", "amounts")})
         .select(
             F.col("period").cast("string").alias(f"{unit}_bucket"),
             total,

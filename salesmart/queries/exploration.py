@@ -1,19 +1,14 @@
 """Exploratory reports, headline measures and rankings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.jobs.reporting import run_exploration
 from salesmart.operators.checks import row_counts
 from salesmart.plans import exploration
-from salesmart.plans.star import customer_members, dim_customers, product_members
-from salesmart.queries.inputs import (
-    AS_OF,
-    new_warehouse,
-    silver_of,
-    star_of,
-    star_with,
-    with_stored_fact,
-)
+from salesmart.plans.star import customer_members, dim_customers, order_lines, product_members
+from salesmart.plans.totals import line_totals
+from salesmart.queries.inputs import AS_OF, new_warehouse, silver_of, star_of, star_with
 from salesmart.runtime.scratch import temporary_scratch
 from salesmart.sources.feeds import SALES
 
@@ -22,7 +17,7 @@ from salesmart.sources.feeds import SALES
 def exploration_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all exploratory reports from one star schema and count their rows."""
     warehouse = new_warehouse(spark)
-    names = run_exploration(warehouse, with_stored_fact(star_of(spark, data_dir)), AS_OF)
+    names = run_exploration(warehouse, star_of(spark, data_dir), AS_OF)
     return row_counts(warehouse.read_all(names), "report_name")
 
 
@@ -39,8 +34,8 @@ def product_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the span of the order dates, which the fact takes from silver unchanged."""
-    sales = silver_of(spark, data_dir)(SALES)
-    return exploration.order_date_range(sales.withColumnRenamed("sls_order_dt", "order_date"))
+    lines = order_lines(silver_of(spark, data_dir)(SALES))
+    return exploration.order_date_range(line_totals(lines, F.lit(1)))
 
 
 def youngest_and_oldest_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,7 @@ from salesmart.jobs.audit import LoadRun
 from salesmart.jobs.load import STAR_TABLES, load_star
 from salesmart.plans import reports, star, survivorship
 from salesmart.plans.inventory import control_totals
-from salesmart.queries.inputs import (
-    AS_OF,
-    new_warehouse,
-    silver_of,
-    star_with,
-    with_rereadable_fact,
-)
+from salesmart.queries.inputs import AS_OF, new_warehouse, silver_of, star_with, with_stored_fact
 from salesmart.sources.warehouse import publish_view
 
 
@@ -37,14 +31,14 @@ def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_report_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each buyer's age group, segment, recency, totals and average spend."""
     model = star_with(spark, data_dir, "product_key", *star.CUSTOMER_DIMENSION.order)
-    report = reports.customer_report(with_rereadable_fact(model), AS_OF)
+    report = reports.customer_report(with_stored_fact(model, *reports.UNREAD), AS_OF)
     return publish_view(reports.CUSTOMER_REPORT, report)
 
 
 def gold_report_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each sold product's segment, recency, totals and average revenue."""
     model = star_with(spark, data_dir, "customer_key", *star.PRODUCT_DIMENSION.order)
-    report = reports.product_report(with_rereadable_fact(model), AS_OF)
+    report = reports.product_report(with_stored_fact(model, *reports.UNREAD), AS_OF)
     return publish_view(reports.PRODUCT_REPORT, report)
 
 

@@ -11,7 +11,7 @@ from salesmart.learning import (
     repeat_purchases,
 )
 from salesmart.plans.reports import trading_history
-from salesmart.plans.star import dim_products
+from salesmart.plans.star import CUSTOMER_DIMENSION, dim_products
 from salesmart.queries.inputs import AS_OF, LAST_FULL_YEAR, silver_of, star_with
 from salesmart.sources.feeds import PRODUCTS, SALES
 
@@ -24,8 +24,10 @@ def frequent_category_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort buyers into five clusters by recency, number of orders and spend."""
-    fact = star_with(spark, data_dir, "customer_key").fact
-    return clusters.behaviour_clusters(trading_history(fact, "customer_key", AS_OF))
+    star = star_with(spark, data_dir, "customer_key")
+    lines = star.weighted_lines(apart_from=CUSTOMER_DIMENSION)
+    history = trading_history(lines, CUSTOMER_DIMENSION.natural_key, AS_OF)
+    return clusters.behaviour_clusters(star.with_key(history, CUSTOMER_DIMENSION))
 
 
 def repeat_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,28 +21,29 @@ from salesmart.runtime.scratch import temporary_scratch
 def analytics_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all analyses and publish both BI reports from one star; give control totals."""
     warehouse = new_warehouse(spark)
-    names = run_analytics(warehouse, with_stored_fact(star_of(spark, data_dir)), AS_OF)
+    star = with_stored_fact(star_of(spark, data_dir), "shipping_date", "due_date")
+    names = run_analytics(warehouse, star, AS_OF)
     return control_totals(warehouse.read_all(names), "report_name")
 
 
 def sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give revenue and distinct buyers for each year."""
-    return trends.sales_by_year(star_with(spark, data_dir, "customer_key").fact)
+    return trends.sales_by_year(star_with(spark, data_dir, "customer_key"))
 
 
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give revenue and distinct buyers for each of the twelve months, over all years."""
-    return trends.sales_by_month(star_with(spark, data_dir, "customer_key").fact)
+    return trends.sales_by_month(star_with(spark, data_dir, "customer_key"))
 
 
 def cumulative_sales_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give revenue year by year, with a running total and a running mean."""
-    return trends.cumulative_sales_yearly(star_with(spark, data_dir).fact)
+    return trends.cumulative_sales_yearly(star_with(spark, data_dir))
 
 
 def cumulative_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give revenue month by month, with year-to-date total and mean."""
-    return trends.cumulative_sales_monthly(star_with(spark, data_dir).fact)
+    return trends.cumulative_sales_monthly(star_with(spark, data_dir))
 
 
 def product_yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +63,4 @@ def product_cost_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the buyers who are VIP, regular or new."""
-    return trends.customer_segments(star_with(spark, data_dir, "customer_key").fact)
+    return trends.customer_segments(star_with(spark, data_dir, "customer_key"))

@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import joins, ordering, versions
 from salesmart.plans import exploration, reports, silver, source_checks, trends
-from salesmart.plans.star import Star, build_star, fact_sales
-from salesmart.queries import inputs
+from salesmart.plans.star import (
+    CUSTOMER_DIMENSION,
+    PRODUCT_DIMENSION,
+    Star,
+    build_star,
+    fact_sales,
+    repeated_keys,
+)
 from salesmart.queries.catalog import all_queries
-from salesmart.queries.inputs import AS_OF, silver_of, star_of, with_stored_fact
+from salesmart.queries.inputs import AS_OF, silver_of, star_of, star_with, with_stored_fact
 from salesmart.sources.extracts import read_extract, read_extracts
 from salesmart.sources.feeds import SALES
 from tests.support import assert_matches_sql, bag
@@ -23,9 +29,7 @@ ROWS = 120_000
 @pytest.fixture
 def nothing_is_small(configure, monkeypatch):
     """Shrink all thresholds, so that a small table is treated like a huge one."""
-    monkeypatch.setattr(joins, "SMALL_SIDE_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2000)
-    monkeypatch.setattr(inputs, "SMALL_DIMENSION_BYTES", 0)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -130,10 +134,48 @@ def test_the_fact_forces_no_broadcast(spark, small_sample, star, nothing_is_smal
     assert "Broadcast" not in plan_of(fact, capsys)
 
 
-def test_an_unread_dimension_shrinks_to_its_repeated_keys(spark, small_sample, star):
+def test_weighted_totals_equal_those_of_the_stored_fact(spark, small_sample, star):
     narrow = build_star(spark, silver_of(spark, small_sample), ["product_key"])
-    assert narrow.customers.count() < star.customers.count() / 10
-    assert bag(narrow.fact) == bag(star.fact.drop("customer_key"))
+    assert bag(narrow.totals(PRODUCT_DIMENSION)) == bag(star.totals(PRODUCT_DIMENSION))
+
+
+def test_a_key_with_a_million_rows_is_one_weight(spark):
+    members = spark.range(1_000_010).select(F.greatest("id", F.lit(999_999)).alias("customer_id"))
+    assert repeated_keys(members, CUSTOMER_DIMENSION).collect() == [(999_999, 1_000_000)]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "kpi_report",
+        "revenue_by_category",
+        "revenue_by_customer",
+        "items_share_by_country",
+        "top_and_bottom_products",
+        "least_active_customers",
+        "sales_by_month",
+        "product_yearly_performance",
+        "category_contribution",
+        "customer_segments",
+        "customer_segment_migration",
+        "category_sales_forecast",
+    ],
+)
+def test_reports_sum_their_lines_before_they_meet_a_dimension(
+    spark, small_sample, configure, capsys, name
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = plan_of(all_queries()[name](spark, small_sample), capsys)
+    above_the_lines = plan[: re.search(r"FileScan parquet \[sls_", plan).start()]
+    first_sum = above_the_lines.rpartition("HashAggregate(keys=[")[2]
+    assert first_sum.startswith(("customer_id", "product_number"))
+    assert not re.search("(customer|product)_key", first_sum)
+    assert not ("customer_key" in plan and "product_key" in plan)
+
+
+def test_the_dashboard_joins_each_dimension_once(spark, small_sample, capsys):
+    described = star_with(spark, small_sample, "country", "category").fact_with("country", "category")
+    assert plan_of(described, capsys).count("Join") == 2
 
 
 def test_cleansing_sales_needs_no_shuffle(spark, small_sample, capsys):
@@ -150,7 +192,7 @@ def test_row_checks_reach_the_scan(spark, small_sample, capsys):
 
 
 def test_reports_read_only_their_fact_columns(star, capsys):
-    plan = plan_of(trends.cumulative_sales_monthly(star.fact), capsys, "formatted")
+    plan = plan_of(trends.cumulative_sales_monthly(star), capsys, "formatted")
     assert "ReadSchema: struct<order_date:date,sales_amount:bigint>" in plan
     assert "PushedFilters: [IsNotNull(order_date)]" in plan
 
