@@ -30,8 +30,8 @@ def fold_spelling(text: Column) -> Column:
     return fold_letters(F.regexp_replace(text, r"[^\p{L}\p{N}]+", ""))
 
 
-def typo_signatures(text: Column) -> Column:
-    """Hash a text and each variant of it with one character left out.
+def typo_signatures(text: Column, least_kept: int = 0) -> Column:
+    """Hash a text and, if ``least_kept`` characters remain, each variant with one left out.
 
     Two texts share a signature if a character was added, dropped, changed or moved, which covers
     swapped neighbours. Near matches thus become equal values that a plain grouping finds, and no
@@ -41,4 +41,6 @@ def typo_signatures(text: Column) -> Column:
     def without(position: Column) -> Column:
         return F.xxhash64(F.overlay(text, F.lit(""), position, 1))
 
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(text) + 1), without))
+    past_end = F.length(text) + 1
+    first = F.when(F.length(text) > least_kept, 1).otherwise(past_end)
+    return F.array_distinct(F.transform(F.sequence(first, past_end), without))

@@ -1,17 +1,29 @@
 """Finding the people who hold several customer ids."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.spelling import fold_spelling, typo_signatures
 from salesmart.functions.text import UNKNOWN, full_name, is_blank
 from salesmart.operators.components import label_components, links_by_value
 from salesmart.operators.joins import lookup
+from salesmart.operators.rows import union_all
 from salesmart.plans.silver import drop_invalid_keys
 from salesmart.plans.source_checks import EARLIEST_BIRTH
 from salesmart.runtime.concurrency import run_together
 from salesmart.runtime.scratch import materialize
 
+# A slip is forgiven only where this many characters of the name still agree.
+MIN_AGREEING_CHARACTERS = 7
+# An incomplete record is matched only if a stranger would share its values less often than this.
+MAX_COINCIDENCE = 0.02
+
+COMPLETE, INSUFFICIENT = "complete", "insufficient"
+
+_PERSONAL = ("first_name", "last_name", "birth_date")
+
 
 def identity_groups(revisions: DataFrame) -> DataFrame:
     """Group the ids that a chain of shared customer numbers links, old revisions included.
@@ -26,9 +38,13 @@ def identity_groups(revisions: DataFrame) -> DataFrame:
 def fuzzy_duplicates(revisions: DataFrame, customers: DataFrame) -> DataFrame:
     """Find people who registered more than once without a shared number that gives them away.
 
-    Two ids match if they have the same plausible birth date, the same country and names at most a
-    typing slip apart, ignoring case, accents and punctuation. An unknown country matches when the
-    lookalikes leave no doubt which one it is. Matches chain into persons.
+    Two ids match if they have the same plausible birth date, the same country and the same name,
+    ignoring case, accents and punctuation. Names that are long enough may be a typing slip apart.
+    An unknown country matches when the lookalikes leave no doubt which one it is.
+
+    A record that lacks one name or the birth date is held to a stricter rule: its other values and
+    its country must agree exactly, be rare together, and point to only one value for what it lacks.
+    Matches chain into persons.
 
     Args:
         revisions: The raw CRM customers, for the links by number.
@@ -37,7 +53,9 @@ def fuzzy_duplicates(revisions: DataFrame, customers: DataFrame) -> DataFrame:
     Returns:
         One row per id of each person whose ids fall into more than one identity group:
         ``person_id`` (their smallest id), ``customer_id``, its ``group_id``, ``person_ids`` (how
-        many ids they hold), and the name, birth date and country for a steward to compare.
+        many ids they hold), the name, birth date and country for a steward to compare, and the
+        ``evidence`` that the id had: ``complete``, or for instance ``no_birth_date``. Ids with too
+        little to be compared at all are listed too, as ``insufficient`` and without a person.
     """
     persons, groups = run_together(
         customers.sparkSession, [lambda: _persons(customers), lambda: _number_groups(revisions)]
@@ -51,8 +69,12 @@ def fuzzy_duplicates(revisions: DataFrame, customers: DataFrame) -> DataFrame:
         )
         .where("several_groups")
     )
-    return lookup(members, unlinked, "person_id", how="inner").select(
-        "person_id", "customer_id", "group_id", "person_ids", "shown.*"
+    is_duplicate = F.isnotnull("person_ids")
+    return (
+        lookup(members, unlinked, "person_id")
+        .where(is_duplicate | (F.col("shown.evidence") == INSUFFICIENT))
+        .withColumn("person_id", F.when(is_duplicate, F.col("person_id")))
+        .select("person_id", "customer_id", "group_id", "person_ids", "shown.*")
     )
 
 
@@ -64,35 +86,65 @@ def _number_groups(revisions: DataFrame) -> DataFrame:
 
 
 def _persons(customers: DataFrame) -> DataFrame:
-    """Give each id that has a lookalike its ``person_id``, and the details ``shown`` for it."""
+    """Give each id its ``person_id``, and the details ``shown`` from its most complete record."""
     people = materialize(_comparable(customers), "people")
-    suspects = materialize(_with_lookalikes(people), "suspects")
-    accounts = (
-        lookup(people, suspects.select("customer_id").distinct(), "customer_id", how="semi")
-        .groupBy("customer_id")
-        .agg(F.max("shown").alias("shown"))
-    )
+    suspects = materialize(_with_lookalikes(people.where(_has_evidence(COMPLETE))), "suspects")
     matches = links_by_value(suspects, "customer_id", "birth_date", "signature", "country")
-    return label_components(accounts, "customer_id", matches, "person_id")
+    best = F.max(F.struct(~_has_evidence(INSUFFICIENT), _has_evidence(COMPLETE), "shown"))
+    accounts = people.groupBy("customer_id").agg(best.shown.alias("shown"))
+    return label_components(accounts, "customer_id", matches.union(_completions(people)), "person_id")
 
 
 def _comparable(customers: DataFrame) -> DataFrame:
-    """Fold the name and the country of each customer who has both names and a usable birth date."""
-    first, last = fold_spelling(F.col("first_name")), fold_spelling(F.col("last_name"))
-    country = F.col("country")
-    usable = (F.col("birth_date") >= EARLIEST_BIRTH) & (first != "") & (last != "")
-    return customers.where(usable).select(
-        "customer_id",
-        "birth_date",
-        F.concat(first, last).alias("name"),
-        F.when(~country.isin("", UNKNOWN), F.xxhash64(fold_spelling(country))).alias("country"),
-        F.struct(full_name().alias("full_name"), "birth_date", "country").alias("shown"),
+    """Fold each customer's names and country, with null for whatever is missing or implausible."""
+    country, born = F.col("country"), F.col("birth_date")
+    values = {
+        "first_name": F.nullif(fold_spelling(F.col("first_name")), F.lit("")),
+        "last_name": F.nullif(fold_spelling(F.col("last_name")), F.lit("")),
+        "birth_date": F.when(born >= EARLIEST_BIRTH, born),
+        "country": F.when(~country.isin("", UNKNOWN), F.xxhash64(fold_spelling(country))),
+    }
+    lacking = F.array_compact(F.array(*(F.when(F.isnull(name), f"no_{name}") for name in _PERSONAL)))
+    evidence = (
+        F.when(F.size(lacking) == 0, COMPLETE)
+        .when((F.size(lacking) == 1) & F.isnotnull("country"), lacking[0])
+        .otherwise(INSUFFICIENT)
     )
+    shown = F.struct(full_name().alias("full_name"), "birth_date", "country").alias("shown")
+    folded = customers.select("customer_id", shown, *(values[name].alias(name) for name in values))
+    return folded.withColumn("shown", F.col("shown").withField("evidence", evidence))
+
+
+def _has_evidence(label: str) -> Column:
+    return F.col("shown.evidence") == label
+
+
+def _completions(people: DataFrame) -> DataFrame:
+    """Link the records that lack one personal detail to those that agree in everything else."""
+    fields, total = (*_PERSONAL, "country"), people.count()
+    for name in fields:
+        shares = people.groupBy(name).agg((F.count("*") / total).alias(f"share_of_{name}"))
+        people = lookup(people, shares, name)
+
+    def profiles(lacking: str) -> DataFrame:
+        known = [name for name in fields if name != lacking]
+        coincidence = math.prod((F.col(f"share_of_{name}") for name in known), start=total)
+        return people.where(coincidence <= MAX_COINCIDENCE).select(
+            "customer_id",
+            F.to_json(F.struct(*known)).alias("profile"),
+            F.col(lacking).cast("string").alias("detail"),
+        )
+
+    rare = materialize(union_all(map(profiles, _PERSONAL)), "profiles")
+    unambiguous = F.min("detail").eqNullSafe(F.max("detail")) & F.some(F.isnull("detail"))
+    clear = rare.groupBy("profile").agg(unambiguous.alias("is_clear")).where("is_clear")
+    return links_by_value(lookup(rare, clear, "profile", how="semi"), "customer_id", "profile")
 
 
 def _with_lookalikes(people: DataFrame) -> DataFrame:
     """Give a row per customer and name signature that another id born on that day shares."""
-    signature = F.explode(typo_signatures(F.col("name"))).alias("signature")
+    name = F.concat("first_name", "last_name")
+    signature = F.explode(typo_signatures(name, MIN_AGREEING_CHARACTERS)).alias("signature")
     signed = people.select("customer_id", "birth_date", signature, "country")
     only_country = F.when(F.min("country") == F.max("country"), F.min("country"))
     shared = (

@@ -1,12 +1,13 @@
 """Finding duplicate customers. All people here are made up for the tests."""
 
-import unicodedata
-from collections import Counter, defaultdict
-from datetime import date
+import random
+from collections import defaultdict
+from datetime import date, timedelta
 from itertools import combinations
+from string import ascii_lowercase
 
 from salesmart.queries.insights import customer_fuzzy_duplicates
-from tests.support import bag, connected_groups, sql_rows, write_inputs
+from tests.support import sql_rows, write_inputs
 
 BORN = date(1980, 5, 17)
 
@@ -22,7 +23,8 @@ def persons_among(spark, folder, *people: tuple, old_numbers: tuple = ()) -> lis
         tables["crm_cust_info"].append((number, old_number, None, None, None, None, None))
 
     persons = defaultdict(list)
-    for row in sorted(customer_fuzzy_duplicates(spark, write_inputs(folder, tables)).collect()):
+    found = customer_fuzzy_duplicates(spark, write_inputs(folder, tables))
+    for row in sorted(found.dropna(subset="person_id").collect()):
         persons[row.person_id].append(row.customer_id)
     return list(persons.values())
 
@@ -58,41 +60,47 @@ def test_a_slip_at_the_end_of_a_very_long_name_counts(spark, tmp_path):
     assert persons_among(spark, tmp_path, *people) == [[1, 2]]
 
 
-def test_duplicates_equal_a_comparison_of_all_pairs(spark, any_data):
-    def fold(text: str | None) -> str:
-        letters = filter(str.isalnum, text or "")
-        return "".join(unicodedata.normalize("NFD", letter)[0].lower() for letter in letters)
-
-    records = sql_rows(
+def test_short_names_must_agree_exactly(spark, tmp_path):
+    names = [("伟", "王"), ("芳", "王"), ("芳", "李"), ("娜", "李"), ("娜", "李"), ("Jo", "Li"), ("Bo", "Li")]
+    assert persons_among(spark, tmp_path, *((*name, BORN, "China") for name in names)) == [[4, 5]]
+
+
+def test_planted_duplicates_are_found_and_namesakes_are_not(spark, tmp_path):
+    chance = random.Random(0)
+    names = ["".join(chance.choices(ascii_lowercase, k=6)) for _ in range(1500)]
+    lands, people, planted = ["Norway", "Chile", "Kenya", "Nepal"], [], set()
+    for number in range(2000):
+        first, last = chance.sample(names, 2)
+        born, land = BORN + timedelta(chance.randrange(9000)), chance.choice(lands)
+        people.append((first, last, born, land))
+        again = [
+            (first.upper(), last, born, None),
+            (first, last[:2] + last[3:], born, land),
+            (first, last, None, land),
+            (None, last, born, land),
+        ]
+        namesakes = [
+            (first, last, born + timedelta(400), land),
+            (first, last, born, "Fiji"),
+            (chance.choice(names), last, born, land),
+        ]
+        if number % 10 < len(again):
+            planted.add((len(people), len(people) + 1))
+        people += (again + namesakes)[number % 10 : number % 10 + 1]
+
+    found = {pair for ids in persons_among(spark, tmp_path, *people) for pair in combinations(ids, 2)}
+    assert len(found & planted) >= 0.99 * len(found)
+    assert len(found & planted) >= 0.97 * len(planted)
+
+
+def test_no_customer_is_skipped_unannounced(spark, any_data):
+    nameless = sql_rows(
         any_data,
         "gold_dim_customers",
-        "SELECT birth_date, customer_id, first_name, last_name, nullif(nullif(country, ''), 'n/a') "
-        "FROM result WHERE birth_date >= DATE '1924-01-01'",
-    )
-    by_birth = defaultdict(list)
-    for born, number, first, last, country in records:
-        if fold(first) and fold(last):
-            name = fold(first) + fold(last)
-            variants = {name[:cut] + name[cut + 1 :] for cut in range(len(name) + 1)}
-            by_birth[born].append((number, variants, country and fold(country)))
-
-    links = []
-    for peers in by_birth.values():
-        for (one, own, country), (other, theirs, their_country) in combinations(peers, 2):
-            for variant in own & theirs:
-                known = {land for _, variants, land in peers if variant in variants} - {None}
-                if country == their_country or len(known) == 1:
-                    links.append((one, other))
-
-    groups = dict(sql_rows(any_data, "customer_identity_groups", "SELECT #1, #2 FROM result"))
-    persons = defaultdict(list)
-    for number, person in connected_groups(groups, links).items():
-        persons[person].append(number)
-    expected = Counter(
-        (person, number, groups[number], len(numbers))
-        for person, numbers in persons.items()
-        if len({groups[number] for number in numbers}) > 1
-        for number in numbers
+        "SELECT customer_id FROM result GROUP BY ALL "
+        r"HAVING NOT bool_or(regexp_matches(concat(first_name, last_name), '[\pL\pN]'))",
     )
-    found = customer_fuzzy_duplicates(spark, any_data)
-    assert bag(found.select("person_id", "customer_id", "group_id", "person_ids")) == expected
+    found = customer_fuzzy_duplicates(spark, any_data).collect()
+    assert len({row.customer_id for row in found}) == len(found)
+    assert set(nameless) <= {(row.customer_id,) for row in found if row.evidence == "insufficient"}
+    assert all((row.person_id is None) == (row.evidence == "insufficient") for row in found)
