@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import customer_insights, estimates, identity, product_insights, trends
+from salesmart.plans.backlog import daily_backlog
 from salesmart.plans.dashboard import DASHBOARD_TABLE, dashboard_totals
 from salesmart.plans.star import customer_members
 from salesmart.queries.inputs import LAST_FULL_YEAR, new_warehouse, silver_of, star_with
@@ -37,8 +38,8 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves between customer segments over the last full year."""
-    fact = star_with(spark, data_dir, "customer_key").fact
-    return customer_insights.segment_migration(fact, LAST_FULL_YEAR)
+    star = star_with(spark, data_dir, "customer_key")
+    return customer_insights.segment_migration(star, LAST_FULL_YEAR)
 
 
 def shipping_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,11 @@ def shipping_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.shipping_times(silver_of(spark, data_dir)(SALES))
 
 
+def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every day the lines, orders and revenue that were ordered but not yet shipped."""
+    return daily_backlog(silver_of(spark, data_dir)(SALES))
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly sketches, and estimate buyers and orders for any period from them."""
     warehouse, sales = new_warehouse(spark), silver_of(spark, data_dir)(SALES)

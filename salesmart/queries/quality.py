@@ -1,19 +1,20 @@
 """Data quality checks, one by one and as suites. A check returns its offending rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.jobs.quality import run_source_checks, run_star_checks
 from salesmart.jobs.quarantine import QUARANTINE_TABLE, gate_sales
 from salesmart.operators.checks import row_counts
 from salesmart.plans import estimates, source_checks, star_checks
-from salesmart.plans.star import customer_members, product_members
+from salesmart.plans.outliers import sales_outliers
+from salesmart.plans.star import DIMENSIONS, FACT_TABLE, customer_members, product_members
 from salesmart.queries.inputs import (
     AS_OF,
     new_warehouse,
     silver_of,
     star_of,
     star_with,
-    with_rereadable_fact,
     with_stored_fact,
 )
 from salesmart.runtime.scratch import temporary_scratch
@@ -111,6 +112,11 @@ def dq_inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_checks.inconsistent_orders(read_extracts(spark, data_dir))
 
 
+def dq_sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find cleansed lines whose quantity or price is far from their product's median."""
+    return sales_outliers(silver_of(spark, data_dir)(SALES))
+
+
 def dq_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the CRM and the ERP agree or differ on gender, and which wins."""
     return star_checks.source_conflicts(silver_of(spark, data_dir))
@@ -123,7 +129,7 @@ def dq_null_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_missing_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find fact rows that a join to either dimension would lose."""
-    return star_checks.missing_dimensions(with_rereadable_fact(star_with(spark, data_dir, *_KEYS)))
+    return star_checks.missing_dimensions(with_stored_fact(star_with(spark, data_dir, *_KEYS)))
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +159,10 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze, silver = read_extracts(spark, data_dir), silver_of(spark, data_dir)
     tables = {feed.bronze_table: bronze(feed) for feed in FEEDS}
     tables |= {feed.silver_table: silver(feed) for feed in FEEDS}
-    tables |= star_with(spark, data_dir, *_KEYS).by_name()
-    return row_counts(tables, "table_name")
+    star = star_with(spark, data_dir)
+    tables |= {dimension.table: star.members(dimension) for dimension in DIMENSIONS}
+    fact = star.totals().select(F.lit(FACT_TABLE), "fact_rows")
+    return row_counts(tables, "table_name").union(fact)
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
