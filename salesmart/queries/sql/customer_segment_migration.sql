@@ -6,9 +6,12 @@ WITH states AS (
         next_year,
         date_diff('month', min(order_date), max(order_date))
             - (day(max(order_date)) < day(min(order_date)))::INT AS lifespan,
-        coalesce(
-            if(lifespan < 12, 'New', ['Regular', 'VIP'][1 + (sum(sales_amount) > 5000)::INT]), 'n/a'
-        ) AS segment
+        CASE
+            WHEN lifespan < 12 THEN 'New'
+            WHEN sum(sales_amount) > 5000 THEN 'VIP'
+            WHEN sum(sales_amount) <= 5000 THEN 'Regular'
+            ELSE 'n/a'
+        END AS segment
     FROM gold_fact_sales
     JOIN (VALUES (2025), (2026)) AS cutoffs (next_year) ON year(order_date) < next_year
     WHERE customer_key IS NOT NULL

@@ -2,8 +2,13 @@
 -- Uses: trading_histories aged_customers
 SELECT
     customer_key, customer_number, full_name, age,
-    coalesce(['Under 20', '20-29', '30-39', '40-49'][age // 10 + (age < 10)::INT], '50 and above')
-        AS age_group,
+    CASE
+        WHEN age >= 50 OR age IS NULL THEN '50 and above'
+        WHEN age >= 40 THEN '40-49'
+        WHEN age >= 30 THEN '30-39'
+        WHEN age >= 20 THEN '20-29'
+        ELSE 'Under 20'
+    END AS age_group,
     segment AS customer_segment,
     latest AS last_order_date,
     recency, total_orders, total_sales, total_quantity, total_products, lifespan,

@@ -1,9 +1,12 @@
--- Dimension rows per band, found by counting the limits that the cost passes.
+-- Dimension rows per band of cost.
 -- Uses: gold_dim_products
 SELECT
-    ['Below 100', '100-500', '500-1000', 'Above 1000']
-        [coalesce(1 + (cost >= 100)::INT + (cost > 500)::INT + (cost > 1000)::INT, 4)]
-        AS cost_range,
+    CASE
+        WHEN cost > 1000 OR cost IS NULL THEN 'Above 1000'
+        WHEN cost > 500 THEN '500-1000'
+        WHEN cost >= 100 THEN '100-500'
+        ELSE 'Below 100'
+    END AS cost_range,
     count(*) AS number_of_products
 FROM gold_dim_products
 GROUP BY ALL

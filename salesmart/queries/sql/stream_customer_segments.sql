@@ -9,7 +9,11 @@ SELECT
         - (day(last_order_date) < day(first_order_date))::INT
     )::INT AS lifespan,
     sum(sls_sales)::BIGINT AS total_sales,
-    if(lifespan < 12, 'New', ['Regular', 'VIP'][1 + (total_sales > 5000)::INT]) AS customer_segment
+    CASE
+        WHEN lifespan < 12 THEN 'New'
+        WHEN total_sales > 5000 THEN 'VIP'
+        WHEN total_sales <= 5000 THEN 'Regular'
+    END AS customer_segment
 FROM silver_crm_sales_details
 WHERE sls_cust_id <> 0 AND sls_order_dt IS NOT NULL
 GROUP BY sls_cust_id

@@ -21,7 +21,11 @@ SELECT
         date_diff('month', latest, DATE '2026-01-15')
         + if(latest <= DATE '2026-01-15', -(day(latest) > 15)::INT, (day(latest) < 15)::INT)
     )::INT AS recency,
-    if(lifespan < 12, 'New', ['Regular', 'VIP'][1 + (total_sales > 5000)::INT]) AS segment,
+    CASE
+        WHEN lifespan < 12 THEN 'New'
+        WHEN total_sales > 5000 THEN 'VIP'
+        WHEN total_sales <= 5000 THEN 'Regular'
+    END AS segment,
     if(total_orders > 0, total_sales / total_orders, 0) AS per_order,
     total_sales / greatest(lifespan, 1) AS per_month
 FROM gold_fact_sales
