@@ -2,17 +2,23 @@
 
 import inspect
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.jobs import incremental, load, quality, quarantine, reporting
+from salesmart.functions.segments import MID_THRESHOLD
+from salesmart.incremental import daily
+from salesmart.incremental.fact import IncrementalFact
+from salesmart.incremental.history import CustomerHistory
+from salesmart.incremental.restatements import RevenueRestatements
+from salesmart.incremental.tables import IncrementalTable, ReplacedRecords
+from salesmart.jobs import load, quality, quarantine, reporting
 from salesmart.jobs.audit import AUDIT_TABLE, latest_run
 from salesmart.operators.checks import row_counts
 from salesmart.operators.rows import labelled, union_all
-from salesmart.plans.bronze import WARNINGS_TABLE, load_warnings, typed_rows
+from salesmart.plans.bronze import WARNINGS_TABLE, load_warnings
 from salesmart.queries.catalog import all_queries
 from salesmart.runtime import storage
 from salesmart.runtime.session import build_session
@@ -33,6 +39,12 @@ _OPTIONS = {
     "--load-id": {"help": "name of this load; give it again to finish a load that stopped"},
     "--allow-missing-feeds": {"action": "store_true", "help": "load a feed without files as empty"},
     "--partition-fact": {"action": "store_true", "help": "store the sales fact by order date"},
+    "--keep-nulls": {"action": "store_true", "help": "load empty and unreadable fields as null"},
+    "--mid-threshold": {
+        "type": int,
+        "default": MID_THRESHOLD,
+        "help": "revenue up to which a product is a low performer",
+    },
     "--strict": {"action": "store_true", "help": f"exit with {CHECKS_FAILED} if a check fails"},
     "--drop-date": {"type": date.fromisoformat, "help": "take only the files of this day"},
     "--every": {"help": "keep running and look for files at this interval, like '1 minute'"},
@@ -63,13 +75,14 @@ def _parser() -> ArgumentParser:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
 
-    load_options = ("--load-id", "--database", "--allow-missing-feeds", "--partition-fact")
-    add("load", _load, "--landing", "--warehouse", "--as-of", *load_options)
+    switches = ("--allow-missing-feeds", "--partition-fact", "--keep-nulls")
+    add("load", _load, "--landing", "--warehouse", "--as-of", "--load-id", "--database", *switches)
     add("warnings", _warnings, "--landing", "--warehouse")
     add("check", _check, "--warehouse", "--as-of", "--strict")
     add("gate", _gate, "--warehouse")
-    add("report", _report, "--warehouse", "--as-of", "--database")
-    add("merge", _merge, "--landing", "--warehouse", "--drop-date")
+    add("report", _report, "--warehouse", "--as-of", "--database", "--mid-threshold")
+    add("update", _update, "--landing", "--warehouse", "--as-of", "--drop-date", "--database")
+    add("merge", _merge, "--landing", "--warehouse", "--as-of", "--drop-date")
     add("stream", _stream, "--landing", "--warehouse", "--every")
     add("show", _show, "table", "--warehouse", "--rows")
     add("sql", _sql, "statement", "--warehouse", "--rows")
@@ -90,6 +103,7 @@ def _load(options: Namespace) -> None:
         options.as_of,
         load_id=options.load_id,
         partition_fact=options.partition_fact,
+        keep_nulls=options.keep_nulls,
     )
     _print(reporting.in_reading_order(AUDIT_TABLE, latest_run(warehouse)))
 
@@ -118,7 +132,7 @@ def _gate(options: Namespace) -> None:
     """Split silver sales into an accepted and a quarantine table."""
     warehouse = _warehouse(options, *load.SILVER_TABLES)
     quarantine.gate_sales(warehouse, warehouse.silver)
-    _print_sizes(warehouse, [quarantine.ACCEPTED_TABLE, quarantine.QUARANTINE_TABLE])
+    _print_sizes(warehouse.read_all([quarantine.ACCEPTED_TABLE, quarantine.QUARANTINE_TABLE]))
 
 
 def _report(options: Namespace) -> None:
@@ -126,21 +140,23 @@ def _report(options: Namespace) -> None:
     warehouse = _warehouse(options, *load.STAR_TABLES)
     star = load.read_star(warehouse)
     names = reporting.run_exploration(warehouse, star, options.as_of)
-    _print_sizes(warehouse, names + reporting.run_analytics(warehouse, star, options.as_of))
+    names += reporting.run_analytics(warehouse, star, options.as_of, options.mid_threshold)
+    _print_sizes(warehouse.read_all(names))
+
+
+def _update(options: Namespace) -> None:
+    """Merge new delivery days into the silver tables of the last load, and rebuild gold."""
+    warehouse, landing = _warehouse(options, *load.BRONZE_TABLES), _landing(options)
+    daily.run_incremental_load(landing, warehouse, options.as_of, drop_date=options.drop_date)
+    _print(daily.load_log(warehouse).read().orderBy(F.desc("load_no"), "object_name"))
 
 
 def _merge(options: Namespace) -> None:
-    """Merge deliveries into the incremental tables, which start from the stored bronze layer."""
+    """Merge new delivery days into all incremental tables, which start from stored bronze."""
     warehouse, landing = _warehouse(options, *load.BRONZE_TABLES), _landing(options)
-    for kind in incremental.TARGETS:
-        target = kind(warehouse)
-        if not target.is_loaded():
-            target.load(warehouse.bronze(target.feed))
-        lines = landing.lines(target.feed)
-        if options.drop_date:
-            lines = lines.where(F.col("drop_date") == options.drop_date)
-        target.merge(typed_rows(lines, target.feed, "drop_date"))
-    _print_sizes(warehouse, [kind.name for kind in incremental.TARGETS])
+    *targets, fact = _incremental_tables(warehouse, options.as_of)
+    daily.merge_days(landing, warehouse.bronze, targets, [fact], drop_date=options.drop_date)
+    _print_sizes({target.table.name: target.read() for target in (*targets, fact)})
 
 
 def _stream(options: Namespace) -> None:
@@ -154,7 +170,13 @@ def _stream(options: Namespace) -> None:
 
 def _show(options: Namespace) -> None:
     """Print a stored table or report."""
-    table = _warehouse(options, options.table).read(options.table)
+    warehouse = _warehouse(options, options.table)
+    targets = _incremental_tables(warehouse, options.as_of)
+    keyed = [target.set_aside for target in targets if isinstance(target, ReplacedRecords)]
+    restatements = RevenueRestatements(warehouse)
+    keyed += [restatements.months, restatements.log, daily.load_log(warehouse)]
+    merged = {each.table.name: each for each in targets} | {each.name: each for each in keyed}
+    table = merged[options.table].read() if options.table in merged else warehouse.read(options.table)
     _print(reporting.in_reading_order(options.table, table), options.rows)
 
 
@@ -196,8 +218,15 @@ def _landing(options: Namespace) -> Landing:
     return landing
 
 
-def _print_sizes(warehouse: Warehouse, tables: Sequence[str]) -> None:
-    _print(row_counts(warehouse.read_all(tables), "table_name").orderBy("table_name"))
+def _incremental_tables(warehouse: Warehouse, as_of: date) -> list[IncrementalTable]:
+    """Open every incremental table. The fact is last, as it needs the key tables."""
+    fact, silver = IncrementalFact(warehouse), daily.merged_tables(warehouse, as_of).values()
+    derived = [CustomerHistory(warehouse), RevenueRestatements(warehouse)]
+    return [*silver, *derived, *fact.key_tables, fact]
+
+
+def _print_sizes(tables: Mapping[str, DataFrame]) -> None:
+    _print(row_counts(tables, "table_name").orderBy("table_name"))
 
 
 def _print(rows: DataFrame, count: int = 50) -> None:

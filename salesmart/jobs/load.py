@@ -44,6 +44,7 @@ def run_daily_load(
     loaded_at: datetime | None = None,
     load_id: str | None = None,
     partition_fact: bool = False,
+    keep_nulls: bool = False,
 ) -> None:
     """Run the whole warehouse, from the delivered files to the published star and reports.
 
@@ -55,9 +56,10 @@ def run_daily_load(
         load_id: Give a stopped load's id again to finish it instead of starting over.
         partition_fact: Store the fact by order date. That costs a shuffle, and pays once a day
             holds enough lines to fill a file: SQL over a period then reads only its days.
+        keep_nulls: Load empty and unreadable fields as null, not as 0 or empty text.
     """
     with LoadRun(warehouse, load_id=load_id) as run:
-        load_bronze(run, landing)
+        load_bronze(run, landing, keep_nulls=keep_nulls)
         load_from_bronze(run, warehouse.bronze, as_of, loaded_at, partition_fact=partition_fact)
 
 
@@ -75,11 +77,11 @@ def load_from_bronze(
     load_reports(run, as_of)
 
 
-def load_bronze(run: LoadRun, landing: Landing) -> None:
+def load_bronze(run: LoadRun, landing: Landing, *, keep_nulls: bool = False) -> None:
     """Replace the six bronze tables by the lines of the landed files, typed but uncleansed."""
 
     def landed(feed: Feed) -> DataFrame:
-        return typed_rows(landing.lines(feed), feed)
+        return typed_rows(landing.lines(feed), feed, keep_nulls=keep_nulls)
 
     for feed in FEEDS:
         run.warehouse.create(feed.bronze_table, feed.raw_schema)

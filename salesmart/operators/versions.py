@@ -2,45 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import SALTS, lookup
-from salesmart.runtime.scratch import materialize
+from salesmart.operators.joins import lookup
 
+_LANES = 256
 
-def keep_latest(rows: DataFrame, key: str, version: str) -> DataFrame:
-    """Keep, per key, every row with the greatest ``version``. Null is the oldest version.
+
+def keep_latest(rows: DataFrame, key: str, version: str, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Keep, per key, every row with the greatest ``version`` and then ``tiebreak``, null lowest.
 
     The greatest version is found by an aggregate, not a window, so no task has to hold all the
     revisions of a key.
     """
-    latest = rows.groupBy(key).agg(F.max(version).alias(version))
-    return lookup(rows, latest, key, version, how="semi", match_nulls=True)
+    ranked = rows.withColumn("_rank", F.struct(version, *tiebreak) if tiebreak else F.col(version))
+    latest = ranked.groupBy(key).agg(F.max("_rank").alias("_rank"))
+    return lookup(ranked, latest, key, "_rank", how="semi", match_nulls=True).drop("_rank")
 
 
-def supersede(
-    stored: DataFrame, changes: DataFrame, key: str, version: str
-) -> tuple[DataFrame, DataFrame]:
-    """Let each key's latest changes replace its stored rows, unless those are newer still.
+def superseding(stored: DataFrame, changes: DataFrame, key: str, version: Column) -> DataFrame:
+    """Keep the changes of the keys whose stored rows are not newer, and flag each ``is_new_key``.
 
-    Returns the stored rows that stay and the changed rows that enter. The latter get a flag
-    ``is_new_key``. Both are joined only to the keys that occur on both sides, which are normally
-    few enough for Spark to broadcast.
+    Each side of a key is as new as its greatest ``version``. Null is the oldest version.
     """
     offered = changes.groupBy(key).agg(F.max(version).alias("_offered"))
-    held = stored.groupBy(key).agg(F.max(version).alias("_held"))
-    replaces = F.coalesce(F.col("_offered") >= F.col("_held"), F.isnull("_held"))
-    contested = held.join(offered, key).select(key, replaces.alias("_replaces"))
-    verdicts = materialize(contested, "verdicts")
-
-    staying = lookup(stored, verdicts.where("_replaces"), key, how="anti")
-    entering = (
-        lookup(keep_latest(changes, key, version), verdicts, key)
-        .withColumn("is_new_key", F.isnull("_replaces"))
-        .where(F.col("is_new_key") | F.col("_replaces"))
-    )
-    return staying, entering.drop("_replaces")
+    held = stored.groupBy(key).agg(F.max(version).alias("_held"), F.lit(True).alias("_is_held"))
+    wins = F.coalesce(F.col("_offered") >= F.col("_held"), F.isnull("_held"))
+    winners = offered.join(held, key, "left").where(wins)
+    is_new = F.isnull("_is_held").alias("is_new_key")
+    return lookup(changes, winners.select(key, is_new), key, how="inner")
 
 
 def derive_end_dates(
@@ -60,7 +51,7 @@ def derive_end_dates(
     timeline = Window.partitionBy(key, kept_apart).orderBy(start, *tiebreak)
     next_start = F.when(followed, F.col(start)).otherwise(F.lead(start).over(timeline))
     return (
-        rows.withColumn("_lane", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
+        rows.withColumn("_lane", F.pmod(F.spark_partition_id(), F.lit(_LANES)))
         .withColumn("_followed", F.lead(F.lit(True), default=False).over(same_day))
         .withColumn(end, F.date_sub(next_start, 1))
         .drop("_lane", "_followed")

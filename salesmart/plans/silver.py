@@ -4,6 +4,7 @@ Only the customer rule drops rows. The others repair in place and keep repeats,
 be reconciled with the source line by line.
 """
 
+from collections.abc import Callable
 from datetime import date, datetime
 from functools import cache, partial
 
@@ -23,6 +24,7 @@ from salesmart.sources.feeds import (
     LOCATIONS,
     PRODUCTS,
     SALES,
+    Feed,
     Layer,
 )
 
@@ -36,7 +38,13 @@ COUNTRIES = {"US": "United States", "USA": "United States", "DE": "Germany"}
 
 def cleansed(bronze: Layer, as_of: date) -> Layer:
     """Give the silver layer of a bronze layer, without load times and without storing it."""
-    rules = {
+    rules = cleansing_rules(as_of)
+    return cache(lambda feed: rules[feed](bronze(feed)))
+
+
+def cleansing_rules(as_of: date) -> dict[Feed, Callable[[DataFrame], DataFrame]]:
+    """Give the function that cleanses each feed."""
+    return {
         CUSTOMERS: clean_customers,
         PRODUCTS: clean_products,
         SALES: clean_sales,
@@ -44,7 +52,6 @@ def cleansed(bronze: Layer, as_of: date) -> Layer:
         LOCATIONS: clean_locations,
         CATEGORIES: clean_categories,
     }
-    return cache(lambda feed: rules[feed](bronze(feed)))
 
 
 def stamp_load_time(rows: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -65,7 +72,12 @@ def trim_text(rows: DataFrame, *columns: str) -> DataFrame:
 def clean_customers(revisions: DataFrame) -> DataFrame:
     """Keep each customer's latest revisions, ties included, with tidy names and decoded codes."""
     latest = keep_latest(drop_invalid_keys(revisions, "cst_id"), "cst_id", "cst_create_date")
-    return trim_text(latest, "cst_firstname", "cst_lastname").withColumns(
+    return tidy_revisions(latest)
+
+
+def tidy_revisions(revisions: DataFrame) -> DataFrame:
+    """Trim the names of customer revisions and decode their codes."""
+    return trim_text(revisions, "cst_firstname", "cst_lastname").withColumns(
         {
             "cst_marital_status": decode_values(F.col("cst_marital_status"), MARITAL_STATUSES),
             "cst_gndr": decode_values(F.col("cst_gndr"), CRM_GENDERS),

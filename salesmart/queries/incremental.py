@@ -1,46 +1,103 @@
-"""Incremental loads: each stores an extract, then merges the delivered files into it."""
+"""Incremental loads: each stores the extracts, then merges the delivered files into them."""
+
+from collections.abc import Sequence
+from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.jobs.incremental import CustomerKeys, CustomerRevisions, ProductHistory, SalesOrders
-from salesmart.queries.inputs import deliveries_of, new_warehouse
+from salesmart.incremental.daily import load_log, merge_days, run_incremental_load
+from salesmart.incremental.fact import IncrementalFact
+from salesmart.incremental.history import CustomerHistory
+from salesmart.incremental.keys import CustomerKeys
+from salesmart.incremental.restatements import RevenueRestatements
+from salesmart.incremental.tables import (
+    CustomerRevisions,
+    IncrementalTable,
+    ProductHistory,
+    SalesOrders,
+)
+from salesmart.jobs.audit import LoadStopped
+from salesmart.jobs.load import GOLD_TABLES
+from salesmart.plans.inventory import control_totals
+from salesmart.queries.inputs import AS_OF, deliveries_of, landing_of, new_warehouse
 from salesmart.runtime.concurrency import run_together
-from salesmart.sources.extracts import read_extract
-from salesmart.sources.feeds import CUSTOMERS, PRODUCTS, SALES, Feed
+from salesmart.sources.extracts import read_extract, read_extracts
+from salesmart.sources.feeds import FEEDS, SALES
+from salesmart.sources.warehouse import Warehouse
 
 
 def customer_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge delivered customer revisions; one that is out of date changes nothing."""
-    return _load_and_merge(spark, data_dir, CUSTOMERS, CustomerRevisions(new_warehouse(spark)))
+    return _merged_at_once(spark, data_dir, CustomerRevisions(new_warehouse(spark)))
 
 
 def product_version_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge delivered product versions and move the end dates around them."""
-    return _load_and_merge(spark, data_dir, PRODUCTS, ProductHistory(new_warehouse(spark)))
+    return _merged_at_once(spark, data_dir, ProductHistory(new_warehouse(spark)))
 
 
 def sales_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge delivered orders; the latest delivery of an order replaces all its lines."""
-    return _load_and_merge(spark, data_dir, SALES, SalesOrders(new_warehouse(spark)))
+    return _merged_at_once(spark, data_dir, SalesOrders(new_warehouse(spark)))
+
+
+def customer_history_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a dated version of each customer per change, fitting back-dated revisions in."""
+    return _merged_at_once(spark, data_dir, CustomerHistory(new_warehouse(spark)))
 
 
 def stable_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key the known customers, then the newcomers day by day, without changing any key."""
-    return _load_and_merge(spark, data_dir, CUSTOMERS, CustomerKeys(new_warehouse(spark)))
+    keys = CustomerKeys(new_warehouse(spark))
+    _merge_daily(spark, data_dir, [keys])
+    return keys.read()
+
+
+def incremental_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extend the fact day by day, keying older lines when their customer or product arrives."""
+    fact = IncrementalFact(new_warehouse(spark))
+    _merge_daily(spark, data_dir, fact.key_tables, [fact])
+    return fact.read()
+
+
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log how each day's late and corrected orders change the revenue of every month."""
+    restatements = RevenueRestatements(new_warehouse(spark))
+    _merge_daily(spark, data_dir, [restatements])
+    return restatements.read()
 
 
-def _load_and_merge(
-    spark: SparkSession,
-    data_dir: str,
-    feed: Feed,
-    target: CustomerRevisions | ProductHistory | SalesOrders | CustomerKeys,
-) -> DataFrame:
+def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all feeds day by day, across a stop and a replay; give control totals per load."""
+    landing, root = landing_of(spark, data_dir, *FEEDS), new_warehouse(spark).root
+    days = [delivery.drop_date for delivery in landing.deliveries(*FEEDS)] or [None]
+    run = partial(run_incremental_load, landing, as_of=AS_OF, snapshot=read_extracts(spark, data_dir))
+    midway = (days[len(days) // 2], SALES)
+
+    with suppress(LoadStopped):
+        run(Warehouse(spark, root), should_stop=lambda *step: step == midway)
+    run(Warehouse(spark, root))
+    run(Warehouse(spark, root), drop_date=days[0])
+
+    loads = load_log(Warehouse(spark, root)).read()
+    gold = control_totals({name: spark.table(name) for name in GOLD_TABLES}, "object_name")
+    return loads.unionByName(gold.withColumn("load_no", loads.agg(F.max("load_no")).scalar()))
+
+
+def _merged_at_once(spark: SparkSession, data_dir: str, target: IncrementalTable) -> DataFrame:
     _, deliveries = run_together(
         spark,
         [
-            lambda: target.load(read_extract(spark, data_dir, feed)),
-            lambda: deliveries_of(spark, data_dir, feed),
+            lambda: target.load(read_extract(spark, data_dir, target.feed)),
+            lambda: deliveries_of(spark, data_dir, target.feed),
         ],
     )
     target.merge(deliveries)
     return target.read()
+
+
+def _merge_daily(spark: SparkSession, data_dir: str, *stages: Sequence[IncrementalTable]) -> None:
+    landing = landing_of(spark, data_dir, *(target.feed for stage in stages for target in stage))
+    merge_days(landing, read_extracts(spark, data_dir), *stages)

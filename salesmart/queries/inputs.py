@@ -5,11 +5,10 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans.bronze import typed_rows
+from salesmart.incremental.daily import delivered_rows
 from salesmart.plans.silver import cleansed
-from salesmart.plans.star import Star, build_star
+from salesmart.plans.star import Star, VirtualStar, build_star
 from salesmart.runtime.scratch import materialize, scratch_path
-from salesmart.runtime.storage import estimated_bytes
 from salesmart.sources.archive import read_archive, restore_files
 from salesmart.sources.extracts import read_extracts
 from salesmart.sources.feeds import Feed, Layer
@@ -21,8 +20,6 @@ AS_OF = date(2026, 1, 15)
 LOADED_AT = datetime(2026, 1, 15, tzinfo=timezone.utc)
 LAST_FULL_YEAR = AS_OF.year - 1
 
-SMALL_DIMENSION_BYTES = 64 * 1024 * 1024
-
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """Open an empty warehouse in the shared scratch folder."""
@@ -34,25 +31,19 @@ def silver_of(spark: SparkSession, data_dir: str) -> Layer:
     return cleansed(read_extracts(spark, data_dir), AS_OF)
 
 
-def star_of(spark: SparkSession, data_dir: str) -> Star:
+def star_of(spark: SparkSession, data_dir: str) -> VirtualStar:
     """Build the whole star schema of the extracts."""
     return build_star(spark, silver_of(spark, data_dir))
 
 
-def star_with(spark: SparkSession, data_dir: str, *columns: str) -> Star:
+def star_with(spark: SparkSession, data_dir: str, *columns: str) -> VirtualStar:
     """Build as much of the star schema as a report that reads these dimension columns needs."""
     return build_star(spark, silver_of(spark, data_dir), columns)
 
 
-def with_stored_fact(star: Star) -> Star:
-    """Compute the fact once, for a job that reads it many times."""
-    return Star(star.customers, star.products, materialize(star.fact, "fact"))
-
-
-def with_rereadable_fact(star: Star) -> Star:
-    """Prepare the fact for a few passes: store it, unless small dimensions make it cheap anyway."""
-    largest = max(estimated_bytes(star.customers), estimated_bytes(star.products))
-    return star if largest < SMALL_DIMENSION_BYTES else with_stored_fact(star)
+def with_stored_fact(star: Star, *unread: str) -> Star:
+    """Compute the fact once, but for its ``unread`` columns, for a job that makes several passes."""
+    return Star(star.customers, star.products, materialize(star.fact.drop(*unread), "fact"))
 
 
 def landing_of(spark: SparkSession, data_dir: str, *feeds: Feed) -> Landing:
@@ -62,5 +53,5 @@ def landing_of(spark: SparkSession, data_dir: str, *feeds: Feed) -> Landing:
 
 
 def deliveries_of(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """Restore a feed's files and read them as bronze rows, each with its ``drop_date``."""
-    return typed_rows(landing_of(spark, data_dir, feed).lines(feed), feed, "drop_date")
+    """Restore a feed's files and read them as bronze rows, with their day and their file."""
+    return delivered_rows(landing_of(spark, data_dir, feed), feed)

@@ -1,8 +1,3 @@
 -- The typed rows of the delivered files.
--- Uses: delivered_fields
-SELECT
-    f[1] AS cid,
-    try_cast(regexp_extract(f[2], '^ *(?:0000.*|(\d{4}-\d\d-\d\d)) *$', 1) AS DATE) AS bdate,
-    f[3] AS gen
-FROM delivered_fields
-WHERE feed = 'erp_cust_az12'
+-- Uses: delivered_erp_cust_az12
+SELECT * EXCLUDE (drop_date) FROM delivered_erp_cust_az12

@@ -1,7 +1,3 @@
 -- The typed rows of the delivered files.
--- Uses: delivered_fields
-SELECT
-    f[1] AS cid,
-    f[2] AS cntry
-FROM delivered_fields
-WHERE feed = 'erp_loc_a101'
+-- Uses: delivered_erp_loc_a101
+SELECT * EXCLUDE (drop_date) FROM delivered_erp_loc_a101

@@ -1,9 +1,3 @@
 -- The typed rows of the delivered files.
--- Uses: delivered_fields
-SELECT
-    f[1] AS id,
-    f[2] AS cat,
-    f[3] AS subcat,
-    f[4] AS maintenance
-FROM delivered_fields
-WHERE feed = 'erp_px_cat_g1v2'
+-- Uses: delivered_erp_px_cat_g1v2
+SELECT * EXCLUDE (drop_date) FROM delivered_erp_px_cat_g1v2

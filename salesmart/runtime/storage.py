@@ -19,11 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def first_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """Give the name of one entry of ``folder`` that matches a glob, if there is any."""
-    file_system, location = _locate(spark, f"{folder}/{pattern}")
-    matches = file_system.globStatus(location)
-    return matches[0].getPath().getName() if matches else None
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Give the names of a folder's entries; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
 def qualified_path(spark: SparkSession, path: str) -> str:

@@ -1,87 +1,124 @@
-"""A warehouse table that takes keyed changes without being rewritten whole."""
+"""A warehouse table that takes keyed changes without any stored file being rewritten."""
 
-from collections.abc import Callable
+import uuid
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import BooleanType, LongType, StructType
 
+from salesmart.operators.joins import lookup
+from salesmart.operators.rows import conform, union_all
 from salesmart.runtime import storage
 from salesmart.sources.feeds import extended
 from salesmart.sources.warehouse import Warehouse
 
-BUCKET_BYTES = 512 * 1024 * 1024
-MIN_BUCKETS = 8
-MAX_BUCKETS = 65_536
+CHANGES_BEFORE_COMPACTION = 32
 
-_BUCKET_PREFIX = "bucket_of_"
+_BASE, _CHANGES, _PROGRESS = "base", "changes", "_progress"
+
+
+class _Step(NamedTuple):
+    """A finished write, as the progress record names it."""
+
+    number: int
+    folder: str
+    load_id: str
 
 
 class KeyedTable:
-    """A table partitioned by a hash of ``key``, so that a merge rewrites only what it touches.
+    """A Parquet folder of base rows, and one of changes for each merge since.
 
-    The number of buckets is fixed by the first write: ``buckets`` if given, or else enough for the
-    size of that write. It is kept in the partition column's name (``bucket_of_64``), so later jobs
-    cannot disagree about it.
+    A folder of changes holds all new rows of the keys that it touches, and a reader takes each key
+    from the latest folder that has it. A merge thus writes only what it changes. A folder counts
+    once it is entered in the progress record, which takes a single file system call after its last
+    row is written, so a crash at any point leaves the table as it was before.
+
+    Null is a key like any other. A table has one writer at a time.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        name: str,
-        schema: StructType,
-        key: str,
-        buckets: int | None = None,
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str, key: str) -> None:
         self.warehouse = warehouse
         self.name = name
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = key
-        self._buckets_wanted = buckets
+        self._root = warehouse.path(name)
+        self._change_schema = extended(self.schema, _step=LongType(), _is_row=BooleanType())
+
+    def exists(self) -> bool:
+        """Tell whether any write has been finished."""
+        return bool(self._steps())
+
+    def has_applied(self, load_id: str) -> bool:
+        """Tell whether a write under this id has been finished. The empty id never has."""
+        return bool(load_id) and any(step.load_id == load_id for step in self._steps())
 
     def read(self) -> DataFrame:
-        """Read the table. It is empty if it has never been written."""
-        spark, folder = self.warehouse.spark, self.warehouse.path(self.name)
-        storage.make_folder(spark, folder)
-        return spark.read.schema(self.schema).parquet(folder).select(*self.schema.names)
+        """Read the table as it is now; later writes do not affect the result."""
+        folders = self._live_folders()
+        base = self._scan([name for name in folders if name.startswith(_BASE)], self.schema)
+        if not (merged := [name for name in folders if name.startswith(_CHANGES)]):
+            return base
+        changes = self._scan(merged, self._change_schema)
+        latest = changes.groupBy(self.key).agg(F.max("_step").alias("_latest"))
+        untouched = lookup(base, latest, self.key, how="anti", match_nulls=True)
+        current = lookup(changes, latest, self.key, match_nulls=True).where(
+            F.col("_is_row") & (F.col("_step") == F.col("_latest"))
+        )
+        return untouched.union(current.select(*self.schema.names))
+
+    def rows_of(self, keyed: DataFrame) -> DataFrame:
+        """Read the rows whose key occurs in ``keyed``."""
+        keys = keyed.select(self.key).distinct()
+        return lookup(self.read(), keys, self.key, how="semi", match_nulls=True)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole content."""
-        buckets = self._buckets_for(rows)
-        column = self._set_up(buckets)
-        self.warehouse.replace(self.name, rows.withColumn(column, self._bucket(buckets)))
+        self._write(_BASE, conform(rows, self.schema))
 
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the buckets that hold a key of ``changes``.
+    def upsert(self, rows: DataFrame, load_id: str = "", cleared: DataFrame | None = None) -> None:
+        """Let ``rows`` replace all stored rows of their keys, unless ``load_id`` has been applied.
 
-        ``resolve`` gets the stored rows of those buckets and returns their new content, in which
-        every changed key must keep at least one row.
+        The keys that occur in ``cleared`` lose their stored rows even if they get no new ones.
         """
-        buckets = self._stored_buckets() or self._buckets_for(changes)
-        column, bucket = self._set_up(buckets), self._bucket(buckets)
-        touched = changes.agg(F.collect_set(bucket)).first()[0]
-        if not touched:
+        if self.has_applied(load_id):
             return
-        is_touched = f"{column} IN ({', '.join(map(str, touched))})"
-        stored = self.warehouse.read(self.name).where(is_touched).drop(column)
-        self.warehouse.replace_partitions(self.name, resolve(stored).withColumn(column, bucket))
-
-    def _set_up(self, buckets: int) -> str:
-        """Declare the table with so many buckets, and give the name of its partition column."""
-        column = f"{_BUCKET_PREFIX}{buckets}"
-        schema = extended(self.schema, **{column: IntegerType()})
-        self.warehouse.create(self.name, schema, partition_by=column)
-        return column
-
-    def _bucket(self, buckets: int) -> Column:
-        key = F.col(self.key).cast(self.schema[self.key].dataType)
-        return F.pmod(F.xxhash64(key), F.lit(buckets))
-
-    def _buckets_for(self, rows: DataFrame) -> int:
-        by_size = storage.estimated_bytes(rows) // BUCKET_BYTES
-        return self._buckets_wanted or min(max(by_size, MIN_BUCKETS), MAX_BUCKETS)
-
-    def _stored_buckets(self) -> int | None:
-        folder = self.warehouse.path(self.name)
-        partition = storage.first_match(self.warehouse.spark, folder, f"{_BUCKET_PREFIX}*")
-        return int(partition.split("=")[0].removeprefix(_BUCKET_PREFIX)) if partition else None
+        parts = [rows.withColumn("_is_row", F.lit(True))]
+        if cleared is not None:
+            parts.append(cleared.select(self.key, F.lit(False).alias("_is_row")))
+        changes = union_all(parts).withColumn("_step", F.lit(len(self._steps())))
+        self._write(_CHANGES, conform(changes, self._change_schema), load_id)
+        if len(self._live_folders()) > CHANGES_BEFORE_COMPACTION:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the changes into a new base, so that reading needs no join."""
+        self.replace(self.read())
+
+    def obsolete_folders(self) -> list[str]:
+        """List what compactions and crashes left behind, for deletion once no job reads it."""
+        needed = {_PROGRESS, *self._live_folders()}
+        names = storage.list_names(self.warehouse.spark, self._root)
+        return [f"{self._root}/{name}" for name in names if name not in needed]
+
+    def _write(self, kind: str, rows: DataFrame, load_id: str = "") -> None:
+        folder = f"{kind}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._root}/{folder}")
+        entry = f"{len(self._steps())}~{folder}~{quote(load_id, safe='')}"
+        storage.make_folder(self.warehouse.spark, f"{self._root}/{_PROGRESS}/{entry}")
+
+    def _steps(self) -> list[_Step]:
+        names = storage.list_names(self.warehouse.spark, f"{self._root}/{_PROGRESS}")
+        entries = (name.split("~", 2) for name in names)
+        return sorted(_Step(int(number), folder, unquote(load)) for number, folder, load in entries)
+
+    def _live_folders(self) -> list[str]:
+        """The latest base and the changes after it."""
+        folders = [step.folder for step in self._steps()]
+        bases = [place for place, folder in enumerate(folders) if folder.startswith(_BASE)]
+        return folders[max(bases, default=0) :]
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        reader = self.warehouse.spark.read.schema(schema)
+        return reader.parquet(*(f"{self._root}/{folder}" for folder in folders))

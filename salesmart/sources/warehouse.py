@@ -81,16 +81,6 @@ class Warehouse:
 
         run_together(self.spark, [partial(replace_one, table) for table in builders])
 
-    def replace_partitions(self, table: str, rows: DataFrame) -> None:
-        """Replace those partitions of a partitioned table that ``rows`` fall into.
-
-        The old files stay until all new ones are written, so ``rows`` may read the table itself.
-        """
-        if not self._partition_columns.get(table):
-            raise ValueError(f"{table} was not set up with a partition column")
-        writer = self._writer(table, rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path(table))
-
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table."""
         # Hadoop commits all it finds in the attempt's folder, even the files of a killed append.

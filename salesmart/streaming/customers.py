@@ -2,7 +2,7 @@
 
 That state grows with the business and has to be readable as a table anyway. So the table itself
 is the state: each batch is reduced per customer and merged into it, and Spark's state store is not
-used. Every row names the batch that last changed it, which makes a repeated batch harmless.
+used. The table records the batches that it has taken, which makes a repeated one harmless.
 """
 
 from abc import ABC, abstractmethod
@@ -10,14 +10,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructType
 
 from salesmart.functions.dates import complete_months
 from salesmart.functions.segments import customer_segment
 from salesmart.operators.versions import keep_latest
 from salesmart.plans.silver import clean_customers, clean_sales, purchases
 from salesmart.runtime.scratch import materialize, temporary_scratch
-from salesmart.sources.feeds import CUSTOMERS, extended
+from salesmart.sources.feeds import CUSTOMERS
 from salesmart.sources.keyed_table import KeyedTable
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.control import apply_batches
@@ -32,74 +31,68 @@ class LiveTable(ABC):
         """Give the stream that keeps the table current."""
         return apply_batches(raw_rows, self.table.warehouse, self.table.name, self.apply)
 
-    @abstractmethod
+    @temporary_scratch()
     def apply(self, raw_rows: DataFrame, batch_id: int) -> None:
-        """Merge one batch."""
+        """Merge one batch. Only the customers that it names are read and written."""
+        if not self.table.has_applied(load_id := f"batch-{batch_id}"):
+            arrived = materialize(self._reduce(raw_rows), "batch")
+            known = self.table.rows_of(arrived).select(*arrived.columns)
+            self.table.upsert(self._combine(known.union(arrived)), load_id)
 
     def read(self) -> DataFrame:
         """Read the table as of the last finished batch."""
-        return self.table.read().drop("batch_id")
+        return self.table.read()
+
+    @abstractmethod
+    def _reduce(self, raw_rows: DataFrame) -> DataFrame:
+        """Give the states that a batch would lead to on its own."""
+
+    @abstractmethod
+    def _combine(self, states: DataFrame) -> DataFrame:
+        """Merge each customer's stored and arrived state into their new rows."""
 
 
 class LatestCustomers(LiveTable):
     """The silver customer table, maintained from revisions that arrive in any order."""
 
-    def __init__(self, warehouse: Warehouse, buckets: int | None = None) -> None:
-        schema = extended(CUSTOMERS.clean_schema, batch_id=LongType())
-        self.table = KeyedTable(warehouse, "live_customers", schema, "cst_id", buckets)
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.table = KeyedTable(warehouse, "live_customers", CUSTOMERS.clean_schema, "cst_id")
 
-    @temporary_scratch()
-    def apply(self, raw_rows: DataFrame, batch_id: int) -> None:
-        """Let newer revisions replace older ones, and add those of the same day."""
-        revisions = clean_customers(raw_rows).withColumn("batch_id", F.lit(batch_id))
-        arrived = materialize(revisions, "batch")
-
-        def resolve(stored: DataFrame) -> DataFrame:
-            earlier = stored.where(F.col("batch_id") != batch_id)
-            return keep_latest(earlier.unionByName(arrived), "cst_id", "cst_create_date")
+    def _reduce(self, raw_rows: DataFrame) -> DataFrame:
+        return clean_customers(raw_rows)
 
-        self.table.merge(arrived, resolve)
+    def _combine(self, states: DataFrame) -> DataFrame:
+        return keep_latest(states, "cst_id", "cst_create_date")
 
 
 class CustomerSegments(LiveTable):
     """Each buyer's first and last order, spend and segment, maintained from order lines."""
 
-    def __init__(self, warehouse: Warehouse, buckets: int | None = None) -> None:
-        schema = StructType.fromDDL(
+    def __init__(self, warehouse: Warehouse) -> None:
+        schema = (
             "customer_id long, first_order_date date, last_order_date date, lifespan int, "
-            "total_sales long, customer_segment string, batch_id long"
+            "total_sales long, customer_segment string"
         )
-        self.table = KeyedTable(warehouse, "live_customer_segments", schema, "customer_id", buckets)
+        self.table = KeyedTable(warehouse, "live_customer_segments", schema, "customer_id")
 
-    @temporary_scratch()
-    def apply(self, raw_rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's lines to the totals of their customers and class those afresh."""
-        totals = (
+    def _reduce(self, raw_rows: DataFrame) -> DataFrame:
+        return (
             purchases(clean_sales(raw_rows))
             .groupBy("customer_id")
             .agg(
-                F.min("order_date").alias("first_arrived"),
-                F.max("order_date").alias("last_arrived"),
-                F.sum("sales_amount").alias("sales_arrived"),
+                F.min("order_date").alias("first_order_date"),
+                F.max("order_date").alias("last_order_date"),
+                F.sum("sales_amount").alias("total_sales"),
             )
         )
-        arrived = materialize(totals.withColumn("arrived_in", F.lit(batch_id)), "batch")
-
-        first = F.least("first_order_date", "first_arrived")
-        last = F.greatest("last_order_date", "last_arrived")
-        lifespan = complete_months(first, last)
-        uncounted = F.when(~F.equal_null("batch_id", "arrived_in"), F.col("sales_arrived"))
-        spend = F.coalesce(F.col("total_sales") + uncounted, "total_sales", uncounted)
-
-        def resolve(stored: DataFrame) -> DataFrame:
-            return stored.join(arrived, "customer_id", "full").select(
-                "customer_id",
-                first.alias("first_order_date"),
-                last.alias("last_order_date"),
-                lifespan.alias("lifespan"),
-                spend.alias("total_sales"),
-                customer_segment(lifespan, spend).alias("customer_segment"),
-                F.coalesce("arrived_in", "batch_id").alias("batch_id"),
-            )
 
-        self.table.merge(arrived, resolve)
+    def _combine(self, states: DataFrame) -> DataFrame:
+        first, last = F.min("first_order_date"), F.max("last_order_date")
+        lifespan, spend = complete_months(first, last), F.sum("total_sales")
+        return states.groupBy("customer_id").agg(
+            first.alias("first_order_date"),
+            last.alias("last_order_date"),
+            lifespan.alias("lifespan"),
+            spend.alias("total_sales"),
+            customer_segment(lifespan, spend).alias("customer_segment"),
+        )

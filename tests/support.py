@@ -2,17 +2,21 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from salesmart.queries.catalog import duckdb_sql
+from salesmart.runtime import storage
 from salesmart.sources.archive import ARCHIVE_SCHEMA
 from salesmart.sources.feeds import FEEDS
 from salesmart.sources.warehouse import Warehouse
@@ -103,6 +107,20 @@ def deliver(landing: Path, name: str, *lines: str, ending: str = "\r\n") -> None
     path.write_bytes(("\r\n".join(["any,header", *lines]) + ending).encode())
 
 
+@contextmanager
+def crash_on_commit(table: str) -> Iterator[None]:
+    """Require a block to fail when it has written changes of a keyed table but not recorded them."""
+    make_folder = storage.make_folder
+
+    def crashing(spark: SparkSession, path: str) -> None:
+        if f"/{table}/_progress/" in path:
+            raise OSError("power cut")
+        make_folder(spark, path)
+
+    with patch.object(storage, "make_folder", crashing), pytest.raises(Exception, match="power cut"):
+        yield
+
+
 def data_files(warehouse: Warehouse, table: str) -> set[Path]:
     """The files of a table. Spark names them afresh with every write."""
     return set(Path(warehouse.path(table)).rglob("part-*"))

@@ -1,11 +1,15 @@
 """The command line, on a landing folder as the source systems deliver it. The data is made up."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from salesmart.cli import CHECKS_FAILED, main
+from salesmart.incremental.tables import SalesOrders
 from salesmart.queries.catalog import all_queries
+from salesmart.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, bag, deliver
 
 
@@ -76,15 +80,17 @@ def test_merge_and_stream_take_later_deliveries(spark, run, folders, tmp_path):
     deliver(tmp_path, "2026-01-09/sales_details.csv", "O-1,P-1,1,20240105,,,75,3,25")
     deliver(tmp_path, "2026-01-10/sales_details.csv", "O-2,P-1,1,20240105,,,25,1,25")
 
-    def amounts(table: str):
-        return bag(spark.read.parquet(str(folders[1] / table)).select("sls_ord_num", "sls_sales"))
+    def amounts(lines: DataFrame) -> Counter:
+        return bag(lines.select("sls_ord_num", "sls_sales"))
 
-    run("merge", f"--landing={tmp_path}", "--drop-date=2026-01-10")
-    assert amounts("merged_sales") == {("O-1", 50): 1, ("O-2", 25): 1}
-    run("merge", f"--landing={tmp_path}")
+    warehouse = Warehouse(spark, str(folders[1]))
+    run("update", f"--landing={tmp_path}", "--drop-date=2026-01-10")
+    assert amounts(SalesOrders(warehouse).read()) == {("O-1", 50): 1, ("O-2", 25): 1}
+    run("merge", f"--landing={tmp_path}", "--drop-date=2026-01-09")
     run("stream", f"--landing={tmp_path}")
-    for table in ("merged_sales", "live_sales_lines"):
-        assert amounts(table) == {("O-1", 75): 1, ("O-2", 25): 1}
+    run("show", "merged_sales")
+    for lines in (SalesOrders(warehouse).read(), warehouse.read("live_sales_lines")):
+        assert amounts(lines) == {("O-1", 75): 1, ("O-2", 25): 1}
 
 
 def test_a_query_can_be_written_out(spark, small_sample, tmp_path):

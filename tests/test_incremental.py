@@ -1,17 +1,23 @@
-"""Merges must give the same table however deliveries are batched, ordered or repeated."""
+"""Merges must give the same table however deliveries are ordered, repeated or interrupted."""
 
 from collections import Counter
 from datetime import date
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.jobs.incremental import CustomerKeys, CustomerRevisions, ProductHistory, SalesOrders
-from salesmart.queries.inputs import deliveries_of
-from salesmart.sources.extracts import read_extract
+from salesmart.incremental.daily import delivered_rows, merge_days
+from salesmart.incremental.history import CustomerHistory
+from salesmart.incremental.keys import CustomerKeys
+from salesmart.incremental.restatements import RevenueRestatements
+from salesmart.incremental.tables import CustomerRevisions, ProductHistory, SalesOrders
+from salesmart.queries.inputs import deliveries_of, landing_of
+from salesmart.sources.extracts import read_extract, read_extracts
 from salesmart.sources.feeds import CUSTOMERS, PRODUCTS, SALES
+from salesmart.sources.landing import Landing
 from salesmart.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, bag, frame
+from tests.support import assert_matches_sql, bag, crash_on_commit, data_files, deliver, frame
 
 
 def of_day(deliveries: DataFrame, day: int) -> DataFrame:
@@ -29,7 +35,7 @@ def test_merging_revisions_again_changes_no_customer(spark, awkward, warehouse):
 
 
 def test_merging_versions_again_changes_nothing(spark, awkward, warehouse):
-    history = ProductHistory(warehouse, buckets=16)
+    history = ProductHistory(warehouse)
     history.load(read_extract(spark, awkward, PRODUCTS))
     for _ in range(2):
         history.merge(deliveries_of(spark, awkward, PRODUCTS))
@@ -41,9 +47,9 @@ def test_a_version_that_moves_reopens_the_product_it_leaves(spark, warehouse):
         full = [(number, key, "", 1, "R", date(year, 1, 1), None) for number, key, year in rows]
         return frame(spark, full, PRODUCTS.raw_schema)
 
-    history = ProductHistory(warehouse, buckets=32)
+    history = ProductHistory(warehouse)
     history.load(versions((1, "AA-BB-X", 2020), (2, "AA-BB-X", 2022), (3, "AA-BB-Y", 2023)))
-    history.merge(versions((2, "AA-BB-Y", 2022)))
+    history.merge(versions((2, "AA-BB-Y", 2022)).withColumn("drop_date", F.lit(date(2026, 1, 8))))
     assert bag(history.read().select("prd_id", "prd_key", "prd_end_dt")) == Counter(
         [(1, "X", None), (2, "Y", date(2022, 12, 31)), (3, "Y", None)]
     )
@@ -58,7 +64,7 @@ def test_sales_deliveries_can_come_in_any_order_and_again(spark, awkward, wareho
 
     assert_matches_sql(orders.read(), awkward, "sales_order_upsert")
     unnumbered = bag(deliveries.where("sls_ord_num = ''").select("sls_prd_key", "drop_date"))
-    set_aside = warehouse.read(SalesOrders.set_aside_table)
+    set_aside = orders.set_aside.read()
     assert unnumbered and bag(set_aside.select("sls_prd_key", "drop_date")) == unnumbered
 
 
@@ -70,3 +76,64 @@ def test_daily_loads_never_change_a_key(spark, small_sample, warehouse):
         keys.merge(of_day(deliveries, day))
         assert handed_out <= bag(keys.read())
     assert_matches_sql(keys.read(), small_sample, "stable_customer_keys")
+
+
+def test_a_day_of_sales_leaves_the_stored_files_alone(spark, small_sample, warehouse):
+    orders, day = SalesOrders(warehouse), of_day(deliveries_of(spark, small_sample, SALES), 9)
+    orders.load(read_extract(spark, small_sample, SALES))
+    before = data_files(warehouse, orders.name)
+    orders.merge(day)
+    after = data_files(warehouse, orders.name)
+    assert before < after
+    assert 0 < spark.read.parquet(*map(str, after - before)).count() <= day.count()
+
+
+@pytest.mark.parametrize(
+    ("kind", "name", "line", "column"),
+    [
+        (ProductHistory, "prd_info.csv", "1,AA-BB-X,Tent,{},R,2024-01-01,", "prd_cost"),
+        (CustomerRevisions, "cust_info.csv", "1,{},Ann,Lee,S,F,2024-01-01", "cst_key"),
+        (CustomerHistory, "cust_info.csv", "1,{},Ann,Lee,S,F,2024-01-01", "customer_number"),
+    ],
+)
+def test_a_replayed_day_undoes_no_correction(spark, warehouse, tmp_path, kind, name, line, column):
+    deliver(tmp_path / "landing", f"2026-01-08/{name}", line.format(30))
+    deliver(tmp_path / "landing", f"2026-01-09/{name}", line.format(20))
+    target, rows = kind(warehouse), delivered_rows(Landing(spark, f"{tmp_path}/landing"), kind.feed)
+    for day in (8, 9, 8):
+        target.merge(of_day(rows, day))
+    assert [int(row[column]) for row in target.read().collect()] == [20]
+
+
+def test_an_undated_delivery_is_refused(spark, empty, warehouse, tmp_path):
+    deliver(tmp_path / "landing", "by hand/sales_details.csv", "O-1,P,1,20240105,,,99,1,99")
+    landing, orders = Landing(spark, f"{tmp_path}/landing"), SalesOrders(warehouse)
+    with pytest.raises(ValueError, match="without a drop date"):
+        orders.merge(delivered_rows(landing, SALES))
+    with pytest.raises(ValueError, match="by hand/sales_details.csv"):
+        merge_days(landing, read_extracts(spark, empty), [orders])
+
+
+def test_a_late_file_of_a_day_keeps_what_was_set_aside(spark, empty, warehouse, tmp_path):
+    landing, orders = Landing(spark, f"{tmp_path}/landing"), SalesOrders(warehouse)
+    deliver(tmp_path / "landing", "2026-01-08/sales_details_1.csv", ",early")
+    merge_days(landing, read_extracts(spark, empty), [orders])
+    deliver(tmp_path / "landing", "2026-01-08/sales_details_2.csv", ",late")
+    orders.merge(delivered_rows(landing, SALES).where("sls_prd_key = 'late'"))
+    assert bag(orders.set_aside.read().select("sls_prd_key")) == {("early",): 1, ("late",): 1}
+
+    deliver(tmp_path / "landing", "2026-01-08/sales_details_3.csv", "O-1,latest")
+    merge_days(landing, read_extracts(spark, empty), [orders])
+    assert (orders.set_aside.read().count(), orders.read().count()) == (2, 1)
+
+
+def test_crashes_between_tables_book_nothing_twice(spark, awkward, warehouse):
+    landing, snapshot = landing_of(spark, awkward, SALES), read_extracts(spark, awkward)
+    restatements = RevenueRestatements(warehouse)
+    restatements.load(snapshot(SALES))
+    for table in (restatements.months, restatements.table):
+        with crash_on_commit(table.name):
+            merge_days(landing, snapshot, [restatements])
+    for _ in range(2):
+        merge_days(landing, snapshot, [restatements])
+    assert_matches_sql(restatements.read(), awkward, "sales_restatements")

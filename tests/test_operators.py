@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from salesmart.operators import checks, components, joins, ordering, rows, versions
+from salesmart.operators import checks, components, joins, ordering, versions
 from tests.support import bag, connected_groups, frame
 
 DAYS = [None, date(2020, 1, 1), date(2020, 3, 1), date(2021, 1, 1)]
@@ -62,11 +62,10 @@ def test_changes_supersede_unless_they_are_older(spark):
     stored = [("newer", 1), ("same", 2), ("older", 3), ("nulls", None), ("undated", 1), ("idle", 1)]
     changes = [("newer", 2), ("newer", 1), ("same", 2), ("older", 2), ("nulls", None)]
     changes += [("undated", None), ("new", 1), ("new", 1)]
-    staying, entering = versions.supersede(
-        frame(spark, stored, schema), frame(spark, changes, schema), "k", "v"
+    entering = versions.superseding(
+        frame(spark, stored, schema), frame(spark, changes, schema), "k", F.col("v")
     )
-    assert bag(staying) == Counter([("older", 3), ("undated", 1), ("idle", 1)])
-    replacing = [("newer", 2, False), ("same", 2, False), ("nulls", None, False)]
+    replacing = [("newer", 2, False), ("newer", 1, False), ("same", 2, False), ("nulls", None, False)]
     assert bag(entering) == Counter(replacing + [("new", 1, True)] * 2)
 
 
@@ -88,12 +87,11 @@ def test_value_as_of_carries_even_a_null_forward(spark):
 
 
 def test_salted_left_join_equals_a_plain_one(spark, monkeypatch):
-    monkeypatch.setattr(joins, "SMALL_SIDE_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
     left = frame(spark, drawn(40, [None, "hot", "cold", "lonely"], [1, 2]), "k string, l int")
     hot_rows = drawn(150, [None, "hot", "unwanted"], [None, 1, 2])
     right = frame(spark, [*hot_rows, ("cold", 1), ("cold", 2)], "k string, r int")
-    assert sorted(joins.hot_keys(right, "k")) == ["hot", "unwanted"]
+    assert sorted(row.k for row in joins.hot_keys(right, "k").collect()) == ["hot", "unwanted"]
     assert bag(joins.left_join(left, right, "k")) == bag(left.join(right, "k", "left"))
 
 
@@ -105,11 +103,14 @@ def test_a_null_parent_hides_no_orphan(spark):
     assert bag(flagged) == {(1, False): 1, (2, True): 2, (None, True): 1}
 
 
-def test_repeat_rows_across_chunks(spark):
-    table = frame(spark, [("a", 1), ("b", 25_001)], "k string, n long")
-    copies = rows.repeat_rows(table, F.col("n"), "i")
-    summary = copies.groupBy("k").agg(F.count("*"), F.count_distinct("i"), F.max("i"))
-    assert bag(summary) == Counter([("a", 1, 1, 1), ("b", 25_001, 25_001, 25_001)])
+def test_any_number_of_keys_can_be_hot(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
+    assert joins.hot_keys(spark.range(3000).selectExpr("id % 1000 AS k"), "k").count() == 1000
+
+
+def test_a_tiebreak_decides_between_the_latest_rows(spark):
+    table = frame(spark, [("a", 1, 9), ("a", 2, None), ("a", 2, 5)], "k string, v int, t int")
+    assert versions.keep_latest(table, "k", "v", tiebreak=["t"]).collect() == [("a", 2, 5)]
 
 
 def test_a_row_is_reported_once_per_broken_rule(spark):

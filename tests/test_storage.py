@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from salesmart.runtime.concurrency import run_together
 from salesmart.runtime.scratch import (
@@ -18,7 +17,8 @@ from salesmart.runtime.scratch import (
     scratch_path,
     temporary_scratch,
 )
-from salesmart.sources.keyed_table import MIN_BUCKETS, KeyedTable
+from salesmart.sources import keyed_table
+from salesmart.sources.keyed_table import KeyedTable
 from salesmart.sources.warehouse import Warehouse
 from tests.support import bag, data_files, frame
 
@@ -39,7 +39,7 @@ def session_on(master: str, settings: dict) -> SimpleNamespace:
 
 @pytest.fixture
 def keyed(spark, warehouse) -> KeyedTable:
-    table = KeyedTable(warehouse, "keyed", StructType.fromDDL(SCHEMA), "id", buckets=8)
+    table = KeyedTable(warehouse, "keyed", SCHEMA, "id")
     table.replace(frame(spark, [(number, "old") for number in range(100)], SCHEMA))
     return table
 
@@ -101,29 +101,32 @@ def test_a_database_view_serves_other_sessions(spark, tmp_path):
         assert spark.newSession().sql("SELECT label FROM mart.t").first() == (label,)
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, warehouse, keyed):
+def test_a_merge_writes_only_its_changes(spark, warehouse, keyed):
     before = data_files(warehouse, "keyed")
-    changes = frame(spark, [(5, "new")], "id int, label string")
-    reopened = KeyedTable(Warehouse(spark, warehouse.root), "keyed", keyed.schema, "id", buckets=3)
-    reopened.merge(changes, lambda stored: stored.where("id <> 5").unionByName(changes))
+    reopened = KeyedTable(Warehouse(spark, warehouse.root), "keyed", SCHEMA, "id")
+    reopened.upsert(frame(spark, [(5, "new")], "id int, label string"))
 
-    assert len(before) == 8
-    assert len(before & data_files(warehouse, "keyed")) == 7
+    added = data_files(warehouse, "keyed") - before
+    assert before < data_files(warehouse, "keyed")
+    assert spark.read.parquet(*map(str, added)).count() == 1
     assert bag(keyed.read()) == Counter((n, "new" if n == 5 else "old") for n in range(100))
 
 
-def test_a_small_table_gets_few_buckets_however_it_was_computed(spark, warehouse):
-    ids = spark.range(2000)
-    joined = ids.join(ids, "id").join(ids, "id").withColumn("label", F.lit("joined"))
-    unsized = spark.createDataFrame([(number, "unsized") for number in range(200)], SCHEMA)
-    for rows in (joined, unsized):
-        KeyedTable(warehouse, "small", StructType.fromDDL(SCHEMA), "id").replace(rows)
-        assert len(data_files(warehouse, "small")) == MIN_BUCKETS
+def test_compaction_keeps_the_rows_and_the_applied_loads(spark, keyed, monkeypatch):
+    monkeypatch.setattr(keyed_table, "CHANGES_BEFORE_COMPACTION", 2)
+    first = frame(spark, [(None, "first"), (1, "first"), (2, "first")], SCHEMA)
+    keyed.upsert(first, "2026/01/08~a")
+    keyed.upsert(frame(spark, [(None, "second")] * 2, SCHEMA), cleared=spark.range(2, 100))
+    keyed.upsert(first, "2026/01/08~a")
+
+    assert bag(keyed.read()) == {(None, "second"): 2, (0, "old"): 1, (1, "first"): 1}
+    assert len(keyed.obsolete_folders()) == 3
+    assert all("/base-" in path for path in keyed.read().inputFiles())
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(keyed):
     before = bag(keyed.read())
     label = F.when(F.col("id") == 50, F.raise_error("disk full")).otherwise("new")
     with pytest.raises(PySparkException, match="disk full"):
-        keyed.merge(keyed.read(), lambda stored: stored.withColumn("label", label))
+        keyed.upsert(keyed.read().withColumn("label", label))
     assert bag(keyed.read()) == before

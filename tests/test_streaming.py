@@ -9,17 +9,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.queries.inputs import star_of
-from salesmart.sources.extracts import stream_extract
+from salesmart.sources.extracts import read_extract, stream_extract
 from salesmart.sources.feeds import CUSTOMERS, SALES, Feed
 from salesmart.sources.landing import Landing
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming import sales
 from salesmart.streaming.control import drain, run_first_batch, state_partitions
 from salesmart.streaming.customers import CustomerSegments, LatestCustomers
-from tests.support import assert_matches_sql, bag, deliver
+from tests.support import assert_matches_sql, bag, crash_on_commit, deliver
 
 Job = Callable[[DataFrame], DataStreamWriter]
 
@@ -87,6 +88,16 @@ def test_customer_segments(awkward, warehouse, run_with_mishaps):
     assert_matches_sql(segments.read(), awkward, "stream_customer_segments")
 
 
+def test_a_crash_during_a_commit_loses_no_customer(spark, awkward, warehouse):
+    segments, lines = CustomerSegments(warehouse), read_extract(spark, awkward, SALES)
+    is_early = F.hash("*") % 2 == 0
+    segments.apply(lines.where(is_early), 0)
+    with crash_on_commit(segments.table.name):
+        segments.apply(lines.where(~is_early), 1)
+    segments.apply(lines.where(~is_early), 1)
+    assert_matches_sql(segments.read(), awkward, "stream_customer_segments")
+
+
 def test_each_landed_file_is_ingested_once(spark, warehouse, tmp_path):
     folder = tmp_path / "landing"
     landing = Landing(spark, str(folder))
