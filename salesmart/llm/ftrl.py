@@ -47,12 +47,14 @@ class Ftrl:
     epochs: int = 3
     batch_size: int = 16
 
-    def fit(self, examples: SparseRows, labels: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-        """Learn weights of ``shape`` (classes, features) from rows and their class numbers."""
+    def fit(
+        self, examples: SparseRows, labels: np.ndarray, rows: np.ndarray, shape: tuple[int, int]
+    ) -> np.ndarray:
+        """Learn weights of ``shape`` (classes, features) from some ``rows`` of the examples."""
         leader, squares = np.zeros(shape), np.zeros(shape)
         shuffler = np.random.default_rng(0)
         for _ in range(self.epochs):
-            order = shuffler.permutation(len(labels))
+            order = shuffler.permutation(rows)
             for start in range(0, len(order), self.batch_size):
                 chosen = order[start : start + self.batch_size]
                 batch = examples.take(chosen)

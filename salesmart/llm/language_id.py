@@ -92,7 +92,7 @@ def train_language_model(
     by_language = np.argsort(labels, kind="stable")
     is_held = arrays.ranges(np.ones_like(sizes), sizes) % _CALIBRATION_EVERY == 0
     fitting, held = by_language[~is_held], by_language[is_held]
-    weights = optimiser.fit(examples.take(fitting), labels[fitting], (len(languages), len(idf)))
+    weights = optimiser.fit(examples, labels, fitting, (len(languages), len(idf)))
     temperature = fit_temperature(examples.take(held).logits(weights), labels[held])
     return LanguageModel(languages.tolist(), ngrams, idf, weights.astype(np.float32), temperature)
 
@@ -161,8 +161,8 @@ def _sample(
     schema = "language string, draw double, columns array<int>, values array<float>"
     featured = materialize(drawn.mapInArrow(featurise, schema), "language_examples")
     chosen = featured.select("draw", "language").orderBy("draw", "language").limit(size)
-    table = featured.join(F.broadcast(chosen), chosen.columns, "semi").toArrow()
-    table = table.sort_by([("draw", "ascending"), ("language", "ascending")])
+    sample = featured.join(F.broadcast(chosen), chosen.columns, "semi")
+    table = sample.orderBy(chosen.columns).toArrow()
     offsets = arrays.offsets_of(pc.list_value_length(table["columns"]).to_numpy())
     columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
     return SparseRows(offsets, columns, values), table["language"].to_numpy()

@@ -31,7 +31,7 @@ def test_the_elastic_net_zeroes_the_features_that_tell_nothing():
     chance = np.random.default_rng(0)
     labels, noise = chance.integers(3, size=600), chance.integers(3, 300, size=600)
     rows = SparseRows(np.arange(0, 1201, 2), np.stack([labels, noise], 1).ravel(), np.ones(1200))
-    weights = Ftrl(l1=2.0).fit(rows, labels, (3, 300))
+    weights = Ftrl(l1=2.0).fit(rows, labels, np.arange(600), (3, 300))
     assert (rows.logits(weights).argmax(axis=1) == labels).all()
     assert not weights[:, 3:].any()
 
