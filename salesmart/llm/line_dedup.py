@@ -1,13 +1,12 @@
 """Removing lines that repeat across a corpus, exactly or with small changes.
 
 Each distinct line gets a MinHash signature of its character shingles. Lines that agree in a band of
-it, and in enough of its other values, are candidates. They are linked if the exact Jaccard
-similarity of their shingles is high enough. Of every connected group of lines, one occurrence stays.
+it are candidates, and are linked if the exact Jaccard similarity of their shingles is high enough.
+Of every connected group of lines, one occurrence stays.
 
 Only Spark's built-in functions are used. Lines and shingles are identified by 64-bit hashes.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +21,7 @@ from salesmart.runtime.scratch import materialize, materialize_outcome
 _BLANKS = " \t\x0b\x0c\r"
 _ENCODING, _CHARACTER_BYTES = "UTF-16LE", 2
 _SHINGLES_PER_ROW = 32
-_SCREENING_LOSS = 1e-4
+_PARITY_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -41,21 +40,6 @@ class LineSimilarity:
         """Give the chance that two lines become candidates: by default 0.995 at the threshold."""
         return 1 - (1 - similarity**self.rows_per_band) ** self.bands
 
-    @property
-    def bits_per_row(self) -> int:
-        """The bits that a band's 64-bit key keeps of each MinHash value."""
-        return min(64 // self.rows_per_band, 32)
-
-    @property
-    def least_agreement(self) -> int:
-        """The MinHash values that all but one in 10,000 pairs at the threshold have in common."""
-        values, below = self.bands * self.rows_per_band, 0.0
-        for agreeing in range(values + 1):
-            chance = self.threshold**agreeing * (1 - self.threshold) ** (values - agreeing)
-            if (below := below + math.comb(values, agreeing) * chance) > _SCREENING_LOSS:
-                break
-        return agreeing
-
 
 def remove_duplicate_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Keep only the first of each group of equal or similar lines, and rewrite ``text``.
@@ -110,6 +94,7 @@ def _similar_lines(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
     involved = broadcast_if_small(members.select("line_id"))
     wording = lines.join(involved, "line_id", "semi").select("line_id", "line")
     wording = materialize(wording.distinct(), "line_wording")
+    members = materialize(lookup(members, _parities(wording, alike), "line_id"), "line_parities")
 
     is_hub = F.col("line_id") == F.col("hub")
     spokes = _candidates(members.where(~is_hub), members.where(is_hub), alike)
@@ -122,7 +107,7 @@ def _similar_lines(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
 
 
 def _band_keys(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
-    """Give each distinct line the ``keys`` of its bands, which hold its MinHash values side by side.
+    """Give each distinct line the ``keys`` of its MinHash bands.
 
     Each value is the least shingle hash under an XOR mask. The masks are spread evenly, since two
     close ones would tend to pick the same shingle. A row carries many shingles, so that the
@@ -133,16 +118,13 @@ def _band_keys(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
         f"hash_{place}": F.expr(f"hash(substring(code, least(start + {place * step}, last), {width}))")
         for place in range(_SHINGLES_PER_ROW)
     }
-    rows, bits = alike.rows_per_band, alike.bits_per_row
+    rows, bands = range(alike.rows_per_band), range(alike.bands)
 
-    def minimum(band: int, row: int) -> str:
-        mask = (row * alike.bands + band) * 2**32 // (rows * alike.bands + 1) - 2**31
-        least = f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))"
-        return f"shiftleft({least} & {2**bits - 1}L, {row * bits})"
+    def minimum(band: int, row: int) -> Column:
+        mask = (row * len(bands) + band) * 2**32 // (len(rows) * len(bands) + 1) - 2**31
+        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))")
 
-    keys = [
-        F.expr(" | ".join(minimum(band, row) for row in range(rows))) for band in range(alike.bands)
-    ]
+    keys = [F.xxhash64(*(minimum(band, row) for row in rows)) for band in bands]
     starts = F.sequence(F.lit(1), "last", F.lit(step * _SHINGLES_PER_ROW))
     return (
         lines.select("line_id", "line")
@@ -162,7 +144,7 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     The hub is the line with the most bucket mates overall, which is likely the one that the others
     are variants of.
     """
-    bands = signed.withColumn("key", F.explode("keys"))
+    bands = signed.select("line_id", F.explode("keys").alias("key"))
     shared = bands.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     shared = broadcast_if_small(materialize(shared, "line_buckets"))
     mates = F.sum("size").over(Window.partitionBy("line_id"))
@@ -171,17 +153,35 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     return materialize(lookup(members.drop("mates"), hubs, "key"), "line_members")
 
 
+def _parities(wording: DataFrame, alike: LineSimilarity) -> DataFrame:
+    """Give each line its number of distinct ``shingles`` and a bitmap in which each flips a bit."""
+    words = [
+        F.expr(f"bit_xor(if(word = {number}, shiftleft(1L, int(shingle & 63)), 0L))")
+        for number in range(_PARITY_WORDS)
+    ]
+    return (
+        wording.select("line_id", _code("line").alias("code"))
+        .select("line_id", F.explode_outer(_shingles(F.col("code"), alike)).alias("shingle"))
+        .withColumn("word", F.pmod(F.shiftright("shingle", 6), F.lit(_PARITY_WORDS)))
+        .groupBy("line_id")
+        .agg(F.count("*").alias("shingles"), F.array(*words).alias("parity"))
+    )
+
+
 def _candidates(members: DataFrame, partners: DataFrame, alike: LineSimilarity) -> DataFrame:
-    """Pair lines with the partners in their bucket, if their signatures agree enough as a whole."""
-    bits = alike.bits_per_row
-    agreement = " + ".join(
-        f"int(shiftright(get(keys, {band}) ^ get(other_keys, {band}), {row * bits}) "
-        f"& {2**bits - 1}L = 0)"
-        for band in range(alike.bands)
-        for row in range(alike.rows_per_band)
+    """Pair lines with the partners in their bucket, unless their bitmaps prove them too unlike.
+
+    Every bit in which two bitmaps differ takes a shingle that only one of the lines has. So this
+    test loses no link, and spares the near misses within a large family their verification.
+    """
+    partners = partners.select("key", "line_id", "shingles", "parity")
+    partners = partners.toDF("other_key", "other", "other_shingles", "other_parity")
+    flipped = F.zip_with("parity", "other_parity", lambda one, other: F.bit_count(one.bitwiseXOR(other)))
+    unshared = F.aggregate(flipped, F.lit(0), lambda total, bits: total + bits)
+    both = F.col("shingles") + F.col("other_shingles")
+    is_close = (F.col("line_id") != F.col("other")) & (
+        (both - unshared) / (both + unshared) >= alike.threshold
     )
-    partners = partners.select("key", "line_id", "keys").toDF("other_key", "other", "other_keys")
-    is_close = F.expr(f"line_id != other AND {agreement} >= {alike.least_agreement}")
     pairs = members.join(partners, (F.col("key") == F.col("other_key")) & is_close)
     ordered = F.greatest("line_id", "other").alias("high"), F.least("line_id", "other").alias("low")
     return pairs.select(*ordered).distinct()
