@@ -49,7 +49,7 @@ def least_similarity(chunk: int, min_containment: float) -> float:
 
 
 def choose_banding(similarity: float, recall: float) -> Banding:
-    """Choose the most selective affordable bands that find ``similarity`` with chance ``recall``."""
+    """Choose the most selective affordable bands that reach ``recall`` at a similarity."""
     for rows in range(_MOST_ROWS, 0, -1):
         bands = math.ceil(math.log1p(-recall) / math.log1p(-(similarity**rows)))
         if bands <= _MOST_BANDS:
@@ -70,14 +70,14 @@ def scan_licenses(
     two-word shingles, whatever the case and punctuation. It is retrieved with probability
     ``recall`` or more if one of its chunks is that well preserved.
 
-    Adds ``has_license``; ``licenses``, in alphabetical order and each once; and ``containment``, the
-    best share found, or 0. Null and empty texts have no license. A wording of one word has no
+    Adds ``has_license``; ``licenses``, in alphabetical order and each once; and ``containment``,
+    the best share found, or 0. Null and empty texts have no license. A wording of one word has no
     shingle and is never found.
     """
     spark = docs.sparkSession
 
     def findings() -> DataFrame:
-        records = [{"license": name, "text": text} for name in templates for text in templates[name]]
+        records = [{"license": key, "text": text} for key in templates for text in templates[key]]
         chunks = _chunks(literal_rows(spark, records, "license string, text string"))
         bandings = {
             size: choose_banding(least_similarity(size, min_containment), recall)
@@ -120,6 +120,7 @@ def _with_shingles(rows: DataFrame) -> DataFrame:
 def _chunks(templates: DataFrame) -> DataFrame:
     """Cut templates into runs of ``CHUNK`` shingles; the last overlaps the one before it."""
     last_start = F.greatest(F.size("shingles") - CHUNK + 1, F.lit(1))
+    chunk = F.slice("hashes", F.least("start", last_start), CHUNK)
     return (
         _with_shingles(templates)
         .withColumn("start", F.explode(positions(F.size("shingles"), CHUNK)))
@@ -127,7 +128,7 @@ def _chunks(templates: DataFrame) -> DataFrame:
             "license",
             F.array_distinct("shingles").alias("template"),
             F.size("shingles").alias("reach"),
-            F.array_distinct(F.slice("hashes", F.least("start", last_start), CHUNK)).alias("hashes"),
+            F.array_distinct(chunk).alias("hashes"),
             F.lit(1).alias("start"),
         )
         .withColumn("size", F.size("hashes"))

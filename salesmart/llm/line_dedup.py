@@ -48,8 +48,8 @@ def remove_duplicate_lines(docs: DataFrame, alike: LineSimilarity = LineSimilari
     the smallest ``doc_id`` (null last) and then line number, so repeats within a document go too.
     Blank lines always stay.
 
-    Adds ``n_lines`` and ``n_lines_removed``. Every document stays: a null text remains null, with no
-    lines, and a text that loses all its lines becomes empty.
+    Adds ``n_lines`` and ``n_lines_removed``. Every document stays: a null text remains null, with
+    no lines, and a text that loses all its lines becomes empty.
     """
     spark = docs.sparkSession
 
@@ -115,7 +115,9 @@ def _band_keys(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
     """
     width, step = alike.shingle * _CHARACTER_BYTES, _CHARACTER_BYTES
     hashes = {
-        f"hash_{place}": F.expr(f"hash(substring(code, least(start + {place * step}, last), {width}))")
+        f"hash_{place}": F.expr(
+            f"hash(substring(code, least(start + {place * step}, last), {width}))"
+        )
         for place in range(_SHINGLES_PER_ROW)
     }
     rows, bands = range(alike.rows_per_band), range(alike.bands)
@@ -176,8 +178,8 @@ def _candidates(members: DataFrame, partners: DataFrame, alike: LineSimilarity)
     """
     partners = partners.select("key", "line_id", "shingles", "parity")
     partners = partners.toDF("other_key", "other", "other_shingles", "other_parity")
-    flipped = F.zip_with("parity", "other_parity", lambda one, other: F.bit_count(one.bitwiseXOR(other)))
-    unshared = F.aggregate(flipped, F.lit(0), lambda total, bits: total + bits)
+    flipped = F.zip_with("parity", "other_parity", lambda one, other: one.bitwiseXOR(other))
+    unshared = F.aggregate(flipped, F.lit(0), lambda total, bits: total + F.bit_count(bits))
     both = F.col("shingles") + F.col("other_shingles")
     is_close = (F.col("line_id") != F.col("other")) & (
         (both - unshared) / (both + unshared) >= alike.threshold
@@ -219,7 +221,8 @@ def _last_start(code: Column, alike: LineSimilarity) -> Column:
 def _shingles(code: Column, alike: LineSimilarity) -> Column:
     starts = F.sequence(F.lit(1), _last_start(code, alike), F.lit(_CHARACTER_BYTES))
     width = alike.shingle * _CHARACTER_BYTES
-    return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.substring(code, at, width))))
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.substring(code, start, width)))
+    return F.array_distinct(hashes)
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:

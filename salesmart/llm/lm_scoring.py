@@ -310,7 +310,10 @@ def _base_scores(corpus: DataFrame, model: NgramModel, broadcast_tokens: int) ->
     rest = (
         lookup(rare, model.vocabulary, "token", how="inner")
         .groupBy(*IDENTITY)
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+        .agg(
+            F.count("*").alias("rare_known"),
+            F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"),
+        )
     )
     logs = F.col("logs") + F.zeroifnull("rare_logs")
     return lookup(started, rest, *IDENTITY, match_nulls=True).select(

@@ -52,11 +52,11 @@ def _rank_by_length(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0, in lanes, so that no length fills one task."""
     lanes = task_count(pieces, _STORED_BYTES_PER_LANE)
     dealt = pieces.withColumn("lane", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lanes)))
-    earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     starts = dealt.groupBy("length", "lane").count()
-    starts = starts.select("length", "lane", earlier_lanes.alias("start"))
-    within_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "piece"))
-    numbered = dealt.withColumn("number", within_lane).join(starts, ["length", "lane"])
+    starts = starts.select("length", "lane", (so_far - F.col("count")).alias("start"))
+    lane = Window.partitionBy("length", "lane").orderBy("doc_id", "piece")
+    numbered = dealt.withColumn("number", F.row_number().over(lane)).join(starts, ["length", "lane"])
     return numbered.withColumn("rank", F.col("start") + F.col("number") - 1)
 
 

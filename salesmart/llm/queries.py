@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove runs of 13 words that an earlier document has; give counts and a digest of the rest."""
+    """Remove runs of 13 words that an earlier document has; give counts and the rest's digest."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=13)
     digest = F.sha2("kept_text", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
@@ -37,7 +37,8 @@ def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resample the corpus towards its clean labelled documents, keeping as large a share."""
     docs = read_table(spark, data_dir, "documents")
     target, share = labelled_target(docs, read_table(spark, data_dir, "labels"))
-    return resample_towards(docs, target, share).select("doc_id", "kept", "log_weight", "sample_rank")
+    sampled = resample_towards(docs, target, share)
+    return sampled.select("doc_id", "kept", "log_weight", "sample_rank")
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +66,9 @@ def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=7))
     model = train_ngram_model(docs.where(~F.col("held_out")))
     train_tokens = F.lit(model.smoothing.tokens).cast("long").alias("train_tokens")
+    counts = ("n_tokens", "n_known", train_tokens)
     return score_documents(docs, model).select(
-        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+        "doc_id", "held_out", *counts, "base_score", "score", "perplexity"
     )
 
 

@@ -46,7 +46,8 @@ triples AS (
 ),
 repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS covered
-    FROM (FROM triples QUALIFY count(triple) OVER (PARTITION BY doc_id, triple) > 1), range(3) s (step)
+    FROM (FROM triples QUALIFY count(triple) OVER (PARTITION BY doc_id, triple) > 1)
+    CROSS JOIN range(3) AS steps (step)
     GROUP BY doc_id
 )
 SELECT

@@ -24,7 +24,11 @@ def texts(docs: DataFrame, *also: Column) -> DataFrame:
 
 
 def annotate(
-    docs: DataFrame, notes: DataFrame, also_by: Mapping[str, str] | None = None, /, **results: Column
+    docs: DataFrame,
+    notes: DataFrame,
+    also_by: Mapping[str, str] | None = None,
+    /,
+    **results: Column,
 ) -> DataFrame:
     """Set result columns on every document from ``notes``, which has one row per identity at most.
 

@@ -35,8 +35,8 @@ def search_shards(
     ``shards`` is a stored table of ``shard`` and a binary ``index``. ``search`` takes an index and
     some of its probes, and returns the columns of ``schema``.
 
-    The busiest shards are broadcast, up to ``broadcast_bytes`` in all, and their probes are searched
-    where they lie. The probes of any further shard are dealt into lanes of about
+    The busiest shards are broadcast, up to ``broadcast_bytes`` in all, and their probes are
+    searched where they lie. The probes of any further shard are dealt into lanes of about
     ``probes_per_task``, and a shuffle brings a copy of the shard to each lane. Both ways run the
     same search, so the limit never changes the result.
     """
@@ -47,9 +47,8 @@ def search_shards(
     fitting = np.cumsum([row.bytes for row in busiest[:_MOST_BROADCAST_SHARDS]]) <= broadcast_bytes
     chosen = [row.shard for row in busiest[: fitting.sum()]]
     is_chosen = F.col("shard").isin(chosen)
-    shared = probes.sparkSession.sparkContext.broadcast(
-        {shard: bytes(index) for shard, index in shards.where(is_chosen)["shard", "index"].collect()}
-    )
+    indexes = shards.where(is_chosen).select("shard", "index").collect()
+    shared = probes.sparkSession.sparkContext.broadcast({row[0]: bytes(row[1]) for row in indexes})
 
     def search_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _gather(batches, probes_per_task):
@@ -70,7 +69,7 @@ def search_shards(
     needed = F.ceil(F.col("count") / probes_per_task).alias("lanes")
     lanes = broadcast_if_small(demand.where(~is_chosen).select("shard", needed))
     copies = lookup(shards, lanes, "shard", how="inner").select(
-        "shard", (F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))).alias("lane"), "index"
+        "shard", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"), "index"
     )
     dealt = lookup(probes, lanes, "shard", how="inner").select(
         *probes.columns, F.pmod(F.xxhash64(*probes.columns), "lanes").alias("lane")

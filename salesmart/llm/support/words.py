@@ -82,7 +82,8 @@ class Words:
         starts, lengths = bounds[:-1], np.diff(bounds)
 
         def eight(words: np.ndarray | slice, skipped: int) -> np.ndarray:
-            return eights[starts[words] + skipped] & _LOW_BYTES[np.minimum(lengths[words] - skipped, 8)]
+            own_bytes = _LOW_BYTES[np.minimum(lengths[words] - skipped, 8)]
+            return eights[starts[words] + skipped] & own_bytes
 
         hashes = mix(mix(eight(slice(None), 0)) + lengths.view(np.uint64))
         longer = np.flatnonzero(lengths > 8)

@@ -125,7 +125,7 @@ def _spaced_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[1:-1] = _ENDS_VISIBLE[content[:-1]] & (content[1:] == ord(" "))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, content)))
     return words, np.searchsorted(cuts, bounds)
 
 

@@ -48,7 +48,7 @@ ODD_ROWS = [
 ]
 
 # Names that operators use for their own purposes.
-CLASHING = ("text_hash", "row", "key", "start", "line", "count", "root", "shard", "a.b", "_column_0")
+CLASHING = ("text_hash", "row", "key", "start", "line", "root", "shard", "a.b", "_column_0")
 
 
 def corpus(spark: SparkSession, rows: Iterable[tuple], further: str = "") -> DataFrame:

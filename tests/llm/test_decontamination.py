@@ -8,17 +8,18 @@ from tests.support import frame
 
 QUESTION = "{} walks {} {} to see {} and then {} walks {} {} more to get home. How far is that?"
 ORIGINAL = QUESTION.format("Ann", 3, "km", "Bob", "Ann", 4, "km")
+VARIANT = QUESTION.format("Émile", "1,200.5", "miles", "Li", "Émile", "ten", "miles")
 SHORT = "name the largest moon of jupiter"
 LONG = prose("item", 40)
-ITEMS = [(1, ORIGINAL), (2, SHORT), (2, SHORT), (3, LONG), (4, "yes"), (5, None), (6, "1 2 3 4 5 6")]
-ITEMS += [(None, prose("nameless", 15))]
+ITEMS = [(1, ORIGINAL), (2, SHORT), (2, SHORT), (3, LONG), (4, "yes"), (5, None)]
+ITEMS += [(6, "1 2 3 4 5 6"), (None, prose("nameless", 15))]
 
 # Each text with the items that it holds and whether they come with other values.
 CASES = {
     "verbatim": (f"Quiz: {ORIGINAL} Answer below.", [1], False),
     "upper case": (ORIGINAL.upper().replace(" ", "!!\n"), [1], False),
     "lower case": (ORIGINAL.lower(), [1], False),
-    "new values": (QUESTION.format("Émile", "1,200.5", "miles", "Li", "Émile", "ten", "miles"), [1], True),
+    "new values": (VARIANT, [1], True),
     "a name splits": (QUESTION.format("Eve", 5, "km", "Max", "Tom", 6, "km"), [], False),
     "names merge": (QUESTION.format("Eve", 5, "km", "Eve", "Eve", 6, "km"), [], False),
     "a unit splits": (QUESTION.format("Eve", 5, "km", "Max", "Eve", 6, "hours"), [], False),
@@ -49,7 +50,8 @@ def test_an_item_without_an_id_still_counts(flagged):
 
 
 def test_odd_rows_are_clean(flagged):
-    assert {(row.contaminated, row.matched_tokens) for row in flagged[-len(ODD_ROWS) :]} == {(False, 0)}
+    for row in flagged[-len(ODD_ROWS) :]:
+        assert (row.contaminated, row.matched_tokens) == (False, 0)
 
 
 def test_an_empty_benchmark_flags_nothing(spark):

@@ -11,7 +11,11 @@ from salesmart.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
 from salesmart.llm.language_id import CharacterNgrams, identify_language, train_language_model
 from tests.llm.corpora import ODD_ROWS, corpus, results, windows
 
-SYLLABLES = {"ka": ["ka", "ki", "tu", "mo"], "ol": ["ol", "om", "ut", "ak"], "жу": ["жу", "ри", "на"]}
+SYLLABLES = {
+    "ka": ["ka", "ki", "tu", "mo"],
+    "ol": ["ol", "om", "ut", "ak"],
+    "жу": ["жу", "ри", "на"],
+}
 
 
 def spoken(language: str, seed: int, words: int) -> str:

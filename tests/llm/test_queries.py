@@ -125,14 +125,16 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         (5, "12345"),
         *ODD_ROWS[:-1],
     ]
-    docs = corpus(spark, [(*row, "xx", None, -1) for row in rows], ", lang string, n_chars long, score int")
+    further = ", lang string, n_chars long, score int"
+    docs = corpus(spark, [(*row, "xx", None, -1) for row in rows], further)
     survivors = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, str(tmp_path)), name)
         assert kept.dtypes == docs.dtypes
-        docs, survivors[name] = kept, dict(kept.where("doc_id BETWEEN 1 AND 5")["doc_id", "text"].collect())
+        survivors[name] = dict(kept.where("doc_id BETWEEN 1 AND 5")["doc_id", "text"].collect())
+        docs = kept
 
-    assert [sorted(ids) for ids in survivors.values()] == [[1, 2, 3, 4], [1, 2, 3, 4], [1, 3, 4], [1, 3]]
+    assert [*map(sorted, survivors.values())] == [[1, 2, 3, 4], [1, 2, 3, 4], [1, 3, 4], [1, 3]]
     assert survivors["line_dedup"][3] == prose(3, 30)
     assert docs.where((F.col("n_chars") == F.length("text")) & (F.col("score") == -1)).count() == 9
     pieces = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).collect()
