@@ -176,7 +176,8 @@ def _show(options: Namespace) -> None:
     restatements = RevenueRestatements(warehouse)
     keyed += [restatements.months, restatements.log, daily.load_log(warehouse)]
     merged = {each.table.name: each for each in targets} | {each.name: each for each in keyed}
-    table = merged[options.table].read() if options.table in merged else warehouse.read(options.table)
+    name = options.table
+    table = merged[name].read() if name in merged else warehouse.read(name)
     _print(reporting.in_reading_order(options.table, table), options.rows)
 
 

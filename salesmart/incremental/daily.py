@@ -111,7 +111,9 @@ def merged_tables(warehouse: Warehouse, as_of: date) -> dict[Feed, IncrementalTa
     """Open the merged silver table of each feed."""
     rules = cleansing_rules(as_of)
     crm = [kind(warehouse) for kind in (CustomerRevisions, ProductHistory, SalesOrders)]
-    erp = [ErpRecords(warehouse, feed, rules[feed]) for feed in (DEMOGRAPHICS, LOCATIONS, CATEGORIES)]
+    erp = [
+        ErpRecords(warehouse, feed, rules[feed]) for feed in (DEMOGRAPHICS, LOCATIONS, CATEGORIES)
+    ]
     return {target.feed: target for target in crm + erp}
 
 

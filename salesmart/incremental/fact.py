@@ -26,7 +26,10 @@ class IncrementalFact(SalesOrders):
 
     name = "incremental_fact_sales"
     schema = extended(
-        SalesOrders.schema, product_key=LongType(), customer_key=LongType(), keyed_late=BooleanType()
+        SalesOrders.schema,
+        product_key=LongType(),
+        customer_key=LongType(),
+        keyed_late=BooleanType(),
     )
 
     def __init__(self, warehouse: Warehouse) -> None:

@@ -168,7 +168,8 @@ class ErpRecords(ReplacedRecords):
         self, warehouse: Warehouse, feed: Feed, clean: Callable[[DataFrame], DataFrame]
     ) -> None:
         schema = extended(feed.clean_schema, drop_date=DateType())
-        super().__init__(KeyedTable(warehouse, f"merged_{feed.name}", schema, feed.key), feed, clean)
+        table = KeyedTable(warehouse, f"merged_{feed.name}", schema, feed.key)
+        super().__init__(table, feed, clean)
 
 
 class SalesOrders(ReplacedRecords):

@@ -23,7 +23,7 @@ def links_by_value(rows: DataFrame, node: str, *shared: str) -> DataFrame:
 
 
 def label_components(nodes: DataFrame, node: str, edges: DataFrame, label: str) -> DataFrame:
-    """Add to each of the distinct ``nodes`` the smallest node that it is connected to, or itself."""
+    """Add to each of the distinct ``nodes`` the smallest node connected to it, or itself."""
     roots = component_roots(edges, node, label)
     return nodes.join(roots, node, "left").withColumn(label, F.coalesce(label, node))
 

@@ -92,7 +92,8 @@ def _persons(customers: DataFrame) -> DataFrame:
     matches = links_by_value(suspects, "customer_id", "birth_date", "signature", "country")
     best = F.max(F.struct(~_has_evidence(INSUFFICIENT), _has_evidence(COMPLETE), "shown"))
     accounts = people.groupBy("customer_id").agg(best.shown.alias("shown"))
-    return label_components(accounts, "customer_id", matches.union(_completions(people)), "person_id")
+    links = matches.union(_completions(people))
+    return label_components(accounts, "customer_id", links, "person_id")
 
 
 def _comparable(customers: DataFrame) -> DataFrame:
@@ -104,7 +105,8 @@ def _comparable(customers: DataFrame) -> DataFrame:
         "birth_date": F.when(born >= EARLIEST_BIRTH, born),
         "country": F.when(~country.isin("", UNKNOWN), F.xxhash64(fold_spelling(country))),
     }
-    lacking = F.array_compact(F.array(*(F.when(F.isnull(name), f"no_{name}") for name in _PERSONAL)))
+    gaps = [F.when(F.isnull(name), f"no_{name}") for name in _PERSONAL]
+    lacking = F.array_compact(F.array(*gaps))
     evidence = (
         F.when(F.size(lacking) == 0, COMPLETE)
         .when((F.size(lacking) == 1) & F.isnotnull("country"), lacking[0])

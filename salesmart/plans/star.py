@@ -4,7 +4,7 @@ The sources keep no key unique and the model does not hide that: a repeated natu
 several dimension rows and multiplies its sales. The gold quality checks report where it happens.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -90,6 +90,8 @@ FACT_SCHEMA = (
 )
 FACT_COLUMNS = tuple(column.split()[0] for column in FACT_SCHEMA.split(", "))
 
+Grouping = Mapping[str, Column]
+
 
 class Star:
     """The three objects of one build, whose keys agree with each other."""
@@ -109,13 +111,15 @@ class Star:
         """The rows of one dimension."""
         return self.customers if dimension == CUSTOMER_DIMENSION else self.products
 
-    def totals(self, dimension: Dimension | None = None, **by: Column) -> DataFrame:
+    def totals(
+        self, dimension: Dimension | None = None, *, dated: bool = False, **by: Column
+    ) -> DataFrame:
         """Total the fact per key of ``dimension``, if given, and per named expression.
 
-        ``plans.totals`` lists the measures. Unmatched sales share the null key.
+        ``plans.totals`` lists the measures. Unmatched sales share the null key. With ``dated``,
+        lines without an order date are left out.
         """
-        keys = [dimension.key] if dimension else []
-        return roll_up(line_totals(self.fact, F.lit(1)), *keys, **by)
+        return self._totals(dimension, F.isnotnull("order_date") if dated else F.lit(True), by)
 
     def fact_with(self, *attributes: str) -> DataFrame:
         """Give the fact rows with some columns of the dimensions beside them."""
@@ -125,6 +129,10 @@ class Star:
             rows = lookup(rows, described, dimension.key)
         return rows
 
+    def _totals(self, dimension: Dimension | None, counts: Column, by: Grouping) -> DataFrame:
+        keys = [dimension.key] if dimension else []
+        return roll_up(line_totals(self.fact.where(counts), F.lit(1)), *keys, **by)
+
 
 class VirtualStar(Star):
     """A star whose fact is not stored but follows from the cleansed order lines.
@@ -146,9 +154,8 @@ class VirtualStar(Star):
         """Give the fact rows and some columns of the dimensions, joining each of those once."""
         return fact_sales(self._sales, self.customers, self.products, attributes)
 
-    def totals(self, dimension: Dimension | None = None, **by: Column) -> DataFrame:
-        """Total the fact as ``Star.totals`` does, without shuffling any line."""
-        lines = self.weighted_lines(apart_from=dimension)
+    def _totals(self, dimension: Dimension | None, counts: Column, by: Grouping) -> DataFrame:
+        lines = self.weighted_lines(apart_from=dimension).where(counts)
         if dimension is None:
             return roll_up(lines, **by)
         keyed = self.with_key(roll_up(lines, dimension.natural_key, **by), dimension)
@@ -195,10 +202,9 @@ class SummedStar(Star):
         """The sales fact."""
         return self._star.fact
 
-    def totals(self, dimension: Dimension | None = None, **by: Column) -> DataFrame:
-        """Total the fact as ``Star.totals`` does, from the stored totals."""
+    def _totals(self, dimension: Dimension | None, counts: Column, by: Grouping) -> DataFrame:
         keys = [dimension.key] if dimension else []
-        return roll_up(self._stored[dimension or PRODUCT_DIMENSION], *keys, **by)
+        return roll_up(self._stored[dimension or PRODUCT_DIMENSION].where(counts), *keys, **by)
 
 
 def customer_members(silver: Layer) -> DataFrame:
@@ -285,7 +291,7 @@ def fact_sales(
 
 
 def repeated_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
-    """Store one row, with its ``copies``, for each natural key that a dimension holds several times.
+    """Store one row, with its ``copies``, for each natural key that a dimension repeats.
 
     There are normally so few that order lines can be joined to them without a shuffle.
     """

@@ -43,8 +43,7 @@ def product_yearly_performance(star: Star) -> DataFrame:
     The spelling of the two ``comparision`` columns is what existing dashboards expect.
     """
     yearly = (
-        star.totals(PRODUCT_DIMENSION, period=F.trunc("order_date", "year"))
-        .where(F.isnotnull("period"))
+        star.totals(PRODUCT_DIMENSION, dated=True, period=F.trunc("order_date", "year"))
         .select("product_key", "period", F.col("sales_amount").alias("revenue"))
     )
     product = Window.partitionBy("product_key")
@@ -94,8 +93,7 @@ def customer_segments(star: Star) -> DataFrame:
     """Count VIP, regular and new customers. Those who cannot be classed show as null and 0."""
     lifespan = complete_months(F.col("first_order_date"), F.col("last_order_date"))
     return (
-        star.totals(CUSTOMER_DIMENSION, is_dated=F.isnotnull("order_date"))
-        .where("is_dated")
+        star.totals(CUSTOMER_DIMENSION, dated=True)
         .select(customer_segment(lifespan, F.col("sales_amount")).alias("customer_category"))
         .groupBy("customer_category")
         .agg(F.count("customer_category").alias("number_of_customers"))
@@ -123,7 +121,7 @@ def shipping_times(sales: DataFrame) -> DataFrame:
 
 
 def _sales_by(star: Star, unit: str, period: Column) -> DataFrame:
-    buyers = star.totals(CUSTOMER_DIMENSION, period=period).where(F.isnotnull("period"))
+    buyers = star.totals(CUSTOMER_DIMENSION, dated=True, period=period)
     return buyers.groupBy(F.col("period").alias(f"order_{unit}")).agg(
         F.sum("sales_amount").alias(f"total_sales_per_{unit}"),
         F.count("customer_key").alias(f"customers_per_{unit}"),
@@ -133,8 +131,7 @@ def _sales_by(star: Star, unit: str, period: Column) -> DataFrame:
 def _cumulative_sales(star: Star, unit: str, so_far: WindowSpec) -> DataFrame:
     total, mean = f"total_sales_per_{unit}", f"avg_sales_per_{unit}"
     return (
-        star.totals(period=F.trunc("order_date", unit))
-        .where(F.isnotnull("period"))
+        star.totals(dated=True, period=F.trunc("order_date", unit))
         .withColumns({total: F.col("sales_amount"), mean: F.try_divide("sales_amount", "amounts")})
         .select(
             F.col("period").cast("string").alias(f"{unit}_bucket"),

@@ -73,7 +73,8 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all feeds day by day, across a stop and a replay; give control totals per load."""
     landing, root = landing_of(spark, data_dir, *FEEDS), new_warehouse(spark).root
     days = [delivery.drop_date for delivery in landing.deliveries(*FEEDS)] or [None]
-    run = partial(run_incremental_load, landing, as_of=AS_OF, snapshot=read_extracts(spark, data_dir))
+    extracts = read_extracts(spark, data_dir)
+    run = partial(run_incremental_load, landing, as_of=AS_OF, snapshot=extracts)
     midway = (days[len(days) // 2], SALES)
 
     with suppress(LoadStopped):

@@ -42,7 +42,7 @@ def star_with(spark: SparkSession, data_dir: str, *columns: str) -> VirtualStar:
 
 
 def with_stored_fact(star: Star, *unread: str) -> Star:
-    """Compute the fact once, but for its ``unread`` columns, for a job that makes several passes."""
+    """Compute the fact once, but for its ``unread`` columns, for a job of several passes."""
     return Star(star.customers, star.products, materialize(star.fact.drop(*unread), "fact"))
 
 

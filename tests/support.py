@@ -109,7 +109,7 @@ def deliver(landing: Path, name: str, *lines: str, ending: str = "\r\n") -> None
 
 @contextmanager
 def crash_on_commit(table: str) -> Iterator[None]:
-    """Require a block to fail when it has written changes of a keyed table but not recorded them."""
+    """Require a block to fail when it has written a keyed table's changes but not recorded them."""
     make_folder = storage.make_folder
 
     def crashing(spark: SparkSession, path: str) -> None:
@@ -117,7 +117,7 @@ def crash_on_commit(table: str) -> Iterator[None]:
             raise OSError("power cut")
         make_folder(spark, path)
 
-    with patch.object(storage, "make_folder", crashing), pytest.raises(Exception, match="power cut"):
+    with patch.object(storage, "make_folder", crashing), pytest.raises(OSError, match="power cut"):
         yield
 
 

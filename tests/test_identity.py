@@ -88,7 +88,8 @@ def test_planted_duplicates_are_found_and_namesakes_are_not(spark, tmp_path):
             planted.add((len(people), len(people) + 1))
         people += (again + namesakes)[number % 10 : number % 10 + 1]
 
-    found = {pair for ids in persons_among(spark, tmp_path, *people) for pair in combinations(ids, 2)}
+    persons = persons_among(spark, tmp_path, *people)
+    found = {pair for ids in persons for pair in combinations(ids, 2)}
     assert len(found & planted) >= 0.99 * len(found)
     assert len(found & planted) >= 0.97 * len(planted)
 

@@ -65,7 +65,8 @@ def test_changes_supersede_unless_they_are_older(spark):
     entering = versions.superseding(
         frame(spark, stored, schema), frame(spark, changes, schema), "k", F.col("v")
     )
-    replacing = [("newer", 2, False), ("newer", 1, False), ("same", 2, False), ("nulls", None, False)]
+    replacing = [("newer", 2, False), ("newer", 1, False)]
+    replacing += [("same", 2, False), ("nulls", None, False)]
     assert bag(entering) == Counter(replacing + [("new", 1, True)] * 2)
 
 

@@ -174,7 +174,8 @@ def test_reports_sum_their_lines_before_they_meet_a_dimension(
 
 
 def test_the_dashboard_joins_each_dimension_once(spark, small_sample, capsys):
-    described = star_with(spark, small_sample, "country", "category").fact_with("country", "category")
+    attributes = ("country", "category")
+    described = star_with(spark, small_sample, *attributes).fact_with(*attributes)
     assert plan_of(described, capsys).count("Join") == 2
 
 

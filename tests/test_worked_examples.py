@@ -39,8 +39,10 @@ TABLES = {
 # unknown buyer and is repaired to 2000, which makes both products tie at 7000. Ann and Bob tie too.
 EXPECTED = {
     "gold_report_customers": [
-        (1, "K10", "Ann Lee", 29, "20-29", "VIP", date(2024, 2, 29), 22, 2, 6000, 5, 2, 12, 3000, 500),
-        (2, "K20", "Bob Ray", 30, "30-39", "New", date(2024, 6, 1), 19, 1, 6000, 2, 1, 0, 6000, 6000),
+        (1, "K10", "Ann Lee", 29, "20-29", "VIP", date(2024, 2, 29), 22)
+        + (2, 6000, 5, 2, 12, 3000, 500),
+        (2, "K20", "Bob Ray", 30, "30-39", "New", date(2024, 6, 1), 19)
+        + (1, 6000, 2, 1, 0, 6000, 6000),
     ],
     "gold_report_products": [
         (1, "Tent", "Camp", "Tents", 100, date(2024, 2, 29), 22, "Mid Range")
@@ -145,4 +147,5 @@ def test_a_zero_makes_no_order_inconsistent(spark, tmp_path):
     lines = [("A", 7, 20240105), ("A", 0, 0), ("B", 7, 20240105), ("B", 8, 20240105)]
     sales = [(order, "T", buyer, day, day, day, 1, 1, 1) for order, buyer, day in lines]
     folder = write_inputs(tmp_path, {"crm_sales_details": sales})
-    assert all_queries()["dq_inconsistent_orders"](spark, folder).collect() == [("B", 2, True, False)]
+    findings = all_queries()["dq_inconsistent_orders"](spark, folder)
+    assert findings.collect() == [("B", 2, True, False)]
