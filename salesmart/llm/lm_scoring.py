@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ FILTER_BROADCAST_BYTES = 128 * 1024 * 1024
 
 # Words are in lower case, so none can be mistaken for this mark.
 _END = "END"
-_INPUT_BYTES_PER_BUCKET = 4 * 1024 * 1024
+_BATCHES_COMBINED = 32
+_INPUT_BYTES_PER_BUCKET = 2 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ def train_ngram_model(
     spark, corpus = docs.sparkSession, texts(docs).select("text")
 
     def filters() -> DataFrame:
-        buckets = task_count(corpus, _INPUT_BYTES_PER_BUCKET)
+        buckets = task_count(docs, _INPUT_BYTES_PER_BUCKET)
         deal = partial(_deal_ngrams, order=order, buckets=buckets)
         dealt = corpus.mapInArrow(deal, "bucket long, ngrams binary").groupBy("bucket")
         counted = dealt.applyInArrow(
@@ -187,9 +189,9 @@ def _unpack(packed: pa.Scalar) -> list[np.ndarray]:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = small_batches([batch])
-        keys, counts = _sum_by_key([np.unique_counts(_tokens(part).hashes()) for part in parts])
+    counted = (np.unique_counts(_tokens(batch).hashes()) for batch in small_batches(batches))
+    while parts := list(islice(counted, _BATCHES_COMBINED)):
+        keys, counts = _sum_by_key(parts)
         yield pa.record_batch({"token": keys.view(np.int64), "count": counts})
 
 

@@ -14,6 +14,7 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
@@ -21,7 +22,8 @@ _STEP_SETTINGS = {
 def stored_steps(spark: SparkSession) -> Iterator[None]:
     """Within a block, have Spark compress tables tightly and free each finished action's shuffles.
 
-    This suits steps whose rows are stored: nothing will ask for their shuffles again.
+    This suits steps whose rows are stored: nothing will ask for their shuffles again. Python also
+    gets its rows in small batches, as both sides keep the memory that their largest one took.
     """
     previous = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
     for name, value in _STEP_SETTINGS.items():
