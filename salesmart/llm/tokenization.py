@@ -25,6 +25,16 @@ _PIECE = "doc_id long, piece int, start long, length long, token_ids binary"
 _BLANK_ENDINGS = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
 _ENDS_VISIBLE = ~np.isin(np.arange(256), _BLANK_ENDINGS)
 
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_PUNCTUATION = ".,;:!?"
+
+# Byte-level vocabularies write the bytes that are no visible character as U+0100 and onwards.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = [
+    0x100 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte
+    for byte in range(256)
+]
+
 
 def cut_into_pieces(
     docs: DataFrame, tokenizer_file: str | None = None, *, capacity: int = 2048, end_id: int = 0
@@ -58,7 +68,7 @@ class Encoder:
     """Gives the same ids as a tokenizer, but tokenises each distinct word only once if it can.
 
     That holds for plain byte-level BPE, where no token reaches from a visible character into a
-    following space. Any other tokenizer is given whole texts.
+    following space, or from a letter into punctuation. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -101,9 +111,16 @@ class Encoder:
         self._ids, self._sizes = np.empty(0, "<u4"), np.empty(0, np.int64)
 
     def _tokenise(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(column.to_pylist(), add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(each.ids for each in encodings), "<u4")
-        return ids, np.fromiter(map(len, encodings), np.int64, len(encodings))
+        # A plain word needs no splitting, so it can go straight to the much quicker merging step.
+        is_plain = np.asarray(pc.match_substring_regex(column, _PLAIN_WORD)) & self._by_word
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        ids = [
+            [token.id for token in merge(text.encode().decode("latin-1").translate(_BYTE_SYMBOLS))]
+            if plain
+            else encode(text, add_special_tokens=False).ids
+            for text, plain in zip(column.to_numpy(zero_copy_only=False), is_plain.tolist())
+        ]
+        return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int64)
 
 
 def _splits_at_spaces(definition: dict) -> bool:
@@ -114,15 +131,19 @@ def _splits_at_spaces(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(each["lstrip"] or each["rstrip"] or " " in each["content"] for each in added)
+        and not any(each["lstrip"] or each["rstrip"] or each["single_word"] for each in added)
+        and all(set(each["content"]).isdisjoint(f" {_PUNCTUATION}") for each in added)
     )
 
 
 def _spaced_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that follows a visible character; give the parts and offsets."""
+    """Cut texts into words, and give these with the offsets of the texts among them."""
     content, bounds = string_bytes(column)
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[1:-1] = _ENDS_VISIBLE[content[:-1]] & (content[1:] == ord(" "))
+    spaces = np.flatnonzero(content[1:] == ord(" "))
+    is_cut[spaces + 1] = _ENDS_VISIBLE[content[spaces]]
+    marks = np.flatnonzero(np.isin(content[1:], np.uint8([*_PUNCTUATION.encode()]), kind="sort"))
+    is_cut[marks + 1] = np.strings.isalpha(content[marks].view("S1"))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, content)))
