@@ -21,7 +21,7 @@ from salesmart.runtime.scratch import materialize, materialize_outcome
 _BLANKS = " \t\x0b\x0c\r"
 _ENCODING, _CHARACTER_BYTES = "UTF-16LE", 2
 _SHINGLES_PER_ROW = 32
-_PARITY_WORDS = 32
+_BITMAP_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ def _similar_lines(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
     involved = broadcast_if_small(members.select("line_id"))
     wording = lines.join(involved, "line_id", "semi").select("line_id", "line")
     wording = materialize(wording.distinct(), "line_wording")
-    members = materialize(lookup(members, _parities(wording, alike), "line_id"), "line_parities")
+    members = materialize(lookup(members, _bitmaps(wording, alike), "line_id"), "line_bitmaps")
 
     is_hub = F.col("line_id") == F.col("hub")
     spokes = _candidates(members.where(~is_hub), members.where(is_hub), alike)
@@ -155,18 +155,19 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     return materialize(lookup(members.drop("mates"), hubs, "key"), "line_members")
 
 
-def _parities(wording: DataFrame, alike: LineSimilarity) -> DataFrame:
-    """Give each line its number of distinct ``shingles`` and a bitmap in which each flips a bit."""
-    words = [
-        F.expr(f"bit_xor(if(word = {number}, shiftleft(1L, int(shingle & 63)), 0L))")
-        for number in range(_PARITY_WORDS)
-    ]
+def _bitmaps(wording: DataFrame, alike: LineSimilarity) -> DataFrame:
+    """Give each line its number of ``shingles``, repeats included, and a bitmap of their hashes."""
+    code, word = F.col("code"), F.pmod(F.shiftright("shingle", 6), F.lit(_BITMAP_WORDS))
+    words = [F.expr(f"bit_or(if(word = {number}, bits, 0L))") for number in range(_BITMAP_WORDS)]
     return (
-        wording.select("line_id", _code("line").alias("code"))
-        .select("line_id", F.explode_outer(_shingles(F.col("code"), alike)).alias("shingle"))
-        .withColumn("word", F.pmod(F.shiftright("shingle", 6), F.lit(_PARITY_WORDS)))
+        wording.repartition("line_id")
+        .select("line_id", _code("line").alias("code"))
+        .withColumn("start", F.explode_outer(_starts(code, alike)))
+        .withColumn("shingle", F.hash(_shingle(code, F.col("start"), alike)))
+        .groupBy("line_id", word.alias("word"))
+        .agg(F.count("*").alias("shingles"), F.expr("bit_or(shiftleft(1L, shingle & 63)) AS bits"))
         .groupBy("line_id")
-        .agg(F.count("*").alias("shingles"), F.array(*words).alias("parity"))
+        .agg(F.sum("shingles").alias("shingles"), F.array(*words).alias("bitmap"))
     )
 
 
@@ -176,9 +177,9 @@ def _candidates(members: DataFrame, partners: DataFrame, alike: LineSimilarity)
     Every bit in which two bitmaps differ takes a shingle that only one of the lines has. So this
     test loses no link, and spares the near misses within a large family their verification.
     """
-    partners = partners.select("key", "line_id", "shingles", "parity")
-    partners = partners.toDF("other_key", "other", "other_shingles", "other_parity")
-    flipped = F.zip_with("parity", "other_parity", lambda one, other: one.bitwiseXOR(other))
+    partners = partners.select("key", "line_id", "shingles", "bitmap")
+    partners = partners.toDF("other_key", "other", "other_shingles", "other_bitmap")
+    flipped = F.zip_with("bitmap", "other_bitmap", lambda one, other: one.bitwiseXOR(other))
     unshared = F.aggregate(flipped, F.lit(0), lambda total, bits: total + F.bit_count(bits))
     both = F.col("shingles") + F.col("other_shingles")
     is_close = (F.col("line_id") != F.col("other")) & (
@@ -199,12 +200,12 @@ def _verified(pairs: DataFrame, wording: DataFrame, alike: LineSimilarity) -> Da
         _shingles(F.col("low_code"), alike).alias("other"),
     )
     shared = F.size(F.array_intersect("one", "other")).alias("shared")
-    sizes = F.struct(shared, (F.size("one") + F.size("other")).alias("total"))
+    sizes = F.struct(shared, F.size(F.array_union("one", "other")).alias("total"))
     # Passing through generators keeps the optimizer from repeating these steps in the filter.
     return (
         coded.select("high", "low", F.inline_outer(F.array(sets)))
         .select("high", "low", F.inline_outer(F.array(sizes)))
-        .where(F.col("shared") / (F.col("total") - F.col("shared")) >= alike.threshold)
+        .where(F.col("shared") / F.col("total") >= alike.threshold)
         .select("high", "low")
     )
 
@@ -218,11 +219,16 @@ def _last_start(code: Column, alike: LineSimilarity) -> Column:
     return F.greatest(F.length(code) - alike.shingle * _CHARACTER_BYTES + 1, F.lit(1))
 
 
+def _starts(code: Column, alike: LineSimilarity) -> Column:
+    return F.sequence(F.lit(1), _last_start(code, alike), F.lit(_CHARACTER_BYTES))
+
+
+def _shingle(code: Column, start: Column, alike: LineSimilarity) -> Column:
+    return F.substring(code, start, alike.shingle * _CHARACTER_BYTES)
+
+
 def _shingles(code: Column, alike: LineSimilarity) -> Column:
-    starts = F.sequence(F.lit(1), _last_start(code, alike), F.lit(_CHARACTER_BYTES))
-    width = alike.shingle * _CHARACTER_BYTES
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.substring(code, start, width)))
-    return F.array_distinct(hashes)
+    return F.transform(_starts(code, alike), lambda start: F.xxhash64(_shingle(code, start, alike)))
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
