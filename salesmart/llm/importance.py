@@ -28,15 +28,19 @@ def resample_towards(
     fraction: float,
     *,
     buckets: int = 2**16,
-    smoothing: float = 0.01,
+    smoothing: float = 5.0,
+    example_features: int = 256,
     seed: int = 0,
 ) -> DataFrame:
     """Sample ``fraction`` of the documents so that they resemble the texts of ``target``.
 
     Adds ``log_weight``, the natural log of the importance weight; ``sample_rank``, from 1, by log
     weight plus Gumbel noise; and ``kept``. The noise is a hash of the document and ``seed``, so a
-    retry draws the same sample. Both models count all their texts, into ``buckets`` counters; the
-    target's is mixed with the share ``smoothing`` of the raw one, which bounds the ratios.
+    retry draws the same sample. Both models count all their texts, into ``buckets`` counters; see
+    ``log_ratios`` for the ``smoothing``.
+
+    The weight is that of an example with ``example_features`` features in the same proportions as
+    the whole text. Otherwise a document's length would count for more than its content.
 
     A text without words has a null weight, ranks last and is never kept. With an empty target all
     weights are equal and the sample is uniform. Ties go to the smaller id.
@@ -54,7 +58,8 @@ def resample_towards(
             words = Words.of(column[part])
             rows, features = _features(words, buckets)
             sums = np.bincount(rows, ratios.value[features], len(words.sizes))
-            weights.append(pa.array(sums, pa.float64(), mask=words.sizes == 0))
+            scaled = sums * example_features / (2 * words.sizes - 1)
+            weights.append(pa.array(scaled, mask=words.sizes == 0))
         return pa.concat_arrays(weights)
 
     def ranking() -> DataFrame:
@@ -77,16 +82,15 @@ def resample_towards(
 
 
 def labelled_target(docs: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
-    """Give the documents labelled good and not toxic, and their share of all labelled ones.
+    """Give the documents labelled good and not toxic, and the share of good quality.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``, each 0 or 1. A document's worst label
     counts, and nulls say nothing. Without any label the share is 1.
     """
-    is_clean = (F.min("quality") == 1) & (F.zeroifnull(F.max("toxic")) == 0)
-    verdicts = labels.groupBy("doc_id").agg(is_clean.alias("clean")).dropna()
-    verdicts = materialize(verdicts, "label_verdicts")
-    share = verdicts.agg(F.avg(F.col("clean").cast("double"))).first()[0]
-    clean = broadcast_if_small(verdicts.where("clean").select("doc_id"))
+    worst = F.min("quality").alias("quality"), F.zeroifnull(F.max("toxic")).alias("toxic")
+    verdicts = materialize(labels.groupBy("doc_id").agg(*worst).dropna(), "label_verdicts")
+    share = verdicts.agg(F.avg("quality")).first()[0]
+    clean = broadcast_if_small(verdicts.where("quality = 1 AND toxic = 0").select("doc_id"))
     target = lookup(docs.select("doc_id", "text"), clean, "doc_id", how="semi")
     return target, 1.0 if share is None else share
 
@@ -107,11 +111,13 @@ def count_features(docs: DataFrame, buckets: int) -> np.ndarray:
 
 
 def log_ratios(target: np.ndarray, raw: np.ndarray, smoothing: float) -> np.ndarray:
-    """Give each feature's log probability in the target model less that in the raw one."""
-    if not target.any():
-        return np.zeros(len(raw))
-    raw_model = (raw + 1) / (raw + 1).sum()
-    return np.log((1 - smoothing) * target / target.sum() / raw_model + smoothing)
+    """Give each feature's log probability in the target model less that in the raw one.
+
+    The raw counts are scaled to the target's total before both get ``smoothing`` added, so a
+    feature that a small target had no chance to show does not count against a document.
+    """
+    expected = raw * target.sum() / max(raw.sum(), 1)
+    return np.log((target + smoothing) / (expected + smoothing))
 
 
 def _features(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:

@@ -56,8 +56,9 @@ def _rank_by_length(pieces: DataFrame) -> DataFrame:
     starts = dealt.groupBy("length", "lane").count()
     starts = starts.select("length", "lane", (so_far - F.col("count")).alias("start"))
     lane = Window.partitionBy("length", "lane").orderBy("doc_id", "piece")
-    numbered = dealt.withColumn("number", F.row_number().over(lane)).join(starts, ["length", "lane"])
-    return numbered.withColumn("rank", F.col("start") + F.col("number") - 1)
+    numbered = dealt.withColumn("number", F.row_number().over(lane))
+    rank = F.col("start") + F.col("number") - 1
+    return numbered.join(starts, ["length", "lane"]).withColumn("rank", rank)
 
 
 def _slot_runs(plan: Plan) -> tuple[np.ndarray, ...]:

@@ -34,7 +34,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resample the corpus towards its clean labelled documents, keeping as large a share."""
+    """Resample the corpus towards its clean labelled documents, keeping the good share."""
     docs = read_table(spark, data_dir, "documents")
     target, share = labelled_target(docs, read_table(spark, data_dir, "labels"))
     sampled = resample_towards(docs, target, share)

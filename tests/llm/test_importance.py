@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from statistics import mean
 
 import pytest
 
@@ -19,17 +20,17 @@ def test_weights_equal_the_ratio_of_two_plain_models(spark):
     sampled = resample_towards(corpus(spark, rows), corpus(spark, rows[:1]), 0.5, buckets=4099)
     for row in results(sampled, rows):
         ratios = [
-            target[each] / target.total() * (raw.total() + 4099) / (raw[each] + 1)
+            (target[each] + 5) / (raw[each] * target.total() / raw.total() + 5)
             for each in features(row.text).elements()
         ]
-        assert row.log_weight == pytest.approx(sum(math.log(0.99 * each + 0.01) for each in ratios))
+        assert row.log_weight == pytest.approx(256 * mean(map(math.log, ratios)))
 
 
 def test_the_sample_follows_the_target_distribution(spark):
     docs = corpus(spark, [(number, "ab"[number % 2]) for number in range(20_000)])
-    target = corpus(spark, [*enumerate("aaab")])
-    kept = resample_towards(docs, target, 0.05).where("kept").groupBy("text").count()
-    counts = dict(kept.collect())
+    target = corpus(spark, [*enumerate("aaab" * 1000)])
+    kept = resample_towards(docs, target, 0.05, example_features=1).where("kept")
+    counts = dict(kept.groupBy("text").count().collect())
     assert counts["a"] + counts["b"] == 1000
     assert counts["a"] == pytest.approx(750, abs=45)
 
@@ -46,4 +47,4 @@ def test_the_worst_label_of_a_document_counts(spark):
         corpus(spark, [(number, "text") for number in range(7)]),
         frame(spark, labels, "doc_id long, quality int, toxic int"),
     )
-    assert (sorted(row.doc_id for row in target.collect()), share) == ([1, 5], 0.5)
+    assert (sorted(row.doc_id for row in target.collect()), share) == ([1, 5], 0.75)

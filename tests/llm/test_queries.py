@@ -91,10 +91,12 @@ def test_resampling_sorts_documents_whose_labels_it_never_saw(spark, sample, tmp
     labels = pq.read_table(f"{sample}/labels.parquet")
     pq.write_table(labels[:200], tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{sample}/documents.parquet")
-    kept = dict(queries.quality_resampling(spark, str(tmp_path))["doc_id", "kept"].collect())
-    unseen = [label for label in labels[200:].to_pylist() if not label["toxic"]]
-    assert mean(kept[label["doc_id"]] for label in unseen if label["quality"]) > 0.75
-    assert mean(kept[label["doc_id"]] for label in unseen if not label["quality"]) < 0.2
+    rows = {row.doc_id: row for row in queries.quality_resampling(spark, str(tmp_path)).collect()}
+    unseen = labels[200:].to_pylist()
+    good, bad = ([rows[each["doc_id"]] for each in unseen if each["quality"] == q] for q in (1, 0))
+    assert mean(row.kept for row in rows.values()) == mean(labels["quality"][:200].to_pylist())
+    assert mean(row.kept for row in good) > 0.95
+    assert mean(one.sample_rank < other.sample_rank for one in good for other in bad) > 0.95
 
 
 @pytest.mark.parametrize(
