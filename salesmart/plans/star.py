@@ -281,13 +281,14 @@ def fact_sales(
     """Swap the natural keys of cleansed order lines for surrogate keys, and add any ``attributes``.
 
     A line without a match stays, with a null key. The product is always the current version,
-    whatever the order date. ``sales`` may be a stream.
+    whatever the order date. ``sales`` may be a stream. A dimension given without its surrogate key
+    multiplies the lines all the same, but adds no column.
     """
     lines = order_lines(sales)
     for dimension, members in ((PRODUCT_DIMENSION, products), (CUSTOMER_DIMENSION, customers)):
         wanted = _columns_of(members, dimension.natural_key, dimension.key, *attributes)
         lines = left_join(lines, wanted, dimension.natural_key)
-    return lines.select(*FACT_COLUMNS, *attributes)
+    return _columns_of(lines, *FACT_COLUMNS, *attributes)
 
 
 def repeated_keys(members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -306,7 +307,7 @@ def build_star(
 
     A single report can name the dimension ``columns`` it reads, keys included. The star then has
     the same totals and the same keys as a whole one, but leaves out what it can. A dimension of
-    which nothing is read is not numbered, so such a star gives totals but no fact rows.
+    which nothing is read is not numbered.
     """
     repeats = {}
 

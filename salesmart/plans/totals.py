@@ -3,7 +3,7 @@
 A table of totals has, beside its grouping columns: ``fact_rows``; the sums ``sales_amount``,
 ``quantity`` and ``price``; the numbers of rows that have an amount, a price and an order number
 (``amounts``, ``prices``, ``order_lines``); and ``first_order_date`` and ``last_order_date``.
-Spark computes only those that a report goes on to read.
+A measure is left out if the lines lack its column, and Spark computes only those that are read.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,24 +11,23 @@ from pyspark.sql import functions as F
 
 _SUMS = ("sales_amount", "quantity", "price")
 _COUNTS = {"amounts": "sales_amount", "prices": "price", "order_lines": "order_number"}
+_DATES = {"first_order_date": F.min, "last_order_date": F.max}
 
 
 def line_totals(lines: DataFrame, copies: Column) -> DataFrame:
     """Make each order line the total of as many fact rows as it stands for."""
-    counts = {name: F.when(F.isnotnull(of), copies).otherwise(0) for name, of in _COUNTS.items()}
-    return lines.withColumns(
-        {name: F.col(name) * copies for name in _SUMS}
-        | counts
-        | {"fact_rows": copies}
-        | dict.fromkeys(("first_order_date", "last_order_date"), F.col("order_date"))
-    )
+    measures = {name: F.col(name) * copies for name in _SUMS if name in lines.columns}
+    for name, column in _COUNTS.items():
+        if column in lines.columns:
+            measures[name] = F.when(F.isnotnull(column), copies).otherwise(0)
+    dates = dict.fromkeys(_DATES, F.col("order_date"))
+    return lines.withColumns(measures | dates | {"fact_rows": copies})
 
 
 def roll_up(totals: DataFrame, *keys: str, **by: Column) -> DataFrame:
     """Sum totals per value of the ``keys`` and the named expressions; without any, into one row."""
-    return totals.groupBy(*keys, *(value.alias(name) for name, value in by.items())).agg(
-        *(F.sum(name).alias(name) for name in _SUMS),
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in (*_COUNTS, "fact_rows")),
-        F.min("first_order_date").alias("first_order_date"),
-        F.max("last_order_date").alias("last_order_date"),
-    )
+    measures = {name: F.sum(name) for name in _SUMS}
+    measures |= {name: F.zeroifnull(F.sum(name)) for name in (*_COUNTS, "fact_rows")}
+    measures |= {name: extreme(name) for name, extreme in _DATES.items()}
+    groups = totals.groupBy(*keys, *(value.alias(name) for name, value in by.items()))
+    return groups.agg(*(measures[name].alias(name) for name in measures if name in totals.columns))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.jobs.reporting import run_analytics
-from salesmart.plans import trends
+from salesmart.plans import reports, trends
 from salesmart.plans.inventory import control_totals
 from salesmart.plans.star import product_members
 from salesmart.queries.inputs import (
@@ -21,7 +21,7 @@ from salesmart.runtime.scratch import temporary_scratch
 def analytics_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all analyses and publish both BI reports from one star; give control totals."""
     warehouse = new_warehouse(spark)
-    star = with_stored_fact(star_of(spark, data_dir), "shipping_date", "due_date")
+    star = with_stored_fact(star_of(spark, data_dir), *reports.UNREAD)
     names = run_analytics(warehouse, star, AS_OF)
     return control_totals(warehouse.read_all(names), "report_name")
 

@@ -1,7 +1,6 @@
 """Models: exact where they can be, accurate on held-out data, and blind to the future."""
 
 from collections import Counter, defaultdict
-from dataclasses import replace
 from datetime import date
 from itertools import combinations
 
@@ -169,7 +168,8 @@ def test_the_forecast_shows_the_true_figures(spark, any_data):
 
 def test_the_forecast_beats_repeating_last_year_without_seeing_this_one(spark, sample):
     star = star_with(spark, sample, "category")
-    past = replace(star, fact=star.fact.where("year(order_date) BETWEEN 2021 AND 2024"))
+    earlier = star.fact.where("year(order_date) BETWEEN 2021 AND 2024")
+    past = Star(star.customers, star.products, earlier)
     seen, blind = (
         forecast.category_sales_forecast(model, 2025).sort("category", "forecast_month").toPandas()
         for model in (star, past)
@@ -185,7 +185,7 @@ def test_one_mistyped_line_does_not_spoil_the_forecast(spark, sample, amount):
     product = star.products.where("category = 'Scooters'").first().product_key
     schema = "product_key long, order_date date, sales_amount long"
     slip = frame(spark, [(product, date(2023, 5, 9), amount)], schema)
-    spoilt = replace(star, fact=star.fact.select(slip.columns).union(slip))
+    spoilt = Star(star.customers, star.products, star.fact.select(slip.columns).union(slip))
     result = forecast.category_sales_forecast(spoilt, 2025).toPandas()
     errors = result[["forecast_sales", "prior_year_sales"]].sub(result.actual_sales, axis=0).abs()
     assert errors.forecast_sales.sum() < errors.prior_year_sales.sum()

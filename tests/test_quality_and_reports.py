@@ -1,12 +1,12 @@
 """What the quality suites, the sales gate and the report runs leave in the warehouse."""
 
-from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from salesmart.jobs import quality, quarantine, reporting
+from salesmart.plans.star import Star
 from salesmart.plans.survivorship import deduplicated_star
 from salesmart.queries.inputs import AS_OF, silver_of, star_of, with_stored_fact
 from salesmart.sources.extracts import read_extracts
@@ -46,8 +46,8 @@ def test_flawless_feeds_pass_every_check(spark, flawless, warehouse):
 
 def test_star_checks_catch_a_broken_build(spark, flawless, warehouse):
     star = star_of(spark, flawless)
-    broken = replace(
-        star,
+    broken = Star(
+        fact=star.fact,
         customers=star.customers.withColumn("customer_key", F.col("customer_key") + 1),
         products=star.products.union(star.products),
     )
