@@ -21,7 +21,7 @@ from salesmart.runtime.scratch import materialize, materialize_outcome
 _BLANKS = " \t\x0b\x0c\r"
 _ENCODING, _CHARACTER_BYTES = "UTF-16LE", 2
 _SHINGLES_PER_ROW = 32
-_BITMAP_WORDS = 32
+_BITMAP_WORDS = 64
 
 
 @dataclass(frozen=True)
@@ -91,18 +91,22 @@ def _similar_lines(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
     against the rest of their bucket, so no link is lost.
     """
     members = _bucket_members(materialize(_band_keys(lines, alike), "line_bands"))
-    involved = broadcast_if_small(members.select("line_id"))
+    involved = broadcast_if_small(members.select("line_id").distinct())
     wording = lines.join(involved, "line_id", "semi").select("line_id", "line")
     wording = materialize(wording.distinct(), "line_wording")
     members = materialize(lookup(members, _bitmaps(wording, alike), "line_id"), "line_bitmaps")
 
     is_hub = F.col("line_id") == F.col("hub")
-    spokes = _candidates(members.where(~is_hub), members.where(is_hub), alike)
+    spokes = _candidates(members.where(~is_hub), members.where(is_hub), F.lit(True), alike)
     settled = materialize(_verified(spokes, wording, alike), "line_spokes")
     spoke = {"high": F.greatest("line_id", "hub"), "low": F.least("line_id", "hub")}
-    crowded = members.where(~is_hub & (F.col("size") > 2))
-    strays = crowded.withColumns(spoke).join(settled, [*spoke], "anti")
-    others = _verified(_candidates(crowded, strays, alike), wording, alike)
+    crowded = members.where(~is_hub & (F.col("size") > 2)).withColumns(spoke)
+    crowded = lookup(crowded, broadcast_if_small(settled.withColumn("settled", F.lit(1))), *spoke)
+    is_stray = F.isnull("settled")
+    # A pair is taken up once: in the first bucket that it shares, and from one of its ends.
+    is_due = ~is_stray | (F.col("line_id") > F.col("other_line_id"))
+    is_due &= ~F.arrays_overlap("earlier", "other_earlier")
+    others = _verified(_candidates(crowded, crowded.where(is_stray), is_due, alike), wording, alike)
     return component_roots(settled.union(others), "line_id", "root")
 
 
@@ -144,50 +148,53 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     """Store the lines that share a band ``key``, each with its bucket's ``size`` and ``hub``.
 
     The hub is the line with the most bucket mates overall, which is likely the one that the others
-    are variants of.
+    are variants of. ``earlier`` holds a line's keys of the bands before this one.
     """
-    bands = signed.select("line_id", F.explode("keys").alias("key"))
+    bands = signed.select("*", F.posexplode("keys").alias("band", "key"))
     shared = bands.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     shared = broadcast_if_small(materialize(shared, "line_buckets"))
     mates = F.sum("size").over(Window.partitionBy("line_id"))
     members = lookup(bands, shared, "key", how="inner").withColumn("mates", mates)
     hubs = members.groupBy("key").agg(F.max(F.struct("mates", "line_id")).line_id.alias("hub"))
-    return materialize(lookup(members.drop("mates"), hubs, "key"), "line_members")
+    earlier = F.slice("keys", 1, F.col("band")).alias("earlier")
+    placed = lookup(members.select("key", "line_id", "size", earlier), hubs, "key")
+    return materialize(placed, "line_members")
 
 
 def _bitmaps(wording: DataFrame, alike: LineSimilarity) -> DataFrame:
-    """Give each line its number of ``shingles``, repeats included, and a bitmap of their hashes."""
-    code, word = F.col("code"), F.pmod(F.shiftright("shingle", 6), F.lit(_BITMAP_WORDS))
+    """Give each line its number of distinct ``shingles`` and a bitmap in which each flips a bit."""
+    flips = F.expr("bit_xor(shiftleft(1L, int(shingle & 63)))")
+    word = F.pmod(F.shiftright("shingle", 6), F.lit(_BITMAP_WORDS))
     words = [F.expr(f"bit_or(if(word = {number}, bits, 0L))") for number in range(_BITMAP_WORDS)]
     return (
         wording.repartition("line_id")
         .select("line_id", _code("line").alias("code"))
-        .withColumn("start", F.explode_outer(_starts(code, alike)))
-        .withColumn("shingle", F.hash(_shingle(code, F.col("start"), alike)))
+        .select("line_id", _shingles(F.col("code"), alike).alias("hashes"))
+        .select("line_id", F.explode_outer(F.array_distinct("hashes")).alias("shingle"))
         .groupBy("line_id", word.alias("word"))
-        .agg(F.count("*").alias("shingles"), F.expr("bit_or(shiftleft(1L, shingle & 63)) AS bits"))
+        .agg(F.count("*").alias("shingles"), flips.alias("bits"))
         .groupBy("line_id")
         .agg(F.sum("shingles").alias("shingles"), F.array(*words).alias("bitmap"))
     )
 
 
-def _candidates(members: DataFrame, partners: DataFrame, alike: LineSimilarity) -> DataFrame:
+def _candidates(
+    members: DataFrame, partners: DataFrame, is_due: Column, alike: LineSimilarity
+) -> DataFrame:
     """Pair lines with the partners in their bucket, unless their bitmaps prove them too unlike.
 
     Every bit in which two bitmaps differ takes a shingle that only one of the lines has. So this
     test loses no link, and spares the near misses within a large family their verification.
     """
-    partners = partners.select("key", "line_id", "shingles", "bitmap")
-    partners = partners.toDF("other_key", "other", "other_shingles", "other_bitmap")
+    names = ("key", "line_id", "earlier", "shingles", "bitmap")
+    partners = partners.select(*(F.col(name).alias(f"other_{name}") for name in names))
     flipped = F.zip_with("bitmap", "other_bitmap", lambda one, other: one.bitwiseXOR(other))
     unshared = F.aggregate(flipped, F.lit(0), lambda total, bits: total + F.bit_count(bits))
     both = F.col("shingles") + F.col("other_shingles")
-    is_close = (F.col("line_id") != F.col("other")) & (
-        (both - unshared) / (both + unshared) >= alike.threshold
-    )
-    pairs = members.join(partners, (F.col("key") == F.col("other_key")) & is_close)
-    ordered = F.greatest("line_id", "other").alias("high"), F.least("line_id", "other").alias("low")
-    return pairs.select(*ordered).distinct()
+    is_close = (both - unshared) / (both + unshared) >= alike.threshold
+    pairs = members.join(partners, (F.col("key") == F.col("other_key")) & is_due & is_close)
+    ends = ("line_id", "other_line_id")
+    return pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).distinct()
 
 
 def _verified(pairs: DataFrame, wording: DataFrame, alike: LineSimilarity) -> DataFrame:
@@ -219,16 +226,10 @@ def _last_start(code: Column, alike: LineSimilarity) -> Column:
     return F.greatest(F.length(code) - alike.shingle * _CHARACTER_BYTES + 1, F.lit(1))
 
 
-def _starts(code: Column, alike: LineSimilarity) -> Column:
-    return F.sequence(F.lit(1), _last_start(code, alike), F.lit(_CHARACTER_BYTES))
-
-
-def _shingle(code: Column, start: Column, alike: LineSimilarity) -> Column:
-    return F.substring(code, start, alike.shingle * _CHARACTER_BYTES)
-
-
 def _shingles(code: Column, alike: LineSimilarity) -> Column:
-    return F.transform(_starts(code, alike), lambda start: F.xxhash64(_shingle(code, start, alike)))
+    starts = F.sequence(F.lit(1), _last_start(code, alike), F.lit(_CHARACTER_BYTES))
+    width = alike.shingle * _CHARACTER_BYTES
+    return F.transform(starts, lambda start: F.xxhash64(F.substring(code, start, width)))
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
