@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
 from salesmart.llm.support import arrays
 from salesmart.llm.support.documents import uniform_hash, with_fields
-from salesmart.llm.support.staging import broadcast_if_small
+from salesmart.llm.support.staging import broadcast_if_small, stored_steps
 from salesmart.llm.support.words import small_batches, text_slices
 from salesmart.operators.joins import lookup
 from salesmart.runtime.scratch import materialize, temporary_scratch
@@ -83,8 +83,10 @@ def train_language_model(
     """
     labelled = docs.select("text", F.col(label).cast("string").alias("language"))
     labelled = labelled.where(F.isnotnull("language") & F.col("text").rlike(r"\p{L}"))
-    idf = _inverse_document_frequencies(labelled, ngrams)
-    examples, names = _sample(labelled, ngrams, idf, max_examples)
+    with stored_steps(docs.sparkSession):
+        idf = _inverse_document_frequencies(labelled, ngrams)
+        examples, names = _sample(labelled, ngrams, idf, max_examples)
+    pa.default_memory_pool().release_unused()
     languages, labels, sizes = np.unique(names, return_inverse=True, return_counts=True)
     if not len(languages):
         return LanguageModel([UNDETERMINED], ngrams, idf, np.zeros((1, len(idf)), np.float32), 1.0)

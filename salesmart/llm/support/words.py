@@ -32,6 +32,8 @@ def small_batches(
     for batch in batches:
         for part in text_slices(batch["text"], size):
             yield batch[part]
+    # The worker lives on after its task, and should not hold on to Arrow's freed buffers.
+    pa.default_memory_pool().release_unused()
 
 
 def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from salesmart.llm.support.words import small_batches, string_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 2_000_000
+_REMEMBERED_WORDS = 700_000
 _PIECE = "doc_id long, piece int, start long, length long, token_ids binary"
 
 # The last byte in UTF-8 of every character that counts as white space.
