@@ -11,7 +11,7 @@ from salesmart.operators.ordering import number_rows
 from salesmart.plans.silver import drop_invalid_keys
 from salesmart.runtime.scratch import materialize
 from salesmart.sources.feeds import CUSTOMERS, PRODUCTS
-from salesmart.sources.keyed_table import KeyedTable
+from salesmart.sources.keyed_table import GrowingTable
 from salesmart.sources.warehouse import Warehouse
 
 
@@ -47,7 +47,7 @@ class CustomerKeys(StableKeys):
 
     def __init__(self, warehouse: Warehouse) -> None:
         schema = "customer_id long, customer_key long, added_on date"
-        self.table = KeyedTable(warehouse, "customer_keys", schema, "customer_id")
+        self.table = GrowingTable(warehouse, "customer_keys", schema, "customer_id")
 
     def _newcomers(self, rows: DataFrame) -> DataFrame:
         return (
@@ -65,7 +65,7 @@ class ProductKeys(StableKeys):
 
     def __init__(self, warehouse: Warehouse) -> None:
         schema = "product_number string, product_key long, added_on date"
-        self.table = KeyedTable(warehouse, "product_keys", schema, "product_number")
+        self.table = GrowingTable(warehouse, "product_keys", schema, "product_number")
 
     def _newcomers(self, rows: DataFrame) -> DataFrame:
         is_readable = F.isnull("drop_date") | (F.col("prd_id") != 0)

@@ -60,13 +60,7 @@ class KeyedTable:
         base = self._scan([name for name in folders if name.startswith(_BASE)], self.schema)
         if not (merged := [name for name in folders if name.startswith(_CHANGES)]):
             return base
-        changes = self._scan(merged, self._change_schema)
-        latest = changes.groupBy(self.key).agg(F.max("_step").alias("_latest"))
-        untouched = lookup(base, latest, self.key, how="anti", match_nulls=True)
-        current = lookup(changes, latest, self.key, match_nulls=True).where(
-            F.col("_is_row") & (F.col("_step") == F.col("_latest"))
-        )
-        return untouched.union(current.select(*self.schema.names))
+        return self._resolve(base, self._scan(merged, self._change_schema))
 
     def rows_of(self, keyed: DataFrame) -> DataFrame:
         """Read the rows whose key occurs in ``keyed``."""
@@ -102,6 +96,14 @@ class KeyedTable:
         names = storage.list_names(self.warehouse.spark, self._root)
         return [f"{self._root}/{name}" for name in names if name not in needed]
 
+    def _resolve(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        latest = changes.groupBy(self.key).agg(F.max("_step").alias("_latest"))
+        untouched = lookup(base, latest, self.key, how="anti", match_nulls=True)
+        current = lookup(changes, latest, self.key, match_nulls=True).where(
+            F.col("_is_row") & (F.col("_step") == F.col("_latest"))
+        )
+        return untouched.union(current.select(*self.schema.names))
+
     def _write(self, kind: str, rows: DataFrame, load_id: str = "") -> None:
         folder = f"{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._root}/{folder}")
@@ -122,3 +124,10 @@ class KeyedTable:
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         reader = self.warehouse.spark.read.schema(schema)
         return reader.parquet(*(f"{self._root}/{folder}" for folder in folders))
+
+
+class GrowingTable(KeyedTable):
+    """A keyed table that is only ever given new keys, and can therefore be read without a join."""
+
+    def _resolve(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        return base.union(changes.select(*self.schema.names))
