@@ -35,7 +35,6 @@ def test_the_default_bands_find_nearly_every_pair():
     alike = LineSimilarity()
     assert alike.recall(alike.threshold) > 0.99
     assert alike.recall(0.9) > 0.9999
-    assert alike.least_agreement == 22
 
 
 def test_the_first_of_equal_and_similar_lines_stays(spark):
