@@ -34,7 +34,7 @@ def test_a_partitioned_fact_is_the_same_but_read_by_day(spark, awkward, warehous
 
     assert_matches_sql(spark.table("gold_fact_sales"), awkward, "gold_fact_sales")
     reopened = load.read_star(Warehouse(spark, warehouse.root))
-    assert_matches_sql(sales_by_year(reopened.fact), awkward, "sales_by_year")
+    assert_matches_sql(sales_by_year(reopened), awkward, "sales_by_year")
     spark.sql("SELECT * FROM gold_fact_sales WHERE order_date > '2025-01-01'").explain("formatted")
     assert "PartitionFilters: [isnotnull(order_date" in capsys.readouterr().out
 
