@@ -13,15 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.support.documents import IDENTITY, annotate, texts
-from salesmart.llm.support.staging import broadcast_if_small, stored_steps
+from salesmart.llm.support.staging import broadcast_if_small, stored_steps, task_count
 from salesmart.operators.components import component_roots
 from salesmart.operators.joins import lookup
 from salesmart.runtime.scratch import materialize, materialize_outcome
 
 _BLANKS = " \t\x0b\x0c\r"
 _ENCODING, _CHARACTER_BYTES = "UTF-16LE", 2
-_SHINGLES_PER_ROW = 32
-_BITMAP_WORDS = 64
+_BLOCK = [f"hash_{place}" for place in range(32)]
+_BITMAP = [f"word_{number}" for number in range(32)]
+_MATES_PER_PART = 20_000
+_WORDING_BYTES_PER_TASK = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,10 @@ class LineSimilarity:
         """Give the chance that two lines become candidates: by default 0.995 at the threshold."""
         return 1 - (1 - similarity**self.rows_per_band) ** self.bands
 
+    def is_reached(self, both: Column, unshared: Column) -> Column:
+        """Judge two lines by their shingles added up, and those that only one of them has."""
+        return (both - unshared) / (both + unshared) >= self.threshold
+
 
 def remove_duplicate_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Keep only the first of each group of equal or similar lines, and rewrite ``text``.
@@ -87,149 +93,170 @@ def _similar_lines(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
     """Give the ``root`` of each ``line_id`` that is linked to a smaller one.
 
     No bucket is expanded into all its pairs. Its lines are first compared with one hub, which
-    settles a family of variants in linear time. Only those that are unlike the hub are then held
-    against the rest of their bucket, so no link is lost.
+    settles a family of variants in linear time. Only the strays, which are unlike the hub, are then
+    held against the rest of their bucket, so no link is lost.
     """
-    members = _bucket_members(materialize(_band_keys(lines, alike), "line_bands"))
-    involved = broadcast_if_small(members.select("line_id").distinct())
-    wording = lines.join(involved, "line_id", "semi").select("line_id", "line")
+    spokes = materialize_outcome(
+        lines.sparkSession,
+        lambda: _spokes(materialize(_band_keys(lines, alike), "line_bands")),
+        "line_spokes",
+    )
+    ends = spokes.select(F.explode(F.array("line_id", "hub")).alias("line_id")).distinct()
+    wording = lines.join(broadcast_if_small(ends), "line_id", "semi").select("line_id", "line")
     wording = materialize(wording.distinct(), "line_wording")
-    members = materialize(lookup(members, _bitmaps(wording, alike), "line_id"), "line_bitmaps")
-
-    is_hub = F.col("line_id") == F.col("hub")
-    spokes = _candidates(members.where(~is_hub), members.where(is_hub), F.lit(True), alike)
-    settled = materialize(_verified(spokes, wording, alike), "line_spokes")
-    spoke = {"high": F.greatest("line_id", "hub"), "low": F.least("line_id", "hub")}
-    crowded = members.where(~is_hub & (F.col("size") > 2)).withColumns(spoke)
-    crowded = lookup(crowded, broadcast_if_small(settled.withColumn("settled", F.lit(1))), *spoke)
-    is_stray = F.isnull("settled")
-    # A pair is taken up once: in the first bucket that it shares, and from one of its ends.
-    is_due = ~is_stray | (F.col("line_id") > F.col("other_line_id"))
-    is_due &= ~F.arrays_overlap("earlier", "other_earlier")
-    others = _verified(_candidates(crowded, crowded.where(is_stray), is_due, alike), wording, alike)
-    return component_roots(settled.union(others), "line_id", "root")
+    compared = materialize(_compared_with_hubs(spokes, wording, alike), "line_changes")
+    links = compared.where("settled").select("line_id", "hub").union(_stray_links(compared, alike))
+    edges = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
+    return component_roots(edges.distinct(), "line_id", "root")
 
 
 def _band_keys(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
     """Give each distinct line the ``keys`` of its MinHash bands.
 
     Each value is the least shingle hash under an XOR mask. The masks are spread evenly, since two
-    close ones would tend to pick the same shingle. A row carries many shingles, so that the
+    close ones would tend to pick the same shingle. A row carries a block of shingles, so that the
     aggregate is updated less often.
     """
-    width, step = alike.shingle * _CHARACTER_BYTES, _CHARACTER_BYTES
-    hashes = {
-        f"hash_{place}": F.expr(
-            f"hash(substring(code, least(start + {place * step}, last), {width}))"
-        )
-        for place in range(_SHINGLES_PER_ROW)
-    }
-    rows, bands = range(alike.rows_per_band), range(alike.bands)
-
-    def minimum(band: int, row: int) -> Column:
-        mask = (row * len(bands) + band) * 2**32 // (len(rows) * len(bands) + 1) - 2**31
-        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))")
-
-    keys = [F.xxhash64(*(minimum(band, row) for row in rows)) for band in bands]
-    starts = F.sequence(F.lit(1), "last", F.lit(step * _SHINGLES_PER_ROW))
+    count = alike.rows_per_band * alike.bands
+    masks = [number * 2**32 // (count + 1) - 2**31 for number in range(count)]
+    masked = [", ".join(f"{name} ^ {mask}" for name in _BLOCK) for mask in masks]
+    minima = [F.expr(f"min(least({values}))") for values in masked]
+    keys = [F.xxhash64(*minima[band :: alike.bands]) for band in range(alike.bands)]
     return (
-        lines.select("line_id", "line")
-        .dropDuplicates(["line_id"])
-        .select("line_id", _code("line").alias("code"))
-        .withColumn("last", _last_start(F.col("code"), alike))
-        .withColumn("start", F.explode_outer(starts))
-        .withColumns(hashes)
+        _coded(lines.select("line_id", "line").dropDuplicates(["line_id"]), alike)
+        .withColumn("start", F.explode_outer(_block_starts()))
+        .withColumns(dict(zip(_BLOCK, map(F.hash, _block_of_shingles(alike)))))
         .groupBy("line_id")
         .agg(F.array(*keys).alias("keys"))
     )
 
 
-def _bucket_members(signed: DataFrame) -> DataFrame:
-    """Store the lines that share a band ``key``, each with its bucket's ``size`` and ``hub``.
+def _spokes(signed: DataFrame) -> DataFrame:
+    """Pair each line with the ``hub`` of each bucket that it shares.
 
-    The hub is the line with the most bucket mates overall, which is likely the one that the others
-    are variants of. ``earlier`` holds a line's keys of the bands before this one.
+    The hub is the line with the most bucket ``mates`` overall, which is likely the one that the
+    others are variants of. ``bands`` has a bit for each bucket in which the line has this hub, and
+    ``crowded`` tells whether any of them holds a third line.
     """
-    bands = signed.select("*", F.posexplode("keys").alias("band", "key"))
+    bands = signed.select("line_id", F.posexplode("keys").alias("band", "key"))
     shared = bands.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     shared = broadcast_if_small(materialize(shared, "line_buckets"))
     mates = F.sum("size").over(Window.partitionBy("line_id"))
     members = lookup(bands, shared, "key", how="inner").withColumn("mates", mates)
-    hubs = members.groupBy("key").agg(F.max(F.struct("mates", "line_id")).line_id.alias("hub"))
-    earlier = F.slice("keys", 1, F.col("band")).alias("earlier")
-    placed = lookup(members.select("key", "line_id", "size", earlier), hubs, "key")
-    return materialize(placed, "line_members")
+    members = materialize(members, "line_members")
+    best = F.max(F.struct("mates", F.col("line_id").alias("hub"))).alias("best")
+    hubs = members.groupBy("key").agg(best).select("key", "best.*")
+    return (
+        lookup(members.drop("mates"), hubs, "key", how="inner")
+        .where(F.col("line_id") != F.col("hub"))
+        .groupBy("line_id", "hub", "mates")
+        .agg(F.expr("bit_or(shiftleft(1L, band)) AS bands"), (F.max("size") > 2).alias("crowded"))
+    )
 
 
-def _bitmaps(wording: DataFrame, alike: LineSimilarity) -> DataFrame:
-    """Give each line its number of distinct ``shingles`` and a bitmap in which each flips a bit."""
-    flips = F.expr("bit_xor(shiftleft(1L, int(shingle & 63)))")
-    word = F.pmod(F.shiftright("shingle", 6), F.lit(_BITMAP_WORDS))
-    words = [F.expr(f"bit_or(if(word = {number}, bits, 0L))") for number in range(_BITMAP_WORDS)]
-    return (
-        wording.repartition("line_id")
-        .select("line_id", _code("line").alias("code"))
-        .select("line_id", _shingles(F.col("code"), alike).alias("hashes"))
-        .select("line_id", F.explode_outer(F.array_distinct("hashes")).alias("shingle"))
-        .groupBy("line_id", word.alias("word"))
-        .agg(F.count("*").alias("shingles"), flips.alias("bits"))
-        .groupBy("line_id")
-        .agg(F.sum("shingles").alias("shingles"), F.array(*words).alias("bitmap"))
+def _compared_with_hubs(spokes: DataFrame, wording: DataFrame, alike: LineSimilarity) -> DataFrame:
+    """Tell by exact Jaccard similarity whether each line is ``settled``, that is, like its hub.
+
+    Also gives its number of ``shingles`` and, in crowded buckets, its ``changes``: the shingles
+    that only it or only the hub has.
+    """
+    sides = spokes.withColumn("side", F.explode(F.array("line_id", "hub")))
+    sides = lookup(sides, wording.toDF("side", "line"), "side")
+    sides = sides.repartition(task_count(wording, _WORDING_BYTES_PER_TASK), "line_id")
+
+    def shingles_of(side: str) -> Column:
+        return F.flatten(F.collect_list(F.when(F.col("side") == F.col(side), F.col("block"))))
+
+    differences = F.struct(
+        F.array_except("own", "hubs").alias("added"),
+        F.array_except("hubs", "own").alias("lost"),
+        F.size(F.array_distinct("hubs")).alias("hub_shingles"),
+    )
+    # Passing through a generator keeps the optimizer from repeating the set operations below.
+    pairs = (
+        _coded(sides, alike)
+        .withColumn("start", F.explode_outer(_block_starts()))
+        .withColumn("block", F.array(*map(F.xxhash64, _block_of_shingles(alike))))
+        .groupBy(*spokes.columns)
+        .agg(shingles_of("line_id").alias("own"), shingles_of("hub").alias("hubs"))
+        .select(*spokes.columns, F.inline_outer(F.array(differences)))
+    )
+    added, lost, hub_shingles = F.size("added"), F.size("lost"), F.col("hub_shingles")
+    shingles = hub_shingles + added - lost
+    return pairs.select(
+        *spokes.columns,
+        shingles.alias("shingles"),
+        alike.is_reached(shingles + hub_shingles, added + lost).alias("settled"),
+        F.when(F.col("crowded"), F.concat("added", "lost")).alias("changes"),
     )
 
 
-def _candidates(
-    members: DataFrame, partners: DataFrame, is_due: Column, alike: LineSimilarity
-) -> DataFrame:
-    """Pair lines with the partners in their bucket, unless their bitmaps prove them too unlike.
+def _stray_links(compared: DataFrame, alike: LineSimilarity) -> DataFrame:
+    """Link the lines that are unlike their hub to the bucket mates that they do resemble.
 
-    Every bit in which two bitmaps differ takes a shingle that only one of the lines has. So this
-    test loses no link, and spares the near misses within a large family their verification.
+    Two lines differ in just the shingles in which their changes differ. Every bit in which their
+    bitmaps differ takes one such shingle, which rules out most pairs at once and loses none. One
+    match among the settled lines is enough, as they are all linked to the hub already.
     """
-    names = ("key", "line_id", "earlier", "shingles", "bitmap")
-    partners = partners.select(*(F.col(name).alias(f"other_{name}") for name in names))
-    flipped = F.zip_with("bitmap", "other_bitmap", lambda one, other: one.bitwiseXOR(other))
-    unshared = F.aggregate(flipped, F.lit(0), lambda total, bits: total + F.bit_count(bits))
+    members = materialize(_with_bitmaps(compared.where("crowded")), "line_bitmaps")
+    parts = F.ceil(F.col("mates") / _MATES_PER_PART)
+    strays = members.where(~F.col("settled"))
+    strays = strays.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    others = members.withColumn("part", F.pmod("line_id", parts))
+    others = others.toDF(*(f"other_{name}" for name in others.columns))
+
     both = F.col("shingles") + F.col("other_shingles")
-    is_close = (both - unshared) / (both + unshared) >= alike.threshold
-    pairs = members.join(partners, (F.col("key") == F.col("other_key")) & is_due & is_close)
-    ends = ("line_id", "other_line_id")
-    return pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).distinct()
-
-
-def _verified(pairs: DataFrame, wording: DataFrame, alike: LineSimilarity) -> DataFrame:
-    """Keep the pairs whose lines reach the threshold, by their exact Jaccard similarity."""
-    for side in ("high", "low"):
-        pairs = lookup(pairs, wording.toDF(side, f"{side}_line"), side)
-    coded = pairs.withColumns({f"{side}_code": _code(f"{side}_line") for side in ("high", "low")})
-    sets = F.struct(
-        _shingles(F.col("high_code"), alike).alias("one"),
-        _shingles(F.col("low_code"), alike).alias("other"),
+    flipped = F.expr(" + ".join(f"bit_count({word} ^ other_{word})" for word in _BITMAP))
+    common = F.size(F.array_intersect("changes", "other_changes"))
+    unshared = F.size("changes") + F.size("other_changes") - 2 * common
+    is_close = F.expr("(bands & other_bands) != 0") & alike.is_reached(both, flipped)
+    meet = F.expr("hub = other_hub AND part = other_part")
+
+    def matched(is_due: Column) -> Column:
+        return meet & F.when(is_due & is_close, alike.is_reached(both, unshared))
+
+    with_settled = strays.join(others.where("other_settled"), matched(F.lit(True)), "semi")
+    with_strays = strays.join(
+        others.where(~F.col("other_settled")), matched(F.col("line_id") > F.col("other_line_id"))
     )
-    shared = F.size(F.array_intersect("one", "other")).alias("shared")
-    sizes = F.struct(shared, F.size(F.array_union("one", "other")).alias("total"))
-    # Passing through generators keeps the optimizer from repeating these steps in the filter.
-    return (
-        coded.select("high", "low", F.inline_outer(F.array(sets)))
-        .select("high", "low", F.inline_outer(F.array(sizes)))
-        .where(F.col("shared") / F.col("total") >= alike.threshold)
-        .select("high", "low")
+    return with_settled["line_id", "hub"].union(with_strays["line_id", "other_line_id"])
+
+
+def _with_bitmaps(compared: DataFrame) -> DataFrame:
+    """Add the words of a bitmap in which each of a line's ``changes`` flips one bit."""
+    flip = F.expr("shiftleft(1L, int(change & 63))")
+    place = F.pmod(F.shiftright("change", 6), F.lit(len(_BITMAP)))
+    words = (f"bit_xor(if(place = {n}, flip, 0L)) AS {word}" for n, word in enumerate(_BITMAP))
+    bitmaps = (
+        compared.select("line_id", "hub", F.explode_outer("changes").alias("change"))
+        .withColumns({"flip": flip, "place": place})
+        .groupBy("line_id", "hub")
+        .agg(*map(F.expr, words))
     )
+    return lookup(compared, bitmaps, "line_id", "hub")
 
 
-def _code(line: str) -> Column:
-    """Encode a line at a fixed width, in which any shingle can be cut out in constant time."""
-    return F.coalesce(F.encode(line, _ENCODING), F.lit(b""))
+def _coded(rows: DataFrame, alike: LineSimilarity) -> DataFrame:
+    """Replace ``line`` by its ``code`` and the byte at which its ``last`` shingle starts.
+
+    The code has a fixed width, so that any shingle can be cut out in constant time.
+    """
+    code = F.coalesce(F.encode("line", _ENCODING), F.lit(b""))
+    last = F.greatest(F.length("code") - alike.shingle * _CHARACTER_BYTES + 1, F.lit(1))
+    return rows.withColumn("code", code).withColumn("last", last).drop("line")
 
 
-def _last_start(code: Column, alike: LineSimilarity) -> Column:
-    return F.greatest(F.length(code) - alike.shingle * _CHARACTER_BYTES + 1, F.lit(1))
+def _block_starts() -> Column:
+    return F.sequence(F.lit(1), "last", F.lit(_CHARACTER_BYTES * len(_BLOCK)))
 
 
-def _shingles(code: Column, alike: LineSimilarity) -> Column:
-    starts = F.sequence(F.lit(1), _last_start(code, alike), F.lit(_CHARACTER_BYTES))
+def _block_of_shingles(alike: LineSimilarity) -> list[Column]:
+    """Cut out the shingles from ``start`` on. The line's last one fills up the block."""
     width = alike.shingle * _CHARACTER_BYTES
-    return F.transform(starts, lambda start: F.xxhash64(F.substring(code, start, width)))
+    return [
+        F.expr(f"substring(code, least(start + {place * _CHARACTER_BYTES}, last), {width})")
+        for place in range(len(_BLOCK))
+    ]
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+from salesmart.llm import line_dedup
 from salesmart.llm.line_dedup import LineSimilarity, remove_duplicate_lines
 from tests.llm.corpora import CLASHING, ODD_ROWS, corpus, prose, windows
 from tests.support import bag, connected_groups
@@ -69,3 +70,18 @@ def test_components_equal_brute_force(spark):
     rows = [(number, "\n".join(lines[number::50])) for number in range(50)] + ODD_ROWS
     cleaned = remove_duplicate_lines(corpus(spark, rows))
     assert bag(cleaned.select("doc_id", "text")) == cleaned_by_brute_force(rows)
+
+
+def test_a_family_at_the_threshold_loses_no_link_when_it_is_split(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_MATES_PER_PART", 50)
+    chance, original, lines = random.Random(5), prose("family", 40).split(), []
+    for member in range(60):
+        words = [*original]
+        for change in range(chance.randint(1, 5)):
+            words[chance.randrange(len(words))] = prose((member, change), 1)
+        lines += [" ".join(words), " ".join(words) + "!"]
+    rows = [*enumerate(lines)]
+    cleaned = remove_duplicate_lines(corpus(spark, rows), LineSimilarity(bands=16, rows_per_band=2))
+    expected = cleaned_by_brute_force(rows)
+    assert 5 < sum(text != "" for _, text in expected) < 55
+    assert bag(cleaned.select("doc_id", "text")) == expected
