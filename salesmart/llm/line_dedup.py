@@ -7,6 +7,7 @@ Of every connected group of lines, one occurrence stays.
 Only Spark's built-in functions are used. Lines and shingles are identified by 64-bit hashes.
 """
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -113,19 +114,20 @@ def _similar_lines(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
 def _band_keys(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
     """Give each distinct line the ``keys`` of its MinHash bands.
 
-    Each value is the least shingle hash under an XOR mask. The masks are spread evenly, since two
-    close ones would tend to pick the same shingle. A row carries a block of shingles, so that the
-    aggregate is updated less often.
+    Each value is the least shingle hash under a permutation of its own, an odd multiplier modulo
+    2^32, so that the values pick their shingles independently even in a short line. A row carries
+    a block of shingles, so that the aggregate is updated less often.
     """
     count = alike.rows_per_band * alike.bands
-    masks = [number * 2**32 // (count + 1) - 2**31 for number in range(count)]
-    masked = [", ".join(f"{name} ^ {mask}" for name in _BLOCK) for mask in masks]
-    minima = [F.expr(f"min(least({values}))") for values in masked]
+    multipliers = [random.Random(number).getrandbits(32) | 1 for number in range(count)]
+    permuted = [[f"({name} * {each}L) & {2**32 - 1}L" for name in _BLOCK] for each in multipliers]
+    minima = [F.expr(f"min(least({', '.join(values)}))") for values in permuted]
+    hashes = [F.hash(shingle).cast("long") for shingle in _block_of_shingles(alike)]
     keys = [F.xxhash64(*minima[band :: alike.bands]) for band in range(alike.bands)]
     return (
         _coded(lines.select("line_id", "line").dropDuplicates(["line_id"]), alike)
         .withColumn("start", F.explode_outer(_block_starts()))
-        .withColumns(dict(zip(_BLOCK, map(F.hash, _block_of_shingles(alike)))))
+        .withColumns(dict(zip(_BLOCK, hashes)))
         .groupBy("line_id")
         .agg(F.array(*keys).alias("keys"))
     )

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase, digits
 
 from salesmart.llm import line_dedup
 from salesmart.llm.line_dedup import LineSimilarity, remove_duplicate_lines
@@ -38,6 +39,21 @@ def test_the_default_bands_find_nearly_every_pair():
     assert alike.recall(0.9) > 0.9999
 
 
+def test_short_lines_are_found_as_often_as_the_bands_promise(spark):
+    # Made-up lines, each after its own beginning. Their similarity is 0.8, 0.83 or 0.9.
+    lengths, pairs = [(11, 12), (15, 17), (19, 22), (23, 27), (26, 30), (16, 17)], 1000
+    chance, rows = random.Random(3), []
+    for shorter, longer in lengths:
+        for _ in range(pairs):
+            line = "".join(chance.sample(ascii_lowercase + digits, longer))
+            rows.append((len(rows), f"{line[:shorter]}\n{line}"))
+    whole = remove_duplicate_lines(corpus(spark, rows)).where("n_lines_removed = 0")
+    missed = Counter(lengths[row.doc_id // pairs] for row in whole.collect())
+    assert max(missed.values(), default=0) <= 0.015 * pairs
+    assert missed.total() <= 0.007 * len(rows)
+    assert missed[16, 17] <= 1
+
+
 def test_the_first_of_equal_and_similar_lines_stays(spark):
     line, other = prose("line", 30), prose("unlike", 30)
     rows = [
