@@ -22,22 +22,21 @@ _PATTERNS = _TRIPLES[np.arange(2**16) * len(_TRIPLES) >> 16]
 
 @dataclass(frozen=True)
 class LogFrequencyBloom:
-    """How counts from ``min_count`` up are stored. Each level is ``base`` times the one before.
+    """How counts from 1 up are stored. Each level is ``base`` times the one before.
 
     With 16 ``bits_per_insertion``, about one probe in 250 finds what was never inserted.
     """
 
     base: float = 2.0
     bits_per_insertion: int = 16
-    min_count: int = 2
 
     def levels(self, counts: np.ndarray) -> np.ndarray:
-        """Quantise counts of at least ``min_count`` to levels from 1."""
-        return (1 + np.log2(counts / self.min_count) // math.log2(self.base)).astype(np.uint8)
+        """Quantise positive counts to levels from 1."""
+        return (1 + np.log2(counts) // math.log2(self.base)).astype(np.uint8)
 
     def counts(self, levels: np.ndarray) -> np.ndarray:
         """Give the mean of the counts that each level stands for, and 0 for level 0."""
-        lowest = self.min_count * self.base ** np.arange(-1.0, levels.max(initial=0))
+        lowest = self.base ** np.arange(-1.0, levels.max(initial=0))
         means = np.maximum((lowest * (1 + self.base) - 1) / 2, lowest)
         means[0] = 0
         return means[levels]

@@ -1,7 +1,7 @@
 """Scoring documents with an n-gram language model that is held in Bloom filters.
 
-The n-grams of all training texts are counted exactly. Their counts are quantised into
-log-frequency Bloom filters of about three bytes per n-gram, which are broadcast to the workers.
+The n-grams of all training texts are counted exactly. All counts, from 1 up, are quantised into
+log-frequency Bloom filters of two to three bytes per n-gram, which are broadcast if they fit.
 Probabilities are interpolated after Jelinek and Mercer from the counts that the probes return.
 
 Tokens are the words of a text, with A to Z lower-cased, and then one end mark. Tokens and n-grams
@@ -9,10 +9,10 @@ are identified by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import islice
+from functools import partial, reduce
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from salesmart.llm.bloom import LogFrequencyBloom
 from salesmart.llm.support import arrays
 from salesmart.llm.support.documents import IDENTITY, annotate, texts
-from salesmart.llm.support.shards import search_shards
 from salesmart.llm.support.staging import stored_steps, task_count
 from salesmart.llm.support.words import Words, small_batches
 from salesmart.operators.joins import lookup
@@ -35,6 +34,9 @@ FILTER_BROADCAST_BYTES = 128 * 1024 * 1024
 _END = "END"
 _BATCHES_COMBINED = 32
 _INPUT_BYTES_PER_BUCKET = 2 * 1024 * 1024
+_NGRAMS_PER_LANE = 4_000_000
+# N-grams take more room than their texts, so they are shuffled in turns, a share of them each time.
+_TURNS = 2
 
 
 @dataclass(frozen=True)
@@ -96,14 +98,16 @@ def train_ngram_model(
     """
     spark, corpus = docs.sparkSession, texts(docs).select("text")
 
-    def filters() -> DataFrame:
+    def count(turn: int) -> DataFrame:
         buckets = task_count(docs, _INPUT_BYTES_PER_BUCKET)
-        deal = partial(_deal_ngrams, order=order, buckets=buckets)
+        deal = partial(_deal_ngrams, order=order, buckets=buckets, turn=turn)
         dealt = corpus.mapInArrow(deal, "bucket long, ngrams binary").groupBy("bucket")
-        counted = dealt.applyInArrow(
+        return dealt.applyInArrow(
             lambda bucket: _count_bucket(bucket, bloom), "insertions long, ngrams binary"
         )
-        counted = materialize(counted, "ngram_counts")
+
+    def filters() -> DataFrame:
+        counted = _in_turns(count, "ngram_counts")
         insertions = counted.agg(F.sum("insertions")).first()[0] or 0
         shards = math.ceil(bloom.size(insertions) / shard_bytes)
         return (
@@ -158,14 +162,18 @@ def score_documents(
     )
 
 
+def _in_turns(step: Callable[[int], DataFrame], purpose: str) -> DataFrame:
+    """Store the rows of one turn after the other, so that only one shuffle is on disk at a time."""
+    return reduce(DataFrame.union, [materialize(step(turn), purpose) for turn in range(_TURNS)])
+
+
 def _tokens(batch: pa.RecordBatch) -> Words:
     lowered = pc.ascii_lower(batch["text"]).cast(pa.string())
     return Words.of(pc.binary_join_element_wise(lowered, _END, " "))
 
 
-def _ngram_keys(tokens: Words, order: int) -> np.ndarray:
+def _ngram_keys(hashes: np.ndarray, places: np.ndarray, order: int) -> np.ndarray:
     """Hash the n-gram that ends at each token, a row per order; 0 where the text is too short."""
-    hashes, places = tokens.hashes(), tokens.places
     keys = [hashes]
     for before in range(1, order):
         keys.append((arrays.mix(np.roll(keys[-1], 1)) + hashes) * (places >= before))
@@ -179,13 +187,13 @@ def _sum_by_key(parts: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     return keys[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
 
 
-def _pack(ordered_keys: np.ndarray, values: np.ndarray) -> bytes:
-    return arrays.pack(np.diff(ordered_keys, prepend=np.uint64(0)), values)
+def _pack(ordered_keys: np.ndarray, *values: np.ndarray) -> bytes:
+    return arrays.pack(np.diff(ordered_keys, prepend=np.uint64(0)), *values)
 
 
 def _unpack(packed: pa.Scalar) -> list[np.ndarray]:
-    steps, values = arrays.unpack(packed.as_py())
-    return [np.cumsum(steps), values]
+    steps, *values = arrays.unpack(packed.as_py())
+    return [np.cumsum(steps), *values]
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,22 +204,23 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _deal_ngrams(
-    batches: Iterator[pa.RecordBatch], order: int, buckets: int
+    batches: Iterator[pa.RecordBatch], order: int, buckets: int, turn: int
 ) -> Iterator[pa.RecordBatch]:
     """Count the n-grams of each batch, and send the counts to the buckets of their hashes."""
     for batch in small_batches(batches):
-        keys = _ngram_keys(_tokens(batch), order)
-        keys, counts = np.unique(keys[keys != 0], return_counts=True)
-        parts = arrays.hash_ranges(keys, buckets)
-        packed = [_pack(keys[part], counts[part].astype(np.uint32)) for _, part in parts]
-        yield pa.record_batch({"bucket": [number for number, _ in parts], "ngrams": packed})
+        tokens = _tokens(batch)
+        keys = _ngram_keys(tokens.hashes(), tokens.places, order)
+        is_due = (keys != 0) & (arrays.hash_range(keys, _TURNS) == turn)
+        keys, counts = np.unique(keys[is_due], return_counts=True)
+        if parts := arrays.hash_ranges(keys, buckets):
+            packed = [_pack(keys[part], counts[part].astype(np.uint32)) for _, part in parts]
+            yield pa.record_batch({"bucket": [number for number, _ in parts], "ngrams": packed})
 
 
 def _count_bucket(bucket: pa.Table, bloom: LogFrequencyBloom) -> pa.Table:
     keys, counts = _sum_by_key([*map(_unpack, bucket["ngrams"])])
-    frequent = counts >= bloom.min_count
-    levels = bloom.levels(counts[frequent])
-    return pa.table({"insertions": [int(levels.sum())], "ngrams": [_pack(keys[frequent], levels)]})
+    levels = bloom.levels(counts)
+    return pa.table({"insertions": [int(levels.sum())], "ngrams": [_pack(keys, levels)]})
 
 
 def _deal_levels(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -235,7 +244,7 @@ def _score_by_broadcast(corpus: DataFrame, model: NgramModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             tokens = _tokens(batch)
-            keys = _ngram_keys(tokens, smoothing.order).ravel()
+            keys = _ngram_keys(tokens.hashes(), tokens.places, smoothing.order).ravel()
             numbers = arrays.hash_range(keys, shards).astype(np.min_scalar_type(shards))
             by_shard, levels = np.argsort(numbers, kind="stable"), np.zeros(len(keys), np.uint8)
             for shard, part in arrays.runs(numbers[by_shard]):
@@ -249,45 +258,79 @@ def _score_by_broadcast(corpus: DataFrame, model: NgramModel) -> DataFrame:
 
 
 def _score_by_shuffle(corpus: DataFrame, model: NgramModel) -> DataFrame:
-    """Send each n-gram to its filter, and bring the levels that are found back to the texts."""
+    """Send the distinct n-grams of each batch of texts to their filters, and the levels back.
+
+    A batch sends one packed row to each shard, which answers in the same order. A shard that is
+    asked much is copied to several lanes.
+    """
     smoothing, shards = model.smoothing, model.shards
+    schema = "doc_id array<long>, text_hash array<long>, n_tokens long, tokens binary"
+    hashed = corpus.mapInArrow(_hash_batches, schema)
+    hashed = materialize(hashed.withColumn("batch", F.monotonically_increasing_id()), "batches")
+    ngrams = smoothing.order * (hashed.agg(F.sum("n_tokens")).first()[0] or 1)
+    lanes = math.ceil(ngrams / (shards * _NGRAMS_PER_LANE))
+
+    def ask(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            for batch, tokens in zip(rows["batch"].to_pylist(), rows["tokens"]):
+                _, keys = _restore_batch(tokens, smoothing.order)
+                keys = np.sort(keys[arrays.hash_range(keys, shards) % _TURNS == turn])
+                keys = keys[arrays.run_starts(keys)]
+                asked = [
+                    {"batch": batch, "shard": shard, "ngrams": _pack(keys[part])}
+                    for shard, part in arrays.hash_ranges(keys, shards)
+                ]
+                if asked:
+                    yield pa.RecordBatch.from_pylist(asked)
+
+    def answer(shard: pa.Table, asked: pa.Table) -> pa.Table:
+        keys = [_unpack(packed)[0] for packed in asked["ngrams"]]
+        bounds = arrays.offsets_of([*map(len, keys)])
+        levels = np.zeros(bounds[-1], np.uint8)
+        if shard.num_rows and keys:
+            levels = smoothing.bloom.probe(shard["index"][0].as_py(), np.concatenate(keys))
+        packed = [arrays.pack(levels[start:end]) for start, end in pairwise(bounds)]
+        return asked.select(["batch", "shard"]).append_column("levels", pa.array(packed, "binary"))
+
+    def answers(turn: int) -> DataFrame:
+        asked = hashed["batch", "tokens"].mapInArrow(
+            partial(ask, turn=turn), "batch long, shard long, ngrams binary"
+        )
+        asked = asked.withColumn("lane", F.pmod(F.hash("batch"), F.lit(lanes)))
+        copies = model.filters.where(F.col("shard") % _TURNS == turn).select(
+            "shard", "index", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
+        )
+        together = copies.groupBy("shard", "lane").cogroup(asked.groupBy("shard", "lane"))
+        return together.applyInArrow(answer, "batch long, shard long, levels binary")
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            tokens = _tokens(batch)
-            identity = {name: batch[name].take(tokens.rows) for name in IDENTITY}
-            for before, keys in enumerate(_ngram_keys(tokens, smoothing.order)):
-                slots = tokens.places * smoothing.order + before
-                address = {"shard": arrays.hash_range(keys, shards), "key": keys.view(np.int64)}
-                yield pa.record_batch(identity | {"slot": slots} | address)
+    def score(batch: pa.Table, found: pa.Table) -> pa.Table:
+        tokens, keys = _restore_batch(batch["tokens"][0], smoothing.order)
+        packed = found.sort_by("shard")["levels"].to_pylist()
+        levels = np.concatenate([arrays.unpack(each)[0] for each in packed])
+        ranks = np.unique(keys.ravel(), return_inverse=True)[1].reshape(keys.shape)
+        identity = {name: pc.list_flatten(batch[name]) for name in IDENTITY}
+        return pa.table(identity | {"score": smoothing.log_probabilities(tokens, levels[ranks])})
 
-    def answer(index: bytes, asked: pa.Table) -> dict:
-        levels = smoothing.bloom.probe(index, asked["key"].to_numpy().view(np.uint64))
-        found = asked.filter(levels > 0)
-        return {name: found[name] for name in (*IDENTITY, "slot")} | {"level": levels[levels > 0]}
+    answered = hashed.groupBy("batch").cogroup(_in_turns(answers, "ngram_levels").groupBy("batch"))
+    return answered.applyInArrow(score, "doc_id long, text_hash long, score double")
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            tokens = _tokens(batch)
-            levels = np.zeros((len(tokens.values), smoothing.order), np.uint8)
-            origins = np.repeat(tokens.offsets[:-1], batch["slot"].value_lengths().fill_null(0))
-            slots = origins * smoothing.order + batch["slot"].flatten().to_numpy()
-            levels.flat[slots] = batch["level"].flatten().to_numpy()
-            scores = smoothing.log_probabilities(tokens, levels.T)
-            yield batch.select(IDENTITY).append_column("score", pa.array(scores))
 
-    asked = corpus.mapInArrow(ask, "doc_id long, text_hash long, slot long, shard long, key long")
-    answers = search_shards(
-        model.filters,
-        materialize(asked, "ngram_probes"),
-        answer,
-        "doc_id long, text_hash long, slot long, level short",
-        probes_per_task=1_000_000,
-    )
-    found = answers.groupBy(*IDENTITY).agg(F.collect_set(F.struct("slot", "level")).alias("found"))
-    found = found.select(*IDENTITY, "found.slot", "found.level")
-    answered = lookup(corpus, found, *IDENTITY, match_nulls=True)
-    return answered.mapInArrow(score, "doc_id long, text_hash long, score double")
+def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one row of each batch of texts, with their identities and their packed token hashes."""
+    for batch in small_batches(batches):
+        tokens = _tokens(batch)
+        coded = pa.array(tokens.hashes()).dictionary_encode()
+        packed = arrays.pack(coded.dictionary.to_numpy(), coded.indices.to_numpy(), tokens.offsets)
+        row = {name: pa.ListArray.from_arrays([0, len(batch)], batch[name]) for name in IDENTITY}
+        yield pa.record_batch(row | {"n_tokens": [len(coded)], "tokens": [packed]})
+
+
+def _restore_batch(packed: pa.Scalar, order: int) -> tuple[Words, np.ndarray]:
+    """Give the tokens of a packed batch, as hashes, and the keys of its n-grams."""
+    distinct, indices, offsets = arrays.unpack(packed.as_py())
+    hashes = distinct[indices]
+    tokens = Words(pa.array(hashes), offsets)
+    return tokens, _ngram_keys(hashes, tokens.places, order)
 
 
 def _base_scores(corpus: DataFrame, model: NgramModel, broadcast_tokens: int) -> DataFrame:

@@ -7,9 +7,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from salesmart.llm import lm_scoring
 from salesmart.llm.bloom import LogFrequencyBloom
 from salesmart.llm.lm_scoring import score_documents, train_ngram_model
-from tests.llm.corpora import ODD_ROWS, ascii_lower, corpus, results, windows, words_of
+from tests.llm.corpora import ODD_ROWS, ascii_lower, corpus, prose, results, windows, words_of
 
 
 def tokens_of(text: str | None) -> list:
@@ -19,7 +20,7 @@ def tokens_of(text: str | None) -> list:
 def plain_score(text: str | None, counts: Counter, denominator: int) -> float:
     def quantised(ngram: list) -> float:
         count = counts[tuple(ngram)]
-        return 1.5 * 2 ** (count.bit_length() - 1) - 0.5 if count > 1 else 0
+        return 1.5 * 2 ** (count.bit_length() - 1) - 0.5 if count else 0
 
     tokens, score = tokens_of(text), 0.0
     for place, token in enumerate(tokens):
@@ -74,6 +75,22 @@ def test_scores_equal_a_plain_model(spark, training, model, limits):
         assert row.score == pytest.approx(plain_score(row.text, counts, denominator))
 
 
+def test_ngrams_seen_once_count(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_NGRAMS_PER_LANE", 2)
+    text = prose("once", 30)
+    rows = [(1, text), (2, " ".join(reversed(text.split()))), (3, prose("never", 30))]
+    faultless = LogFrequencyBloom(bits_per_insertion=1000)
+    model = train_ngram_model(corpus(spark, rows[:1]), bloom=faultless, shard_bytes=200)
+    counts = Counter(each for n in (1, 2, 3) for each in windows(tokens_of(text), n))
+    expected = [plain_score(each, counts, 31 + 31 + 1) for _, each in rows]
+
+    for limits in ({}, {"broadcast_bytes": 0}):
+        scored = results(score_documents(corpus(spark, rows), model, **limits), rows)
+        copy, reordered, unknown = scores = [row.score for row in scored]
+        assert copy > reordered > unknown
+        assert scores == pytest.approx(expected)
+
+
 def test_a_model_without_training_text_knows_no_token(spark):
     row = score_documents(corpus(spark, [(1, "a b")]), train_ngram_model(corpus(spark, []))).first()
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)
