@@ -64,21 +64,24 @@ def flag_contamination(
     Adds ``contaminated``; ``item_ids``, in order; ``matched_tokens``, the most that one item
     covers; and ``reparameterised``, which tells that some item was found only with other values.
 
-    Null and empty texts are clean. Items with fewer than ``min_item_tokens`` tokens, and windows
-    in which over two thirds of the tokens are slots, are no evidence and match nothing. An item
-    with a null id contaminates but is not listed.
+    A window in which over two thirds of the tokens are slots would fit any list of numbers or
+    names. It counts if it has the item's own values, or if a window with fewer slots matches at
+    the same offset.
+
+    Null and empty texts are clean. Items with fewer than ``min_item_tokens`` tokens are no evidence
+    and match nothing. An item with a null id contaminates but is not listed.
     """
-    spark = docs.sparkSession
+    spark, corpus = docs.sparkSession, texts(docs)
 
     def findings() -> DataFrame:
         items = materialize(_item_windows(benchmark, window, min_item_tokens), "item_windows")
-        widths = items.agg(F.collect_set("width")).first()[0] or [window]
-        tokenised = texts(docs).select(*IDENTITY, _tokens("text").alias("tokens"))
-        windows = _windows(_with_template(tokenised), F.lit(sorted(widths)))
-        hits = windows.select(*IDENTITY, "key", "start", "values").join(
-            broadcast_if_small(items), "key"
-        )
-        return _per_document(_alignments(hits, min_overlap))
+        widths = F.lit(sorted(items.agg(F.collect_set("width")).first()[0] or [window]))
+        windows = _text_windows(corpus, widths).select(*IDENTITY, "key", "start", "values")
+        hits = materialize(windows.join(broadcast_if_small(items), "key"), "window_hits")
+        extended = hits.unionByName(_dense_variants(corpus, items, hits, widths))
+        # What is a match by itself stays one, whatever values the lists beside it have.
+        alignments = _alignments(hits, min_overlap).union(_alignments(extended, min_overlap))
+        return _per_document(alignments)
 
     with stored_steps(spark):
         found = broadcast_if_small(materialize_outcome(spark, findings, "contamination"))
@@ -115,19 +118,32 @@ def _with_template(rows: DataFrame) -> DataFrame:
 
 
 def _windows(rows: DataFrame, widths: Column) -> DataFrame:
-    """Give one row per window of each width, with its ``key``, ``slots`` and ``values``."""
+    """Give one row per window of each width, with its ``key``, ``slots`` and ``values``.
+
+    The key is the ``shape``, a hash of the template, unless the window is ``dense`` with slots.
+    Then it is a hash of the tokens themselves, in lower case.
+    """
     starts = positions(F.size("tokens") - F.col("width") + 1)
+    slot_count = F.size(F.array_remove(F.slice("is_slot", "start", "width"), False))
+    literal = F.xxhash64(F.lower(F.concat_ws(" ", "values")))
     return (
         rows.withColumn("hashes", F.transform("template", lambda slot: F.xxhash64(slot)))
+        .withColumn("is_slot", F.transform("template", lambda slot: slot.isin(NUMBER, NAME, UNIT)))
         .withColumn("width", F.explode_outer(widths))
         .withColumn("start", F.explode_outer(starts))
         .where(F.isnotnull("start"))
         .withColumn("slots", F.slice("template", "start", "width"))
         .withColumn("values", F.slice("tokens", "start", "width"))
-        .withColumn("key", F.xxhash64(F.slice("hashes", "start", "width")))
+        .withColumn("shape", F.xxhash64(F.slice("hashes", "start", "width")))
+        .withColumn("dense", 3 * slot_count > 2 * F.col("width"))
+        .withColumn("key", F.when(F.col("dense"), literal).otherwise(F.col("shape")))
     )
 
 
+def _text_windows(rows: DataFrame, widths: Column) -> DataFrame:
+    return _windows(_with_template(rows.withColumn("tokens", _tokens("text"))), widths)
+
+
 def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> DataFrame:
     # A copy in one case shows no names, so each item is also indexed as such copies would read.
     spellings = F.array_distinct(F.array("text", F.lower("text"), F.upper("text")))
@@ -136,12 +152,12 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
         .select("item_id", F.xxhash64("text").alias("spelling"), _tokens("text").alias("tokens"))
         .where(F.size("tokens") >= min_item_tokens)
     )
-    slot_count = F.size(F.filter("slots", lambda slot: slot.isin(NUMBER, NAME, UNIT)))
     return (
         _windows(_with_template(items), F.array(F.least(F.size("tokens"), F.lit(window))))
-        .where(3 * slot_count <= 2 * F.col("width"))
         .select(
             "key",
+            "shape",
+            "dense",
             "item_id",
             "spelling",
             "width",
@@ -154,6 +170,23 @@ def _item_windows(benchmark: DataFrame, window: int, min_item_tokens: int) -> Da
     )
 
 
+def _dense_variants(
+    corpus: DataFrame, items: DataFrame, hits: DataFrame, widths: Column
+) -> DataFrame:
+    """Match dense windows by their shape, at just the places to which other windows point."""
+    shift = (F.col("start") - F.col("item_start")).alias("shift")
+    anchors = hits.where(~F.col("dense")).select(*IDENTITY, "spelling", shift).distinct()
+    wanted = anchors.join(broadcast_if_small(items.where("dense")), "spelling")
+    wanted = wanted.withColumn("start", F.col("item_start") + F.col("shift")).drop("shift")
+    wanted = materialize(wanted, "dense_windows")
+    anchored = corpus.join(
+        broadcast_if_small(wanted.select("text_hash").distinct()), "text_hash", "semi"
+    )
+    windows = _text_windows(anchored.select("text_hash", "text").distinct(), widths)
+    place = ["text_hash", "start", "shape"]
+    return wanted.join(windows.where("dense").select(*place, "values"), place)
+
+
 def _alignments(hits: DataFrame, min_overlap: int) -> DataFrame:
     """Keep the ways of laying an item over a document that cover enough, with consistent slots.
 

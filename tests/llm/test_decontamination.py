@@ -13,6 +13,11 @@ SHORT = "name the largest moon of jupiter"
 LONG = prose("item", 40)
 ITEMS = [(1, ORIGINAL), (2, SHORT), (2, SHORT), (3, LONG), (4, "yes"), (5, None)]
 ITEMS += [(6, "1 2 3 4 5 6"), (None, prose("nameless", 15))]
+MEAN = "What is the mean of {}, {}, {}, {}, {}, {}, {} and {}?"
+NUMBERS = MEAN.format(*range(12, 34, 3))
+NAMES = "Which Beatle was born first: John Lennon, Paul McCartney, George Harrison or Ringo Starr?"
+LEAD = prose("lead", 14)
+ITEMS += [(7, NUMBERS), (8, NAMES), (9, f"{LEAD} 11 12 13 14 15 16 16")]
 
 # Each text with the items that it holds and whether they come with other values.
 CASES = {
@@ -27,6 +32,15 @@ CASES = {
     "13 words": (" ".join(LONG.split()[5:18]), [3], False),
     "12 words": (" ".join(LONG.split()[5:17]), [], False),
     "no evidence": ("yes 9 8 7 6 5 4", [], False),
+    "many numbers": (f"Quiz 4: {NUMBERS} 22.5", [7], False),
+    "many names": (f"Quiz: {NAMES}", [8], False),
+    "many names in upper case": (NAMES.upper(), [8], False),
+    "only numbers": ("count 1 2 3 4 5 6", [6], False),
+    "many new numbers": (MEAN.format(*range(40, 48)), [7], True),
+    "one new name of many": (NAMES.replace("George", "Pete"), [8], True),
+    "many names merge": (NAMES.replace("Ringo", "John"), [], False),
+    "the list alone": ("We drew 12, 15, 18, 21, 24, 27, 30 and 33.", [], False),
+    "a lead with another list": (f"{LEAD} 21 22 23 24 25 26 27", [9], True),
 }
 
 
