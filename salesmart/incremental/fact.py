@@ -10,6 +10,7 @@ from salesmart.incremental.keys import CustomerKeys, ProductKeys
 from salesmart.incremental.tables import SalesOrders
 from salesmart.operators.joins import lookup
 from salesmart.operators.rows import union_all
+from salesmart.operators.sifting import sift
 from salesmart.plans.star import FACT_COLUMNS, order_lines
 from salesmart.runtime.concurrency import run_together
 from salesmart.runtime.scratch import materialize
@@ -54,11 +55,15 @@ class IncrementalFact(SalesOrders):
 
     def _now_keyable(self) -> DataFrame:
         """List the stored orders with a line that lacks a key which has since been handed out."""
-        stored, found = self.table.read(), []
+        unkeyed = self.table.read().where(F.isnull("customer_key") | F.isnull("product_key"))
+        unkeyed = unkeyed.select("sls_ord_num", *self._keys, "customer_key", "product_key")
+        stored, found = materialize(unkeyed, "unkeyed"), []
         for column, keys in self._keys.items():
             natural_key, key, _ = keys.table.schema.names
             known = keys.read().select(F.col(natural_key).alias(column))
-            found.append(lookup(stored.where(F.isnull(key)), known, column, how="semi"))
+            lacking = stored.where(F.isnull(key))
+            known, _ = sift(known, lacking, column)
+            found.append(lookup(lacking, known, column, how="semi"))
         return union_all(found).select("sls_ord_num").distinct()
 
     def _keyed(self, lines: DataFrame) -> DataFrame:

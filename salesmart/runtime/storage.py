@@ -63,6 +63,12 @@ def estimated_bytes(rows: DataFrame, unknown: int = 0) -> int:
     return size if read < _NO_STATISTICS else unknown
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether the estimated size is within the session's threshold for broadcast joins."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows, unknown=_NO_STATISTICS) <= limit
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 from salesmart.operators.joins import lookup
 from salesmart.operators.rows import conform, union_all
+from salesmart.operators.sifting import sift
 from salesmart.runtime import storage
 from salesmart.sources.feeds import extended
 from salesmart.sources.warehouse import Warehouse
@@ -17,6 +18,7 @@ from salesmart.sources.warehouse import Warehouse
 CHANGES_BEFORE_COMPACTION = 32
 
 _BASE, _CHANGES, _PROGRESS = "base", "changes", "_progress"
+_BASE_STEP = -1
 
 
 class _Step(NamedTuple):
@@ -35,6 +37,7 @@ class KeyedTable:
     once it is entered in the progress record, which takes a single file system call after its last
     row is written, so a crash at any point leaves the table as it was before.
 
+    Reading shuffles the changes and the base rows that they may replace, not the rest of the base.
     Null is a key like any other. A table has one writer at a time.
     """
 
@@ -56,16 +59,20 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """Read the table as it is now; later writes do not affect the result."""
-        folders = self._live_folders()
-        base = self._scan([name for name in folders if name.startswith(_BASE)], self.schema)
-        if not (merged := [name for name in folders if name.startswith(_CHANGES)]):
-            return base
-        return self._resolve(base, self._scan(merged, self._change_schema))
+        base, changes = self._stored()
+        return base if changes is None else self._resolve(base, changes)
 
     def rows_of(self, keyed: DataFrame) -> DataFrame:
-        """Read the rows whose key occurs in ``keyed``."""
-        keys = keyed.select(self.key).distinct()
-        return lookup(self.read(), keys, self.key, how="semi", match_nulls=True)
+        """Read the rows whose key occurs in ``keyed``, and shuffle hardly any others."""
+        keys = conform(keyed, StructType([self.schema[self.key]]))
+        base, changes = self._stored()
+        if changes is None:
+            rows, _ = sift(base, keys, self.key)
+        else:
+            versions, _ = sift(self._versions(base, changes), keys, self.key)
+            rows = self._current(versions)
+        # The optimizer would move a semi join in front of the sifting.
+        return lookup(rows, keys.distinct(), self.key, how="inner", match_nulls=True)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole content."""
@@ -96,13 +103,30 @@ class KeyedTable:
         names = storage.list_names(self.warehouse.spark, self._root)
         return [f"{self._root}/{name}" for name in names if name not in needed]
 
+    def _stored(self) -> tuple[DataFrame, DataFrame | None]:
+        """The base, and the changes since if there are any."""
+        folders = self._live_folders()
+        base = self._scan([name for name in folders if name.startswith(_BASE)], self.schema)
+        merged = [name for name in folders if name.startswith(_CHANGES)]
+        return base, self._scan(merged, self._change_schema) if merged else None
+
     def _resolve(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        latest = changes.groupBy(self.key).agg(F.max("_step").alias("_latest"))
-        untouched = lookup(base, latest, self.key, how="anti", match_nulls=True)
-        current = lookup(changes, latest, self.key, match_nulls=True).where(
-            F.col("_is_row") & (F.col("_step") == F.col("_latest"))
+        contested, untouched = sift(base, changes, self.key)
+        return untouched.union(self._current(self._versions(contested, changes)))
+
+    def _versions(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        oldest = {"_step": F.lit(_BASE_STEP).cast("long"), "_is_row": F.lit(True)}
+        return base.withColumns(oldest).unionByName(changes)
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        """Keep the rows of each key's latest step."""
+        step = F.col("_step")
+        latest = versions.where(step > _BASE_STEP).groupBy(self.key).agg(F.max(step).alias("_last"))
+        return (
+            lookup(versions, latest, self.key, match_nulls=True)
+            .where(F.col("_is_row") & (step == F.coalesce("_last", step)))
+            .select(*self.schema.names)
         )
-        return untouched.union(current.select(*self.schema.names))
 
     def _write(self, kind: str, rows: DataFrame, load_id: str = "") -> None:
         folder = f"{kind}-{uuid.uuid4().hex}"
