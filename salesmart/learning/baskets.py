@@ -3,26 +3,36 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.numbers import quotient
+from salesmart.operators.joins import hash_joined, lookup
+from salesmart.operators.rows import union_all
 from salesmart.operators.versions import current_versions
 from salesmart.runtime.scratch import materialize
 
+MOST_CATEGORIES_AS_BITS = 1024
+
 
 def category_baskets(sales: DataFrame, versions: DataFrame) -> DataFrame:
-    """Give each order the set of its products' category ids.
+    """Give each distinct basket, as sorted category ids in ``items``, and its number of ``orders``.
 
-    However many lines an order has, its basket is no larger than the list of categories.
+    However many lines an order has, its basket is no larger than the list of categories. Unless
+    that list is very long, baskets are gathered as bits, for which no lines have to be sorted.
     """
-    categories = current_versions(versions, "prd_end_dt").select("prd_key", "cat_id").distinct()
+    current = current_versions(versions, "prd_end_dt").withColumnRenamed("prd_key", "sls_prd_key")
+    categories = materialize(current["sls_prd_key", "cat_id"].dropna().distinct(), "categories")
+    lines = sales.where(F.col("sls_ord_num") != "").select("sls_ord_num", "sls_prd_key")
+    names = categories.select("cat_id").distinct().take(MOST_CATEGORIES_AS_BITS + 1)
+    if 0 < len(names) <= MOST_CATEGORIES_AS_BITS:
+        return _baskets_by_bits(lines, categories, sorted(row.cat_id for row in names))
     return (
-        sales.where(F.col("sls_ord_num") != "")
-        .join(categories, F.col("sls_prd_key") == F.col("prd_key"))
+        lines.join(categories, "sls_prd_key")
         .groupBy("sls_ord_num")
-        .agg(F.collect_set("cat_id").alias("items"))
-        .select("items")
+        .agg(F.sort_array(F.collect_set("cat_id")).alias("items"))
+        .groupBy("items")
+        .agg(F.count("*").alias("orders"))
     )
 
 
@@ -34,14 +44,54 @@ def frequent_category_sets(
     A set must be in ``min_orders`` baskets and in the share ``min_support`` of all baskets.
     """
     baskets = materialize(category_baskets(sales, versions), "baskets")
-    total = baskets.count()
+    total = baskets.agg(F.sum("orders")).first()[0] or 0
     threshold = max(min_orders, math.ceil(Fraction(str(min_support)) * total))
-    # FP-growth takes a share. Half a basket less keeps its float arithmetic from overshooting.
-    share = (threshold - 0.5) / max(total, threshold)
-    found = FPGrowth(minSupport=share).fit(baskets).freqItemsets
-    return found.where(F.col("freq") >= threshold).select(
-        F.array_join(F.sort_array("items"), ",").alias("category_ids"),
+    return _frequent_sets(baskets, threshold).select(
+        F.array_join("items", ",").alias("category_ids"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("order_count"),
-        F.try_divide("freq", F.lit(total)).alias("support"),
+        "order_count",
+        F.try_divide("order_count", F.lit(total)).alias("support"),
+    )
+
+
+def _baskets_by_bits(lines: DataFrame, categories: DataFrame, names: list[str]) -> DataFrame:
+    words = [f"word_{number}" for number in range(math.ceil(len(names) / 64))]
+    bits = (
+        F.expr(f"bit_or(if(place div 64 = {number}, shiftleft(1L, int(place % 64)), 0L)) AS {word}")
+        for number, word in enumerate(words)
     )
+    place = F.array_position(F.lit(names), F.col("cat_id")) - 1
+    products = categories.withColumn("place", place).groupBy("sls_prd_key").agg(*bits)
+
+    def is_set(_: Column, index: Column) -> Column:
+        return F.getbit(F.get(F.array(*words), quotient(index, 64).cast("int")), index % 64) == 1
+
+    return (
+        lookup(lines, hash_joined(products), "sls_prd_key", how="inner")
+        .groupBy("sls_ord_num")
+        .agg(*(F.bit_or(word).alias(word) for word in words))
+        .groupBy(*words)
+        .agg(F.count("*").alias("orders"))
+        .select(F.filter(F.lit(names), is_set).alias("items"), "orders")
+    )
+
+
+def _frequent_sets(baskets: DataFrame, threshold: int) -> DataFrame:
+    """Count sets size by size. Only a frequent set is extended, by the later items of its basket.
+
+    Equal baskets are looked at once, and no task holds more than the counts of one size.
+    """
+    # Stored baskets are tiny beside the sets that they unfold into.
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets, members, found = baskets.repartition(tasks, "items"), [], []
+    while True:
+        members.append(f"item_{len(members)}")
+        sets = sets.select("*", F.posexplode("items").alias("place", members[-1]))
+        counts = sets.groupBy(*members).agg(F.sum("orders").alias("order_count"))
+        frequent = materialize(counts.where(F.col("order_count") >= threshold), "frequent_sets")
+        found.append(frequent.select(F.array(*members).alias("items"), "order_count"))
+        # A larger set needs as many frequent subsets as it has members.
+        if frequent.count() <= len(members):
+            return union_all(found)
+        later = F.slice("items", F.col("place") + 2, F.size("items")).alias("items")
+        sets = sets.join(frequent, members).select(*members, "orders", later)

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from salesmart.runtime.concurrency import run_together
 from salesmart.runtime.scratch import materialize
+from salesmart.runtime.storage import estimated_bytes, fits_broadcast
 
 HOT_KEY_ROWS = 200_000
 LEAST_SALTS = 256
+# As stored; a hash table of the rows takes about ten times as much.
+HASHED_BYTES_PER_PARTITION = 8 * 1024 * 1024
 
 
 class Link(NamedTuple):
@@ -44,6 +47,19 @@ def lookup(
     return joined.drop(*others.values()).withColumns({key: _unpartitioned(key) for key in keys})
 
 
+def hash_joined(table: DataFrame) -> DataFrame:
+    """Mark a table without hot keys to be joined by hashing, if it is too large to broadcast.
+
+    That spares the other side a sort, which is slow for text keys that begin alike and may spill.
+    A table whose partitions might not fit into memory is still joined by sorting.
+    """
+    if fits_broadcast(table):
+        return table
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits_memory = 0 < estimated_bytes(table) <= partitions * HASHED_BYTES_PER_PARTITION
+    return table.hint("shuffle_hash") if fits_memory else table
+
+
 def known_keys(parent: DataFrame, parent_key: str, name: str) -> DataFrame:
     """List the distinct non-null values of ``parent_key`` in a column called ``name``."""
     return parent.select(F.col(parent_key).alias(name)).where(F.isnotnull(name)).distinct()

@@ -1,8 +1,10 @@
 """Jobs shuffle and sort only what they must, and give the same rows for it."""
 
+import random
 import re
 from collections import Counter
 from datetime import date
+from itertools import combinations
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.incremental.fact import IncrementalFact
 from salesmart.incremental.tables import SalesOrders
+from salesmart.learning import baskets
 from salesmart.operators import sifting
 from salesmart.runtime import scratch
 from salesmart.sources.feeds import SALES
@@ -104,3 +107,20 @@ def test_a_delivery_does_not_shuffle_the_stored_fact(spark, warehouse, no_broadc
     products.replace(frame(spark, [("P", 1, None)], products.schema))
     correct_ten_orders(spark, fact, steps)
     assert 0 < sum(steps) < LINES / 10
+
+
+@pytest.mark.parametrize("most_bits", [0, 1024])
+def test_equal_baskets_are_mined_once_with_exact_counts(spark, monkeypatch, most_bits):
+    monkeypatch.setattr(baskets, "MOST_CATEGORIES_AS_BITS", most_bits)
+    chance, names = random.Random(1), [f"C{n:02}" for n in range(70)]
+    orders = [tuple(sorted(chance.sample(names[61:67], 3))) for _ in range(200)]
+    lines = [(f"O{n}", name) for n, basket in enumerate(orders) for name in basket * 2]
+    sales = frame(spark, lines, "sls_ord_num string, sls_prd_key string")
+    products = [(name, name, None) for name in names]
+    versions = frame(spark, products, "prd_key string, cat_id string, prd_end_dt date")
+
+    distinct = baskets.category_baskets(sales, versions).collect()
+    assert {tuple(items): count for items, count in distinct} == Counter(orders)
+    sets = Counter(",".join(s) for ids in orders for n in (1, 2, 3) for s in combinations(ids, n))
+    found = baskets.frequent_category_sets(sales, versions)["category_ids", "order_count"]
+    assert bag(found) == Counter((ids, count) for ids, count in sets.items() if count >= 10)
