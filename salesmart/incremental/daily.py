@@ -1,5 +1,6 @@
 """Bringing stored tables, or the whole warehouse, up to date one delivery day at a time."""
 
+import hashlib
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -15,11 +16,12 @@ from salesmart.incremental.tables import (
     SalesOrders,
 )
 from salesmart.jobs.audit import LoadRun, LoadStopped
-from salesmart.jobs.load import load_reports, load_star
+from salesmart.jobs.load import GOLD_TABLES, load_reports, load_star
 from salesmart.operators.rows import labelled
 from salesmart.plans.bronze import typed_rows
 from salesmart.plans.inventory import control_totals
 from salesmart.plans.silver import cleansing_rules
+from salesmart.runtime import storage
 from salesmart.runtime.concurrency import run_together
 from salesmart.sources.feeds import CATEGORIES, DEMOGRAPHICS, FEEDS, LOCATIONS, Feed, Layer
 from salesmart.sources.keyed_table import KeyedTable
@@ -67,7 +69,8 @@ def run_incremental_load(
     """Merge the days not yet applied into all six silver tables, then rebuild and publish gold.
 
     A day is recorded in ``load_log`` once every table has taken it. After a stop, the same call
-    finishes the day in the tables that still lack it.
+    finishes the day in the tables that still lack it. Gold that was built from exactly these
+    silver tables and this ``as_of`` is published as it stands.
 
     Args:
         landing: The folder with the CRM and ERP files, in one folder per day.
@@ -102,9 +105,7 @@ def run_incremental_load(
             run_together(warehouse.spark, [partial(merge, feed, delivery) for feed in FEEDS])
             record(delivery.load_id)
 
-    with LoadRun(warehouse) as run:
-        load_star(run, silver)
-        load_reports(run, as_of)
+    _refresh_gold(warehouse, silver, as_of, [each.table.version() for each in targets.values()])
 
 
 def merged_tables(warehouse: Warehouse, as_of: date) -> dict[Feed, IncrementalTable]:
@@ -122,6 +123,24 @@ def load_log(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, "incremental_loads", _LOG, "load_no")
 
 
+def _refresh_gold(warehouse: Warehouse, silver: Layer, as_of: date, versions: list[str]) -> None:
+    """Publish gold, after rebuilding it unless it was built from these ``versions`` of silver.
+
+    Each object's folder is stamped with its sources, so whatever replaces it takes the stamp away.
+    """
+    sources = hashlib.sha256(" ".join([as_of.isoformat(), *versions]).encode()).hexdigest()
+    stamps = [f"{warehouse.path(table)}/_built_from_{sources}" for table in GOLD_TABLES]
+    with LoadRun(warehouse) as run:
+        if all(storage.exists(warehouse.spark, stamp) for stamp in stamps):
+            for table in GOLD_TABLES:
+                warehouse.publish(table)
+        else:
+            load_star(run, silver)
+            load_reports(run, as_of)
+            for stamp in stamps:
+                storage.make_folder(warehouse.spark, stamp)
+
+
 def _deliveries(landing: Landing, drop_date: date | None) -> list[Delivery]:
     return [each for each in landing.deliveries(*FEEDS) if drop_date in (None, each.drop_date)]
 

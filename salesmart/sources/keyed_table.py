@@ -57,6 +57,10 @@ class KeyedTable:
         """Tell whether a write under this id has been finished. The empty id never has."""
         return bool(load_id) and any(step.load_id == load_id for step in self._steps())
 
+    def version(self) -> str:
+        """Name the content as it is now. Every finished write gives a name never used before."""
+        return "".join(self._live_folders()[-1:])
+
     def read(self) -> DataFrame:
         """Read the table as it is now; later writes do not affect the result."""
         base, changes = self._stored()

@@ -10,14 +10,19 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.incremental.daily import run_incremental_load
 from salesmart.incremental.fact import IncrementalFact
 from salesmart.incremental.tables import SalesOrders
+from salesmart.jobs.load import GOLD_TABLES
 from salesmart.learning import baskets
 from salesmart.operators import sifting
+from salesmart.plans.star import FACT_TABLE
+from salesmart.queries.inputs import AS_OF, landing_of
 from salesmart.runtime import scratch
-from salesmart.sources.feeds import SALES
+from salesmart.sources.extracts import read_extracts
+from salesmart.sources.feeds import FEEDS, SALES
 from salesmart.sources.keyed_table import KeyedTable
-from tests.support import bag, frame
+from tests.support import bag, data_files, frame
 
 LINES = 20_000
 
@@ -124,3 +129,21 @@ def test_equal_baskets_are_mined_once_with_exact_counts(spark, monkeypatch, most
     sets = Counter(",".join(s) for ids in orders for n in (1, 2, 3) for s in combinations(ids, n))
     found = baskets.frequent_category_sets(sales, versions)["category_ids", "order_count"]
     assert bag(found) == Counter((ids, count) for ids, count in sets.items() if count >= 10)
+
+
+def test_gold_is_rebuilt_only_if_it_is_out_of_date(spark, small_sample, empty, warehouse):
+    landing, snapshot = landing_of(spark, empty, *FEEDS), read_extracts(spark, small_sample)
+
+    def update(as_of: date) -> set:
+        run_incremental_load(landing, warehouse, as_of, snapshot=snapshot)
+        return {file for table in GOLD_TABLES for file in data_files(warehouse, table)}
+
+    files, fact = update(AS_OF), bag(spark.table(FACT_TABLE))
+    spark.catalog.dropTempView(FACT_TABLE)
+    assert update(AS_OF) == files
+    assert bag(spark.table(FACT_TABLE)) == fact
+
+    warehouse.replace(FACT_TABLE, frame(spark, [], spark.table(FACT_TABLE).schema))
+    files = update(AS_OF)
+    assert bag(spark.table(FACT_TABLE)) == fact
+    assert update(date(2027, 1, 1)).isdisjoint(files)
