@@ -95,7 +95,8 @@ def left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left-join on a ``key`` that may repeat on both sides. Null matches nothing."""
     # Counting all rows needs no shuffle, and a side with fewer cannot hold a hot key.
     if right.count() < HOT_KEY_ROWS or (hot := hot_keys(right, key)).isEmpty():
-        joined = left.join(right, key, "left")
+        is_text = dict(right.dtypes)[key] == "string"
+        joined = left.join(hash_joined(right) if is_text else right, key, "left")
     else:
         joined = _salted_left_join(left, right, key, hot)
     return joined.withColumn(key, _unpartitioned(key))

@@ -18,6 +18,7 @@ from salesmart.operators.versions import current_versions
 from salesmart.plans.totals import line_totals, roll_up
 from salesmart.runtime.concurrency import run_together
 from salesmart.runtime.scratch import materialize
+from salesmart.runtime.storage import fits_broadcast
 from salesmart.sources.feeds import (
     CATEGORIES,
     CUSTOMERS,
@@ -287,6 +288,9 @@ def fact_sales(
     lines = order_lines(sales)
     for dimension, members in ((PRODUCT_DIMENSION, products), (CUSTOMER_DIMENSION, customers)):
         wanted = _columns_of(members, dimension.natural_key, dimension.key, *attributes)
+        if not fits_broadcast(wanted):
+            # Spark only guesses the size of some columns of a table. Stored apart, they may fit.
+            wanted = materialize(wanted, "dimension_keys")
         lines = left_join(lines, wanted, dimension.natural_key)
     return _columns_of(lines, *FACT_COLUMNS, *attributes)
 

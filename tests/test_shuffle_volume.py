@@ -15,7 +15,7 @@ from salesmart.incremental.fact import IncrementalFact
 from salesmart.incremental.tables import SalesOrders
 from salesmart.jobs.load import GOLD_TABLES
 from salesmart.learning import baskets
-from salesmart.operators import sifting
+from salesmart.operators import joins, sifting
 from salesmart.plans.star import FACT_TABLE
 from salesmart.queries.inputs import AS_OF, landing_of
 from salesmart.runtime import scratch
@@ -147,3 +147,13 @@ def test_gold_is_rebuilt_only_if_it_is_out_of_date(spark, small_sample, empty, w
     files = update(AS_OF)
     assert bag(spark.table(FACT_TABLE)) == fact
     assert update(date(2027, 1, 1)).isdisjoint(files)
+
+
+def test_text_keys_are_joined_without_a_sort_if_memory_allows(
+    spark, no_broadcast, monkeypatch, plan
+):
+    keys = scratch.materialize(spark.range(100).selectExpr("string(id) AS key"), "keys")
+    lines = spark.range(LINES).selectExpr("string(id % 200) AS key")
+    assert "Sort" not in plan(joins.left_join(lines, keys, "key"))
+    monkeypatch.setattr(joins, "HASHED_BYTES_PER_PARTITION", 1)
+    assert "SortMergeJoin" in plan(joins.left_join(lines, keys, "key"))
