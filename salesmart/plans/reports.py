@@ -24,7 +24,7 @@ from salesmart.functions.segments import (
     product_segment,
 )
 from salesmart.functions.text import full_name
-from salesmart.operators.joins import lookup
+from salesmart.operators.rows import union_all
 from salesmart.plans.star import Star
 from salesmart.plans.trends import dated
 
@@ -39,9 +39,7 @@ _MILLION = 1_000_000
 
 def customer_report(star: Star, as_of: date) -> DataFrame:
     """Give each buying customer's age group, segment, recency, totals and average spend."""
-    history = trading_history(star.fact, "customer_key", as_of)
-    products = F.count_distinct("product_key").alias("total_products")
-    totals = _with_distinct(history, star.fact, "customer_key", products)
+    totals = _report_totals(star.fact, "customer_key", as_of, total_products="product_key")
     sales, lifespan = F.col("total_sales"), F.col("lifespan")
     return (
         totals.join(star.customers, "customer_key", "left")
@@ -72,9 +70,9 @@ def product_report(star: Star, as_of: date, mid_threshold: int = MID_THRESHOLD)
     A product whose revenue does not exceed ``mid_threshold`` is a low performer.
     """
     mean_price = _mean_unit_price().alias("avg_selling_price")
-    history = trading_history(star.fact, "product_key", as_of, mean_price)
-    customers = F.count_distinct("customer_key").alias("total_customers")
-    totals = _with_distinct(history, star.fact, "product_key", customers)
+    totals = _report_totals(
+        star.fact, "product_key", as_of, mean_price, total_customers="customer_key"
+    )
     sales, lifespan = F.col("total_sales"), F.col("lifespan")
     return totals.join(star.products, "product_key", "left").select(
         "product_key",
@@ -98,25 +96,37 @@ def product_report(star: Star, as_of: date, mid_threshold: int = MID_THRESHOLD)
 
 def trading_history(fact: DataFrame, key: str, as_of: date, *further: Column) -> DataFrame:
     """Total the dated sales per customer key or product key, with any ``further`` aggregates."""
-    first, last = F.min("order_date"), F.max("order_date")
-    return (
-        dated(fact)
-        .groupBy(key)
-        .agg(
-            F.count_distinct("order_number").alias("total_orders"),
-            F.sum("sales_amount").alias("total_sales"),
-            F.sum("quantity").alias("total_quantity"),
-            last.alias("last_order_date"),
-            complete_months(first, last).alias("lifespan"),
-            complete_months(last, F.lit(as_of)).alias("recency"),
-            *further,
-        )
-    )
+    orders = F.count_distinct("order_number").alias("total_orders")
+    return dated(fact).groupBy(key).agg(orders, *_history_measures(as_of), *further)
 
 
-def _with_distinct(history: DataFrame, fact: DataFrame, key: str, counted: Column) -> DataFrame:
-    """Add a second distinct count. In the same aggregate, it would triple every fact row."""
-    return lookup(history, dated(fact).groupBy(key).agg(counted), key, match_nulls=True)
+def _history_measures(as_of: date) -> list[Column]:
+    first, last = F.min("order_date"), F.max("order_date")
+    return [
+        F.sum("sales_amount").alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
+        last.alias("last_order_date"),
+        complete_months(first, last).alias("lifespan"),
+        complete_months(last, F.lit(as_of)).alias("recency"),
+    ]
+
+
+def _report_totals(
+    fact: DataFrame, key: str, as_of: date, *further: Column, **counted: str
+) -> DataFrame:
+    """Give the trading history of a stored fact, with the distinct values of ``counted`` columns.
+
+    Each distinct count takes a pass of its own over two columns. In one aggregate with the other
+    measures, Spark would keep and shuffle all of those once for every distinct value.
+    """
+    lines, counted = dated(fact), {"total_orders": "order_number"} | counted
+    values = [
+        lines.select(key, column).dropna(subset=column).distinct().select(key, F.lit(1).alias(name))
+        for name, column in counted.items()
+    ]
+    counts = [F.count(name).alias(name) for name in counted]
+    groups = union_all([lines, *values]).groupBy(key)
+    return groups.agg(*counts, *_history_measures(as_of), *further)
 
 
 def _mean_unit_price() -> Column:

@@ -16,7 +16,8 @@ from salesmart.incremental.tables import SalesOrders
 from salesmart.jobs.load import GOLD_TABLES
 from salesmart.learning import baskets
 from salesmart.operators import joins, sifting
-from salesmart.plans.star import FACT_TABLE
+from salesmart.plans import reports
+from salesmart.plans.star import FACT_TABLE, Star
 from salesmart.queries.inputs import AS_OF, landing_of
 from salesmart.runtime import scratch
 from salesmart.sources.extracts import read_extracts
@@ -157,3 +158,33 @@ def test_text_keys_are_joined_without_a_sort_if_memory_allows(
     assert "Sort" not in plan(joins.left_join(lines, keys, "key"))
     monkeypatch.setattr(joins, "HASHED_BYTES_PER_PARTITION", 1)
     assert "SortMergeJoin" in plan(joins.left_join(lines, keys, "key"))
+
+
+@pytest.fixture
+def model(spark) -> Star:
+    """Orders of ten lines, by customers who each buy in years and categories of their own."""
+    texts = ("customer_number", "first_name", "last_name", "country")
+    customers = spark.range(1000).selectExpr(
+        "id AS customer_key", "date'1980-01-01' AS birth_date", *(f"'x' AS {n}" for n in texts)
+    )
+    texts = ("product_name", "category", "subcategory")
+    products = spark.range(20).selectExpr(
+        "id AS product_key", "id AS cost", *(f"string(id) AS {n}" for n in texts)
+    )
+    fact = spark.range(LINES).selectExpr(
+        "string(id div 10) AS order_number",
+        "id div 20 AS customer_key",
+        "pmod(xxhash64(id), 20) AS product_key",
+        "make_date(2015 + pmod(hash(id), 10), 1, 1) AS order_date",
+        "id AS sales_amount",
+        "int(id % 3) AS quantity",
+    )
+    return Star(customers, products, fact)
+
+
+def measures_per_order(plan: str) -> set[str]:
+    return set(re.findall(r"keys=\[[^]]*order_number[^]]*\], functions=\[(.*)\]", plan))
+
+
+def test_the_customer_report_keeps_no_measures_per_order(model, plan):
+    assert measures_per_order(plan(reports.customer_report(model, AS_OF))) == {""}
