@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.incremental.daily import run_incremental_load
 from salesmart.incremental.fact import IncrementalFact
+from salesmart.incremental.restatements import RevenueRestatements
 from salesmart.incremental.tables import SalesOrders
 from salesmart.jobs.load import GOLD_TABLES
 from salesmart.learning import baskets
@@ -188,3 +189,10 @@ def measures_per_order(plan: str) -> set[str]:
 
 def test_the_customer_report_keeps_no_measures_per_order(model, plan):
     assert measures_per_order(plan(reports.customer_report(model, AS_OF))) == {""}
+
+
+def test_a_restatement_shuffles_only_the_orders_it_corrects(spark, warehouse, no_broadcast, steps):
+    restatements = RevenueRestatements(warehouse)
+    correct_ten_orders(spark, restatements, steps)
+    assert 0 < sum(steps) < LINES / 10
+    assert restatements.read()["lines_added", "lines_removed"].collect() == [(10, 10)]
