@@ -196,3 +196,7 @@ def test_a_restatement_shuffles_only_the_orders_it_corrects(spark, warehouse, no
     correct_ten_orders(spark, restatements, steps)
     assert 0 < sum(steps) < LINES / 10
     assert restatements.read()["lines_added", "lines_removed"].collect() == [(10, 10)]
+
+
+def test_the_product_report_keeps_no_measures_per_order(model, plan):
+    assert measures_per_order(plan(reports.product_report(model, AS_OF))) == {""}
