@@ -200,3 +200,8 @@ def test_a_restatement_shuffles_only_the_orders_it_corrects(spark, warehouse, no
 
 def test_the_product_report_keeps_no_measures_per_order(model, plan):
     assert measures_per_order(plan(reports.product_report(model, AS_OF))) == {""}
+
+
+@pytest.mark.parametrize("report", [reports.customer_report, reports.product_report])
+def test_a_report_joins_nothing_but_its_dimension(model, no_broadcast, plan, report):
+    assert plan(report(model, AS_OF)).count("Join") == 1
