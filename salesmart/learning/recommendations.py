@@ -8,13 +8,17 @@ linear in the purchases: products are never paired with each other, nor with eve
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup
+from salesmart.operators.joins import hash_joined, lookup
 from salesmart.operators.ordering import number_rows, top_rows
 from salesmart.plans.silver import purchases
 from salesmart.runtime.scratch import materialize
 
 # A list has one of its group's own favourites for every so many general bestsellers.
 BESTSELLERS_PER_DISCOVERY = 3
+# Only a customer who owns about this many products looks further down their group's ranking.
+TOP_PLACES = 250
+# A product is popular if it has over one in so many of all purchases, as fewer than so many can.
+MOST_POPULAR_PRODUCTS = 200_000
 
 
 def recommend_products(
@@ -30,45 +34,58 @@ def recommend_products(
         passes: How often customers move to the group that fits them best.
     """
     past = purchases(sales).where(F.year("order_date") < year).dropna(subset="product_number")
-    history = materialize(past.select("customer_id", "product_number").distinct(), "history")
+    products, history = _numbered(past.select("customer_id", "product_number"))
 
-    popularity, by_buyers = history.groupBy("product_number").count(), F.desc("count")
-    top_sellers = top_rows(popularity, [by_buyers, "product_number"], groups - 1, "sales_rank")
+    popularity, by_buyers = history.groupBy("product").count(), F.desc("count")
+    top_sellers = top_rows(popularity, [by_buyers, "product"], groups - 1, "sales_rank")
     bestsellers = materialize(top_sellers.drop("count"), "bestsellers")
 
-    members = materialize(_seed_groups(history, bestsellers), "groups")
+    def stored(grouping: DataFrame) -> tuple[DataFrame, DataFrame]:
+        members = materialize(grouping, "groups")
+        return members, materialize(history.join(members, "customer_id"), "bought")
+
+    members, bought = stored(_seed_groups(history, bestsellers))
     for _ in range(passes):
-        demand = _demand(history, members, groups)
-        members = materialize(_regroup(history, members, demand, groups), "groups")
+        members, bought = stored(_regroup(bought, members, _demand(bought, groups), groups))
 
-    ranking = _rank_per_group(_demand(history, members, groups), groups)
+    ranking = _rank_per_group(_demand(bought, groups), groups)
     varied = _with_discoveries(ranking, bestsellers, head=groups + count)
-    return _best_not_owned(history, members, varied, count)
+    return _best_not_owned(bought, members, varied, products, count)
+
+
+def _numbered(past: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the products, each with an integer that sorts like its number, and who bought which.
+
+    The history is shuffled in every pass, and an integer takes a fraction of the room of a text.
+    """
+    numbers = past.select("product_number").distinct()
+    products = number_rows(numbers, ["product_number"], "product")
+    pairs = lookup(past, hash_joined(products), "product_number", how="inner")
+    history = pairs.select("customer_id", "product").distinct()
+    return products, materialize(history.sortWithinPartitions("customer_id"), "history")
 
 
 def _seed_groups(history: DataFrame, bestsellers: DataFrame) -> DataFrame:
     """Start a group for each bestseller. Customers join that of the rarest one they have, or 0."""
     return (
-        history.join(bestsellers, "product_number", "left")
+        history.join(bestsellers, "product", "left")
         .groupBy("customer_id")
         .agg(F.coalesce(F.max("sales_rank"), F.lit(0)).alias("taste"), F.count("*").alias("owned"))
     )
 
 
-def _demand(history: DataFrame, members: DataFrame, groups: int) -> DataFrame:
+def _demand(bought: DataFrame, groups: int) -> DataFrame:
     """Count each product's buyers in every group, and in the average group as a prior."""
     by_group = F.array(*(F.expr(f"count_if(taste = {group})") for group in range(groups)))
-    return (
-        history.join(members, "customer_id")
-        .groupBy("product_number")
-        .agg(by_group.alias("buyers"), (F.count("*") / groups).alias("prior"))
-    )
+    prior = F.count("*") / groups
+    return bought.groupBy("product").agg(by_group.alias("buyers"), prior.alias("prior"))
 
 
-def _regroup(history: DataFrame, members: DataFrame, demand: DataFrame, groups: int) -> DataFrame:
+def _regroup(bought: DataFrame, members: DataFrame, demand: DataFrame, groups: int) -> DataFrame:
     """Move each customer to the group under which their purchases are most likely.
 
     A customer's own purchases are left out of their group's counts; otherwise nobody would move.
+    Popular products are broadcast, so that their purchases are summed per customer where they lie.
     """
     volumes = dict(members.groupBy("taste").sum("owned").collect())
     prior_volume = max(sum(volumes.values()), 1) / groups
@@ -76,9 +93,11 @@ def _regroup(history: DataFrame, members: DataFrame, demand: DataFrame, groups:
 
     weights = F.transform("buyers", lambda buyers: _log(buyers + F.col("prior")))
     own_weight = _log(F.get("buyers", "taste") - 1 + F.col("prior"))
+    demand = materialize(demand.withColumn("weights", weights), "demand")
+    is_popular = F.col("prior") > prior_volume / MOST_POPULAR_PRODUCTS
     evidence = (
-        history.join(members, "customer_id")
-        .join(materialize(demand.withColumn("weights", weights), "demand"), "product_number")
+        bought.join(F.broadcast(demand.where(is_popular)), "product")
+        .union(bought.join(demand.where(~is_popular), "product"))
         .groupBy("customer_id", "taste", "owned")
         .agg(
             F.array(*(F.expr(f"sum(weights[{group}])") for group in range(groups))).alias("sums"),
@@ -102,13 +121,13 @@ def _log(number: Column) -> Column:
 
 def _rank_per_group(demand: DataFrame, groups: int) -> DataFrame:
     """Give every product a ``place`` from 1 in every group, by its smoothed number of buyers."""
-    scores = demand.select("product_number", "prior", F.posexplode("buyers").alias("taste", "own"))
+    scores = demand.select("product", "prior", F.posexplode("buyers").alias("taste", "own"))
     scored = scores.withColumn("score", F.col("own") + F.col("prior")).drop("own", "prior")
     # One numbering serves all groups, since each of them lists the same number of products.
-    numbered = number_rows(scored, ["taste", F.desc("score"), "product_number"], "position")
+    numbered = number_rows(scored, ["taste", F.desc("score"), "product"], "position")
     products = numbered.count() // groups
     place = F.col("position") - F.col("taste").cast("long") * products
-    return numbered.select("product_number", "taste", place.alias("place"))
+    return numbered.select("product", "taste", place.alias("place"))
 
 
 def _with_discoveries(ranking: DataFrame, bestsellers: DataFrame, head: int) -> DataFrame:
@@ -122,15 +141,15 @@ def _with_discoveries(ranking: DataFrame, bestsellers: DataFrame, head: int) ->
     mixed = Window.partitionBy("taste").orderBy("due", "place")
     reordered = (
         ranking.where(F.col("place") <= head)
-        .join(bestsellers, "product_number", "left")
+        .join(bestsellers, "product", "left")
         .withColumn("due", F.least("place", latest_place))
-        .select("product_number", "taste", F.row_number().over(mixed).alias("place"))
+        .select("product", "taste", F.row_number().over(mixed).alias("place"))
     )
     return ranking.where(F.col("place") > head).unionByName(reordered)
 
 
 def _best_not_owned(
-    history: DataFrame, members: DataFrame, ranking: DataFrame, count: int
+    bought: DataFrame, members: DataFrame, ranking: DataFrame, products: DataFrame, count: int
 ) -> DataFrame:
     """Find the first ``count`` places of each customer's ranking that they do not own.
 
@@ -138,9 +157,13 @@ def _best_not_owned(
     stretches. The first ``count`` free stretches must hold enough, so even a customer who has most
     of the range is reduced to ``2 * count`` borders before anything is gathered.
     """
-    owned = history.join(members, "customer_id")
-    taken = lookup(owned, ranking, "product_number", "taste", how="inner").where(
-        F.col("place") <= F.col("owned") + count
+    is_top, reach = F.col("place") <= TOP_PLACES, F.col("owned") + count
+    top = materialize(ranking.where(is_top).join(products, "product"), "top_places")
+    rest = ranking.where(~is_top)
+    taken = (
+        lookup(bought, top.drop("product_number"), "product", "taste", how="inner")
+        .union(lookup(bought.where(reach > TOP_PLACES), rest, "product", "taste", how="inner"))
+        .where(F.col("place") <= reach)
     )
     customer = ["customer_id", "taste"]
     # Two neighbouring owned places name the same border, which then is none.
@@ -164,6 +187,10 @@ def _best_not_owned(
 
     places = F.slice(F.flatten(F.transform("borders", free_stretch)), 1, count)
     best = borders.select(*customer, F.posexplode(places).alias("index", "place"))
-    return lookup(best, ranking, "taste", "place", how="inner").select(
-        "customer_id", (F.col("index") + 1).alias("rank_no"), "product_number"
+    best = materialize(best, "best_places")
+    far = materialize(best.where(~is_top), "far_places").join(rest, ["taste", "place"])
+    return (
+        lookup(best, top, "taste", "place", how="inner")
+        .unionByName(far.join(products, "product"))
+        .select("customer_id", (F.col("index") + 1).alias("rank_no"), "product_number")
     )

@@ -15,11 +15,11 @@ from salesmart.incremental.fact import IncrementalFact
 from salesmart.incremental.restatements import RevenueRestatements
 from salesmart.incremental.tables import SalesOrders
 from salesmart.jobs.load import GOLD_TABLES
-from salesmart.learning import baskets
+from salesmart.learning import baskets, recommendations
 from salesmart.operators import joins, sifting
 from salesmart.plans import reports
 from salesmart.plans.star import FACT_TABLE, Star
-from salesmart.queries.inputs import AS_OF, landing_of
+from salesmart.queries.inputs import AS_OF, landing_of, silver_of
 from salesmart.runtime import scratch
 from salesmart.sources.extracts import read_extracts
 from salesmart.sources.feeds import FEEDS, SALES
@@ -205,3 +205,12 @@ def test_the_product_report_keeps_no_measures_per_order(model, plan):
 @pytest.mark.parametrize("report", [reports.customer_report, reports.product_report])
 def test_a_report_joins_nothing_but_its_dimension(model, no_broadcast, plan, report):
     assert plan(report(model, AS_OF)).count("Join") == 1
+
+
+def test_recommendations_do_not_depend_on_what_is_broadcast(spark, small_sample, monkeypatch, plan):
+    sales = silver_of(spark, small_sample)(SALES)
+    lists = recommendations.recommend_products(sales, 2025, groups=4, passes=1)
+    assert set(re.findall(r"hashpartitioning\((\w+)", plan(lists))) <= {"taste"}
+    monkeypatch.setattr(recommendations, "TOP_PLACES", 3)
+    monkeypatch.setattr(recommendations, "MOST_POPULAR_PRODUCTS", 50)
+    assert bag(recommendations.recommend_products(sales, 2025, groups=4, passes=1)) == bag(lists)
