@@ -1,12 +1,15 @@
 """Sales totals by year, country and category with every subtotal, precomputed for dashboards."""
 
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.rows import union_all
+from salesmart.operators.joins import lookup
+from salesmart.operators.ordering import number_rows
 from salesmart.plans.star import Star
+from salesmart.runtime.concurrency import run_together
 from salesmart.runtime.scratch import materialize
 
 DASHBOARD_TABLE = "sales_dashboard_totals"
@@ -18,53 +21,79 @@ _ATTRIBUTES = {"order_year": "by_year", "country": "by_country", "category": "by
 def dashboard_totals(star: Star) -> DataFrame:
     """Give revenue, units and exact distinct orders and customers for every cell of the cube."""
     described = (
-        star.fact_with("country", "category")
+        star.fact_with("country", "category", unread=["product_key"])
         .withColumn("order_year", F.year("order_date"))
         .select(*_ATTRIBUTES, "order_number", "customer_key", "sales_amount", "quantity")
     )
     lines = materialize(described, "lines")
 
     sums = [F.sum(name).alias(name) for name in ("sales_amount", "quantity")]
-    parts = [
-        lines.groupBy(*_ATTRIBUTES).agg(*sums).cube(*_ATTRIBUTES).agg(*_flags(), *sums),
-        _distinct_per_cell(lines, "order_number", "orders"),
-        _distinct_per_cell(lines, "customer_key", "customers"),
-    ]
-    return (
-        union_all(parts)
-        .groupBy(*_ATTRIBUTES.values(), *_ATTRIBUTES)
-        .agg(
-            F.sum("sales_amount").alias("total_sales"),
-            F.sum("quantity").alias("total_quantity"),
-            F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
-            F.coalesce(F.sum("customers"), F.lit(0)).alias("total_customers"),
-        )
+    cells, fields = _coded(materialize(lines.groupBy(*_ATTRIBUTES).agg(*sums), "cells"))
+    placed = lookup(lines, cells.select(*_ATTRIBUTES, "cell"), *_ATTRIBUTES, match_nulls=True)
+
+    shown = sum(F.col(flag).cast("long") * fields[name] for name, flag in _ATTRIBUTES.items())
+    cube = cells.cube(*_ATTRIBUTES).agg(*_flags(), *sums, F.max("cell").alias("cell"))
+    cube = cube.withColumn("cell", F.col("cell").bitwiseAND(shown))
+    for entity, count in (("order_number", "orders"), ("customer_key", "customers")):
+        cube = lookup(cube, _distinct_per_cell(placed, entity, count, fields), "cell")
+    return cube.select(
+        *_ATTRIBUTES.values(),
+        *_ATTRIBUTES,
+        F.col("sales_amount").alias("total_sales"),
+        F.col("quantity").alias("total_quantity"),
+        F.zeroifnull("orders").alias("total_orders"),
+        F.zeroifnull("customers").alias("total_customers"),
     )
 
 
-def _distinct_per_cell(lines: DataFrame, entity: str, count: str) -> DataFrame:
-    """Give partial counts that add up, per cell of the cube, to its distinct values of ``entity``.
+def _coded(cells: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Name each finest ``cell`` by a number with a bit field per attribute, and give the fields.
+
+    Values are numbered from 1, so clearing a field gives the number of the subtotal over it.
+    """
+
+    def numbered(name: str) -> tuple[DataFrame, int]:
+        values = number_rows(cells.select(name).distinct(), [name], "code")
+        return values, values.count().bit_length()
+
+    codes = run_together(cells.sparkSession, [partial(numbered, name) for name in _ATTRIBUTES])
+    if sum(width for _, width in codes) > 63:
+        raise ValueError("Countries and categories have many millions of values each")
+    coded, fields, shift = cells.withColumn("cell", F.lit(0)), {}, 0
+    for name, (values, width) in zip(_ATTRIBUTES, codes, strict=True):
+        coded = lookup(coded, values, name, match_nulls=True)
+        coded = coded.withColumn("cell", F.col("cell") + F.shiftleft("code", shift)).drop("code")
+        fields[name] = (2**width - 1) << shift
+        shift += width
+    return materialize(coded, "coded_cells"), fields
+
+
+def _distinct_per_cell(
+    lines: DataFrame, entity: str, count: str, fields: dict[str, int]
+) -> DataFrame:
+    """Count the distinct values of ``entity`` in every ``cell`` of the cube.
 
     A plain cube would shuffle every order eight times. But which cells an order counts in follows
-    from its footprint, the set of finest cells that its lines fall into, and most orders share a
-    few footprints. So the footprints are counted and only they are cubed. However many lines an
-    order has, its footprint is smaller than the dashboard table.
+    from its footprint, the set of finest cells that its lines fall into. So the footprints are
+    counted, and each finds its own subtotals within its row. However many lines an order has, its
+    footprint is smaller than the dashboard table.
     """
-    footprints = (
+
+    def subtotals(shown: int) -> Column:
+        return F.array_distinct(F.transform("cells", lambda cell: cell.bitwiseAND(shown)))
+
+    subsets = (each for n in range(len(fields) + 1) for each in combinations(fields.values(), n))
+    covered = F.concat(*(subtotals(sum(subset)) for subset in subsets))
+    return (
         lines.dropna(subset=entity)
         .groupBy(entity)
-        .agg(F.sort_array(F.collect_set(F.struct(*_ATTRIBUTES))).alias("cells"))
+        .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
         .groupBy("cells")
         .agg(F.count("*").alias(count))
-        .withColumn("footprint", F.unhex(F.sha2(F.to_json("cells"), 256)))
+        .select(F.explode(covered).alias("cell"), count)
+        .groupBy("cell")
+        .agg(F.sum(count).alias(count))
     )
-    subsets = [
-        ["footprint", count, *subset]
-        for size in range(len(_ATTRIBUTES) + 1)
-        for subset in combinations(_ATTRIBUTES, size)
-    ]
-    cells = footprints.select("footprint", count, F.inline("cells"))
-    return cells.groupingSets(subsets, "footprint", count, *_ATTRIBUTES).agg(*_flags())
 
 
 def _flags() -> list[Column]:

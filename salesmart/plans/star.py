@@ -122,13 +122,13 @@ class Star:
         """
         return self._totals(dimension, F.isnotnull("order_date") if dated else F.lit(True), by)
 
-    def fact_with(self, *attributes: str) -> DataFrame:
-        """Give the fact rows with some columns of the dimensions beside them."""
+    def fact_with(self, *attributes: str, unread: Sequence[str] = ()) -> DataFrame:
+        """Give the fact rows, but for ``unread`` keys, with some columns of the dimensions."""
         rows = self.fact
         for dimension in DIMENSIONS:
             described = _columns_of(self.members(dimension), dimension.key, *attributes)
             rows = lookup(rows, described, dimension.key)
-        return rows
+        return rows.drop(*unread)
 
     def _totals(self, dimension: Dimension | None, counts: Column, by: Grouping) -> DataFrame:
         keys = [dimension.key] if dimension else []
@@ -151,9 +151,10 @@ class VirtualStar(Star):
         """The sales fact."""
         return self.fact_with()
 
-    def fact_with(self, *attributes: str) -> DataFrame:
+    def fact_with(self, *attributes: str, unread: Sequence[str] = ()) -> DataFrame:
         """Give the fact rows and some columns of the dimensions, joining each of those once."""
-        return fact_sales(self._sales, self.customers, self.products, attributes)
+        customers, products = self.customers.drop(*unread), self.products.drop(*unread)
+        return fact_sales(self._sales, customers, products, attributes)
 
     def _totals(self, dimension: Dimension | None, counts: Column, by: Grouping) -> DataFrame:
         lines = self.weighted_lines(apart_from=dimension).where(counts)

@@ -17,7 +17,7 @@ from salesmart.incremental.tables import SalesOrders
 from salesmart.jobs.load import GOLD_TABLES
 from salesmart.learning import baskets, recommendations
 from salesmart.operators import joins, sifting
-from salesmart.plans import reports
+from salesmart.plans import dashboard, reports
 from salesmart.plans.star import FACT_TABLE, Star
 from salesmart.queries.inputs import AS_OF, landing_of, silver_of
 from salesmart.runtime import scratch
@@ -214,3 +214,10 @@ def test_recommendations_do_not_depend_on_what_is_broadcast(spark, small_sample,
     monkeypatch.setattr(recommendations, "TOP_PLACES", 3)
     monkeypatch.setattr(recommendations, "MOST_POPULAR_PRODUCTS", 50)
     assert bag(recommendations.recommend_products(sales, 2025, groups=4, passes=1)) == bag(lists)
+
+
+def test_dashboard_subtotals_are_not_shuffled_per_customer(model, shuffled):
+    totals = dashboard.dashboard_totals(model)
+    assert 0 < shuffled(totals) < LINES
+    overall = totals.where("NOT (by_year OR by_country OR by_category)")
+    assert overall["total_orders", "total_customers"].collect() == [(LINES // 10, LINES // 20)]
