@@ -10,6 +10,7 @@ from salesmart.functions.text import UNKNOWN, full_name, is_blank
 from salesmart.operators.components import label_components, links_by_value
 from salesmart.operators.joins import lookup
 from salesmart.operators.rows import union_all
+from salesmart.operators.sifting import sift
 from salesmart.plans.silver import drop_invalid_keys
 from salesmart.plans.source_checks import EARLIEST_BIRTH
 from salesmart.runtime.concurrency import run_together
@@ -19,6 +20,8 @@ from salesmart.runtime.scratch import materialize
 MIN_AGREEING_CHARACTERS = 7
 # An incomplete record is matched only if a stranger would share its values less often than this.
 MAX_COINCIDENCE = 0.02
+# A task compares the name signatures of about this many people.
+PEOPLE_PER_TASK = 50_000
 
 COMPLETE, INSUFFICIENT = "complete", "insufficient"
 
@@ -124,20 +127,25 @@ def _has_evidence(label: str) -> Column:
 def _completions(people: DataFrame) -> DataFrame:
     """Link the records that lack one personal detail to those that agree in everything else."""
     fields, total = (*_PERSONAL, "country"), people.count()
-    for name in fields:
-        shares = people.groupBy(name).agg((F.count("*") / total).alias(f"share_of_{name}"))
-        people = lookup(people, shares, name)
 
     def profiles(lacking: str) -> DataFrame:
         known = [name for name in fields if name != lacking]
-        coincidence = math.prod((F.col(f"share_of_{name}") for name in known), start=total)
-        return people.where(coincidence <= MAX_COINCIDENCE).select(
-            "customer_id",
+        comparable = people.select("customer_id", *fields).dropna(subset=known)
+        alike, _ = sift(comparable, comparable.where(F.isnull(lacking)), *known, always=True)
+        return alike.select(
+            "*",
+            F.lit(lacking).alias("lacking"),
             F.to_json(F.struct(*known)).alias("profile"),
             F.col(lacking).cast("string").alias("detail"),
         )
 
-    rare = materialize(union_all(map(profiles, _PERSONAL)), "profiles")
+    rare, coincidence = union_all(map(profiles, _PERSONAL)), F.lit(total)
+    for name in fields:
+        shares = people.groupBy(name).agg((F.count("*") / total).alias(f"share_of_{name}"))
+        rare = lookup(rare, shares, name)
+        coincidence *= F.when(F.col("lacking") == name, 1.0).otherwise(F.col(f"share_of_{name}"))
+    rare = rare.where(coincidence <= MAX_COINCIDENCE).select("customer_id", "profile", "detail")
+    rare = materialize(rare, "profiles")
     unambiguous = F.min("detail").eqNullSafe(F.max("detail")) & F.some(F.isnull("detail"))
     clear = rare.groupBy("profile").agg(unambiguous.alias("is_clear")).where("is_clear")
     return links_by_value(lookup(rare, clear, "profile", how="semi"), "customer_id", "profile")
@@ -145,20 +153,47 @@ def _completions(people: DataFrame) -> DataFrame:
 
 def _with_lookalikes(people: DataFrame) -> DataFrame:
     """Give a row per customer and name signature that another id born on that day shares."""
-    name = F.concat("first_name", "last_name")
-    signature = F.explode(typo_signatures(name, MIN_AGREEING_CHARACTERS)).alias("signature")
-    signed = people.select("customer_id", "birth_date", signature, "country")
-    only_country = F.when(F.min("country") == F.max("country"), F.min("country"))
-    shared = (
-        signed.groupBy("birth_date", "signature")
-        .agg(
-            (F.min("customer_id") < F.max("customer_id")).alias("several"),
-            only_country.alias("only_country"),
-        )
-        .where("several")
+    named = people.select(
+        "customer_id", "birth_date", F.concat("first_name", "last_name").alias("name"), "country"
     )
+    shared = materialize(_shared_signatures(named), "shared_signatures")
+    signed, _ = sift(_signed(named), shared, "birth_date", "signature", always=True)
     return (
         lookup(signed, shared, "birth_date", "signature", how="inner")
         .withColumn("country", F.coalesce("country", "only_country"))
         .select(*signed.columns)
     )
+
+
+def _shared_signatures(named: DataFrame) -> DataFrame:
+    """List the signatures that several ids born on one day have, and their ``only_country``.
+
+    A name has a signature per character, so people are brought together by birthday before those
+    are made. Only for a day with too many people for one task are the signatures shuffled.
+    """
+    days = materialize(named.groupBy("birth_date").count(), "birthdays")
+    total = days.agg(F.sum("count")).first()[0] or 0
+    partitions = int(named.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, math.ceil(total / PEOPLE_PER_TASK))
+    crowded = days.where(F.col("count") > total / tasks).select("birth_date")
+    only_country = F.when(F.min("country") == F.max("country"), F.min("country"))
+
+    def shared(people: DataFrame) -> DataFrame:
+        return (
+            _signed(people)
+            .groupBy("birth_date", "signature")
+            .agg(
+                (F.min("customer_id") < F.max("customer_id")).alias("several"),
+                only_country.alias("only_country"),
+            )
+            .where("several")
+        )
+
+    by_day = lookup(named, crowded, "birth_date", how="anti").repartition(tasks, "birth_date")
+    return shared(by_day).union(shared(lookup(named, crowded, "birth_date", how="semi")))
+
+
+def _signed(named: DataFrame) -> DataFrame:
+    signatures = typo_signatures(F.col("name"), MIN_AGREEING_CHARACTERS)
+    signature = F.explode(signatures).alias("signature")
+    return named.select("customer_id", "birth_date", signature, "country")

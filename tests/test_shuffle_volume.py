@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from datetime import date
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from salesmart.incremental.tables import SalesOrders
 from salesmart.jobs.load import GOLD_TABLES
 from salesmart.learning import baskets, recommendations
 from salesmart.operators import joins, sifting
-from salesmart.plans import dashboard, reports
+from salesmart.plans import dashboard, identity, reports
 from salesmart.plans.star import FACT_TABLE, Star
 from salesmart.queries.inputs import AS_OF, landing_of, silver_of
 from salesmart.runtime import scratch
@@ -221,3 +222,16 @@ def test_dashboard_subtotals_are_not_shuffled_per_customer(model, shuffled):
     assert 0 < shuffled(totals) < LINES
     overall = totals.where("NOT (by_year OR by_country OR by_category)")
     assert overall["total_orders", "total_customers"].collect() == [(LINES // 10, LINES // 20)]
+
+
+def test_name_signatures_are_shuffled_only_for_a_crowded_birthday(spark, steps, shuffled):
+    # Made-up people. A fifth share one birthday, and two have registered twice.
+    chance, people = random.Random(5), []
+    for number in range(2000):
+        born = date(1970, 1, 1) if number < 400 else date.fromordinal(720_000 + number)
+        people.append((number, born, "".join(chance.sample(ascii_lowercase, 20)), "x", 1))
+    people += [(-number, *people[number][1:]) for number in (1, 1999)]
+    schema = "customer_id long, birth_date date, first_name string, last_name string, country long"
+    found = identity._with_lookalikes(frame(spark, people, schema))
+    assert {row.customer_id for row in found.collect()} == {1, -1, 1999, -1999}
+    assert 0 < sum(steps) + shuffled(found) < 10 * len(people)
