@@ -19,7 +19,7 @@ from salesmart.jobs.load import GOLD_TABLES
 from salesmart.learning import baskets, recommendations
 from salesmart.operators import joins, sifting
 from salesmart.plans import dashboard, identity, reports
-from salesmart.plans.star import FACT_TABLE, Star
+from salesmart.plans.star import FACT_TABLE, Star, customer_members
 from salesmart.queries.inputs import AS_OF, landing_of, silver_of
 from salesmart.runtime import scratch
 from salesmart.sources.extracts import read_extracts
@@ -235,3 +235,8 @@ def test_name_signatures_are_shuffled_only_for_a_crowded_birthday(spark, steps,
     found = identity._with_lookalikes(frame(spark, people, schema))
     assert {row.customer_id for row in found.collect()} == {1, -1, 1999, -1999}
     assert 0 < sum(steps) + shuffled(found) < 10 * len(people)
+
+
+def test_customers_meet_the_erp_feeds_without_a_sort(spark, small_sample, no_broadcast, plan):
+    members = plan(customer_members(silver_of(spark, small_sample)))
+    assert members.count("ShuffledHashJoin [cst_key") == 2
