@@ -240,3 +240,12 @@ def test_name_signatures_are_shuffled_only_for_a_crowded_birthday(spark, steps,
 def test_customers_meet_the_erp_feeds_without_a_sort(spark, small_sample, no_broadcast, plan):
     members = plan(customer_members(silver_of(spark, small_sample)))
     assert members.count("ShuffledHashJoin [cst_key") == 2
+
+
+def test_merged_orders_are_written_and_read_without_shuffling_the_rest(
+    spark, warehouse, no_broadcast, steps, shuffled
+):
+    orders = SalesOrders(warehouse)
+    correct_ten_orders(spark, orders, steps)
+    assert 0 < sum(steps) + shuffled(orders.read()) < LINES / 10
+    assert orders.read().count() == LINES
