@@ -14,7 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.support.documents import IDENTITY, annotate, texts
-from salesmart.llm.support.staging import broadcast_if_small, stored_steps, task_count
+from salesmart.llm.support.staging import (
+    broadcast_if_small,
+    stored_steps,
+    task_count,
+    wrapping_integers,
+)
 from salesmart.operators.components import component_roots
 from salesmart.operators.joins import lookup
 from salesmart.runtime.scratch import materialize, materialize_outcome
@@ -23,6 +28,7 @@ _BLANKS = " \t\x0b\x0c\r"
 _ENCODING, _CHARACTER_BYTES = "UTF-16LE", 2
 _BLOCK = [f"hash_{place}" for place in range(32)]
 _BITMAP = [f"word_{number}" for number in range(32)]
+_SIGN_BIT = 2**31
 _MATES_PER_PART = 20_000
 _WORDING_BYTES_PER_TASK = 1024 * 1024
 
@@ -117,20 +123,24 @@ def _band_keys(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
     Each value is the least shingle hash under a permutation of its own, an odd multiplier modulo
     2^32, so that the values pick their shingles independently even in a short line. A row carries
     a block of shingles, so that the aggregate is updated less often.
+
+    A permutation is a single 32-bit product that wraps around. Flipping the sign bit of a hash
+    flips that of its products too, so their signed order is the order modulo 2^32.
     """
     count = alike.rows_per_band * alike.bands
     multipliers = [random.Random(number).getrandbits(32) | 1 for number in range(count)]
-    permuted = [[f"({name} * {each}L) & {2**32 - 1}L" for name in _BLOCK] for each in multipliers]
-    minima = [F.expr(f"min(least({', '.join(values)}))") for values in permuted]
-    hashes = [F.hash(shingle).cast("long") for shingle in _block_of_shingles(alike)]
-    keys = [F.xxhash64(*minima[band :: alike.bands]) for band in range(alike.bands)]
-    return (
+    signed = [(each ^ _SIGN_BIT) - _SIGN_BIT for each in multipliers]
+    permuted = [", ".join(f"{name} * {each}" for name in _BLOCK) for each in signed]
+    hashes = [F.hash(shingle).bitwiseXOR(-_SIGN_BIT) for shingle in _block_of_shingles(alike)]
+    blocks = (
         _coded(lines.select("line_id", "line").dropDuplicates(["line_id"]), alike)
         .withColumn("start", F.explode_outer(_block_starts()))
         .withColumns(dict(zip(_BLOCK, hashes)))
-        .groupBy("line_id")
-        .agg(F.array(*keys).alias("keys"))
     )
+    with wrapping_integers(lines.sparkSession):
+        minima = [F.expr(f"min(least({values})) + {_SIGN_BIT}L") for values in permuted]
+        keys = [F.xxhash64(*minima[band :: alike.bands]) for band in range(alike.bands)]
+        return blocks.groupBy("line_id").agg(F.array(*keys).alias("keys"))
 
 
 def _spokes(signed: DataFrame) -> DataFrame:

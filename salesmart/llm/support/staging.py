@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +18,24 @@ _STEP_SETTINGS = {
 }
 
 
-@contextmanager
-def stored_steps(spark: SparkSession) -> Iterator[None]:
+def stored_steps(spark: SparkSession) -> AbstractContextManager[None]:
     """Within a block, have Spark compress tables tightly and free each finished action's shuffles.
 
     This suits steps whose rows are stored: nothing will ask for their shuffles again. Python also
     gets its rows in small batches, as both sides keep the memory that their largest one took.
     """
-    previous = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
-    for name, value in _STEP_SETTINGS.items():
+    return _settings(spark, _STEP_SETTINGS)
+
+
+def wrapping_integers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the integer arithmetic of DataFrames defined within a block wrap around, not fail."""
+    return _settings(spark, {"spark.sql.ansi.enabled": "false"})
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    previous = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield

@@ -101,3 +101,20 @@ def test_a_family_at_the_threshold_loses_no_link_when_it_is_split(spark, monkeyp
     expected = cleaned_by_brute_force(rows)
     assert 5 < sum(text != "" for _, text in expected) < 55
     assert bag(cleaned.select("doc_id", "text")) == expected
+
+
+def test_wrapping_products_give_the_minima_modulo_two_to_the_32(spark, configure, capsys):
+    configure({"spark.sql.ansi.enabled": True})
+    line, one = "a line made up for the test, which is longer than one block", spark.range(1)
+    shingles = [f"hash(encode('{line[n : n + 8]}', 'UTF-16LE'))" for n in range(len(line) - 7)]
+    hashes = one.selectExpr(*shingles).first()
+    multipliers = [random.Random(number).getrandbits(32) | 1 for number in range(40)]
+    minima = [f"{min(value * each % 2**32 for value in hashes)}L" for each in multipliers]
+    keys = one.selectExpr(*(f"xxhash64({', '.join(minima[band::10])})" for band in range(10)))
+
+    lines = one.selectExpr("id AS line_id", f"'{line}' AS line")
+    signed = line_dedup._band_keys(lines, LineSimilarity())
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+    assert signed.first()["keys"] == list(keys.first())
+    signed.explain()
+    assert str(2**32 - 1) not in capsys.readouterr().out
