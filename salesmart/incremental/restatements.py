@@ -54,7 +54,7 @@ class RevenueRestatements(SalesOrders):
             return F.zeroifnull(F.sum(F.when(condition, F.col("sls_sales"))))
 
         is_new, is_removed = F.col("is_new_key"), F.isnull("is_new_key")
-        moves = union_all([entering, self.table.rows_of(entering)])
+        moves = union_all([entering, self.table.rows_of(entering.where(~is_new))])
         changes = moves.groupBy(_order_month()).agg(
             F.count_if(~is_removed).alias("lines_added"),
             F.count_if(is_removed).alias("lines_removed"),

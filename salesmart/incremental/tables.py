@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
 from salesmart.operators.joins import known_keys, lookup
-from salesmart.operators.versions import keep_latest, superseding
+from salesmart.operators.rows import union_all
+from salesmart.operators.sifting import sift
+from salesmart.operators.versions import superseding
 from salesmart.plans.silver import (
     clean_customers,
     clean_sales,
@@ -150,12 +152,31 @@ class ReplacedRecords(IncrementalTable):
     def _merge(self, delivery: DataFrame, load_id: str) -> None:
         key, rows = self.table.key, materialize(self._clean(delivery), "changes")
         has_key = F.coalesce(F.col(key) != "", F.lit(False))
-        keyed = rows.where(has_key).drop("file_path")
-        latest = keep_latest(keyed, key, "drop_date")
-        entering = superseding(self.table.rows_of(keyed), latest, key, F.col("drop_date"))
+        entering = self._entering(rows.where(has_key).drop("file_path"))
         self.set_aside.upsert(rows.where(~has_key), load_id)
         self._store(entering, load_id)
 
+    def _entering(self, delivered: DataFrame) -> DataFrame:
+        """Keep the rows of each key's latest day unless a later one is stored; flag ``is_new_key``.
+
+        That is decided from keys and days alone. Whole rows are only shuffled where their key is
+        contested, by being stored already or delivered on several days.
+        """
+        key, day = self.table.key, F.col("drop_date")
+        offered = delivered.select(key, day, F.lit(True).alias("is_new_key"))
+        held = self.table.rows_of(delivered).select(key, day, F.lit(False))
+        days = offered.union(held).groupBy(key).agg(
+            F.min(day).alias("_first"),
+            F.max(day).alias("_last"),
+            F.every("is_new_key").alias("is_new_key"),
+        )
+        contested = days.where("NOT is_new_key OR _first < _last").drop("_first")
+        contested = materialize(contested, "contested_keys")
+        doubtful, fresh = sift(delivered, contested, key)
+        winners = lookup(doubtful, contested, key).where(day == F.coalesce("_last", day))
+        entering = union_all([winners.drop("_last"), fresh])
+        return entering.withColumn("is_new_key", F.coalesce("is_new_key", F.lit(True)))
+
     def _store(self, entering: DataFrame, load_id: str) -> None:
         """Write the delivered rows that win, which have the flag ``is_new_key``."""
         self.table.upsert(entering, load_id)

@@ -249,3 +249,15 @@ def test_merged_orders_are_written_and_read_without_shuffling_the_rest(
     correct_ten_orders(spark, orders, steps)
     assert 0 < sum(steps) + shuffled(orders.read()) < LINES / 10
     assert orders.read().count() == LINES
+
+
+def test_a_restatement_shuffles_no_lines_of_new_orders(spark, warehouse, no_broadcast, steps):
+    lines = [(f"O{n // 100}", "P", n + 1, *[20250101] * 3, 5, 1, 5) for n in range(LINES)]
+    restatements = RevenueRestatements(warehouse)
+    restatements.load(frame(spark, lines[:10], SALES.raw_schema))
+    origin = {"drop_date": F.lit(date(2026, 1, 2)), "file_path": F.lit("sales.csv")}
+    restatements.merge(frame(spark, lines, SALES.raw_schema).withColumns(origin), "first")
+
+    assert 0 < sum(steps) < LINES / 10
+    log = restatements.read()["lines_added", "lines_removed", "new_order_sales", "correction_sales"]
+    assert log.collect() == [(LINES, 10, 5 * (LINES - 100), 5 * 90)]
