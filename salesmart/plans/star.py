@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.text import prefer_source
 from salesmart.operators.joins import left_join, lookup
+from salesmart.operators.key_maps import left_join_number
 from salesmart.operators.ordering import number_rows
 from salesmart.operators.versions import current_versions
 from salesmart.plans.totals import line_totals, roll_up
@@ -292,7 +293,10 @@ def fact_sales(
         if not fits_broadcast(wanted):
             # Spark only guesses the size of some columns of a table. Stored apart, they may fit.
             wanted = materialize(wanted, "dimension_keys")
-        lines = left_join(lines, wanted, dimension.natural_key)
+        if wanted.columns == [dimension.natural_key, dimension.key]:
+            lines = left_join_number(lines, wanted, *wanted.columns)
+        else:
+            lines = left_join(lines, wanted, dimension.natural_key)
     return _columns_of(lines, *FACT_COLUMNS, *attributes)
 
 

@@ -63,10 +63,14 @@ def estimated_bytes(rows: DataFrame, unknown: int = 0) -> int:
     return size if read < _NO_STATISTICS else unknown
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """Give the session's threshold for broadcast joins in bytes; negative if they are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether the estimated size is within the session's threshold for broadcast joins."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows, unknown=_NO_STATISTICS) <= limit
+    return estimated_bytes(rows, unknown=_NO_STATISTICS) <= broadcast_threshold(rows.sparkSession)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

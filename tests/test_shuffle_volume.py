@@ -19,7 +19,7 @@ from salesmart.jobs.load import GOLD_TABLES
 from salesmart.learning import baskets, recommendations
 from salesmart.operators import joins, sifting
 from salesmart.plans import dashboard, identity, reports
-from salesmart.plans.star import FACT_TABLE, Star, customer_members
+from salesmart.plans.star import FACT_TABLE, Star, customer_members, fact_sales
 from salesmart.queries.inputs import AS_OF, landing_of, silver_of
 from salesmart.runtime import scratch
 from salesmart.sources.extracts import read_extracts
@@ -261,3 +261,27 @@ def test_a_restatement_shuffles_no_lines_of_new_orders(spark, warehouse, no_broa
     assert 0 < sum(steps) < LINES / 10
     log = restatements.read()["lines_added", "lines_removed", "new_order_sales", "correction_sales"]
     assert log.collect() == [(LINES, 10, 5 * (LINES - 100), 5 * 90)]
+
+
+@pytest.mark.parametrize("threshold, is_shuffled", [(6000, False), (100, True)])
+def test_lines_stay_in_place_while_the_packed_keys_fit(
+    spark, configure, shuffled, threshold, is_shuffled
+):
+    # Natural keys 1 to 9 are repeated, 0 stands for null, and those from 2000 on are unknown.
+    members = spark.range(2010).selectExpr("xxhash64(id) AS key", "nullif(id % 2000, 0) AS id")
+    customers = members.selectExpr("key AS customer_key", "id AS customer_id")
+    products = members.selectExpr("key AS product_key", "'É' || id AS product_number")
+    dimensions = [scratch.materialize(rows, "members") for rows in (customers, products)]
+    sales = spark.range(LINES).selectExpr(
+        "string(id) AS sls_ord_num",
+        "'É' || nullif(id % 2100, 0) AS sls_prd_key",
+        "nullif(id % 2101, 0) AS sls_cust_id",
+        *(f"date'2025-01-01' AS sls_{name}_dt" for name in ("order", "ship", "due")),
+        *(f"1 AS sls_{name}" for name in ("sales", "quantity", "price")),
+    )
+    expected = bag(fact_sales(sales, *dimensions))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    fact = fact_sales(sales, *dimensions)
+    assert (shuffled(fact) >= LINES) == is_shuffled
+    assert bag(fact) == expected
