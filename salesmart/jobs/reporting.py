@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.segments import MID_THRESHOLD
 from salesmart.plans import exploration, reports, trends
-from salesmart.plans.star import Star, SummedStar
+from salesmart.plans.star import CUSTOMER_DIMENSION, PRODUCT_DIMENSION, Star, SummedStar
 from salesmart.runtime.concurrency import run_together
 from salesmart.runtime.scratch import temporary_scratch
 from salesmart.sources.warehouse import Warehouse
@@ -39,6 +39,11 @@ READING_ORDER = {
     "load_audit": ("run_no", "ended_at"),
 }
 
+_ANALYSED_MEASURES = {
+    CUSTOMER_DIMENSION: ("sales_amount", "first_order_date", "last_order_date"),
+    PRODUCT_DIMENSION: ("sales_amount", "amounts"),
+}
+
 
 @temporary_scratch()
 def run_exploration(warehouse: Warehouse, star: Star, as_of: date) -> list[str]:
@@ -89,7 +94,7 @@ def run_analytics(
     }
 
     def store_analyses() -> None:
-        summed = SummedStar(star, monthly=True)
+        summed = SummedStar(star, monthly=True, measures=_ANALYSED_MEASURES)
         warehouse.replace_all({name: partial(build, summed) for name, build in analyses.items()})
 
     run_together(warehouse.spark, [store_analyses, partial(warehouse.replace_all, published)])

@@ -188,14 +188,24 @@ class SummedStar(Star):
 
     With ``monthly``, those are kept per order month, and can be grouped by any expression of
     ``order_date`` that is the same for a whole month. Otherwise they cannot be grouped by any.
+    With ``measures``, only those named for a dimension are computed, shuffled and stored.
     """
 
-    def __init__(self, star: Star, *, monthly: bool) -> None:
+    def __init__(
+        self,
+        star: Star,
+        *,
+        monthly: bool,
+        measures: Mapping[Dimension, Sequence[str]] | None = None,
+    ) -> None:
         self.customers, self.products, self._star = star.customers, star.products, star
         by = {"order_date": F.trunc("order_date", "month")} if monthly else {}
 
         def store(dimension: Dimension) -> DataFrame:
-            return materialize(star.totals(dimension, **by), "totals")
+            totals = star.totals(dimension, **by)
+            if measures:
+                totals = totals.select(dimension.key, *by, *measures[dimension])
+            return materialize(totals, "totals")
 
         stores = [partial(store, dimension) for dimension in DIMENSIONS]
         self._stored = dict(zip(DIMENSIONS, run_together(star.customers.sparkSession, stores)))

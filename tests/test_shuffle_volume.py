@@ -16,6 +16,7 @@ from salesmart.incremental.fact import IncrementalFact
 from salesmart.incremental.restatements import RevenueRestatements
 from salesmart.incremental.tables import SalesOrders
 from salesmart.jobs.load import GOLD_TABLES
+from salesmart.jobs.reporting import run_analytics
 from salesmart.learning import baskets, recommendations
 from salesmart.operators import joins, sifting
 from salesmart.plans import dashboard, identity, reports
@@ -285,3 +286,18 @@ def test_lines_stay_in_place_while_the_packed_keys_fit(
     fact = fact_sales(sales, *dimensions)
     assert (shuffled(fact) >= LINES) == is_shuffled
     assert bag(fact) == expected
+
+
+def test_the_analyses_store_only_the_totals_that_they_read(model, warehouse, monkeypatch):
+    stored, store = [], scratch._store
+
+    def recording(rows: DataFrame, path: str) -> DataFrame:
+        stored.append(rows.columns)
+        return store(rows, path)
+
+    monkeypatch.setattr(scratch, "_store", recording)
+    run_analytics(warehouse, model, AS_OF)
+    assert sorted(stored) == [
+        ["customer_key", "order_date", "sales_amount", "first_order_date", "last_order_date"],
+        ["product_key", "order_date", "sales_amount", "amounts"],
+    ]
