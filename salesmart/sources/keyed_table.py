@@ -37,7 +37,8 @@ class KeyedTable:
     once it is entered in the progress record, which takes a single file system call after its last
     row is written, so a crash at any point leaves the table as it was before.
 
-    Reading shuffles the changes and the base rows that they may replace, not the rest of the base.
+    Reading shuffles the earlier changes and the base rows that may have been replaced. The rest of
+    the base stays in place, and so do the rows of the newest merge, which nothing can replace.
     Null is a key like any other. A table has one writer at a time.
     """
 
@@ -74,7 +75,7 @@ class KeyedTable:
             rows, _ = sift(base, keys, self.key)
         else:
             versions, _ = sift(self._versions(base, changes), keys, self.key)
-            rows = self._current(versions)
+            rows = self._current(versions, versions.where(F.col("_step") > _BASE_STEP))
         # The optimizer would move a semi join in front of the sifting.
         return lookup(rows, keys.distinct(), self.key, how="inner", match_nulls=True)
 
@@ -116,16 +117,21 @@ class KeyedTable:
 
     def _resolve(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         contested, untouched = sift(base, changes, self.key)
-        return untouched.union(self._current(self._versions(contested, changes)))
+        versions = self._versions(contested, changes)
+        if storage.fits_broadcast(changes):
+            return untouched.union(self._current(versions, changes))
+        is_newest = F.col("_step").eqNullSafe(changes.agg(F.max("_step")).first()[0])
+        newest = changes.where(is_newest & F.col("_is_row")).select(*self.schema.names)
+        return untouched.union(newest).union(self._current(versions.where(~is_newest), changes))
 
     def _versions(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         oldest = {"_step": F.lit(_BASE_STEP).cast("long"), "_is_row": F.lit(True)}
         return base.withColumns(oldest).unionByName(changes)
 
-    def _current(self, versions: DataFrame) -> DataFrame:
-        """Keep the rows of each key's latest step."""
+    def _current(self, versions: DataFrame, changes: DataFrame) -> DataFrame:
+        """Keep the rows whose key has no later step among the ``changes``."""
         step = F.col("_step")
-        latest = versions.where(step > _BASE_STEP).groupBy(self.key).agg(F.max(step).alias("_last"))
+        latest = changes.groupBy(self.key).agg(F.max(step).alias("_last"))
         return (
             lookup(versions, latest, self.key, match_nulls=True)
             .where(F.col("_is_row") & (step == F.coalesce("_last", step)))

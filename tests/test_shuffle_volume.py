@@ -301,3 +301,16 @@ def test_the_analyses_store_only_the_totals_that_they_read(model, warehouse, mon
         ["customer_key", "order_date", "sales_amount", "first_order_date", "last_order_date"],
         ["product_key", "order_date", "sales_amount", "amounts"],
     ]
+
+
+def test_the_newest_merge_is_read_without_shuffling_its_rows(
+    spark, warehouse, no_broadcast, shuffled
+):
+    table = KeyedTable(warehouse, "numbers", "key long, value long", "key")
+    table.replace(frame(spark, [(-1, 0), (None, 0), (1, 0)], table.schema))
+    table.upsert(frame(spark, [(-2, 1), (-3, 1), (2, 1)], table.schema))
+    newest = spark.range(LINES).selectExpr("nullif(id div 100, 0) AS key", "id AS value")
+    table.upsert(newest, cleared=frame(spark, [(-3,)], "key long"))
+
+    assert bag(table.read()) == bag(newest) + Counter([(-1, 0), (-2, 1)])
+    assert 0 < shuffled(table.read()) < LINES / 10
