@@ -1,8 +1,8 @@
 """Customer segments learned from recency, frequency and spend, in place of fixed thresholds."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.runtime.scratch import materialize
@@ -21,11 +21,20 @@ def behaviour_clusters(report: DataFrame, clusters: int = 5, seed: int = 0) -> D
     if customers.isEmpty():
         return customers.withColumn("cluster_id", F.lit(0))
 
-    logs = {f"log_{name}": F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES}
-    assembler = VectorAssembler(inputCols=list(logs), outputCol="logs")
-    vectors = assembler.transform(customers.withColumns(logs))
-    scaler = StandardScaler(withMean=True, inputCol="logs", outputCol="features").fit(vectors)
-    positions = scaler.transform(vectors)
-
-    kmeans = KMeans(k=clusters, seed=seed, maxIter=40, tol=0.01, predictionCol="cluster_id")
+    features = array_to_vector(F.array(*_standardized_logs(customers)))
+    positions = customers.withColumn("features", features)
+    # Left to choose its solver, k-means would take another pass over all customers to do so.
+    kmeans = KMeans(
+        k=clusters, seed=seed, maxIter=40, tol=0.01, solver="row", predictionCol="cluster_id"
+    )
     return kmeans.fit(positions).transform(positions).select(*customers.columns, "cluster_id")
+
+
+def _standardized_logs(customers: DataFrame) -> list[Column]:
+    """Scale the logarithm of each measure to mean 0 and variance 1, or to 0 if it is constant."""
+    logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
+    moments = customers.agg(*(F.struct(F.avg(log), F.stddev(log)) for log in logs)).first()
+    return [
+        (log - mean) * (1 / deviation) if deviation else F.lit(0.0)
+        for log, (mean, deviation) in zip(logs, moments, strict=True)
+    ]

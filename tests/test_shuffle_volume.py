@@ -8,6 +8,10 @@ from itertools import combinations
 from string import ascii_lowercase
 
 import pytest
+from pyspark.ml import Estimator
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +21,7 @@ from salesmart.incremental.restatements import RevenueRestatements
 from salesmart.incremental.tables import SalesOrders
 from salesmart.jobs.load import GOLD_TABLES
 from salesmart.jobs.reporting import run_analytics
-from salesmart.learning import baskets, recommendations
+from salesmart.learning import baskets, clusters, recommendations
 from salesmart.operators import joins, sifting
 from salesmart.plans import dashboard, identity, reports
 from salesmart.plans.star import FACT_TABLE, Star, customer_members, fact_sales
@@ -314,3 +318,23 @@ def test_the_newest_merge_is_read_without_shuffling_its_rows(
 
     assert bag(table.read()) == bag(newest) + Counter([(-1, 0), (-2, 1)])
     assert 0 < shuffled(table.read()) < LINES / 10
+
+
+def test_clustering_spends_no_vector_pass_on_scaling_or_on_choosing_a_solver(spark, monkeypatch):
+    measures = [F.pmod(F.hash("id", F.lit(name)), 90).alias(name) for name in clusters.MEASURES]
+    report = spark.range(0, 500, 1, 1).select(F.col("id").alias("customer_key"), *measures)
+    logs = report.withColumn("logs", array_to_vector(F.array(*map(F.log1p, clusters.MEASURES))))
+    scaler = StandardScaler(withMean=True, inputCol="logs", outputCol="features")
+    scaled = scaler.fit(logs).transform(logs)
+    expected = KMeans(k=5, seed=0, maxIter=40, tol=0.01).fit(scaled).transform(scaled)
+    fitted, fit = [], Estimator.fit
+
+    def recording(estimator: Estimator, rows: DataFrame):
+        fitted.append(estimator)
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(Estimator, "fit", recording)
+    found = clusters.behaviour_clusters(report)
+    assert bag(found["customer_key", "cluster_id"]) == bag(expected["customer_key", "prediction"])
+    assert [*map(type, fitted)] == [KMeans]
+    assert fitted[0].getSolver() != "auto"
