@@ -9,6 +9,7 @@ Only Spark's built-in functions are used. Lines and shingles are identified by 6
 
 import random
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from salesmart.runtime.scratch import materialize, materialize_outcome
 
 _BLANKS = " \t\x0b\x0c\r"
 _ENCODING, _CHARACTER_BYTES = "UTF-16LE", 2
+_NO_SHINGLE = b"\0"
 _BLOCK = [f"hash_{place}" for place in range(32)]
 _BITMAP = [f"word_{number}" for number in range(32)]
 _SIGN_BIT = 2**31
@@ -53,6 +55,15 @@ class LineSimilarity:
         """Judge two lines by their shingles added up, and those that only one of them has."""
         return (both - unshared) / (both + unshared) >= self.threshold
 
+    def unshared_bound(self, both: Column) -> Column:
+        """Give ``most_unshared`` or one more, without a division."""
+        return F.floor(both * ((1 - self.threshold) / (1 + self.threshold)) + 0.5)
+
+    def most_unshared(self, both: Column) -> Column:
+        """Give the most unshared shingles with which two lines still reach the threshold."""
+        bound = self.unshared_bound(both)
+        return F.when(self.is_reached(both, bound), bound).otherwise(bound - 1)
+
 
 def remove_duplicate_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Keep only the first of each group of equal or similar lines, and rewrite ``text``.
@@ -66,10 +77,14 @@ def remove_duplicate_lines(docs: DataFrame, alike: LineSimilarity = LineSimilari
     """
     spark = docs.sparkSession
 
+    def candidates() -> DataFrame:
+        return _spokes(materialize(_band_keys(_lines(docs), alike), "line_bands"))
+
     def removals() -> DataFrame:
-        lines = _lines(docs)
-        roots = materialize_outcome(spark, lambda: _similar_lines(lines, alike), "line_roots")
-        return _later_occurrences(lines, roots)
+        spokes = materialize_outcome(spark, candidates, "line_spokes")
+        lines = materialize(_worded_for(_lines(docs), spokes), "lines")
+        similar = partial(_similar_lines, lines, spokes, alike)
+        return _later_occurrences(lines, materialize_outcome(spark, similar, "line_roots"))
 
     with stored_steps(spark):
         removed = broadcast_if_small(materialize_outcome(spark, removals, "removed_lines"))
@@ -96,21 +111,22 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _similar_lines(lines: DataFrame, alike: LineSimilarity) -> DataFrame:
+def _worded_for(lines: DataFrame, spokes: DataFrame) -> DataFrame:
+    """Keep every line's place and id, but its wording only if it is an end of one of the spokes."""
+    ends = spokes.select(F.explode(F.array("line_id", "hub")).alias("line_id")).distinct()
+    ends = broadcast_if_small(ends).withColumn("is_end", F.lit(True))
+    wording = F.when(F.col("is_end"), F.col("line"))
+    return lookup(lines, ends, "line_id").withColumn("line", wording).drop("is_end")
+
+
+def _similar_lines(lines: DataFrame, spokes: DataFrame, alike: LineSimilarity) -> DataFrame:
     """Give the ``root`` of each ``line_id`` that is linked to a smaller one.
 
     No bucket is expanded into all its pairs. Its lines are first compared with one hub, which
     settles a family of variants in linear time. Only the strays, which are unlike the hub, are then
     held against the rest of their bucket, so no link is lost.
     """
-    spokes = materialize_outcome(
-        lines.sparkSession,
-        lambda: _spokes(materialize(_band_keys(lines, alike), "line_bands")),
-        "line_spokes",
-    )
-    ends = spokes.select(F.explode(F.array("line_id", "hub")).alias("line_id")).distinct()
-    wording = lines.join(broadcast_if_small(ends), "line_id", "semi").select("line_id", "line")
-    wording = materialize(wording.distinct(), "line_wording")
+    wording = materialize(lines["line_id", "line"].dropna().distinct(), "line_wording")
     compared = materialize(_compared_with_hubs(spokes, wording, alike), "line_changes")
     links = compared.where("settled").select("line_id", "hub").union(_stray_links(compared, alike))
     edges = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("high", "low")
@@ -179,10 +195,11 @@ def _compared_with_hubs(spokes: DataFrame, wording: DataFrame, alike: LineSimila
     def shingles_of(side: str) -> Column:
         return F.flatten(F.collect_list(F.when(F.col("side") == F.col(side), F.col("block"))))
 
+    # A union keeps its order, so a mark parts the hub's distinct shingles from the added ones.
+    mark = F.xxhash64(F.lit(_NO_SHINGLE))
     differences = F.struct(
-        F.array_except("own", "hubs").alias("added"),
+        F.array_union(F.array_append("hubs", mark), "own").alias("either"),
         F.array_except("hubs", "own").alias("lost"),
-        F.size(F.array_distinct("hubs")).alias("hub_shingles"),
     )
     # Passing through a generator keeps the optimizer from repeating the set operations below.
     pairs = (
@@ -192,8 +209,10 @@ def _compared_with_hubs(spokes: DataFrame, wording: DataFrame, alike: LineSimila
         .groupBy(*spokes.columns)
         .agg(shingles_of("line_id").alias("own"), shingles_of("hub").alias("hubs"))
         .select(*spokes.columns, F.inline_outer(F.array(differences)))
+        .withColumn("mark", F.array_position("either", mark).cast("int"))
+        .withColumn("added", F.slice("either", F.col("mark") + 1, F.size("either")))
     )
-    added, lost, hub_shingles = F.size("added"), F.size("lost"), F.col("hub_shingles")
+    added, lost, hub_shingles = F.size("added"), F.size("lost"), F.col("mark") - 1
     shingles = hub_shingles + added - lost
     return pairs.select(
         *spokes.columns,
@@ -221,11 +240,12 @@ def _stray_links(compared: DataFrame, alike: LineSimilarity) -> DataFrame:
     flipped = F.expr(" + ".join(f"bit_count({word} ^ other_{word})" for word in _BITMAP))
     common = F.size(F.array_intersect("changes", "other_changes"))
     unshared = F.size("changes") + F.size("other_changes") - 2 * common
-    is_close = F.expr("(bands & other_bands) != 0") & alike.is_reached(both, flipped)
+    gap, bound = F.abs(F.col("shingles") - F.col("other_shingles")), alike.unshared_bound(both)
+    is_close = F.expr("(bands & other_bands) != 0") & (gap <= bound) & (flipped <= bound)
     meet = F.expr("hub = other_hub AND part = other_part")
 
     def matched(is_due: Column) -> Column:
-        return meet & F.when(is_due & is_close, alike.is_reached(both, unshared))
+        return meet & F.when(is_due & is_close, unshared <= alike.most_unshared(both))
 
     with_settled = strays.join(others.where("other_settled"), matched(F.lit(True)), "semi")
     with_strays = strays.join(

@@ -5,8 +5,12 @@ from collections import Counter
 from itertools import combinations
 from string import ascii_lowercase, digits
 
+import pytest
+from pyspark.sql import functions as F
+
 from salesmart.llm import line_dedup
 from salesmart.llm.line_dedup import LineSimilarity, remove_duplicate_lines
+from salesmart.runtime import scratch
 from tests.llm.corpora import CLASHING, ODD_ROWS, corpus, prose, windows
 from tests.support import bag, connected_groups
 
@@ -118,3 +122,25 @@ def test_wrapping_products_give_the_minima_modulo_two_to_the_32(spark, configure
     assert signed.first()["keys"] == list(keys.first())
     signed.explain()
     assert str(2**32 - 1) not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.7, 0.8, 0.9, 1.0])
+def test_the_most_unshared_shingles_agree_with_the_similarity(spark, threshold):
+    alike, both = LineSimilarity(threshold=threshold), F.col("id")
+    most = alike.most_unshared(both)
+    is_exact = alike.is_reached(both, most) & ~alike.is_reached(both, most + 1)
+    assert spark.range(2, 50_000).where(~is_exact | (most > alike.unshared_bound(both))).isEmpty()
+
+
+def test_finding_the_removals_reads_the_texts_only_twice(spark, monkeypatch):
+    line = prose("twice", 30)
+    docs = scratch.materialize(corpus(spark, [(1, line), (2, line + "!")]), "documents")
+    reads, store = [], scratch._store
+
+    def recording(rows, path: str):
+        reads.append(set(docs.inputFiles()) <= set(rows.inputFiles()))
+        return store(rows, path)
+
+    monkeypatch.setattr(scratch, "_store", recording)
+    assert bag(remove_duplicate_lines(docs)["doc_id", "text"]) == Counter([(1, line), (2, "")])
+    assert sum(reads) == 2
