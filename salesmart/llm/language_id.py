@@ -79,24 +79,20 @@ def train_language_model(
     Document frequencies are counted over all those rows. The classifier is fitted on a sample of at
     most ``max_examples`` whole texts, shared evenly between the languages. Every fifth example of a
     language is held back to calibrate the temperature. The model's size depends only on the number
-    of languages: four bytes for each of them and each hashed feature.
+    of languages: four bytes for each of them and each hashed feature. Only the model leaves the
+    executors, never the examples.
     """
     labelled = docs.select("text", F.col(label).cast("string").alias("language"))
     labelled = labelled.where(F.isnotnull("language") & F.col("text").rlike(r"\p{L}"))
-    with stored_steps(docs.sparkSession):
+    with stored_steps(docs.sparkSession), temporary_scratch():
         idf = _inverse_document_frequencies(labelled, ngrams)
-        examples, names = _sample(labelled, ngrams, idf, max_examples)
-    pa.default_memory_pool().release_unused()
-    languages, labels, sizes = np.unique(names, return_inverse=True, return_counts=True)
-    if not len(languages):
+        sample = _sample(labelled, ngrams, idf, max_examples)
+        fitted = _fit(sample, optimiser, len(idf)).collect()
+    if not fitted:
         return LanguageModel([UNDETERMINED], ngrams, idf, np.zeros((1, len(idf)), np.float32), 1.0)
-
-    by_language = np.argsort(labels, kind="stable")
-    is_held = arrays.ranges(np.ones_like(sizes), sizes) % _CALIBRATION_EVERY == 0
-    fitting, held = by_language[~is_held], by_language[is_held]
-    weights = optimiser.fit(examples, labels, fitting, (len(languages), len(idf)))
-    temperature = fit_temperature(examples.take(held).logits(weights), labels[held])
-    return LanguageModel(languages.tolist(), ngrams, idf, weights.astype(np.float32), temperature)
+    languages = [row.language for row in fitted]
+    weights = np.stack([np.frombuffer(row.weights, "<f4") for row in fitted])
+    return LanguageModel(languages, ngrams, idf, weights, fitted[0].temperature)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -139,10 +135,7 @@ def _inverse_document_frequencies(labelled: DataFrame, ngrams: CharacterNgrams)
     return (np.log((1 + counts[size]) / (1 + counts[:size])) + 1).astype(np.float32)
 
 
-@temporary_scratch()
-def _sample(
-    labelled: DataFrame, ngrams: CharacterNgrams, idf: np.ndarray, size: int
-) -> tuple[SparseRows, np.ndarray]:
+def _sample(labelled: DataFrame, ngrams: CharacterNgrams, idf: np.ndarray, size: int) -> DataFrame:
     """Draw up to ``size`` distinct examples by a hash of their text; give features and labels."""
     languages = materialize(labelled.groupBy("language").count(), "language_sizes")
     quota = size / max(languages.count(), 1)
@@ -163,8 +156,44 @@ def _sample(
     schema = "language string, draw double, columns array<int>, values array<float>"
     featured = materialize(drawn.mapInArrow(featurise, schema), "language_examples")
     chosen = featured.select("draw", "language").orderBy("draw", "language").limit(size)
-    sample = featured.join(F.broadcast(chosen), chosen.columns, "semi")
-    table = sample.orderBy(chosen.columns).toArrow()
-    offsets = arrays.offsets_of(pc.list_value_length(table["columns"]).to_numpy())
-    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    return SparseRows(offsets, columns, values), table["language"].to_numpy()
+    return featured.join(F.broadcast(chosen), chosen.columns, "semi")
+
+
+def _fit(sample: DataFrame, optimiser: Ftrl, features: int) -> DataFrame:
+    """Give each language's ``weights``, in alphabetical order, and the common ``temperature``.
+
+    Each update needs the one before it, so the bounded sample is fitted in a single task.
+    """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples, names = _examples(batches)
+        languages, labels, sizes = np.unique(names, return_inverse=True, return_counts=True)
+        if not len(languages):
+            return
+        by_language = np.argsort(labels, kind="stable")
+        is_held = arrays.ranges(np.ones_like(sizes), sizes) % _CALIBRATION_EVERY == 0
+        fitting, held = by_language[~is_held], by_language[is_held]
+        weights = optimiser.fit(examples, labels, fitting, (len(languages), features))
+        temperature = fit_temperature(examples.take(held).logits(weights), labels[held])
+        yield pa.record_batch(
+            {
+                "language": languages.tolist(),
+                "weights": [each.astype("<f4").tobytes() for each in weights],
+                "temperature": [temperature] * len(languages),
+            }
+        )
+
+    ordered = sample.repartition(1).sortWithinPartitions("draw", "language")
+    return ordered.mapInArrow(fit, "language string, weights binary, temperature double")
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> tuple[SparseRows, np.ndarray]:
+    """Give the features and labels of a sample, holding only one of its batches at a time."""
+    columns, values, sizes, names = bytearray(), bytearray(), [], []
+    for batch in batches:
+        columns += batch["columns"].flatten().to_numpy().data
+        values += batch["values"].flatten().to_numpy().data
+        sizes += batch["columns"].value_lengths().to_pylist()
+        names += batch["language"].to_pylist()
+    parts = np.frombuffer(columns, np.int32), np.frombuffer(values, np.float32)
+    return SparseRows(arrays.offsets_of(sizes), *parts), np.array(names, object)

@@ -1,5 +1,6 @@
 """The classifier's parts, and language identification on invented languages."""
 
+import pickle
 import random
 from collections import Counter
 
@@ -9,7 +10,7 @@ import pytest
 
 from salesmart.llm.ftrl import Ftrl, SparseRows, fit_temperature, softmax
 from salesmart.llm.language_id import CharacterNgrams, identify_language, train_language_model
-from tests.llm.corpora import ODD_ROWS, corpus, results, windows
+from tests.llm.corpora import ODD_ROWS, corpus, prose, results, windows
 
 SYLLABLES = {
     "ka": ["ka", "ki", "tu", "mo"],
@@ -63,6 +64,27 @@ def test_new_and_odd_texts(spark):
         assert (row.lang_pred != "und") == (1 / 3 <= row.score <= 1) == has_letter
 
 
+def test_training_fetches_the_model_and_not_its_examples(spark, monkeypatch):
+    known = [(number, prose(number, 200), "ab"[number % 2]) for number in range(200)]
+    docs, fetched = corpus(spark, known, ", lang string"), []
+
+    def weighed(fetch):
+        def run(rows):
+            result = fetch(rows)
+            fetched.append(len(pickle.dumps(result)))
+            return result
+
+        return run
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(docs), name, weighed(getattr(type(docs), name)))
+    model = train_language_model(docs, ngrams=CharacterNgrams(bits=10))
+
+    assert model.languages == ["a", "b"]
+    assert model.weights.shape == (2, 1024) and model.weights.any()
+    assert sum(fetched) < 4 * (model.weights.nbytes + model.idf.nbytes)
+
+
 def test_a_model_without_examples_knows_no_language(spark):
     docs = corpus(spark, [(1, "some text", None)], ", lang string")
     row = identify_language(docs, train_language_model(docs)).first()
