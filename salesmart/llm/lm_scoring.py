@@ -9,14 +9,16 @@ are identified by 64-bit hashes.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from salesmart.llm.support.documents import IDENTITY, annotate, texts
 from salesmart.llm.support.staging import stored_steps, task_count
 from salesmart.llm.support.words import Words, small_batches
 from salesmart.operators.joins import lookup
-from salesmart.runtime.scratch import materialize, materialize_outcome
+from salesmart.runtime.scratch import materialize, materialize_outcome, materialize_parts
 
 FILTER_BROADCAST_BYTES = 128 * 1024 * 1024
 
@@ -36,7 +38,10 @@ _BATCHES_COMBINED = 32
 _INPUT_BYTES_PER_BUCKET = 2 * 1024 * 1024
 _NGRAMS_PER_LANE = 4_000_000
 # N-grams take more room than their texts, so they are shuffled in turns, a share of them each time.
-_TURNS = 2
+_TURNS = 4
+_PLACES = 2**32
+_LEVELS = "batch long, shard long, levels binary"
+_SCORES = "doc_id long, text_hash long, score double"
 
 
 @dataclass(frozen=True)
@@ -102,23 +107,26 @@ def train_ngram_model(
         buckets = task_count(docs, _INPUT_BYTES_PER_BUCKET)
         deal = partial(_deal_ngrams, order=order, buckets=buckets, turn=turn)
         dealt = corpus.mapInArrow(deal, "bucket long, ngrams binary").groupBy("bucket")
-        return dealt.applyInArrow(
-            lambda bucket: _count_bucket(bucket, bloom), "insertions long, ngrams binary"
-        )
+        schema = "first long, last long, insertions long, ngrams binary"
+        return dealt.applyInArrow(lambda bucket: _count_bucket(bucket, bloom), schema)
 
-    def filters() -> DataFrame:
-        counted = _in_turns(count, "ngram_counts")
+    def filters() -> Iterator[DataFrame]:
+        counted = materialize_parts(spark, map(count, range(_TURNS)), "ngram_counts")
         insertions = counted.agg(F.sum("insertions")).first()[0] or 0
         shards = math.ceil(bloom.size(insertions) / shard_bytes)
-        return (
-            counted.mapInArrow(partial(_deal_levels, shards=shards), "shard long, ngrams binary")
-            .groupBy("shard")
-            .applyInArrow(lambda shard: _build_shard(shard, bloom), "shard long, index binary")
-            .withColumn("shards", F.lit(shards))
-        )
+        for due in _shards_by_turn(shards):
+            start, end = due.start * _PLACES // shards, due.stop * _PLACES // shards
+            deal = partial(_deal_levels, shards=shards, due=due)
+            yield (
+                counted.where((F.col("last") >= start) & (F.col("first") <= end))
+                .mapInArrow(deal, "shard long, ngrams binary")
+                .groupBy("shard")
+                .applyInArrow(lambda shard: _build_shard(shard, bloom), "shard long, index binary")
+                .withColumn("shards", F.lit(shards))
+            )
 
     with stored_steps(spark):
-        stored = materialize_outcome(spark, filters, "ngram_filters")
+        stored = materialize_parts(spark, filters(), "ngram_filters")
         counts = corpus.mapInArrow(_count_tokens, "token long, count long")
         counts = counts.groupBy("token").agg(F.sum("count").alias("count"))
         vocabulary = materialize(counts, "vocabulary")
@@ -140,15 +148,18 @@ def score_documents(
     probability under exact add-one token counts, a yardstick that no quantisation touches. A null
     or empty text is scored as its end mark.
 
-    Filters over ``broadcast_bytes`` in all, and the counts of all but ``broadcast_tokens`` frequent
-    tokens, are reached through a shuffle. Neither limit changes the result.
+    Filters over ``broadcast_bytes`` in all are probed in turns, a share of them each time. A share
+    that is still over that limit, and the counts of all but ``broadcast_tokens`` frequent tokens,
+    are reached through a shuffle. Neither limit changes the result.
     """
     spark, corpus = docs.sparkSession, texts(docs)
 
     def scores() -> DataFrame:
-        size = model.filters.agg(F.sum(F.length("index"))).first()[0] or 0
-        scorer = _score_by_broadcast if size <= broadcast_bytes else _score_by_shuffle
-        modelled = materialize(scorer(corpus, model), "model_scores").dropDuplicates([*IDENTITY])
+        if _size(model.filters) <= broadcast_bytes:
+            parts = _score_at_once(corpus, model)
+        else:
+            parts = _score_in_turns(corpus, model, broadcast_bytes)
+        modelled = materialize_parts(spark, parts, "model_scores").dropDuplicates([*IDENTITY])
         base = _base_scores(corpus, model, broadcast_tokens)
         return lookup(base, modelled, *IDENTITY, match_nulls=True)
 
@@ -162,9 +173,10 @@ def score_documents(
     )
 
 
-def _in_turns(step: Callable[[int], DataFrame], purpose: str) -> DataFrame:
-    """Store the rows of one turn after the other, so that only one shuffle is on disk at a time."""
-    return reduce(DataFrame.union, [materialize(step(turn), purpose) for turn in range(_TURNS)])
+def _shards_by_turn(shards: int) -> list[range]:
+    """Give each turn a run of the shards. Few shards take fewer turns."""
+    bounds = sorted({shards * turn // _TURNS for turn in range(_TURNS + 1)})
+    return [range(start, end) for start, end in pairwise(bounds)]
 
 
 def _tokens(batch: pa.RecordBatch) -> Words:
@@ -218,17 +230,23 @@ def _deal_ngrams(
 
 
 def _count_bucket(bucket: pa.Table, bloom: LogFrequencyBloom) -> pa.Table:
+    """Pack a bucket's levels, with the places of its ``first`` and ``last`` key in hash order."""
     keys, counts = _sum_by_key([*map(_unpack, bucket["ngrams"])])
     levels = bloom.levels(counts)
-    return pa.table({"insertions": [int(levels.sum())], "ngrams": [_pack(keys, levels)]})
+    first, last = arrays.hash_range(keys[[0, -1]], _PLACES)
+    counted = {"insertions": [int(levels.sum())], "ngrams": [_pack(keys, levels)]}
+    return pa.table({"first": [first], "last": [last]} | counted)
 
 
-def _deal_levels(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+def _deal_levels(
+    batches: Iterator[pa.RecordBatch], shards: int, due: range
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for keys, levels in map(_unpack, batch["ngrams"]):
             for shard, part in arrays.hash_ranges(keys, shards):
-                packed = _pack(keys[part], levels[part])
-                yield pa.record_batch({"shard": [shard], "ngrams": [packed]})
+                if shard in due:
+                    packed = _pack(keys[part], levels[part])
+                    yield pa.record_batch({"shard": [shard], "ngrams": [packed]})
 
 
 def _build_shard(shard: pa.Table, bloom: LogFrequencyBloom) -> pa.Table:
@@ -236,9 +254,23 @@ def _build_shard(shard: pa.Table, bloom: LogFrequencyBloom) -> pa.Table:
     return pa.table({"shard": shard["shard"][:1], "index": [bloom.build(keys, levels)]})
 
 
-def _score_by_broadcast(corpus: DataFrame, model: NgramModel) -> DataFrame:
-    filters = {shard: bytes(index) for shard, index in model.filters["shard", "index"].collect()}
-    shared = corpus.sparkSession.sparkContext.broadcast(filters)
+def _size(filters: DataFrame) -> int:
+    return filters.agg(F.sum(F.length("index"))).first()[0] or 0
+
+
+@contextmanager
+def _broadcast(filters: DataFrame) -> Iterator[Broadcast]:
+    """Share filters by their shard for the length of a block, which must store what it finds."""
+    rows = filters["shard", "index"].toLocalIterator()
+    shared = filters.sparkSession.sparkContext.broadcast({row[0]: bytes(row[1]) for row in rows})
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+def _score_at_once(corpus: DataFrame, model: NgramModel) -> Iterator[DataFrame]:
+    """Broadcast all filters, and give the scores in one part."""
     smoothing, shards = model.smoothing, model.shards
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,14 +286,16 @@ def _score_by_broadcast(corpus: DataFrame, model: NgramModel) -> DataFrame:
             scores = smoothing.log_probabilities(tokens, levels.reshape(smoothing.order, -1))
             yield batch.select(IDENTITY).append_column("score", pa.array(scores))
 
-    return corpus.mapInArrow(score, "doc_id long, text_hash long, score double")
+    with _broadcast(model.filters) as shared:
+        yield corpus.mapInArrow(score, _SCORES)
 
 
-def _score_by_shuffle(corpus: DataFrame, model: NgramModel) -> DataFrame:
-    """Send the distinct n-grams of each batch of texts to their filters, and the levels back.
+def _score_in_turns(
+    corpus: DataFrame, model: NgramModel, broadcast_bytes: int
+) -> Iterator[DataFrame]:
+    """Read the levels of each batch of texts from one share of the filters after the other.
 
-    A batch sends one packed row to each shard, which answers in the same order. A shard that is
-    asked much is copied to several lanes.
+    The batches then meet their levels in turns too, each of which gives a part of the scores.
     """
     smoothing, shards = model.smoothing, model.shards
     schema = "doc_id array<long>, text_hash array<long>, n_tokens long, tokens binary"
@@ -270,38 +304,15 @@ def _score_by_shuffle(corpus: DataFrame, model: NgramModel) -> DataFrame:
     ngrams = smoothing.order * (hashed.agg(F.sum("n_tokens")).first()[0] or 1)
     lanes = math.ceil(ngrams / (shards * _NGRAMS_PER_LANE))
 
-    def ask(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            for batch, tokens in zip(rows["batch"].to_pylist(), rows["tokens"]):
-                _, keys = _restore_batch(tokens, smoothing.order)
-                keys = np.sort(keys[arrays.hash_range(keys, shards) % _TURNS == turn])
-                keys = keys[arrays.run_starts(keys)]
-                asked = [
-                    {"batch": batch, "shard": shard, "ngrams": _pack(keys[part])}
-                    for shard, part in arrays.hash_ranges(keys, shards)
-                ]
-                if asked:
-                    yield pa.RecordBatch.from_pylist(asked)
-
-    def answer(shard: pa.Table, asked: pa.Table) -> pa.Table:
-        keys = [_unpack(packed)[0] for packed in asked["ngrams"]]
-        bounds = arrays.offsets_of([*map(len, keys)])
-        levels = np.zeros(bounds[-1], np.uint8)
-        if shard.num_rows and keys:
-            levels = smoothing.bloom.probe(shard["index"][0].as_py(), np.concatenate(keys))
-        packed = [arrays.pack(levels[start:end]) for start, end in pairwise(bounds)]
-        return asked.select(["batch", "shard"]).append_column("levels", pa.array(packed, "binary"))
-
-    def answers(turn: int) -> DataFrame:
-        asked = hashed["batch", "tokens"].mapInArrow(
-            partial(ask, turn=turn), "batch long, shard long, ngrams binary"
-        )
-        asked = asked.withColumn("lane", F.pmod(F.hash("batch"), F.lit(lanes)))
-        copies = model.filters.where(F.col("shard") % _TURNS == turn).select(
-            "shard", "index", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
-        )
-        together = copies.groupBy("shard", "lane").cogroup(asked.groupBy("shard", "lane"))
-        return together.applyInArrow(answer, "batch long, shard long, levels binary")
+    def answers() -> Iterator[DataFrame]:
+        for due in _shards_by_turn(shards):
+            filters = model.filters.where(F.col("shard").between(due[0], due[-1]))
+            ask = partial(_probes, order=smoothing.order, shards=shards, due=due)
+            if _size(filters) <= broadcast_bytes:
+                with _broadcast(filters) as shared:
+                    yield _levels_in_place(hashed, ask, shared, smoothing.bloom)
+            else:
+                yield _levels_by_shuffle(hashed, ask, filters, smoothing.bloom, lanes)
 
     def score(batch: pa.Table, found: pa.Table) -> pa.Table:
         tokens, keys = _restore_batch(batch["tokens"][0], smoothing.order)
@@ -311,8 +322,77 @@ def _score_by_shuffle(corpus: DataFrame, model: NgramModel) -> DataFrame:
         identity = {name: pc.list_flatten(batch[name]) for name in IDENTITY}
         return pa.table(identity | {"score": smoothing.log_probabilities(tokens, levels[ranks])})
 
-    answered = hashed.groupBy("batch").cogroup(_in_turns(answers, "ngram_levels").groupBy("batch"))
-    return answered.applyInArrow(score, "doc_id long, text_hash long, score double")
+    answered = materialize_parts(corpus.sparkSession, answers(), "ngram_levels")
+    for turn in range(_TURNS):
+        is_due = F.pmod(F.xxhash64("batch"), F.lit(_TURNS)) == turn
+        batches, found = (rows.where(is_due).groupBy("batch") for rows in (hashed, answered))
+        yield batches.cogroup(found).applyInArrow(score, _SCORES)
+
+
+def _probes(
+    batches: Iterator[pa.RecordBatch], order: int, shards: int, due: range
+) -> Iterator[tuple[int, dict[int, np.ndarray]]]:
+    """Give each packed batch's number and, for the shards that are due, its distinct n-grams."""
+    for rows in batches:
+        for batch, tokens in zip(rows["batch"].to_pylist(), rows["tokens"]):
+            _, keys = _restore_batch(tokens, order)
+            numbers = arrays.hash_range(keys, shards)
+            keys = np.sort(keys[(numbers >= due.start) & (numbers < due.stop)])
+            keys = keys[arrays.run_starts(keys)]
+            if len(keys):
+                yield batch, {shard: keys[part] for shard, part in arrays.hash_ranges(keys, shards)}
+
+
+def _per_shard(batch: int, shards: Collection[int], **columns: list[bytes]) -> pa.RecordBatch:
+    return pa.record_batch({"batch": [batch] * len(shards), "shard": [*shards]} | columns)
+
+
+def _levels_in_place(
+    hashed: DataFrame, ask: Callable, shared: Broadcast, bloom: LogFrequencyBloom
+) -> DataFrame:
+    """Probe broadcast filters where the batches lie."""
+
+    def levels(shard: int, keys: np.ndarray) -> np.ndarray:
+        index = shared.value.get(shard)
+        return bloom.probe(index, keys) if index else np.zeros(len(keys), np.uint8)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, asked in ask(batches):
+            packed = [arrays.pack(levels(shard, keys)) for shard, keys in asked.items()]
+            yield _per_shard(batch, asked, levels=packed)
+
+    return hashed["batch", "tokens"].mapInArrow(answer, _LEVELS)
+
+
+def _levels_by_shuffle(
+    hashed: DataFrame, ask: Callable, filters: DataFrame, bloom: LogFrequencyBloom, lanes: int
+) -> DataFrame:
+    """Send the n-grams of each batch to their filters.
+
+    A batch sends one packed row to each shard, which answers in the same order. A shard that is
+    asked much is copied to several lanes.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, asked in ask(batches):
+            yield _per_shard(batch, asked, ngrams=[*map(_pack, asked.values())])
+
+    def answer(shard: pa.Table, asked: pa.Table) -> pa.Table:
+        keys = [_unpack(packed)[0] for packed in asked["ngrams"]]
+        bounds = arrays.offsets_of([*map(len, keys)])
+        levels = np.zeros(bounds[-1], np.uint8)
+        if shard.num_rows and keys:
+            levels = bloom.probe(shard["index"][0].as_py(), np.concatenate(keys))
+        packed = [arrays.pack(levels[start:end]) for start, end in pairwise(bounds)]
+        return asked.select(["batch", "shard"]).append_column("levels", pa.array(packed, "binary"))
+
+    asked = hashed["batch", "tokens"].mapInArrow(send, "batch long, shard long, ngrams binary")
+    asked = asked.withColumn("lane", F.pmod(F.hash("batch"), F.lit(lanes)))
+    copies = filters.select(
+        "shard", "index", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
+    )
+    together = copies.groupBy("shard", "lane").cogroup(asked.groupBy("shard", "lane"))
+    return together.applyInArrow(answer, _LEVELS)
 
 
 def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +39,17 @@ def materialize_outcome(
         return _store(build(), path)
 
 
+def materialize_parts(spark: SparkSession, parts: Iterable[DataFrame], purpose: str) -> DataFrame:
+    """Store one part after the other, so that their shuffles need not share the disk; unite them.
+
+    Whatever a generator of the parts materializes on the way is removed after the last of them.
+    """
+    path = _new_path(spark, purpose)
+    with temporary_scratch():
+        stored = [_store(rows, f"{path}/{number}") for number, rows in enumerate(parts)]
+    return reduce(DataFrame.union, stored)
+
+
 @contextmanager
 def temporary_scratch() -> Iterator[None]:
     """Remove the folders that ``materialize`` makes within a block or function, when it ends.

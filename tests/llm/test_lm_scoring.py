@@ -2,7 +2,8 @@
 
 import math
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from salesmart.llm import lm_scoring
 from salesmart.llm.bloom import LogFrequencyBloom
 from salesmart.llm.lm_scoring import score_documents, train_ngram_model
+from salesmart.runtime import scratch
 from tests.llm.corpora import ODD_ROWS, ascii_lower, corpus, prose, results, windows, words_of
 
 
@@ -91,6 +93,42 @@ def test_ngrams_seen_once_count(spark, monkeypatch):
         assert scores == pytest.approx(expected)
 
 
+@pytest.fixture
+def shuffled(monkeypatch, capsys) -> dict[str, list[float]]:
+    """The bytes that each stored step of counting, building and probing has shuffled."""
+    steps, store = defaultdict(list), scratch._store
+    units = {"B": 1, "KiB": 2**10, "MiB": 2**20}
+
+    def measured(rows, path):
+        if purpose := re.search(r"/(ngram_[a-z]+|model_scores)", path):
+            rows.collect()
+            rows.explain("formatted")
+            plan = capsys.readouterr().out
+            sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) (\w+)", plan)
+            steps[purpose[1]].append(sum(float(size) * units[unit] for size, unit in sizes))
+        return store(rows, path)
+
+    monkeypatch.setattr(scratch, "_store", measured)
+    return steps
+
+
+def test_no_step_shuffles_more_than_a_share_of_the_ngrams(spark, shuffled):
+    rows = [(number, prose(number, 1000)) for number in range(24)]
+    docs, key_bytes = corpus(spark, rows), 8 * 3 * 1000 * len(rows)
+    model = train_ngram_model(corpus(spark, rows[:20]), shard_bytes=8000)
+
+    def scores(**limits) -> list[float]:
+        return [row.score for row in results(score_documents(docs, model, **limits), rows)]
+
+    expected = scores()
+    assert scores(broadcast_bytes=8000 * model.shards // 3) == expected
+    assert max(shuffled["ngram_levels"]) == 0
+    assert scores(broadcast_bytes=0) == expected
+    assert len(shuffled) == 4
+    for sizes in shuffled.values():
+        assert 0 < max(sizes) < key_bytes / 2
+
+
 def test_a_model_without_training_text_knows_no_token(spark):
     row = score_documents(corpus(spark, [(1, "a b")]), train_ngram_model(corpus(spark, []))).first()
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)
