@@ -11,13 +11,14 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 
 from salesmart.llm.support import arrays
 
 # A way to set three bits of a block for each 16-bit number. An insertion sets two such patterns.
 _TRIPLES = np.uint64([sum(1 << bit for bit in bits) for bits in combinations(range(64), 3)])
 _PATTERNS = _TRIPLES[np.arange(2**16) * len(_TRIPLES) >> 16]
+# So many keys are probed together, for their working arrays to stay in the processor's cache.
+_KEYS_AT_ONCE = 2**16
 
 
 @dataclass(frozen=True)
@@ -39,7 +40,7 @@ class LogFrequencyBloom:
         lowest = self.base ** np.arange(-1.0, levels.max(initial=0))
         means = np.maximum((lowest * (1 + self.base) - 1) / 2, lowest)
         means[0] = 0
-        return means[levels]
+        return means.take(levels)
 
     def size(self, insertions: int) -> int:
         """Give the bytes that a filter needs for a sum of levels."""
@@ -49,26 +50,27 @@ class LogFrequencyBloom:
         """Make the filter of some unsigned 64-bit keys."""
         blocks = np.zeros(self.size(int(levels.sum())) // 8, np.uint64)
         for level in range(1, int(levels.max(initial=0)) + 1):
-            keys, levels = keys[levels >= level], levels[levels >= level]
+            reaching = np.flatnonzero(levels >= level)
+            keys, levels = keys.take(reaching), levels.take(reaching)
             np.bitwise_or.at(blocks, *_address(keys, level, len(blocks)))
         return blocks.tobytes()
 
     def probe(self, stored: bytes, keys: np.ndarray) -> np.ndarray:
-        """Read the level of each key, 0 for one that is absent. Equal keys are probed once."""
-        blocks, encoded = np.frombuffer(stored, np.uint64), pa.array(keys).dictionary_encode()
-        keys = encoded.dictionary.to_numpy()
-        levels, present, level = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 0
-        while len(present):
-            level += 1
-            block, bits = _address(keys[present], level, len(blocks))
-            present = present[np.flatnonzero(blocks[block] & bits == bits)]
-            levels[present] = level
-        return levels[encoded.indices.to_numpy()]
+        """Read the level of each key, 0 for one that is absent."""
+        blocks, levels = np.frombuffer(stored, np.uint64), np.zeros(len(keys), np.uint8)
+        for first in range(0, len(keys), _KEYS_AT_ONCE):
+            present, level = np.arange(first, min(first + _KEYS_AT_ONCE, len(keys))), 0
+            while len(present):
+                level += 1
+                block, bits = _address(keys.take(present), level, len(blocks))
+                present = present.compress(blocks.take(block) & bits == bits)
+                levels[present] = level
+        return levels
 
 
 def _address(keys: np.ndarray, level: int, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     """Give the block and the bits that stand for each key at a level."""
     events = arrays.mix(keys + np.uint64(level))
     quarters = events.view(np.uint16)
-    bits = _PATTERNS[quarters[::4]] | _PATTERNS[quarters[1::4]]
+    bits = _PATTERNS.take(quarters[::4]) | _PATTERNS.take(quarters[1::4])
     return arrays.hash_range(events, blocks), bits

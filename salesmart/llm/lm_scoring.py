@@ -9,11 +9,12 @@ are identified by 64-bit hashes.
 """
 
 import math
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, pairwise
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,25 +24,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.bloom import LogFrequencyBloom
-from salesmart.llm.support import arrays
+from salesmart.llm.support import arrays, hashes
 from salesmart.llm.support.documents import IDENTITY, annotate, texts
 from salesmart.llm.support.staging import stored_steps, task_count
-from salesmart.llm.support.words import Words, small_batches
+from salesmart.llm.support.words import Words, small_batches, word_hashes
 from salesmart.operators.joins import lookup
-from salesmart.runtime.scratch import materialize, materialize_outcome, materialize_parts
+from salesmart.runtime.scratch import (
+    materialize,
+    materialize_outcome,
+    materialize_parts,
+    temporary_scratch,
+)
 
 FILTER_BROADCAST_BYTES = 128 * 1024 * 1024
 
 # Words are in lower case, so none can be mistaken for this mark.
 _END = "END"
-_BATCHES_COMBINED = 32
+_BATCHES_COMBINED = 16
 _INPUT_BYTES_PER_BUCKET = 2 * 1024 * 1024
 _NGRAMS_PER_LANE = 4_000_000
 # N-grams take more room than their texts, so they are shuffled in turns, a share of them each time.
 _TURNS = 4
 _PLACES = 2**32
+# Counts are stored in pieces far smaller than a filter, so that few are needed by two filters.
+_PIECES_PER_SHARD = 16
 _LEVELS = "batch long, shard long, levels binary"
-_SCORES = "doc_id long, text_hash long, score double"
+_SCORES = (
+    "doc_id long, text_hash long, score double,"
+    " n_tokens long, n_frequent long, frequent_logs double, rare array<long>"
+)
+_COUNTED = np.dtype([("key", "<u8"), ("count", "<u4")])
 
 
 @dataclass(frozen=True)
@@ -88,6 +100,24 @@ class NgramModel:
     smoothing: Smoothing
 
 
+@dataclass(frozen=True)
+class _Batch:
+    """Texts as the ordered hashes of their distinct tokens, and each token's place among those."""
+
+    types: np.ndarray
+    indices: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> "_Batch":
+        tokens, offsets = _tokens(rows)
+        return cls(*hashes.rank(tokens), offsets)
+
+    def keys(self, order: int) -> list[np.ndarray]:
+        """Give the keys to look up: of the distinct tokens, then of all n-grams of each length."""
+        return [self.types, *_ngram_keys(self.types.take(self.indices), self.offsets, order)]
+
+
 def train_ngram_model(
     docs: DataFrame,
     *,
@@ -102,34 +132,45 @@ def train_ngram_model(
     each time, and a null text counts as one end mark. Without rows, every token is unknown.
     """
     spark, corpus = docs.sparkSession, texts(docs).select("text")
+    piece_keys = math.ceil(8 * shard_bytes / (bloom.bits_per_insertion * _PIECES_PER_SHARD))
 
     def count(turn: int) -> DataFrame:
         buckets = task_count(docs, _INPUT_BYTES_PER_BUCKET)
         deal = partial(_deal_ngrams, order=order, buckets=buckets, turn=turn)
-        dealt = corpus.mapInArrow(deal, "bucket long, ngrams binary").groupBy("bucket")
-        schema = "first long, last long, insertions long, ngrams binary"
-        return dealt.applyInArrow(lambda bucket: _count_bucket(bucket, bloom), schema)
+        dealt = corpus.mapInArrow(deal, "bucket long, tokens binary, repeated binary, once binary")
+        return dealt.groupBy("bucket").applyInArrow(
+            lambda bucket: _count_bucket(bucket, bloom, piece_keys),
+            "first long, last long, insertions long, ngrams binary,"
+            " token array<long>, count array<long>",
+        )
 
-    def filters() -> Iterator[DataFrame]:
-        counted = materialize_parts(spark, map(count, range(_TURNS)), "ngram_counts")
+    def filters(counted: DataFrame) -> Iterator[DataFrame]:
         insertions = counted.agg(F.sum("insertions")).first()[0] or 0
         shards = math.ceil(bloom.size(insertions) / shard_bytes)
+        ends = (F.shiftright(F.col(end) * shards, 32) for end in ("first", "last"))
+        pieces = counted.withColumn("shard", F.explode(F.sequence(*ends)))
+
+        def build(shard: pa.Table) -> pa.Table:
+            return _build_shard(shard, bloom, shards)
+
         for due in _shards_by_turn(shards):
             start, end = due.start * _PLACES // shards, due.stop * _PLACES // shards
-            deal = partial(_deal_levels, shards=shards, due=due)
             yield (
-                counted.where((F.col("last") >= start) & (F.col("first") <= end))
-                .mapInArrow(deal, "shard long, ngrams binary")
+                pieces.where((F.col("last") >= start) & (F.col("first") <= end))
+                .where(F.col("shard").between(due[0], due[-1]))
+                .select("shard", "ngrams")
                 .groupBy("shard")
-                .applyInArrow(lambda shard: _build_shard(shard, bloom), "shard long, index binary")
+                .applyInArrow(build, "shard long, index binary")
                 .withColumn("shards", F.lit(shards))
             )
 
-    with stored_steps(spark):
-        stored = materialize_parts(spark, filters(), "ngram_filters")
-        counts = corpus.mapInArrow(_count_tokens, "token long, count long")
-        counts = counts.groupBy("token").agg(F.sum("count").alias("count"))
-        vocabulary = materialize(counts, "vocabulary")
+    # The model belongs to the caller's scratch scope, as it must outlast the counts.
+    for_caller = copy_context().run
+    with stored_steps(spark), temporary_scratch():
+        counted = materialize_parts(spark, map(count, range(_TURNS)), "ngram_counts")
+        stored = for_caller(materialize_parts, spark, filters(counted), "ngram_filters")
+        counts = counted.select(F.inline(F.arrays_zip("token", "count")))
+        vocabulary = for_caller(materialize, counts, "vocabulary")
     tokens, types = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     shards = stored.agg(F.max("shards")).first()[0] or 1
     return NgramModel(vocabulary, stored, shards, Smoothing(order, weight, bloom, tokens, types))
@@ -155,13 +196,14 @@ def score_documents(
     spark, corpus = docs.sparkSession, texts(docs)
 
     def scores() -> DataFrame:
+        frequent = spark.sparkContext.broadcast(_frequent_tokens(model, broadcast_tokens))
+        score = partial(_score_batch, smoothing=model.smoothing, frequent=frequent)
         if _size(model.filters) <= broadcast_bytes:
-            parts = _score_at_once(corpus, model)
+            parts = _score_at_once(corpus, model, score)
         else:
-            parts = _score_in_turns(corpus, model, broadcast_bytes)
-        modelled = materialize_parts(spark, parts, "model_scores").dropDuplicates([*IDENTITY])
-        base = _base_scores(corpus, model, broadcast_tokens)
-        return lookup(base, modelled, *IDENTITY, match_nulls=True)
+            parts = _score_in_turns(corpus, model, score, broadcast_bytes)
+        started = materialize_parts(spark, parts, "model_scores").dropDuplicates([*IDENTITY])
+        return _add_rare_tokens(started, model)
 
     with stored_steps(spark):
         scored = materialize_outcome(spark, scores, "lm_scores")
@@ -179,24 +221,32 @@ def _shards_by_turn(shards: int) -> list[range]:
     return [range(start, end) for start, end in pairwise(bounds)]
 
 
-def _tokens(batch: pa.RecordBatch) -> Words:
+def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Give the hashes of all tokens, end to end, and the offsets of the texts in them."""
     lowered = pc.ascii_lower(batch["text"]).cast(pa.string())
-    return Words.of(pc.binary_join_element_wise(lowered, _END, " "))
+    return word_hashes(pc.binary_join_element_wise(lowered, _END, " "))
 
 
-def _ngram_keys(hashes: np.ndarray, places: np.ndarray, order: int) -> np.ndarray:
-    """Hash the n-gram that ends at each token, a row per order; 0 where the text is too short."""
-    keys = [hashes]
-    for before in range(1, order):
-        keys.append((arrays.mix(np.roll(keys[-1], 1)) + hashes) * (places >= before))
-    return np.stack(keys)
+def _ngram_keys(tokens: np.ndarray, offsets: np.ndarray, order: int) -> np.ndarray:
+    """Hash the n-gram that ends at each token, a row per length from 2; 0 where there is none."""
+    keys, shorter = np.empty((order - 1, len(tokens)), np.uint64), tokens
+    for before, longer in enumerate(keys, 1):
+        np.add(arrays.mix(shorter[:-1]), tokens[1:], out=longer[1:])
+        longer[arrays.ranges(offsets[:-1], np.minimum(np.diff(offsets), before))] = 0
+        shorter = longer
+    return keys
 
 
-def _sum_by_key(parts: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys)
-    starts = np.flatnonzero(arrays.run_starts(keys := keys[order]))
-    return keys[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
+def _counted(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    records = np.empty(len(keys), _COUNTED)
+    records["key"], records["count"] = keys, counts
+    return records
+
+
+def _sum_by_key(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys, places = hashes.sort(records["key"].copy())
+    starts = np.flatnonzero(arrays.run_starts(keys))
+    return keys[starts], np.add.reduceat(records["count"][places], starts, dtype=np.int64)
 
 
 def _pack(ordered_keys: np.ndarray, *values: np.ndarray) -> bytes:
@@ -208,50 +258,71 @@ def _unpack(packed: pa.Scalar) -> list[np.ndarray]:
     return [np.cumsum(steps), *values]
 
 
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counted = (np.unique_counts(_tokens(batch).hashes()) for batch in small_batches(batches))
-    while parts := list(islice(counted, _BATCHES_COMBINED)):
-        keys, counts = _sum_by_key(parts)
-        yield pa.record_batch({"token": keys.view(np.int64), "count": counts})
+def _occupied(count: int, *keys: np.ndarray) -> np.ndarray:
+    """Give the numbers of those of ``count`` hash ranges that hold any of the keys."""
+    is_occupied = np.zeros(count, bool)
+    for some in keys:
+        is_occupied[arrays.hash_range(some, count)] = True
+    return np.flatnonzero(is_occupied)
 
 
 def _deal_ngrams(
     batches: Iterator[pa.RecordBatch], order: int, buckets: int, turn: int
 ) -> Iterator[pa.RecordBatch]:
-    """Count the n-grams of each batch, and send the counts to the buckets of their hashes."""
+    """Count the n-grams of each batch, and send the counts to the buckets of their hashes.
+
+    Most longer n-grams occur ``once`` in their batch, and travel without a count.
+    """
+    due = partial(hashes.within, count=_TURNS, numbers=range(turn, turn + 1))
     for batch in small_batches(batches):
-        tokens = _tokens(batch)
-        keys = _ngram_keys(tokens.hashes(), tokens.places, order)
-        is_due = (keys != 0) & (arrays.hash_range(keys, _TURNS) == turn)
-        keys, counts = np.unique(keys[is_due], return_counts=True)
-        if parts := arrays.hash_ranges(keys, buckets):
-            packed = [_pack(keys[part], counts[part].astype(np.uint32)) for _, part in parts]
-            yield pa.record_batch({"bucket": [number for number, _ in parts], "ngrams": packed})
-
-
-def _count_bucket(bucket: pa.Table, bloom: LogFrequencyBloom) -> pa.Table:
-    """Pack a bucket's levels, with the places of its ``first`` and ``last`` key in hash order."""
-    keys, counts = _sum_by_key([*map(_unpack, bucket["ngrams"])])
-    levels = bloom.levels(counts)
-    first, last = arrays.hash_range(keys[[0, -1]], _PLACES)
-    counted = {"insertions": [int(levels.sum())], "ngrams": [_pack(keys, levels)]}
-    return pa.table({"first": [first], "last": [last]} | counted)
-
-
-def _deal_levels(
-    batches: Iterator[pa.RecordBatch], shards: int, due: range
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for keys, levels in map(_unpack, batch["ngrams"]):
-            for shard, part in arrays.hash_ranges(keys, shards):
-                if shard in due:
-                    packed = _pack(keys[part], levels[part])
-                    yield pa.record_batch({"shard": [shard], "ngrams": [packed]})
+        single, offsets = _tokens(batch)
+        tokens = _counted(*np.unique(due(single), return_counts=True))
+        keys, counts = np.unique(due(_ngram_keys(single, offsets, order)), return_counts=True)
+        counts[keys == 0] = 0
+        repeated = _counted(np.extract(counts > 1, keys), np.extract(counts > 1, counts))
+        once = np.extract(counts == 1, keys)
+        if len(numbers := _occupied(buckets, tokens["key"], repeated["key"], once)):
+            cut = partial(hashes.offsets, count=buckets, numbers=numbers)
+            yield pa.record_batch(
+                {
+                    "bucket": numbers,
+                    "tokens": hashes.to_rows(tokens, cut(tokens["key"])),
+                    "repeated": hashes.to_rows(repeated, cut(repeated["key"])),
+                    "once": hashes.to_rows(once, cut(once)),
+                }
+            )
+
+
+def _count_bucket(bucket: pa.Table, bloom: LogFrequencyBloom, piece_keys: int) -> pa.Table:
+    """Pack a bucket's levels in pieces, each with the exact counts of its single tokens.
+
+    A piece also has the places of its ``first`` and ``last`` key in hash order.
+    """
+    tokens, repeated = (hashes.from_rows(bucket[name], _COUNTED) for name in ("tokens", "repeated"))
+    types, exact = _sum_by_key(tokens)
+    again, totals = _sum_by_key(repeated)
+    once = hashes.from_rows(bucket["once"], np.uint64)
+    keys, counts = np.unique(np.concatenate([types, again, once]), return_counts=True)
+    places = np.searchsorted(keys, types)
+    counts[places] += exact - 1
+    counts[np.searchsorted(keys, again)] += totals - 1
+
+    def piece(start: int) -> dict:
+        part = slice(start, start + piece_keys)
+        own = slice(*np.searchsorted(places, [part.start, part.stop]))
+        levels = bloom.levels(counts[part])
+        first, last = arrays.hash_range(keys[part][[0, -1]], _PLACES)
+        counted = {"insertions": int(levels.sum()), "ngrams": _pack(keys[part], levels)}
+        vocabulary = {"token": types[own].view(np.int64), "count": exact[own]}
+        return {"first": first, "last": last} | counted | vocabulary
+
+    return pa.Table.from_pylist([*map(piece, range(0, len(keys), piece_keys))])
 
 
-def _build_shard(shard: pa.Table, bloom: LogFrequencyBloom) -> pa.Table:
-    keys, levels = map(np.concatenate, zip(*map(_unpack, shard["ngrams"])))
-    return pa.table({"shard": shard["shard"][:1], "index": [bloom.build(keys, levels)]})
+def _build_shard(pieces: pa.Table, bloom: LogFrequencyBloom, shards: int) -> pa.Table:
+    keys, levels = map(np.concatenate, zip(*map(_unpack, pieces["ngrams"])))
+    own = arrays.hash_range(keys, shards) == pieces["shard"][0].as_py()
+    return pa.table({"shard": pieces["shard"][:1], "index": [bloom.build(keys[own], levels[own])]})
 
 
 def _size(filters: DataFrame) -> int:
@@ -269,29 +340,27 @@ def _broadcast(filters: DataFrame) -> Iterator[Broadcast]:
         shared.destroy()
 
 
-def _score_at_once(corpus: DataFrame, model: NgramModel) -> Iterator[DataFrame]:
+def _score_at_once(corpus: DataFrame, model: NgramModel, score: Callable) -> Iterator[DataFrame]:
     """Broadcast all filters, and give the scores in one part."""
     smoothing, shards = model.smoothing, model.shards
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            tokens = _tokens(batch)
-            keys = _ngram_keys(tokens.hashes(), tokens.places, smoothing.order).ravel()
-            numbers = arrays.hash_range(keys, shards).astype(np.min_scalar_type(shards))
-            by_shard, levels = np.argsort(numbers, kind="stable"), np.zeros(len(keys), np.uint8)
-            for shard, part in arrays.runs(numbers[by_shard]):
-                if shard in shared.value:
-                    asked = by_shard[part]
-                    levels[asked] = smoothing.bloom.probe(shared.value[shard], keys[asked])
-            scores = smoothing.log_probabilities(tokens, levels.reshape(smoothing.order, -1))
-            yield batch.select(IDENTITY).append_column("score", pa.array(scores))
+    def probe_and_score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in small_batches(batches):
+            batch = _Batch.of(rows)
+            keys, ranks = hashes.rank(np.concatenate(batch.keys(smoothing.order)))
+            found = [
+                _probe(shared.value.get(shard), keys[part], smoothing.bloom)
+                for shard, part in arrays.hash_ranges(keys, shards)
+            ]
+            levels = np.concatenate(found).take(ranks)
+            yield pa.record_batch({name: rows[name] for name in IDENTITY} | score(batch, levels))
 
     with _broadcast(model.filters) as shared:
-        yield corpus.mapInArrow(score, _SCORES)
+        yield corpus.mapInArrow(probe_and_score, _SCORES)
 
 
 def _score_in_turns(
-    corpus: DataFrame, model: NgramModel, broadcast_bytes: int
+    corpus: DataFrame, model: NgramModel, score: Callable, broadcast_bytes: int
 ) -> Iterator[DataFrame]:
     """Read the levels of each batch of texts from one share of the filters after the other.
 
@@ -314,52 +383,62 @@ def _score_in_turns(
             else:
                 yield _levels_by_shuffle(hashed, ask, filters, smoothing.bloom, lanes)
 
-    def score(batch: pa.Table, found: pa.Table) -> pa.Table:
-        tokens, keys = _restore_batch(batch["tokens"][0], smoothing.order)
-        packed = found.sort_by("shard")["levels"].to_pylist()
-        levels = np.concatenate([arrays.unpack(each)[0] for each in packed])
-        ranks = np.unique(keys.ravel(), return_inverse=True)[1].reshape(keys.shape)
-        identity = {name: pc.list_flatten(batch[name]) for name in IDENTITY}
-        return pa.table(identity | {"score": smoothing.log_probabilities(tokens, levels[ranks])})
+    def score_answered(row: pa.Table, found: pa.Table) -> pa.Table:
+        batch = _Batch(*_unpack(row["tokens"][0]))
+        _, ranks = hashes.rank(np.concatenate(batch.keys(smoothing.order)))
+        levels = hashes.from_rows(found.sort_by("shard")["levels"], np.uint8).take(ranks)
+        identity = {name: pc.list_flatten(row[name]) for name in IDENTITY}
+        return pa.table(identity | score(batch, levels))
 
     answered = materialize_parts(corpus.sparkSession, answers(), "ngram_levels")
     for turn in range(_TURNS):
         is_due = F.pmod(F.xxhash64("batch"), F.lit(_TURNS)) == turn
         batches, found = (rows.where(is_due).groupBy("batch") for rows in (hashed, answered))
-        yield batches.cogroup(found).applyInArrow(score, _SCORES)
+        yield batches.cogroup(found).applyInArrow(score_answered, _SCORES)
 
 
 def _probes(
     batches: Iterator[pa.RecordBatch], order: int, shards: int, due: range
-) -> Iterator[tuple[int, dict[int, np.ndarray]]]:
-    """Give each packed batch's number and, for the shards that are due, its distinct n-grams."""
+) -> Iterator[pa.RecordBatch]:
+    """Give the distinct n-grams of each packed batch in order, a row for each shard that is due."""
     for rows in batches:
         for batch, tokens in zip(rows["batch"].to_pylist(), rows["tokens"]):
-            _, keys = _restore_batch(tokens, order)
-            numbers = arrays.hash_range(keys, shards)
-            keys = np.sort(keys[(numbers >= due.start) & (numbers < due.stop)])
-            keys = keys[arrays.run_starts(keys)]
-            if len(keys):
-                yield batch, {shard: keys[part] for shard, part in arrays.hash_ranges(keys, shards)}
+            by_length = _Batch(*_unpack(tokens)).keys(order)
+            keys = np.concatenate([hashes.within(some, shards, due) for some in by_length])
+            keys.sort()
+            keys = keys.compress(arrays.run_starts(keys))
+            if len(numbers := _occupied(shards, keys)):
+                ngrams = hashes.to_rows(keys, hashes.offsets(keys, shards, numbers))
+                senders = np.full(len(numbers), batch)
+                yield pa.record_batch({"batch": senders, "shard": numbers, "ngrams": ngrams})
+
 
+def _probe(index: bytes | None, keys: np.ndarray, bloom: LogFrequencyBloom) -> np.ndarray:
+    return bloom.probe(index, keys) if index else np.zeros(len(keys), np.uint8)
 
-def _per_shard(batch: int, shards: Collection[int], **columns: list[bytes]) -> pa.RecordBatch:
-    return pa.record_batch({"batch": [batch] * len(shards), "shard": [*shards]} | columns)
+
+def _answer(index: bytes | None, asked: pa.Table, bloom: LogFrequencyBloom) -> pa.Table:
+    """Probe one filter for many batches together, and give each the levels of its n-grams."""
+    keys = hashes.from_rows(asked["ngrams"], np.uint64)
+    bounds = arrays.offsets_of(pc.binary_length(asked["ngrams"]).to_numpy() // keys.itemsize)
+    levels = hashes.to_rows(_probe(index, keys, bloom), bounds)
+    return asked.select(["batch", "shard"]).append_column("levels", levels)
 
 
 def _levels_in_place(
     hashed: DataFrame, ask: Callable, shared: Broadcast, bloom: LogFrequencyBloom
 ) -> DataFrame:
-    """Probe broadcast filters where the batches lie."""
-
-    def levels(shard: int, keys: np.ndarray) -> np.ndarray:
-        index = shared.value.get(shard)
-        return bloom.probe(index, keys) if index else np.zeros(len(keys), np.uint8)
+    """Probe broadcast filters where the batches lie, each for several batches at a time."""
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, asked in ask(batches):
-            packed = [arrays.pack(levels(shard, keys)) for shard, keys in asked.items()]
-            yield _per_shard(batch, asked, levels=packed)
+        probes = ask(batches)
+        while parts := list(islice(probes, _BATCHES_COMBINED)):
+            asked = pa.Table.from_batches(parts)
+            numbers = asked["shard"].to_numpy()
+            for shard in np.unique(numbers).tolist():
+                rows = [asked.slice(row, 1) for row in np.flatnonzero(numbers == shard)]
+                found = _answer(shared.value.get(shard), pa.concat_tables(rows), bloom)
+                yield from found.combine_chunks().to_batches()
 
     return hashed["batch", "tokens"].mapInArrow(answer, _LEVELS)
 
@@ -373,20 +452,10 @@ def _levels_by_shuffle(
     asked much is copied to several lanes.
     """
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, asked in ask(batches):
-            yield _per_shard(batch, asked, ngrams=[*map(_pack, asked.values())])
-
     def answer(shard: pa.Table, asked: pa.Table) -> pa.Table:
-        keys = [_unpack(packed)[0] for packed in asked["ngrams"]]
-        bounds = arrays.offsets_of([*map(len, keys)])
-        levels = np.zeros(bounds[-1], np.uint8)
-        if shard.num_rows and keys:
-            levels = bloom.probe(shard["index"][0].as_py(), np.concatenate(keys))
-        packed = [arrays.pack(levels[start:end]) for start, end in pairwise(bounds)]
-        return asked.select(["batch", "shard"]).append_column("levels", pa.array(packed, "binary"))
-
-    asked = hashed["batch", "tokens"].mapInArrow(send, "batch long, shard long, ngrams binary")
+        return _answer(shard["index"][0].as_py() if shard.num_rows else None, asked, bloom)
+
+    asked = hashed["batch", "tokens"].mapInArrow(ask, "batch long, shard long, ngrams binary")
     asked = asked.withColumn("lane", F.pmod(F.hash("batch"), F.lit(lanes)))
     copies = filters.select(
         "shard", "index", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
@@ -397,40 +466,37 @@ def _levels_by_shuffle(
 
 def _hash_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Make one row of each batch of texts, with their identities and their packed token hashes."""
-    for batch in small_batches(batches):
-        tokens = _tokens(batch)
-        coded = pa.array(tokens.hashes()).dictionary_encode()
-        packed = arrays.pack(coded.dictionary.to_numpy(), coded.indices.to_numpy(), tokens.offsets)
-        row = {name: pa.ListArray.from_arrays([0, len(batch)], batch[name]) for name in IDENTITY}
-        yield pa.record_batch(row | {"n_tokens": [len(coded)], "tokens": [packed]})
-
-
-def _restore_batch(packed: pa.Scalar, order: int) -> tuple[Words, np.ndarray]:
-    """Give the tokens of a packed batch, as hashes, and the keys of its n-grams."""
-    distinct, indices, offsets = arrays.unpack(packed.as_py())
-    hashes = distinct[indices]
-    tokens = Words(pa.array(hashes), offsets)
-    return tokens, _ngram_keys(hashes, tokens.places, order)
-
-
-def _base_scores(corpus: DataFrame, model: NgramModel, broadcast_tokens: int) -> DataFrame:
-    """Score by exact token counts. Frequent tokens are broadcast, so the join has no hot key."""
-    shared = corpus.sparkSession.sparkContext.broadcast(_frequent_tokens(model, broadcast_tokens))
-
-    def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, counts = shared.value
-        for batch in small_batches(batches):
-            tokens = _tokens(batch)
-            hashes, rows = tokens.hashes().view(np.int64), tokens.rows
-            places = pc.index_in(hashes, pa.array(frequent)).fill_null(-1).to_numpy()
-            rare = places < 0
-            logs = np.bincount(rows[~rare], np.log10(counts[places[~rare]] + 1), len(batch))
-            others = pa.ListArray.from_arrays(arrays.offsets_of(rare)[tokens.offsets], hashes[rare])
-            found = {"n_tokens": tokens.sizes, "logs": logs.astype(float), "rare": others}
-            yield pa.record_batch({name: batch[name] for name in IDENTITY} | found)
-
-    schema = "doc_id long, text_hash long, n_tokens long, logs double, rare array<long>"
-    started = materialize(corpus.mapInArrow(score_frequent, schema).distinct(), "frequent_tokens")
+    for rows in small_batches(batches):
+        batch = _Batch.of(rows)
+        packed = _pack(batch.types, batch.indices, batch.offsets)
+        row = {name: pa.ListArray.from_arrays([0, len(rows)], rows[name]) for name in IDENTITY}
+        yield pa.record_batch(row | {"n_tokens": [len(batch.indices)], "tokens": [packed]})
+
+
+def _score_batch(
+    batch: _Batch, levels: np.ndarray, smoothing: Smoothing, frequent: Broadcast
+) -> dict:
+    """Score texts by the levels of their keys, and by the exact counts of their frequent tokens."""
+    tokens = Words(pa.array(batch.indices), batch.offsets)
+    indices, (single, longer) = batch.indices.astype(np.intp), np.split(levels, [len(batch.types)])
+    levels = np.append(single.take(indices), longer).reshape(smoothing.order, -1)
+    known, counts = frequent.value
+    places = arrays.find(known, batch.types)
+    logs = np.zeros(len(places))
+    logs[places >= 0] = np.log10(counts[places[places >= 0]] + 1)
+    rare = np.flatnonzero((places < 0).take(indices))
+    bounds = np.searchsorted(rare, batch.offsets)
+    return {
+        "score": smoothing.log_probabilities(tokens, levels),
+        "n_tokens": tokens.sizes,
+        "n_frequent": tokens.sizes - np.diff(bounds),
+        "frequent_logs": np.bincount(tokens.rows, logs.take(indices)),
+        "rare": pa.ListArray.from_arrays(bounds, batch.types[indices[rare]].view(np.int64)),
+    }
+
+
+def _add_rare_tokens(started: DataFrame, model: NgramModel) -> DataFrame:
+    """Finish the scores by exact counts. Frequent tokens are done, so the join has no hot key."""
     rare = started.select(*IDENTITY, F.explode("rare").alias("token"))
     rest = (
         lookup(rare, model.vocabulary, "token", how="inner")
@@ -440,17 +506,22 @@ def _base_scores(corpus: DataFrame, model: NgramModel, broadcast_tokens: int) ->
             F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"),
         )
     )
-    logs = F.col("logs") + F.zeroifnull("rare_logs")
+    logs = F.col("frequent_logs") + F.zeroifnull("rare_logs")
     return lookup(started, rest, *IDENTITY, match_nulls=True).select(
         *IDENTITY,
         "n_tokens",
-        (F.col("n_tokens") - F.size("rare") + F.zeroifnull("rare_known")).alias("n_known"),
+        (F.col("n_frequent") + F.zeroifnull("rare_known")).alias("n_known"),
         (logs - F.col("n_tokens") * math.log10(model.smoothing.denominator)).alias("base_score"),
+        "score",
     )
 
 
 def _frequent_tokens(model: NgramModel, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Give the tokens with over one ``limit``-th of all counts: fewer than ``limit``."""
-    frequent = model.vocabulary.where(F.col("count") > model.smoothing.tokens / limit)
-    table = frequent.toArrow()
-    return table["token"].to_numpy(), table["count"].to_numpy()
+    """Give the most frequent tokens, ``limit`` at most, in hash order and with their counts."""
+    graded = model.vocabulary.withColumn("grade", F.floor(F.log2("count") * 8))
+    sizes = sorted(graded.groupBy("grade").count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    left_out = (grade for (grade, _), total in zip(sizes, totals) if total > limit)
+    table = graded.where(F.col("grade") > next(left_out, -1)).drop("grade").toArrow()
+    tokens, places = hashes.sort(table["token"].to_numpy().view(np.uint64))
+    return tokens, table["count"].to_numpy()[places]

@@ -70,7 +70,7 @@ def pack(*arrays: np.ndarray) -> bytes:
     for array in arrays:
         buffer.write(array.dtype.str.encode() + len(array).to_bytes(5, "little"))
         planes = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T
-        buffer.write(planes.tobytes())
+        buffer.write(planes.ravel())
     return zstandard.compress(buffer.getvalue(), 1)
 
 
@@ -80,5 +80,8 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     while header := buffer.read(8):
         kind, size = np.dtype(header[:3].decode()), int.from_bytes(header[3:], "little")
         planes = np.frombuffer(buffer.read(size * kind.itemsize), np.uint8)
-        arrays.append(planes.reshape(kind.itemsize, size).T.flatten().view(kind))
+        joined = np.empty((size, kind.itemsize), np.uint8)
+        for significance, plane in enumerate(planes.reshape(kind.itemsize, size)):
+            joined[:, significance] = plane
+        arrays.append(joined.ravel().view(kind))
     return arrays

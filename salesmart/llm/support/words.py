@@ -77,26 +77,40 @@ class Words:
         return np.arange(self.offsets[-1]) - np.repeat(self.offsets[:-1], self.sizes)
 
     def hashes(self) -> np.ndarray:
-        """Give each word a 64-bit hash. All words are read side by side, eight bytes at a time."""
+        """Give each word a 64-bit hash."""
         content, bounds = string_bytes(self.values)
-        padded = np.append(content, np.zeros(8, np.uint8))
-        eights = np.ndarray(len(content) + 1, "<u8", padded, strides=(1,))
-        starts, lengths = bounds[:-1], np.diff(bounds)
-
-        def eight(words: np.ndarray | slice, skipped: int) -> np.ndarray:
-            own_bytes = _LOW_BYTES[np.minimum(lengths[words] - skipped, 8)]
-            return eights[starts[words] + skipped] & own_bytes
-
-        hashes = mix(mix(eight(slice(None), 0)) + lengths.view(np.uint64))
-        longer = np.flatnonzero(lengths > 8)
-        for skipped in range(8, _LONG_WORD_BYTES, 8):
-            hashes[longer] = mix(hashes[longer] + eight(longer, skipped))
-            longer = longer[lengths[longer] > skipped + 8]
-        for word in longer:
-            hashes[word] = xxhash.xxh64_intdigest(content[bounds[word] : bounds[word + 1]])
-        return hashes
+        return _hash_words(content, bounds[:-1], np.diff(bounds))
 
     def joined(self) -> pa.Array:
         """Give each text as its words with one space between them."""
         lists = pa.LargeListArray.from_arrays(self.offsets, self.values)
         return pc.binary_join(lists, pa.scalar(" ", self.values.type))
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Give the hashes and the offsets of ``Words.of(texts)``, without copying out the words."""
+    nothing, space = (pa.scalar(mark, texts.type) for mark in ("", " "))
+    content, bounds = string_bytes(pc.binary_join_element_wise(texts.fill_null(""), nothing, space))
+    in_word = (content != 0x20) & ((content < 0x09) | (content > 0x0D))
+    edges = np.flatnonzero(np.diff(in_word, prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    return _hash_words(content, starts, ends - starts), np.searchsorted(edges, bounds) // 2
+
+
+def _hash_words(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash runs of bytes. All are read side by side, eight bytes at a time."""
+    padded = np.append(content, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(content) + 1, "<u8", padded, strides=(1,))
+
+    def eight(firsts: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return eights[firsts] & _LOW_BYTES[np.minimum(left, 8)]
+
+    hashes = mix(mix(eight(starts, lengths)) + lengths.view(np.uint64))
+    longer = np.flatnonzero(lengths > 8)
+    for skipped in range(8, _LONG_WORD_BYTES, 8):
+        left = lengths[longer] - skipped
+        hashes[longer] = mix(hashes[longer] + eight(starts[longer] + skipped, left))
+        longer = longer[left > 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh64_intdigest(content[starts[word] : starts[word] + lengths[word]])
+    return hashes

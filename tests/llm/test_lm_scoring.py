@@ -1,11 +1,14 @@
 """The Bloom filter's guarantees, and scores against a model held in dictionaries."""
 
+import cProfile
 import math
+import pstats
 import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from salesmart.llm import lm_scoring
@@ -129,6 +132,45 @@ def test_no_step_shuffles_more_than_a_share_of_the_ngrams(spark, shuffled):
         assert 0 < max(sizes) < key_bytes / 2
 
 
+def test_more_buckets_cost_a_batch_no_further_calls():
+    batch = pa.record_batch({"text": [prose("dealt", 5000)]})
+
+    def calls(buckets: int) -> int:
+        with cProfile.Profile() as profile:
+            dealt = [*lm_scoring._deal_ngrams([batch], order=3, buckets=buckets, turn=1)]
+        assert sum(map(len, dealt)) > buckets / 5
+        return pstats.Stats(profile).total_calls
+
+    few = min(calls(8), calls(8))
+    assert calls(4000) < 2 * few
+
+
+def test_texts_are_read_once_per_counting_turn_and_once_for_scoring(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = corpus(spark, [(1, prose("read", 50))]).select("doc_id", "text")
+    docs = docs.mapInArrow(tally, docs.schema)
+    model = train_ngram_model(docs)
+    assert read.value == 4
+
+    for limits in ({}, {"broadcast_bytes": 0}):
+        read.value = 0
+        score_documents(docs, model, **limits)
+        assert read.value == 1
+
+
+def test_frequent_tokens_use_their_limit_without_exceeding_it(model):
+    counts = sorted((row["count"] for row in model.vocabulary.collect()), reverse=True)
+    _, chosen = lm_scoring._frequent_tokens(model, 20)
+    assert 15 < len(chosen) <= 20
+    assert sorted(chosen, reverse=True) == counts[: len(chosen)]
+
+
 def test_a_model_without_training_text_knows_no_token(spark):
     row = score_documents(corpus(spark, [(1, "a b")]), train_ngram_model(corpus(spark, []))).first()
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)
