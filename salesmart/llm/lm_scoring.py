@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.bloom import LogFrequencyBloom
 from salesmart.llm.support import arrays, hashes
 from salesmart.llm.support.documents import IDENTITY, annotate, texts
-from salesmart.llm.support.staging import stored_steps, task_count
+from salesmart.llm.support.staging import small_row_groups, stored_steps, task_count
 from salesmart.llm.support.words import Words, small_batches, word_hashes
 from salesmart.operators.joins import lookup
 from salesmart.runtime.scratch import (
@@ -166,7 +166,7 @@ def train_ngram_model(
 
     # The model belongs to the caller's scratch scope, as it must outlast the counts.
     for_caller = copy_context().run
-    with stored_steps(spark), temporary_scratch():
+    with stored_steps(spark), small_row_groups(spark), temporary_scratch():
         counted = materialize_parts(spark, map(count, range(_TURNS)), "ngram_counts")
         stored = for_caller(materialize_parts, spark, filters(counted), "ngram_filters")
         counts = counted.select(F.inline(F.arrays_zip("token", "count")))
@@ -205,7 +205,7 @@ def score_documents(
         started = materialize_parts(spark, parts, "model_scores").dropDuplicates([*IDENTITY])
         return _add_rare_tokens(started, model)
 
-    with stored_steps(spark):
+    with stored_steps(spark), small_row_groups(spark):
         scored = materialize_outcome(spark, scores, "lm_scores")
     return annotate(
         docs,

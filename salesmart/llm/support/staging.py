@@ -16,6 +16,11 @@ _STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_ROW_GROUP_SETTINGS = {
+    "parquet.block.size": str(8 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "4",
+}
 
 
 def stored_steps(spark: SparkSession) -> AbstractContextManager[None]:
@@ -27,6 +32,14 @@ def stored_steps(spark: SparkSession) -> AbstractContextManager[None]:
     return _settings(spark, _STEP_SETTINGS)
 
 
+def small_row_groups(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, write Parquet in small row groups, which suits rows of megabytes each.
+
+    Parquet otherwise puts a hundred rows or more in a group, and a reader decodes them together.
+    """
+    return _settings(spark, _ROW_GROUP_SETTINGS)
+
+
 def wrapping_integers(spark: SparkSession) -> AbstractContextManager[None]:
     """Let the integer arithmetic of DataFrames defined within a block wrap around, not fail."""
     return _settings(spark, {"spark.sql.ansi.enabled": "false"})
@@ -34,14 +47,17 @@ def wrapping_integers(spark: SparkSession) -> AbstractContextManager[None]:
 
 @contextmanager
 def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    previous = {name: spark.conf.get(name) for name in settings}
+    previous = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in previous.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def broadcast_if_small(stored: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:

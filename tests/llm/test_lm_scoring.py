@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from salesmart.llm import lm_scoring
@@ -174,3 +175,21 @@ def test_frequent_tokens_use_their_limit_without_exceeding_it(model):
 def test_a_model_without_training_text_knows_no_token(spark):
     row = score_documents(corpus(spark, [(1, "a b")]), train_ngram_model(corpus(spark, []))).first()
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)
+
+
+def test_packed_batches_are_stored_in_small_row_groups(spark, model, monkeypatch):
+    sizes, materialize = [], lm_scoring.materialize
+
+    def measured(rows, purpose):
+        stored = materialize(rows, purpose)
+        for file in map(pq.read_metadata, stored.inputFiles()):
+            sizes.extend(file.row_group(n).total_byte_size for n in range(file.num_row_groups))
+        return stored
+
+    monkeypatch.setattr(lm_scoring, "materialize", measured)
+    words = "CAST(sequence(id * 10000, id * 10000 + 9999) AS array<string>)"
+    docs = spark.range(0, 250, 1, 1).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+    score_documents(docs, model, broadcast_bytes=0)
+
+    assert max(sizes) < 16 * 1024 * 1024 < sum(sizes)
+    assert spark.conf.get("parquet.block.size", None) is None
